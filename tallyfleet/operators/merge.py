@@ -1,0 +1,250 @@
+"""Upserts into the central table, under the newest-wins and the preserve-content policy.
+
+Both policies are defined row by row, but neither is computed that way. All that the incoming
+rows of a key can do to a record follows from a handful of them: the first, the last, the
+newest. These are picked by ordinary aggregates (the key's *digest*), which shrink a hot key
+before the shuffle and work on streams as well.
+
+A merge returns *changes*: only the records that it inserts or updates, in their final state,
+with a null `id` for the inserted ones.
+"""
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyfleet.functions.text import null_if_empty
+from tallyfleet.functions.times import instant
+from tallyfleet.schemas import (
+    METADATA_ONLY_ERROR,
+    METADATA_ONLY_STATUS,
+    MISSING_COLUMN,
+    NODE_KEY,
+    RECORD_KEY,
+    TOKEN_RECORDS,
+)
+
+# What a newer version replaces, and what a record keeps from the row that created it.
+VERSION_COLUMNS = (
+    "did",
+    "updated_at",
+    "token_status",
+    "parent_token_id",
+    "token_value",
+    "ipfs_data",
+    "ipfs_fetched",
+    "ipfs_error",
+    "db_last_modified",
+    "validation_errors",
+)
+ORIGIN_COLUMNS = ("created_at", "db_path", "ipfs_path")
+
+# What the preserve-content policy reads a null or empty incoming value as.
+METADATA_DEFAULTS = {
+    "did": MISSING_COLUMN,
+    "token_id": MISSING_COLUMN,
+    "token_status": METADATA_ONLY_STATUS,
+    "ipfs_error": METADATA_ONLY_ERROR,
+}
+
+# A slot is a token id that is never null: a row without an id gets a slot of its own.
+SLOT_KEY = ("slot", *NODE_KEY)
+# The stored copies of one key are spread over up to this many tasks.
+KEY_SALTS = 4096
+# New ids are dealt out by this many independent counters.
+ID_LANES = 65_536
+# The most incoming rows whose 8-byte key hashes are broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def merge_newest(
+    stored: DataFrame, incoming: DataFrame, order: Sequence[str], synced_at: datetime
+) -> DataFrame:
+    """The changes from applying the incoming rows in `order`, so that only newer versions win.
+
+    A row updates every stored record of its key whose `updated_at` is strictly earlier than
+    its own; a null on either side is never earlier. Without any such key it is inserted, and
+    later rows can update it. A row without a token id is always inserted. Rows that are equal
+    in `order` are copies and count once.
+    """
+    old = F.col("old")
+    newest_at = F.col("newest.updated_at")
+    matched = match_stored(
+        newest_digest(incoming, order),
+        stored,
+        ["id", "updated_at", "synced_at", *ORIGIN_COLUMNS],
+        only_if=newest_at > F.col("oldest_stored"),
+    )
+    return matched.where(old.isNull() | (newest_at > old.updated_at)).select(
+        *newest_record(old.isNull(), synced_at)
+    )
+
+
+def newest_digest(incoming: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per key, the `first` row's origin and the `newest` version, the earliest on ties.
+
+    A first row without `updated_at` can never be replaced, so its version is kept as well.
+    """
+    position, updated_at = F.struct(*order), F.col("updated_at")
+    version = F.struct(*VERSION_COLUMNS)
+    first = F.struct(*ORIGIN_COLUMNS, F.when(updated_at.isNull(), version).alias("undated"))
+    newest_first = F.when(updated_at.isNotNull(), F.struct(-F.unix_micros(updated_at), position))
+    return incoming.groupBy(_slot(position), *NODE_KEY).agg(
+        F.min_by(first, position).alias("first"),
+        F.min_by(version, newest_first).alias("newest"),
+    )
+
+
+def newest_record(from_scratch: Column, synced_at: datetime) -> list[Column]:
+    """The record that a matched `newest_digest` leaves: built from scratch, or `old` updated."""
+    old, first, newest = F.col("old"), F.col("first"), F.col("newest")
+    version = F.coalesce(F.when(from_scratch, first.undated), newest)
+    return _record(
+        synced_at=F.when(old.isNull(), instant(synced_at)).otherwise(old.synced_at),
+        **{name: F.when(from_scratch, first[name]).otherwise(old[name]) for name in ORIGIN_COLUMNS},
+        **{name: version[name] for name in VERSION_COLUMNS},
+    )
+
+
+def merge_preserving(
+    stored: DataFrame, incoming: DataFrame, order: Sequence[str], synced_at: datetime
+) -> DataFrame:
+    """The changes from applying the incoming rows in `order` without ever losing content.
+
+    Every record of a row's key takes its owner and source file, and its content if the record
+    has none. Until a record is fetched it also follows the rows' status and keeps the first
+    real error; the first fetched row ends that. Unknown keys are inserted.
+    """
+    position = F.struct(*order)
+    data, error = F.col("ipfs_data"), F.col("ipfs_error")
+
+    def first_where(condition: Column, value: Column) -> Column:
+        return F.min_by(value, F.when(condition, position))
+
+    last_row = F.struct("did", "db_path", "db_last_modified", "token_status")
+    digest = (
+        with_defaults(incoming)
+        .groupBy(_slot(position), *NODE_KEY)
+        .agg(
+            F.max_by(last_row, position).alias("last"),
+            first_where(F.col("ipfs_fetched"), F.struct("token_status", error)).alias("fetched"),
+            first_where(data != "", data).alias("content"),
+            F.min_by(F.when(data == "", data), position).alias("no_content"),
+            first_where(error != METADATA_ONLY_ERROR, error).alias("real_error"),
+        )
+    )
+
+    old, last, fetched = F.col("old"), F.col("last"), F.col("fetched")
+    own_data = F.when(old.isNull(), F.col("no_content")).otherwise(old.ipfs_data)
+    own_error = F.nullif(old.ipfs_error, F.lit(METADATA_ONLY_ERROR))
+    until_fetched = {
+        "token_status": F.coalesce(fetched.token_status, last.token_status),
+        "ipfs_fetched": F.when(fetched.isNotNull() | old.isNull(), fetched.isNotNull()).otherwise(
+            old.ipfs_fetched
+        ),
+        "ipfs_error": F.coalesce(
+            fetched.ipfs_error, own_error, "real_error", F.lit(METADATA_ONLY_ERROR)
+        ),
+    }
+    replaced = {name: last[name] for name in ("did", "db_path", "db_last_modified")}
+    replaced["synced_at"] = instant(synced_at)
+    kept = [name for name in TOKEN_RECORDS.columns if name not in (*RECORD_KEY, *replaced)]
+    return match_stored(digest, stored, kept).select(
+        *_record(
+            ipfs_data=F.coalesce(null_if_empty(own_data), "content", own_data),
+            **replaced,
+            **{
+                name: F.when(old.ipfs_fetched, old[name]).otherwise(value)
+                for name, value in until_fetched.items()
+            },
+        )
+    )
+
+
+def with_defaults(incoming: DataFrame) -> DataFrame:
+    """The rows as the preserve-content policy reads them, with markers for missing values."""
+    return incoming.withColumns(
+        {
+            name: F.coalesce(null_if_empty(F.col(name)), F.lit(default))
+            for name, default in METADATA_DEFAULTS.items()
+        }
+    )
+
+
+def match_stored(
+    digest: DataFrame, stored: DataFrame, columns: Sequence[str], only_if: Column | None = None
+) -> DataFrame:
+    """Pair each key's digest with each stored record of the key, as a struct `old` of `columns`.
+
+    `old` is null for a key that is not stored. One key may have very many stored copies, and
+    Spark cannot split that side of an outer join by itself. So the copies are salted by id,
+    and a first, narrow join tells each digest which salts to visit. That join also drops the
+    digests that fail `only_if`, which may use `oldest_stored`, the key's least `updated_at`.
+    """
+    salted = stored.where(F.col("token_id").isNotNull()).select(
+        _slot(F.struct("id")),
+        *NODE_KEY,
+        F.pmod(F.hash("id"), F.lit(KEY_SALTS)).alias("salt"),
+        F.struct(*columns).alias("old"),
+    )
+    stored_keys = salted.groupBy(*SLOT_KEY).agg(
+        F.collect_set("salt").alias("salts"), F.min("old.updated_at").alias("oldest_stored")
+    )
+    located = digest.join(stored_keys, list(SLOT_KEY), "left")
+    if only_if is not None:
+        located = located.where(F.col("salts").isNull() | only_if)
+    return (
+        located.withColumn("salt", F.explode_outer("salts"))
+        .join(salted, [*SLOT_KEY, "salt"], "left")
+        .select(*digest.columns, "old")
+    )
+
+
+def records_near(stored: DataFrame, incoming: DataFrame, incoming_count: int) -> DataFrame:
+    """At least those stored records whose keys occur in `incoming`.
+
+    A small delivery filters the central table while it is scanned, so that it is not shuffled.
+    Beyond `MAX_BROADCAST_KEYS` rows nothing is broadcast, and the whole table takes part.
+    """
+    if incoming_count > MAX_BROADCAST_KEYS:
+        return stored
+    key_hash = F.xxhash64(*RECORD_KEY)
+    wanted = F.broadcast(incoming.select(key_hash.alias("key_hash")))
+    return stored.join(wanted, key_hash == F.col("key_hash"), "left_semi")
+
+
+def with_new_ids(changes: DataFrame, highest_id: Column) -> DataFrame:
+    """Give the changes without an id one above `highest_id`, and flag them as `inserted`.
+
+    Rows are hashed into lanes, and each lane counts up in steps of the number of lanes. That
+    needs no global order, and a task that is run again hands out the same ids.
+    """
+    identity = [*RECORD_KEY, "did", "created_at", "updated_at"]
+    lane = F.col("_lane")
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy("id", "_hash")).cast("bigint")
+    return (
+        changes.withColumn("_hash", F.xxhash64(*identity))
+        .withColumn("_lane", F.pmod("_hash", F.lit(ID_LANES)))
+        .withColumn("inserted", F.col("id").isNull())
+        .withColumn("id", F.coalesce("id", highest_id + 1 + (turn - 1) * ID_LANES + lane))
+        .drop("_hash", "_lane")
+    )
+
+
+def slot_token_id() -> Column:
+    """The token id that a digest's slot stands for, null for the slot of a row without one."""
+    slot = F.col("slot")
+    return F.when(slot.startswith("="), F.substr(slot, F.lit(2)))
+
+
+def _slot(position: Column) -> Column:
+    shared, private = F.concat(F.lit("="), "token_id"), F.to_json(position)
+    return F.coalesce(shared, private).alias("slot")
+
+
+def _record(**values: Column) -> list[Column]:
+    """The central table's columns for a matched digest. Those not given keep their old values."""
+    values |= {"token_id": slot_token_id(), **{name: F.col(name) for name in NODE_KEY}}
+    return [values.get(name, F.col(f"old.{name}")).alias(name) for name in TOKEN_RECORDS.columns]

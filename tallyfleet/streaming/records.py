@@ -1,0 +1,114 @@
+"""Streams of token rows and of prepared records."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tallyfleet.operators import merge
+from tallyfleet.operators.cleaning import clean_rows
+from tallyfleet.operators.discovery import find_sources, with_sync_verdict
+from tallyfleet.operators.enrichment import resolve_attempts, with_content
+from tallyfleet.operators.joins import lookup
+from tallyfleet.operators.stores import with_store
+from tallyfleet.operators.validation import with_validation_errors
+from tallyfleet.plans.records import save_changes
+from tallyfleet.schemas import RECORD_FEED, RECORD_KEY, TOKEN_RECORDS, Table
+from tallyfleet.sources.scratch import Scratch
+from tallyfleet.sources.warehouse import Tables, Transaction
+from tallyfleet.streaming.repeats import first_deliveries
+from tallyfleet.streaming.sink import Sink
+
+# The records that the feed has written: whether it created them, and with which version.
+FED_RECORDS = Table(
+    "fed_records",
+    {"id": "bigint", "slot": "string", "created_by_feed": "boolean", "fed_version": "timestamp"},
+    key=("id",),
+)
+
+
+def ingest_source_rows(
+    node_tokens: DataFrame,
+    sink: Sink,
+    fs_entries: DataFrame,
+    fetch_attempts: DataFrame,
+    processed_dbs: DataFrame,
+) -> StreamingQuery:
+    """Append each arriving row of a new or changed database, cleaned, enriched and validated.
+
+    The other tables are taken as they are at the start, and are prepared only once.
+    """
+    scratch = Scratch(node_tokens.sparkSession)
+    pending = with_sync_verdict(find_sources(fs_entries), processed_dbs).where("needs_sync")
+    sources = scratch.keep(with_store(pending, fs_entries))
+    outcomes = scratch.keep(resolve_attempts(fetch_attempts))
+    enriched = with_content(clean_rows(node_tokens, sources), outcomes)
+    return sink.append(with_validation_errors(enriched))
+
+
+def drop_redeliveries(record_feed: DataFrame, sink: Sink) -> StreamingQuery:
+    """Append each version of a record once, however often and however late it is sent.
+
+    A version is a key with an `updated_at`. Without a token id, only the same `feed_id` repeats.
+    """
+    keyless = F.when(F.col("token_id").isNull(), F.col("feed_id"))
+    version = [*RECORD_KEY, "updated_at", "keyless_feed_id"]
+    passed = first_deliveries(record_feed.withColumn("keyless_feed_id", keyless), version)
+    return sink.append(passed.select(*record_feed.columns))
+
+
+def merge_records(
+    record_feed: DataFrame, sink: Sink, as_of: datetime | None = None
+) -> StreamingQuery:
+    """Keep the central table as if the feed so far had been merged in `feed_id` order.
+
+    Spark's state holds each key's digest of the whole feed, so neither the order of arrival
+    nor redeliveries matter. New records are dated `as_of`, or else by the clock.
+    """
+
+    def apply(transaction: Transaction, digest: DataFrame, key_count: int) -> None:
+        changes = _feed_changes(transaction, digest, key_count, as_of or datetime.now(UTC))
+        written = save_changes(transaction, changes)
+        origins = written.withColumnRenamed("updated_at", "fed_version")
+        transaction.upsert(FED_RECORDS, origins.select(*FED_RECORDS.columns))
+
+    return sink.commit(merge.newest_digest(record_feed, RECORD_FEED.key), apply)
+
+
+def fed_records(tables: Tables) -> DataFrame:
+    """The records that `merge_records` has inserted or updated, with `created_by_feed`."""
+    origins = tables.read(FED_RECORDS).select("id", "created_by_feed")
+    return tables.read(TOKEN_RECORDS).join(origins, "id")
+
+
+def _feed_changes(
+    tables: Tables, digest: DataFrame, key_count: int, synced_at: datetime
+) -> DataFrame:
+    """Like a batch merge, except that the feed may correct what it wrote itself.
+
+    A late row can turn out to be its key's first, or to win a tie. So a record that still has
+    the version which the feed gave it follows the digest, whether or not that is newer.
+    """
+    fed = tables.read(FED_RECORDS)
+    keys = digest.withColumn("token_id", merge.slot_token_id())
+    stored = merge.records_near(tables.read(TOKEN_RECORDS), keys, key_count)
+    stored = stored.join(fed.drop("slot"), "id", "left")
+    applied_without_id = fed.where(merge.slot_token_id().isNull())
+    unseen = lookup(digest, applied_without_id.select("slot"), ["slot"], "left_anti")
+
+    old = F.col("old")
+    as_fed = old.created_by_feed.isNotNull() & old.fed_version.eqNullSafe(old.updated_at)
+    columns = TOKEN_RECORDS.columns
+    return (
+        merge.match_stored(unseen, stored, stored.columns)
+        .where(old.isNull() | as_fed | (F.col("newest.updated_at") > old.updated_at))
+        .select(
+            *merge.newest_record(old.isNull() | (as_fed & old.created_by_feed), synced_at),
+            "slot",
+            (old.isNull() | old.created_by_feed.eqNullSafe(True)).alias("created_by_feed"),
+            old,
+        )
+        .where(F.struct(*columns) != F.struct(*(old[name].alias(name) for name in columns)))
+        .drop("old")
+    )
