@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.numbers import finite_or_null
-from tallyfleet.functions.text import first_match, strip
+from tallyfleet.functions.text import first_match, null_if_empty, strip
 from tallyfleet.functions.times import utc_time
 
 # The parts of a log line.
@@ -33,13 +33,17 @@ class FactPattern:
     rest: str
     groups: tuple[str, ...]
 
-    def find(self, line: Column) -> Column:
-        """The text of the first match. The cheap literal test spares most lines the search."""
-        return F.when(line.contains(self.lead), first_match(line, self.lead + self.rest))
-
-    def field(self, text: Column, name: str) -> Column:
-        """The text of one field of the first match."""
-        return F.regexp_extract(text, self.lead + self.rest, self.groups.index(name) + 1)
+    def field_texts(self, line: Column) -> Column:
+        """The first match as one text per name in `FACT_FIELDS`, empty where it gives none.
+
+        Null without a match. The cheap literal test spares most lines the search.
+        """
+        pattern = self.lead + self.rest
+        group_of = {name: f"${number}" for number, name in enumerate(self.groups, start=1)}
+        # No field can hold a colon, so one replacement lines all of them up.
+        lined_up = ":".join(group_of.get(name, "") for name in FACT_FIELDS)
+        match = F.when(line.contains(self.lead), F.regexp_extract(line, pattern, 0))
+        return F.split(null_if_empty(F.regexp_replace(match, pattern, lined_up)), ":")
 
 
 # The figures and outcomes that sync workers log.

@@ -15,8 +15,14 @@ WHITE_SPACE = (
 
 
 def strip(text: Column) -> Column:
-    """The text without outer Unicode white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """The text without outer Unicode white space.
+
+    Nearly all values begin and end with a visible ASCII character, which is much cheaper to
+    test than trimming is.
+    """
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    bare = F.ascii(text).between(ord("!"), ord("~")) & last_byte.between(b"!", b"~")
+    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def null_if_empty(text: Column) -> Column:

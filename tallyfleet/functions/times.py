@@ -34,9 +34,8 @@ def node_time(text: Column) -> Column:
     """
     micros = (text.try_cast("decimal(16, 6)") * 1_000_000).cast("bigint")
     unzoned = F.replace(F.replace(text, F.lit("Z")), F.lit("+00:00"))
-    return F.when(text.rlike(EPOCH_SECONDS), F.timestamp_micros(micros)).otherwise(
-        utc_time(unzoned)
-    )
+    from_epoch = F.when(text.rlike(EPOCH_SECONDS), F.timestamp_micros(micros))
+    return F.when(text.contains(":"), utc_time(unzoned)).otherwise(from_epoch)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

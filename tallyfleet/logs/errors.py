@@ -109,6 +109,16 @@ def chain_errors(errors: DataFrame) -> DataFrame:
     )
 
 
+def error_breakdown(log_lines: DataFrame, as_of: datetime, hours: float = 24) -> DataFrame:
+    """`rank_errors` for the recent errors."""
+    return rank_errors(recent_errors(log_lines, as_of, hours))
+
+
+def correlation_chains(log_lines: DataFrame, as_of: datetime, hours: float = 24) -> DataFrame:
+    """`chain_errors` for the recent errors."""
+    return chain_errors(recent_errors(log_lines, as_of, hours))
+
+
 def error_causes(log_lines: DataFrame) -> DataFrame:
     """The error lines of each machine's main logs, of any age, counted by likely cause."""
     line = F.col("line_text")

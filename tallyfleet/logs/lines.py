@@ -11,7 +11,7 @@ from tallyfleet.functions.paths import file_name
 
 LINE_COLUMNS = ("log_path", "line_no", "source_ip")
 # Where the order of lines matters, one task sees at most 2 to the power of this many of a file.
-LINE_BLOCK_BITS = 15
+LINE_BLOCK_BITS = 14
 
 
 def is_log_of(kind: str) -> Column:
@@ -50,27 +50,26 @@ def extract_facts(
 
     Fields that a kind does not give are null. A match with an unreadable number is no fact.
     """
-    patterns = {kind: FACT_PATTERNS[kind] for kind in kinds}
-    line, kind, match = F.col("line_text"), F.col("fact_kind"), F.col("match")
+    line = F.col("line_text")
     matches = F.array(
         *(
-            F.struct(F.lit(name).alias("fact_kind"), pattern.find(line).alias("match"))
-            for name, pattern in patterns.items()
+            F.struct(
+                F.lit(kind).alias("fact_kind"), FACT_PATTERNS[kind].field_texts(line).alias("texts")
+            )
+            for kind in kinds
         )
     )
-    fields, readable = {}, F.lit(True)
-    for field, convert in FACT_FIELDS.items():
-        givers = [name for name, pattern in patterns.items() if field in pattern.groups]
-        texts = (F.when(kind == name, patterns[name].field(match, field)) for name in givers)
-        fields[field] = convert(F.coalesce(*texts, F.lit(None).cast("string")))
-        readable &= ~kind.isin(givers) | F.col(field).isNotNull()
+    fields, readable = {}, F.col("texts").isNotNull()
+    for index, (name, convert) in enumerate(FACT_FIELDS.items()):
+        text = F.get("texts", index)
+        fields[name] = F.when(text != "", convert(text))
+        readable &= (text == "") | convert(text).isNotNull()
     return (
         log_lines.where(is_log_of(log_kind))
         .select(*LINE_COLUMNS, line, F.inline(matches))
-        .where(match.isNotNull())
-        .withColumns({"logged_at": log_text.logged_at(line), **fields})
         .where(readable)
-        .select("log_path", "line_no", kind, "source_ip", "logged_at", *FACT_FIELDS)
+        .withColumns({"logged_at": log_text.logged_at(line), **fields})
+        .select("log_path", "line_no", "fact_kind", "source_ip", "logged_at", *FACT_FIELDS)
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfleet.functions.numbers import or_zero
 from tallyfleet.functions.text import clean_text, strip
 from tallyfleet.operators.cleaning import clean_rows
 from tallyfleet.operators.discovery import find_sources
@@ -30,40 +31,38 @@ def resolve_attempts(fetch_attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS
     found before the shuffle, however often a token was asked for or a call was recorded.
     """
     timed_out = F.col("exit_code").isNull()
-    timeouts = top_per_group(
-        fetch_attempts.where(timed_out).select(*CONTENT_KEY, "attempt_no").distinct(),
-        CONTENT_KEY,
-        ["attempt_no"],
-        max_attempts,
-    ).select(*CONTENT_KEY, F.col("attempt_no").alias("timeout_no"))
-
-    succeeded, stderr = F.col("exit_code") == 0, F.col("stderr_text")
-    error = F.when(stderr != "", F.substring(strip(stderr), 1, MAX_ERROR_LENGTH))
-    answers = fetch_attempts.where(~timed_out).select(
-        *CONTENT_KEY,
-        F.struct(
-            "attempt_no",
-            succeeded.alias("fetched"),
-            F.when(succeeded, clean_text(F.col("stdout_text"))).alias("data"),
-            F.when(~succeeded, error.otherwise(UNKNOWN_ERROR)).alias("error"),
-        ).alias("answer"),
+    timeouts = fetch_attempts.where(timed_out).select(*CONTENT_KEY, "attempt_no").distinct()
+    first_timeouts = (
+        top_per_group(timeouts, CONTENT_KEY, ["attempt_no"], max_attempts)
+        .groupBy(*CONTENT_KEY)
+        .agg(F.collect_list("attempt_no").alias("timeouts"))
+    )
+    first_answers = (
+        fetch_attempts.where(~timed_out)
+        .groupBy(*CONTENT_KEY)
+        .agg(F.min(F.struct("attempt_no", "exit_code", "stdout_text", "stderr_text")).alias("answer"))
     )
 
     answer, waited = F.col("answer"), F.col("waited")
     earlier_timeouts = F.filter("timeouts", lambda no: answer.isNull() | (no < answer.attempt_no))
     answered = answer.isNotNull() & (waited < max_attempts)
+    fetched = answered & (answer.exit_code == 0)
+    error = (
+        F.when(fetched, None)
+        .when(~answered, TIMEOUT_ERROR)
+        .when(answer.stderr_text != "", F.substring(strip(answer.stderr_text), 1, MAX_ERROR_LENGTH))
+        .otherwise(UNKNOWN_ERROR)
+    )
     return (
-        answers.unionByName(timeouts, allowMissingColumns=True)
-        .groupBy(*CONTENT_KEY)
-        .agg(F.min(answer).alias("answer"), F.collect_list("timeout_no").alias("timeouts"))
-        .withColumn("waited", F.size(earlier_timeouts))
+        first_answers.join(first_timeouts, list(CONTENT_KEY), "full")
+        .withColumn("waited", or_zero(F.array_size(earlier_timeouts)))
         .select(
             "ipfs_path",
             "token_id",
             (waited + answered.cast("int")).alias("attempts_used"),
-            (answered & answer.fetched).alias("ipfs_fetched"),
-            F.when(answered, answer.data).alias("ipfs_data"),
-            F.when(answered, answer.error).otherwise(TIMEOUT_ERROR).alias("ipfs_error"),
+            fetched.alias("ipfs_fetched"),
+            F.when(fetched, clean_text(answer.stdout_text)).alias("ipfs_data"),
+            error.alias("ipfs_error"),
         )
     )
 

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.layout import FLEET_LAYOUT, Layout
-from tallyfleet.operators.cleaning import clean_rows
-from tallyfleet.operators.discovery import find_sources
 from tallyfleet.operators.enrichment import refreshed_records, resolve_attempts
 from tallyfleet.operators.fetching import Fetcher, content_requests
 from tallyfleet.operators.stores import with_program, with_store
-from tallyfleet.plans.fleet import ListedNodes
-from tallyfleet.schemas import FETCH_ATTEMPTS, TOKEN_RECORDS
+from tallyfleet.plans.fleet import Fleet
+from tallyfleet.schemas import FETCH_ATTEMPTS, SOURCE_STATE, TOKEN_RECORDS
 from tallyfleet.sources.scratch import Scratch
+from tallyfleet.sources.tables import empty_table
 from tallyfleet.sources.warehouse import Warehouse
 
 
@@ -45,16 +44,18 @@ class Content:
         return self.fetcher.call_all(content_requests(rows, programs, self.fetch_attempts))
 
 
-def fetch_missing_content(warehouse: Warehouse, nodes: ListedNodes, fetcher: Fetcher) -> DataFrame:
-    """Ask about every synced token that its store was never asked for, and return the outcomes.
+def fetch_missing_content(warehouse: Warehouse, fleet: Fleet, fetcher: Fetcher) -> DataFrame:
+    """Ask about every token of the fleet that its store was never asked for.
 
-    Each call is added to the warehouse's `fetch_attempts`, so a second run asks nothing.
+    Returns the outcomes. Each call is added to the warehouse's `fetch_attempts`, so a second
+    run asks nothing.
     """
-    listing, layout = nodes.fs_entries, nodes.layout
-    rows = clean_rows(nodes.node_tokens, with_store(find_sources(listing, layout), listing, layout))
-    content = Content(warehouse.read(FETCH_ATTEMPTS), fetcher, listing, layout)
-    with warehouse.transaction() as transaction:
-        attempts = transaction.upsert(FETCH_ATTEMPTS, content.new_attempts(rows))
+    spark = warehouse.spark
+    content = Content(warehouse.read(FETCH_ATTEMPTS), fetcher, fleet.fs_entries, fleet.layout)
+    with Scratch(spark) as scratch, warehouse.transaction() as transaction:
+        sources, rows_of = fleet.open(empty_table(spark, SOURCE_STATE), scratch)
+        sources = scratch.keep(with_store(sources, fleet.fs_entries, fleet.layout))
+        attempts = transaction.upsert(FETCH_ATTEMPTS, content.new_attempts(rows_of(sources)))
     return resolve_attempts(attempts)
 
 

@@ -60,14 +60,12 @@ def log_error_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's errors of the last day, ranked by type, component and message."""
-    log_lines = read_table(spark, data_dir, LOG_LINES)
-    return errors.rank_errors(errors.recent_errors(log_lines, SNAPSHOT_TIME))
+    return errors.error_breakdown(read_table(spark, data_dir, LOG_LINES), SNAPSHOT_TIME)
 
 
 def log_correlation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last day's errors gathered by machine and correlation id."""
-    log_lines = read_table(spark, data_dir, LOG_LINES)
-    return errors.chain_errors(errors.recent_errors(log_lines, SNAPSHOT_TIME))
+    return errors.correlation_chains(read_table(spark, data_dir, LOG_LINES), SNAPSHOT_TIME)
 
 
 def log_error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

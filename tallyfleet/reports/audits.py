@@ -41,8 +41,14 @@ def content_mismatches(token_records: DataFrame) -> DataFrame:
     Node names are gathered only for these tokens, and contents are only counted.
     """
     fetched = _fetched(token_records)
+    holders = fetched.select("token_id", "node_name").distinct()
+    disputed = (
+        fetched.groupBy("token_id")
+        .agg(F.count_distinct("ipfs_data").alias("content_count"))
+        .where(F.col("content_count") > 1)
+    )
     return (
-        lookup(fetched.select("token_id", "node_name"), _disputed(fetched), ["token_id"], "inner")
+        lookup(holders, disputed, ["token_id"], "inner")
         .groupBy("token_id", "content_count")
         .agg(F.sort_array(F.collect_set("node_name")).alias("nodes"))
         .select("token_id", _node_count(), "content_count", "nodes")
@@ -133,13 +139,5 @@ def _fetched(token_records: DataFrame) -> DataFrame:
     return token_records.where(F.col("ipfs_fetched") & F.col("token_id").isNotNull())
 
 
-def _disputed(fetched: DataFrame) -> DataFrame:
-    return (
-        fetched.groupBy("token_id")
-        .agg(F.count_distinct("ipfs_data").alias("content_count"))
-        .where(F.col("content_count") > 1)
-    )
-
-
 def _node_count() -> Column:
     return F.size("nodes").cast("bigint").alias("node_count")

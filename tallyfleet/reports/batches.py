@@ -16,8 +16,8 @@ from tallyfleet.sources.scratch import Scratch
 
 BATCH_SIZE = 1000
 # One task orders at most 2 to the power of this many rows of a database, or batches of a run.
-ROW_BLOCK_BITS = 20
-BATCH_BLOCK_BITS = 14
+ROW_BLOCK_BITS = 18
+BATCH_BLOCK_BITS = 12
 
 
 def batch_fetch_summary(

@@ -31,8 +31,12 @@ def export_json(rows: DataFrame, path: str) -> DataFrame:
 
 
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write CSV with a header, or nothing at all without rows, and return what the files hold."""
+    """Write CSV with a header, or nothing at all without rows, and return what the files hold.
+
+    Lists and structs become JSON text.
+    """
     spark = rows.sparkSession
+    rows = rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if "<" in kind})
     with Scratch(spark) as scratch:
         kept = scratch.keep(rows)
         if kept.isEmpty():

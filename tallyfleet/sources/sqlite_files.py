@@ -109,9 +109,14 @@ def skipped_files(scan: DataFrame) -> DataFrame:
     return troubled.groupBy("db_path").agg(F.min("problem").alias("problem"))
 
 
+def scan_fungible(files: DataFrame) -> DataFrame:
+    """`scan_files` for the table of fungible token ids."""
+    return scan_files(files, FUNGIBLE_TABLE, ["token_id"], statuses=None)
+
+
 def fungible_ids(db_images: DataFrame) -> DataFrame:
     """The fungible token ids listed in the readable files, as input for the catalogue."""
-    return scanned_rows(scan_files(db_images, FUNGIBLE_TABLE, ["token_id"], statuses=None))
+    return scanned_rows(scan_fungible(db_images))
 
 
 def _work_list(files: DataFrame) -> DataFrame:

@@ -96,8 +96,9 @@ class Transaction(Tables):
         return written
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder, with the same rows."""
-        self.replace(table, self.read(table))
+        """Rewrite the table as one folder with the same rows, if it has several."""
+        if len(self.folders.get(table.name, [])) > 1:
+            self.replace(table, self.read(table))
 
     def _new_folder(self, table: Table) -> str:
         return self._root.uri(f"{table.name}/{uuid.uuid4().hex}")

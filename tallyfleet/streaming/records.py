@@ -99,7 +99,6 @@ def _feed_changes(
 
     old = F.col("old")
     as_fed = old.created_by_feed.isNotNull() & old.fed_version.eqNullSafe(old.updated_at)
-    columns = TOKEN_RECORDS.columns
     return (
         merge.match_stored(unseen, stored, stored.columns)
         .where(old.isNull() | as_fed | (F.col("newest.updated_at") > old.updated_at))
@@ -107,8 +106,5 @@ def _feed_changes(
             *merge.newest_record(old.isNull() | (as_fed & old.created_by_feed), synced_at),
             "slot",
             (old.isNull() | old.created_by_feed.eqNullSafe(True)).alias("created_by_feed"),
-            old,
         )
-        .where(F.struct(*columns) != F.struct(*(old[name].alias(name) for name in columns)))
-        .drop("old")
     )

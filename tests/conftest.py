@@ -3,10 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from tallyfleet.schemas import INPUT_TABLES
 from tallyfleet.session import build_session
 from tallyfleet.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.helpers import write_table
+from tests.odd_snapshot import write_odd_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,26 @@ def snapshot(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_snapshot(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_snapshot(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_snapshot(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in INPUT_TABLES:
+        write_table(folder, table, [])
+    return str(folder)
+
+
+@pytest.fixture(params=["snapshot", "odd_snapshot", "empty_snapshot"])
+def any_snapshot(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
