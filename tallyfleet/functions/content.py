@@ -9,24 +9,21 @@ from tallyfleet.functions.text import words
 CONTENT_FIELDS = ("token_name", "token_number", "creator_did")
 
 
-def _fields(pieces: Column) -> Column:
-    name, number, creator = (F.coalesce(F.get(pieces, index), F.lit("")) for index in range(3))
-    return F.struct(
-        name.alias("token_name"),
-        int_or_null(number).alias("token_number"),
-        creator.alias("creator_did"),
-    )
-
-
 def parse_content(content: Column) -> Column:
     """A struct of the content's fields, or null unless it has exactly three words.
 
     `token_number` is null if the second word is no 32-bit integer.
     """
     pieces = words(content)
-    return F.when(F.size(pieces) == 3, _fields(pieces))
+    return F.when(F.size(pieces) == 3, _fields(*(F.get(pieces, index) for index in range(3))))
 
 
 def split_content(content: Column) -> Column:
     """The same struct from any text: cut at single spaces, with missing pieces empty."""
-    return _fields(F.split(content, " ", 4))
+    pieces = F.split(content, " ", 4)
+    return _fields(*(F.coalesce(F.get(pieces, index), F.lit("")) for index in range(3)))
+
+
+def _fields(name: Column, number: Column, creator: Column) -> Column:
+    values = (name, int_or_null(number), creator)
+    return F.struct(*(value.alias(field) for field, value in zip(CONTENT_FIELDS, values)))

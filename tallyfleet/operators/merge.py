@@ -6,7 +6,7 @@ newest. These are picked by ordinary aggregates (the key's *digest*), which shri
 before the shuffle and work on streams as well.
 
 A merge returns *changes*: only the records that it inserts or updates, in their final state,
-with a null `id` for the inserted ones.
+with a null `id` for the inserted ones. Their `slot` tells those apart until they get ids.
 """
 
 from collections.abc import Sequence
@@ -221,15 +221,13 @@ def with_new_ids(changes: DataFrame, highest_id: Column) -> DataFrame:
     Rows are hashed into lanes, and each lane counts up in steps of the number of lanes. That
     needs no global order, and a task that is run again hands out the same ids.
     """
-    identity = [*RECORD_KEY, "did", "created_at", "updated_at"]
-    lane = F.col("_lane")
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy("id", "_hash")).cast("bigint")
+    identity, lane = ("id", *SLOT_KEY), F.col("_lane")
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*identity)).cast("bigint")
     return (
-        changes.withColumn("_hash", F.xxhash64(*identity))
-        .withColumn("_lane", F.pmod("_hash", F.lit(ID_LANES)))
+        changes.withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(ID_LANES)))
         .withColumn("inserted", F.col("id").isNull())
         .withColumn("id", F.coalesce("id", highest_id + 1 + (turn - 1) * ID_LANES + lane))
-        .drop("_hash", "_lane")
+        .drop("_lane", "slot")
     )
 
 
@@ -245,6 +243,7 @@ def _slot(position: Column) -> Column:
 
 
 def _record(**values: Column) -> list[Column]:
-    """The central table's columns for a matched digest. Those not given keep their old values."""
-    values |= {"token_id": slot_token_id(), **{name: F.col(name) for name in NODE_KEY}}
-    return [values.get(name, F.col(f"old.{name}")).alias(name) for name in TOKEN_RECORDS.columns]
+    """The columns of a change, for a matched digest. Those not given keep their old values."""
+    values |= {"token_id": slot_token_id(), **{name: F.col(name) for name in SLOT_KEY}}
+    names = (*TOKEN_RECORDS.columns, "slot")
+    return [values.get(name, F.col(f"old.{name}")).alias(name) for name in names]

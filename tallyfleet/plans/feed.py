@@ -54,8 +54,10 @@ def append_feed(warehouse: Warehouse, record_feed: DataFrame, as_of: datetime) -
         rejected=F.count_if(~appended),
     )
     with warehouse.transaction() as transaction:
-        accepted = rows.where(appended).withColumn("synced_at", instant(as_of))
-        save_changes(transaction, conform(accepted, TOKEN_RECORDS))
+        accepted = rows.where(appended).withColumns(
+            {"id": F.lit(None).cast("bigint"), "synced_at": instant(as_of), "slot": rows.feed_id}
+        )
+        save_changes(transaction, accepted.select(*TOKEN_RECORDS.columns, "slot"))
         transaction.upsert(REJECTED_RECORDS, conform(rows.where(~appended), REJECTED_RECORDS))
     ReportFolder.of_job(warehouse, "append").figures(**counts)
 

@@ -63,11 +63,8 @@ def sync(
     run = _Run(warehouse, content, as_of or datetime.now(UTC))
     with Scratch(warehouse.spark) as scratch:
         sources, rows_of = fleet.open(warehouse.read(SOURCE_STATE), scratch)
-        sources = scratch.keep(
-            with_store(sources, fleet.fs_entries, fleet.layout).withColumn(
-                "wave", F.when(F.col("needs_sync"), F.pmod(F.hash(*NODE_KEY), F.lit(waves)))
-            )
-        )
+        sources = scratch.keep(with_store(sources, fleet.fs_entries, fleet.layout))
+        sources = _with_wave(sources, waves)
         opened = run.open_sessions(sources)
         try:
             while run.waves_done < waves and not should_stop(run.waves_done):
@@ -81,6 +78,20 @@ def sync(
         return run.close_sessions(opened, sources, ending)
 
 
+def _with_wave(sources: DataFrame, waves: int) -> DataFrame:
+    """Deal the sources that need a sync into waves of about equal numbers.
+
+    A node's databases share keys and must be merged in order, so they stay together.
+    """
+    node, wave = F.xxhash64(*NODE_KEY), F.lit(0)
+    if waves > 1:
+        shares = [number / waves for number in range(1, waves)]
+        readable = sources.where(F.col("needs_sync") & F.col("problem").isNull())
+        limits = readable.agg(F.percentile_approx(node, shares)).first()[0]
+        wave = F.size(F.filter(F.lit(limits).cast("array<bigint>"), lambda limit: limit < node))
+    return sources.withColumn("wave", F.when(F.col("needs_sync"), wave))
+
+
 @dataclass
 class _Run:
     """The steps of one sync run, and what its waves have committed so far."""

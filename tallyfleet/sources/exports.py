@@ -43,7 +43,8 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
             log.info("Nothing to export to %s", path)
             return rows.limit(0)
         kept.write.options(**CSV_OPTIONS).csv(path)
-    return spark.read.schema(rows.schema).options(**CSV_OPTIONS).csv(path)
+    # With the default spelling of null, a quoted empty string would come back as null too.
+    return spark.read.schema(rows.schema).options(**CSV_OPTIONS, nullValue="\0").csv(path)
 
 
 class ReportFolder(Folder):

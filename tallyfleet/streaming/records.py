@@ -20,10 +20,11 @@ from tallyfleet.sources.warehouse import Tables, Transaction
 from tallyfleet.streaming.repeats import first_deliveries
 from tallyfleet.streaming.sink import Sink
 
-# The records that the feed has written: whether it created them, and with which version.
+# The records that the feed has written: whether it created them, with which version, and for
+# one without a token id, from which slot.
 FED_RECORDS = Table(
     "fed_records",
-    {"id": "bigint", "slot": "string", "created_by_feed": "boolean", "fed_version": "timestamp"},
+    {"id": "bigint", "created_by_feed": "boolean", "fed_version": "timestamp", "keyless": "string"},
     key=("id",),
 )
 
@@ -93,9 +94,9 @@ def _feed_changes(
     fed = tables.read(FED_RECORDS)
     keys = digest.withColumn("token_id", merge.slot_token_id())
     stored = merge.records_near(tables.read(TOKEN_RECORDS), keys, key_count)
-    stored = stored.join(fed.drop("slot"), "id", "left")
-    applied_without_id = fed.where(merge.slot_token_id().isNull())
-    unseen = lookup(digest, applied_without_id.select("slot"), ["slot"], "left_anti")
+    stored = stored.join(fed.drop("keyless"), "id", "left")
+    applied = fed.select(F.col("keyless").alias("slot")).dropna()
+    unseen = lookup(digest, applied, ["slot"], "left_anti")
 
     old = F.col("old")
     as_fed = old.created_by_feed.isNotNull() & old.fed_version.eqNullSafe(old.updated_at)
@@ -104,7 +105,7 @@ def _feed_changes(
         .where(old.isNull() | as_fed | (F.col("newest.updated_at") > old.updated_at))
         .select(
             *merge.newest_record(old.isNull() | (as_fed & old.created_by_feed), synced_at),
-            "slot",
+            F.when(merge.slot_token_id().isNull(), F.col("slot")).alias("keyless"),
             (old.isNull() | old.created_by_feed.eqNullSafe(True)).alias("created_by_feed"),
         )
     )

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyfleet.schemas import INPUT_TABLES
+from tallyfleet.schemas import CENTRAL_TABLES, INPUT_TABLES
 from tallyfleet.session import build_session
 from tallyfleet.sources.warehouse import Warehouse
 from tests.helpers import write_table
@@ -58,6 +58,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def odd_warehouse(warehouse, odd_snapshot) -> Warehouse:
+    warehouse.adopt(odd_snapshot, *CENTRAL_TABLES)
+    return warehouse
+
+
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""

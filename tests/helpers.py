@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfleet.queries.snapshot import SNAPSHOT_TIME
 from tallyfleet.queries.statements import statement
 from tallyfleet.schemas import INPUT_TABLES, Table
+from tallyfleet.sources.warehouse import Warehouse
 
 NOW = SNAPSHOT_TIME
 
@@ -43,6 +45,19 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(table, rows), table.ddl)
 
 
+def fill(warehouse: Warehouse, table: Table, rows: Iterable[dict]) -> DataFrame:
+    """Make the rows a warehouse table's content, and return the table."""
+    with warehouse.transaction() as transaction:
+        transaction.replace(table, frame(warehouse.spark, table, rows))
+    return warehouse.read(table)
+
+
+def report_rows(folder: Path, name: str) -> list[dict]:
+    """The objects in the JSON reports of that name anywhere below the folder."""
+    files = folder.glob(f"**/{name}/*.json")
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
 def write_table(folder: Path, table: Table, rows: Iterable[dict]) -> None:
     pq.write_table(arrow_table(table, rows), folder / f"{table.name}.parquet")
 

@@ -1,4 +1,4 @@
-"""A small snapshot full of awkward values and colliding keys. All of it is made up for the tests."""
+"""A small snapshot full of awkward values and colliding keys, all made up for the tests."""
 
 import json
 from datetime import timedelta
@@ -53,6 +53,7 @@ LOG_MESSAGES = [
     "IPFS FETCH for token Qm1: SUCCESS and Database $1 \\ : FAILED",
     "IPFS FETCH for token é: FAILED",
     "Validation RULES for token Qm2: PASSED",
+    "Database INSERT: SUCCESS",
     "Bulk insert completed successfully: 0020 records",
     "Bulk insert completed successfully: ٢ records",
     "Database n1 processing completed",
@@ -140,11 +141,11 @@ def raw_token(random: Random) -> dict:
 
 def node_tokens(random: Random) -> list[dict]:
     paths = [*DATABASES, "/fleet/a/n9/Ledger/ledger.db", "/fleet/a/n9/OldLedger/ledger.db"]
-    sizes = [1700, *(random.choice([0, 3, 60, 60]) for _ in paths[1:])]
+    unusual_sizes = {DATABASES[0]: 2500, "/top/Ledger/ledger.db": 0}
     return [
         {"db_path": path, "row_id": row_id, **raw_token(random)}
-        for path, size in zip(paths, sizes)
-        for row_id in random.sample(range(-(2**20), 2**22), size)
+        for path in paths
+        for row_id in random.sample(range(-(2**20), 2**22), unusual_sizes.get(path, 60))
     ]
 
 
@@ -259,16 +260,18 @@ def count(random: Random) -> int | None:
 
 
 def processed_dbs(random: Random) -> list[dict]:
-    paths = [*DATABASES[2:-1], "/fleet/gone/n1/Ledger/ledger.db", "/fleet/a/n9/Ledger/ledger.db"]
+    # Every listed file has the time -2.
+    saved_times = {"a/backup/n1": -2.000001, "a/pool/n2": -2, "b/n1": -DAY, "b/nœud 4": -1.5}
+    saved_times |= {"d/n6": -3, "e/n8": -3, "gone/n1": 0.5, "a/n9": -3, "c/r0": -2, "c/r1": -3}
     counters = [name for name, kind in schemas.PROCESSED_DBS.types.items() if kind == "int"]
     return [
         {
-            "db_path": path,
-            "last_modified": at(random.choice([-DAY, -3, -2.000001, -2, -1.5, 0.5])),
+            "db_path": f"/fleet/{node}/Ledger/ledger.db",
+            "last_modified": at(seconds),
             "last_processed": NOW,
             **{name: count(random) for name in counters},
         }
-        for path in paths
+        for node, seconds in saved_times.items()
     ]
 
 
