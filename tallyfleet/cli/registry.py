@@ -69,10 +69,12 @@ REPORTS = {
     "log_recommendations": summary.recommendations,
     "log_hourly_rates": performance.hourly_rates,
     "log_component_outcomes": performance.component_outcomes,
+    "log_token_history": performance.token_history,
     "log_operation_durations": performance.operation_durations,
     "log_error_timeline": errors.error_timeline,
     "log_error_breakdown": errors.error_breakdown,
     "log_correlation_chains": errors.correlation_chains,
+    "log_chain_links": errors.correlation_links,
     "log_error_patterns": errors.error_causes,
     "log_timeout_context": search.search_with_context,
     "monitor_daily_status": monitor.daily_status,
@@ -102,6 +104,7 @@ STREAMS = {
 SQL_TABLES = (
     *TABLES.values(),
     REJECTED_RECORDS,
+    record_streams.PREPARED_ROWS,
     log_streams.HOURLY_RATES,
     log_streams.PROGRESS_ALERTS,
     batch_streams.ANNOUNCEMENTS,

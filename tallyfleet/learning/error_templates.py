@@ -23,6 +23,8 @@ VALUE_SHAPES = (
     ("<id>", r"\b\p{Alnum}{24,}+"),
     ("<id>", r"\b(?=\p{Alpha}*+\d)(?=\d*+\p{Alpha})\p{Alnum}{6,}+"),
     ("<n>", r"\d++(?:[.,:]\d++)*+"),
+    # A list of values is the same whatever its length.
+    ("$1, ...", r"(<\w+>)(?:, \1)++"),
 )
 LEARNT_VALUE = "<*>"
 # A position needs this many different words to be a value, in a message of this many words.
@@ -64,8 +66,8 @@ def with_template(patterns: DataFrame) -> DataFrame:
     def generalise(word: Column, index: Column) -> Column:
         return F.when(F.array_contains("positions", index), LEARNT_VALUE).otherwise(word)
 
-    template = F.array_join(F.transform("words", generalise), " ")
-    return keyed.join(positions, "key", "left").select(*patterns.columns, template.alias("template"))
+    template = F.array_join(F.transform("words", generalise), " ").alias("template")
+    return keyed.join(positions, "key", "left").select(*patterns.columns, template)
 
 
 def error_templates(log_lines: DataFrame, token_records: DataFrame) -> DataFrame:

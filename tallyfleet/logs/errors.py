@@ -95,7 +95,10 @@ def rank_errors(errors: DataFrame) -> DataFrame:
 
 
 def chain_errors(errors: DataFrame) -> DataFrame:
-    """The errors that share a correlation id on a machine, as one row with the ordered `chain`."""
+    """The errors that share a correlation id on a machine, as one row with the ordered `chain`.
+
+    A whole chain has to fit into that row. Where one may not, use `link_errors`.
+    """
     link = F.struct("logged_at", "log_level", "component", "operation", "message")
     return (
         errors.where(F.col("correlation_id").isNotNull())
@@ -109,6 +112,17 @@ def chain_errors(errors: DataFrame) -> DataFrame:
     )
 
 
+def link_errors(errors: DataFrame) -> DataFrame:
+    """The same chains at any length: one row per error, with its `link_no` in its chain."""
+    return with_running(
+        errors.where(F.col("correlation_id").isNotNull()),
+        ["source_ip", "correlation_id"],
+        F.struct("log_path", line_block()),
+        ["line_no"],
+        link_no=running_count(),
+    )
+
+
 def error_breakdown(log_lines: DataFrame, as_of: datetime, hours: float = 24) -> DataFrame:
     """`rank_errors` for the recent errors."""
     return rank_errors(recent_errors(log_lines, as_of, hours))
@@ -119,6 +133,11 @@ def correlation_chains(log_lines: DataFrame, as_of: datetime, hours: float = 24)
     return chain_errors(recent_errors(log_lines, as_of, hours))
 
 
+def correlation_links(log_lines: DataFrame, as_of: datetime, hours: float = 24) -> DataFrame:
+    """`link_errors` for the recent errors."""
+    return link_errors(recent_errors(log_lines, as_of, hours))
+
+
 def error_causes(log_lines: DataFrame) -> DataFrame:
     """The error lines of each machine's main logs, of any age, counted by likely cause."""
     line = F.col("line_text")

@@ -48,6 +48,28 @@ def component_outcomes(log_lines: DataFrame) -> DataFrame:
     )
 
 
+def token_history(log_lines: DataFrame) -> DataFrame:
+    """What the main logs say about each token that failed a fetch or a validation somewhere.
+
+    A token has `recovered` if it was fetched after the last time that fetching it failed.
+    """
+    is_fetch, succeeded = F.col("fact_kind") == "fetch", F.col("succeeded")
+    last_success = F.max(F.when(is_fetch & succeeded, F.col("logged_at")))
+    last_failure = F.max(F.when(is_fetch & ~succeeded, F.col("logged_at")))
+    return (
+        extract_facts(log_lines, ["fetch", "validation"])
+        .groupBy(F.col("subject").alias("token_id"))
+        .agg(
+            F.count_if(is_fetch & succeeded).alias("fetch_ok"),
+            F.count_if(is_fetch & ~succeeded).alias("fetch_failed"),
+            F.count_if(~is_fetch & ~succeeded).alias("validation_failed"),
+            last_failure.alias("last_fetch_failure"),
+            (last_success > last_failure).eqNullSafe(True).alias("recovered"),
+        )
+        .where(F.col("fetch_failed") + F.col("validation_failed") > 0)
+    )
+
+
 def operation_durations(log_lines: DataFrame) -> DataFrame:
     """Each logged operation's first start, the first end after that, and the time between.
 

@@ -37,10 +37,9 @@ def resolve_attempts(fetch_attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS
         .groupBy(*CONTENT_KEY)
         .agg(F.collect_list("attempt_no").alias("timeouts"))
     )
+    first_call = F.min(F.struct("attempt_no", "exit_code", "stdout_text", "stderr_text"))
     first_answers = (
-        fetch_attempts.where(~timed_out)
-        .groupBy(*CONTENT_KEY)
-        .agg(F.min(F.struct("attempt_no", "exit_code", "stdout_text", "stderr_text")).alias("answer"))
+        fetch_attempts.where(~timed_out).groupBy(*CONTENT_KEY).agg(first_call.alias("answer"))
     )
 
     answer, waited = F.col("answer"), F.col("waited")

@@ -1,10 +1,13 @@
-"""A many-to-one join that stays balanced when one key holds much of the data."""
+"""Joins for very large tables: one that survives hot keys, and one that avoids a shuffle."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most rows whose key hashes, at 8 bytes each, are broadcast.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be badly skewed, to a `table` with one row per key.
@@ -21,3 +24,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         .join(table.withColumn("_route", route), ["_route", *keys], how)
         .drop("_route")
     )
+
+
+def can_narrow(wanted_count: int) -> bool:
+    """Whether `narrow_to` filters by this many rows."""
+    return wanted_count <= MAX_BROADCAST_KEYS
+
+
+def narrow_to(
+    table: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_count: int
+) -> DataFrame:
+    """At least those rows of `table` whose keys occur in `wanted`, ahead of a real join.
+
+    `wanted_count` is a measured upper bound on the rows of `wanted`. If it is small, the table
+    is filtered while it is scanned, so a small job never shuffles a large table. Otherwise
+    nothing is broadcast and the whole table is returned.
+    """
+    if not can_narrow(wanted_count):
+        return table
+    key_hash = F.xxhash64(*keys)
+    hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
+    return table.join(hashes, key_hash == F.col("_wanted"), "left_semi")

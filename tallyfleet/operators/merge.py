@@ -55,8 +55,6 @@ SLOT_KEY = ("slot", *NODE_KEY)
 KEY_SALTS = 4096
 # New ids are dealt out by this many independent counters.
 ID_LANES = 65_536
-# The most incoming rows whose 8-byte key hashes are broadcast.
-MAX_BROADCAST_KEYS = 1_000_000
 
 
 def merge_newest(
@@ -202,19 +200,6 @@ def match_stored(
     )
 
 
-def records_near(stored: DataFrame, incoming: DataFrame, incoming_count: int) -> DataFrame:
-    """At least those stored records whose keys occur in `incoming`.
-
-    A small delivery filters the central table while it is scanned, so that it is not shuffled.
-    Beyond `MAX_BROADCAST_KEYS` rows nothing is broadcast, and the whole table takes part.
-    """
-    if incoming_count > MAX_BROADCAST_KEYS:
-        return stored
-    key_hash = F.xxhash64(*RECORD_KEY)
-    wanted = F.broadcast(incoming.select(key_hash.alias("key_hash")))
-    return stored.join(wanted, key_hash == F.col("key_hash"), "left_semi")
-
-
 def with_new_ids(changes: DataFrame, highest_id: Column) -> DataFrame:
     """Give the changes without an id one above `highest_id`, and flag them as `inserted`.
 

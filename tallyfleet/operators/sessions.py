@@ -19,6 +19,7 @@ INTERRUPTED = "INTERRUPTED"
 FAILED = "FAILED"
 
 TOTAL_COLUMNS = tuple(name for name in SESSIONS.columns if name.startswith("total_"))
+RUN_TOTALS = (*TOTAL_COLUMNS, "databases_failed")
 # What stays of a session's row when it is closed.
 OPENING_COLUMNS = ("session_id", "source_ip", "start_time")
 # The order of the errors in a session's batch reports.
@@ -49,12 +50,18 @@ def new_sessions(sources: DataFrame, run_id: str, start_time: datetime) -> DataF
 
 
 def close_from_sources(
-    sessions: DataFrame, sources: DataFrame, saved_state: DataFrame, status: str, end_time: datetime
+    sessions: DataFrame,
+    sources: DataFrame,
+    saved_state: DataFrame,
+    status: str,
+    end_time: datetime,
+    failure: str | None = None,
 ) -> DataFrame:
     """The sessions of a sync run with their totals, `databases_failed` and last `errors`.
 
     `sources` says which databases the run has `handled`, and the `problem` of any that failed.
-    `saved_state` holds the state rows that the run committed.
+    `saved_state` holds the state rows that the run committed. A `failure` that ended the run
+    becomes every session's last error.
     """
     failed = F.col("handled") & F.col("problem").isNotNull()
     totals = (
@@ -74,8 +81,13 @@ def close_from_sources(
             F.lit(0).alias("total_sql_errors"),
         )
     )
-    entry = error_entry(instant(end_time), F.lit("database"), F.col("problem"), "db_path")
-    errors = _last_errors(sources.where(failed), "source_ip", ["db_path"], entry)
+    problems = sources.where(failed).select("source_ip", "db_path", "problem")
+    if failure:
+        problems = problems.union(sessions.select("source_ip", F.lit(None), F.lit(failure)))
+    problems = problems.withColumn("fatal", F.isnull("db_path"))
+    kind = F.when(F.col("fatal"), "system").otherwise("database")
+    entry = error_entry(instant(end_time), kind, F.col("problem"), "db_path")
+    errors = _last_errors(problems, "source_ip", ["fatal", "db_path"], entry)
     return (
         sessions.select(*OPENING_COLUMNS)
         .join(totals, "source_ip")

@@ -27,6 +27,16 @@ def state_from_rows(prepared: DataFrame, as_of: datetime, seconds_per_row: float
     )
 
 
+def with_empty_sources(state: DataFrame, sources: DataFrame, as_of: datetime) -> DataFrame:
+    """Add a state row with zero counts for each of the sources that has none."""
+    empty = sources.join(state, "db_path", "left_anti").select(
+        "db_path",
+        F.col("modified_at").alias("last_modified"),
+        instant(as_of).alias("last_processed"),
+    )
+    return state.unionByName(empty, allowMissingColumns=True).fillna(0)
+
+
 def state_from_batches(batch_results: DataFrame) -> DataFrame:
     """The state that each database's last finished run left, according to the batch reports."""
     finished = run_totals(distinct_batches(batch_results)).where("reached_last_batch")

@@ -41,8 +41,8 @@ def find_stores(fs_entries: DataFrame, layout: Layout = FLEET_LAYOUT) -> DataFra
     marked = fs_entries.where(
         path.contains(f"/{layout.store_name}/") & file_name(path).isin(*layout.store_markers)
     ).select(parent_folder(path).alias("entry_path"))
-    named = fs_entries.where((F.col("entry_kind") == "dir") & path.endswith(f"/{layout.store_name}"))
-    return named.join(marked, "entry_path", "left_semi")
+    is_named = (F.col("entry_kind") == "dir") & path.endswith(f"/{layout.store_name}")
+    return fs_entries.where(is_named).join(marked, "entry_path", "left_semi")
 
 
 def nearest_above(

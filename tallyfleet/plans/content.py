@@ -53,9 +53,9 @@ def fetch_missing_content(warehouse: Warehouse, fleet: Fleet, fetcher: Fetcher)
     spark = warehouse.spark
     content = Content(warehouse.read(FETCH_ATTEMPTS), fetcher, fleet.fs_entries, fleet.layout)
     with Scratch(spark) as scratch, warehouse.transaction() as transaction:
-        sources, rows_of = fleet.open(empty_table(spark, SOURCE_STATE), scratch)
-        sources = scratch.keep(with_store(sources, fleet.fs_entries, fleet.layout))
-        attempts = transaction.upsert(FETCH_ATTEMPTS, content.new_attempts(rows_of(sources)))
+        intake = fleet.open(empty_table(spark, SOURCE_STATE), scratch)
+        sources = scratch.keep(with_store(intake.sources, fleet.fs_entries, fleet.layout))
+        attempts = transaction.append(FETCH_ATTEMPTS, content.new_attempts(intake.rows_of(sources)))
     return resolve_attempts(attempts)
 
 

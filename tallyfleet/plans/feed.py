@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.times import instant
-from tallyfleet.operators.joins import lookup
-from tallyfleet.operators.merge import merge_newest, merge_preserving, records_near, with_defaults
+from tallyfleet.operators.joins import lookup, narrow_to
+from tallyfleet.operators.merge import merge_newest, merge_preserving, with_defaults
 from tallyfleet.operators.validation import overlong_columns
 from tallyfleet.plans.records import save_changes
 from tallyfleet.schemas import RECORD_FEED, RECORD_KEY, TOKEN_RECORDS, Table
 from tallyfleet.sources.exports import ReportFolder
 from tallyfleet.sources.scratch import Scratch
 from tallyfleet.sources.tables import conform
-from tallyfleet.sources.warehouse import Warehouse
+from tallyfleet.sources.warehouse import Tables, Warehouse
 
 REJECTED_RECORDS = Table(
     "rejected_records", RECORD_FEED.types | {"too_long": "array<string>"}, RECORD_FEED.key
@@ -24,7 +24,7 @@ REJECTED_RECORDS = Table(
 def merge_feed(warehouse: Warehouse, record_feed: DataFrame, as_of: datetime) -> DataFrame:
     """Apply the feed so that only newer versions replace stored ones, and return the changes."""
     with warehouse.transaction() as transaction:
-        stored = records_near(transaction.read(TOKEN_RECORDS), record_feed, record_feed.count())
+        stored = _stored_near(transaction, record_feed)
         return save_changes(transaction, merge_newest(stored, record_feed, RECORD_FEED.key, as_of))
 
 
@@ -34,7 +34,7 @@ def merge_feed_preserving(
     """Apply the feed so that fetched content is never lost, and return the changes."""
     feed = with_defaults(record_feed)
     with warehouse.transaction() as transaction:
-        stored = records_near(transaction.read(TOKEN_RECORDS), feed, feed.count())
+        stored = _stored_near(transaction, feed)
         return save_changes(transaction, merge_preserving(stored, feed, RECORD_FEED.key, as_of))
 
 
@@ -61,7 +61,11 @@ def append_feed(warehouse: Warehouse, record_feed: DataFrame, as_of: datetime) -
         transaction.upsert(REJECTED_RECORDS, conform(rows.where(~appended), REJECTED_RECORDS))
     ReportFolder.of_job(warehouse, "append").figures(**counts)
 
-    known = records_near(stored_keys, rows, sum(counts.values())).distinct()
+    known = narrow_to(stored_keys, rows, RECORD_KEY, sum(counts.values())).distinct()
     return lookup(rows, known.withColumn("known", F.lit(True)), RECORD_KEY).select(
         "feed_id", appended, "too_long", F.col("known").isNotNull().alias("key_existed")
     )
+
+
+def _stored_near(tables: Tables, feed: DataFrame) -> DataFrame:
+    return narrow_to(tables.read(TOKEN_RECORDS), feed, RECORD_KEY, feed.count())

@@ -1,9 +1,4 @@
-"""The two forms in which a sync can be given the nodes' databases.
-
-Both answer `open` with the sources and a function that gives the cleaned rows of any part of
-them. A source has `db_path`, `source_ip`, `node_name`, `modified_at`, `needs_sync`, and a
-`problem` that is null unless its rows cannot be read.
-"""
+"""The two forms in which a sync can be given the nodes' databases."""
 
 import os
 from collections.abc import Callable, Sequence
@@ -18,12 +13,37 @@ from tallyfleet.functions.paths import node_name
 from tallyfleet.layout import FLEET_LAYOUT, Layout
 from tallyfleet.operators.cleaning import clean_rows, clean_scanned_rows
 from tallyfleet.operators.discovery import find_sources, with_sync_verdict
-from tallyfleet.schemas import TOKEN_COLUMNS
+from tallyfleet.schemas import MISSING_COLUMN, SYNCED_STATUSES, TOKEN_COLUMNS
 from tallyfleet.sources.file_tree import list_tree
 from tallyfleet.sources.scratch import Scratch
 from tallyfleet.sources.sqlite_files import scan_files, scanned_rows, skipped_files
 
-RowsOf = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class ReadRules:
+    """Which rows to sync, what stands for a missing column, and how to compare file times."""
+
+    statuses: tuple[int, ...] = SYNCED_STATUSES
+    missing_value: str | None = MISSING_COLUMN
+    whole_seconds: bool = False
+
+
+@dataclass(frozen=True)
+class Intake:
+    """A fleet's databases, ready to be read.
+
+    Each of the `sources` has `db_path`, `source_ip`, `node_name`, `modified_at`, `needs_sync`,
+    and a `problem` that is null unless its rows cannot be read. `clean(raw_rows, sources)`
+    gives the cleaned rows, for any part of either.
+    """
+
+    sources: DataFrame
+    raw_rows: DataFrame
+    clean: Callable[[DataFrame, DataFrame], DataFrame]
+
+    def rows_of(self, sources: DataFrame) -> DataFrame:
+        """The cleaned rows of the readable ones among these sources."""
+        return self.clean(self.raw_rows, sources.where(F.col("problem").isNull()))
 
 
 @dataclass(frozen=True)
@@ -33,14 +53,21 @@ class ListedNodes:
     fs_entries: DataFrame
     node_tokens: DataFrame
     layout: Layout = FLEET_LAYOUT
+    rules: ReadRules = ReadRules()
 
     def open(
         self, state: DataFrame, scratch: Scratch, columns: Sequence[str] = TOKEN_COLUMNS
-    ) -> tuple[DataFrame, RowsOf]:
+    ) -> Intake:
         """Nothing is read yet, and Spark prunes the columns by itself."""
-        sources = with_sync_verdict(find_sources(self.fs_entries, self.layout), state)
-        problem = F.when(F.col("token_columns").isNull(), "no readable token table")
-        return sources.withColumn("problem", problem), partial(clean_rows, self.node_tokens)
+        rules = self.rules
+        listed = find_sources(self.fs_entries, self.layout).withColumn(
+            "problem", F.when(F.col("token_columns").isNull(), "no readable token table")
+        )
+        return Intake(
+            with_sync_verdict(listed, state, rules.whole_seconds),
+            self.node_tokens,
+            partial(clean_rows, statuses=rules.statuses, missing_value=rules.missing_value),
+        )
 
 
 @dataclass(frozen=True)
@@ -50,6 +77,7 @@ class DatabaseFiles:
     fs_entries: DataFrame
     db_images: DataFrame
     layout: Layout = FLEET_LAYOUT
+    rules: ReadRules = ReadRules()
 
     @classmethod
     def below(
@@ -71,17 +99,25 @@ class DatabaseFiles:
 
     def open(
         self, state: DataFrame, scratch: Scratch, columns: Sequence[str] = TOKEN_COLUMNS
-    ) -> tuple[DataFrame, RowsOf]:
+    ) -> Intake:
         """Scan `columns` of the new and changed files, once; only that shows which are broken."""
-        files = with_sync_verdict(self.db_images, state)
-        scan = scratch.keep(scan_files(files.where("needs_sync"), columns=columns))
+        rules = self.rules
+        files = with_sync_verdict(self.db_images, state, rules.whole_seconds)
+        scan = scratch.keep(
+            scan_files(
+                files.where("needs_sync"),
+                columns=columns,
+                statuses=rules.statuses,
+                missing_value=rules.missing_value,
+            )
+        )
         sources = (
             files.select("db_path", "source_ip", "modified_at", "needs_sync")
             .withColumn("node_name", node_name(F.col("db_path")))
             .join(skipped_files(scan), "db_path", "left")
         )
         unread = {name: F.lit(None).cast("string") for name in TOKEN_COLUMNS if name not in columns}
-        return sources, partial(clean_scanned_rows, scanned_rows(scan).withColumns(unread))
+        return Intake(sources, scanned_rows(scan).withColumns(unread), clean_scanned_rows)
 
 
 Fleet = ListedNodes | DatabaseFiles

@@ -23,7 +23,7 @@ def write_error_report(
     """Save and return the error timeline. Its rankings and chains are saved beside it."""
     timeline = folder.rows("timeline", errors.error_timeline(log_lines, as_of, hours))
     folder.rows("counts", errors.rank_errors(timeline))
-    folder.rows("correlation_chains", errors.chain_errors(timeline))
+    folder.rows("correlation_chains", errors.link_errors(timeline.drop("stack_trace")))
     return timeline
 
 

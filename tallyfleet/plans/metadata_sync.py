@@ -36,11 +36,11 @@ def capture_metadata(warehouse: Warehouse, fleet: Fleet, as_of: datetime) -> dic
     }
     with Scratch(spark) as scratch, warehouse.transaction() as transaction:
         no_state = empty_table(spark, SOURCE_STATE)
-        sources, rows_of = fleet.open(no_state, scratch, columns=("did", "token_id"))
-        found, failed = sources.agg(F.count("*"), F.count("problem")).first()
+        intake = fleet.open(no_state, scratch, columns=("did", "token_id"))
+        found, failed = intake.sources.agg(F.count("*"), F.count("problem")).first()
         if found and failed == found:
             raise JobError(f"None of the {found} databases could be read.")
-        rows = rows_of(sources.where(F.col("problem").isNull())).withColumns(without_content)
+        rows = intake.rows_of(intake.sources).withColumns(without_content)
         stored = transaction.read(TOKEN_RECORDS)
         save_changes(transaction, merge_preserving(stored, rows, NODE_TOKENS.key, as_of))
     return ReportFolder.of_job(warehouse, "metadata_sync").figures(

@@ -25,9 +25,10 @@ def keep_only(transaction: Transaction, survivors: DataFrame) -> None:
 
 def with_old_id(records: DataFrame, was_stored: Column) -> DataFrame:
     """The records with `old_id` in place of `id`: null for those that a job has just added."""
-    return records.select(F.when(was_stored, F.col("id")).alias("old_id"), *TOKEN_RECORDS.columns[1:])
+    old_id = F.when(was_stored, F.col("id")).alias("old_id")
+    return records.select(old_id, *TOKEN_RECORDS.columns[1:])
 
 
 def _highest_id(tables: Tables) -> DataFrame:
     before_deletions = F.lit(tables.marks.get(HIGHEST_ID, 0))
-    return tables.read(TOKEN_RECORDS).agg(F.greatest(F.max("id"), before_deletions))
+    return tables.read_all_versions(TOKEN_RECORDS).agg(F.greatest(F.max("id"), before_deletions))

@@ -4,24 +4,33 @@ import logging
 import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyfleet.functions.numbers import total
 from tallyfleet.operators import sessions
 from tallyfleet.operators.enrichment import resolve_attempts, with_content
-from tallyfleet.operators.merge import merge_newest, records_near
-from tallyfleet.operators.state import state_from_rows
+from tallyfleet.operators.joins import can_narrow, narrow_to
+from tallyfleet.operators.merge import merge_newest
+from tallyfleet.operators.state import state_from_rows, with_empty_sources
 from tallyfleet.operators.stores import with_store
 from tallyfleet.operators.validation import with_validation_errors
 from tallyfleet.plans.checks import verify_state
 from tallyfleet.plans.content import Content
-from tallyfleet.plans.fleet import Fleet
+from tallyfleet.plans.fleet import Fleet, Intake
 from tallyfleet.plans.records import save_changes
-from tallyfleet.schemas import NODE_KEY, NODE_TOKENS, SESSIONS, SOURCE_STATE, TOKEN_RECORDS
+from tallyfleet.schemas import (
+    NODE_KEY,
+    NODE_TOKENS,
+    RECORD_KEY,
+    SESSIONS,
+    SOURCE_STATE,
+    TOKEN_RECORDS,
+)
 from tallyfleet.sources.exports import ReportFolder
 from tallyfleet.sources.scratch import Scratch
 from tallyfleet.sources.tables import empty_table
@@ -34,13 +43,14 @@ log = logging.getLogger(__name__)
 class SyncResult:
     """How a run ended.
 
-    `changes` are the records that it inserted or updated, with an `inserted` flag, and
-    `report` has one row per machine, as saved in `report_folder`.
+    `changes` are the records that it inserted or updated, with an `inserted` flag. `report`
+    has one row per machine and `figures` the whole fleet's totals, as saved in `report_folder`.
     """
 
     status: str
     changes: DataFrame
     report: DataFrame
+    figures: dict
     report_folder: str
 
 
@@ -51,6 +61,7 @@ def sync(
     as_of: datetime | None = None,
     waves: int = 1,
     should_stop: Callable[[int], bool] = lambda waves_done: False,
+    remember_empty: bool = False,
 ) -> SyncResult:
     """Clean, enrich, validate and merge the rows of every new or changed database.
 
@@ -58,24 +69,32 @@ def sync(
     next run neither misses nor repeats anything. To keep more of a long run's work, split it
     into `waves` of whole nodes, each with its own commit. `should_stop` is asked before every
     wave. Each machine gets a session, which is closed however the run ends.
+
+    A source that gives no rows saves no state and is read again next time, unless
+    `remember_empty` is set. One that cannot be read is reported and stops nothing.
     """
+    if waves < 1:
+        raise ValueError("A sync needs at least one wave.")
+    started = time.monotonic()
     warehouse.create_missing(TOKEN_RECORDS, SOURCE_STATE, SESSIONS)
-    run = _Run(warehouse, content, as_of or datetime.now(UTC))
     with Scratch(warehouse.spark) as scratch:
-        sources, rows_of = fleet.open(warehouse.read(SOURCE_STATE), scratch)
-        sources = scratch.keep(with_store(sources, fleet.fs_entries, fleet.layout))
-        sources = _with_wave(sources, waves)
-        opened = run.open_sessions(sources)
+        intake = fleet.open(warehouse.read(SOURCE_STATE), scratch)
+        sources, measured = scratch.keep_and_measure(
+            with_store(intake.sources, fleet.fs_entries, fleet.layout),
+            pending=F.count_if("needs_sync"),
+        )
+        intake = replace(intake, sources=_with_wave(sources, waves))
+        run = _Run(warehouse, intake, measured["pending"], as_of or datetime.now(UTC), started)
+        opened = run.open_sessions()
         try:
             while run.waves_done < waves and not should_stop(run.waves_done):
-                in_wave = (F.col("wave") == run.waves_done) & F.col("problem").isNull()
-                run.commit_wave(rows_of(sources.where(in_wave)))
+                run.commit_next_wave(content, remember_empty)
         except BaseException as failure:
             ending = sessions.FAILED if isinstance(failure, Exception) else sessions.INTERRUPTED
-            run.close_sessions(opened, sources, ending)
+            run.finish(opened, ending, f"{type(failure).__name__}: {failure}")
             raise
         ending = sessions.COMPLETED if run.waves_done == waves else sessions.INTERRUPTED
-        return run.close_sessions(opened, sources, ending)
+        return run.finish(opened, ending)
 
 
 def _with_wave(sources: DataFrame, waves: int) -> DataFrame:
@@ -88,7 +107,7 @@ def _with_wave(sources: DataFrame, waves: int) -> DataFrame:
         shares = [number / waves for number in range(1, waves)]
         readable = sources.where(F.col("needs_sync") & F.col("problem").isNull())
         limits = readable.agg(F.percentile_approx(node, shares)).first()[0]
-        wave = F.size(F.filter(F.lit(limits).cast("array<bigint>"), lambda limit: limit < node))
+        wave = F.size(F.filter(F.lit(limits or []), lambda limit: limit < node))
     return sources.withColumn("wave", F.when(F.col("needs_sync"), wave))
 
 
@@ -97,9 +116,10 @@ class _Run:
     """The steps of one sync run, and what its waves have committed so far."""
 
     warehouse: Warehouse
-    content: Content
+    intake: Intake
+    pending_sources: int
     as_of: datetime
-    started: float = field(default_factory=time.monotonic)
+    started: float
     changes: list[DataFrame] = field(default_factory=list)
     states: list[DataFrame] = field(default_factory=list)
 
@@ -107,42 +127,70 @@ class _Run:
     def waves_done(self) -> int:
         return len(self.states)
 
-    def open_sessions(self, sources: DataFrame) -> DataFrame:
+    def open_sessions(self) -> DataFrame:
         with self.warehouse.transaction() as transaction:
-            running = sessions.new_sessions(sources, uuid.uuid4().hex, self.as_of)
+            running = sessions.new_sessions(self.intake.sources, uuid.uuid4().hex, self.as_of)
             return transaction.upsert(SESSIONS, running)
 
-    def commit_wave(self, rows: DataFrame) -> None:
+    def commit_next_wave(self, content: Content, remember_empty: bool) -> None:
         started = time.monotonic()
+        in_wave = (F.col("wave") == self.waves_done) & F.col("problem").isNull()
+        sources = self.intake.sources.where(in_wave)
         with Scratch(self.warehouse.spark) as scratch, self.warehouse.transaction() as transaction:
-            outcomes = resolve_attempts(self.content.attempts_for(rows, scratch))
             prepared, measured = scratch.keep_and_measure(
-                with_validation_errors(with_content(rows, outcomes)), rows=F.count("*")
-            )
-            stored = records_near(transaction.read(TOKEN_RECORDS), prepared, measured["rows"])
-            changes = save_changes(
-                transaction, merge_newest(stored, prepared, NODE_TOKENS.key, self.as_of)
+                self._prepare(sources, content, scratch), rows=F.count("*")
             )
+            stored = transaction.read(TOKEN_RECORDS)
+            if can_narrow(measured["rows"]):
+                stored = narrow_to(stored, prepared, RECORD_KEY, measured["rows"])
+            else:
+                stored = narrow_to(stored, sources, NODE_KEY, self.pending_sources)
+            merged = merge_newest(stored, prepared, NODE_TOKENS.key, self.as_of)
+            changes = save_changes(transaction, merged)
+
             pace = (time.monotonic() - started) / max(measured["rows"], 1)
-            state = transaction.upsert(SOURCE_STATE, state_from_rows(prepared, self.as_of, pace))
+            state = state_from_rows(prepared, self.as_of, pace)
+            if remember_empty:
+                state = with_empty_sources(state, sources, self.as_of)
+            state = transaction.upsert(SOURCE_STATE, state)
         self.changes.append(changes)
         self.states.append(state)
         log.info("Committed wave %d with %d rows", self.waves_done, measured["rows"])
         verify_state(self.warehouse, state)
 
-    def close_sessions(self, opened: DataFrame, sources: DataFrame, status: str) -> SyncResult:
-        spark = self.warehouse.spark
-        handled = sources.withColumn("handled", F.col("wave") < self.waves_done)
-        saved = reduce(DataFrame.unionByName, self.states, empty_table(spark, SOURCE_STATE))
-        end_time = self.as_of + timedelta(seconds=time.monotonic() - self.started)
+    def finish(self, opened: DataFrame, status: str, failure: str | None = None) -> SyncResult:
+        """Close the sessions with what was committed, and write the run's report."""
+        spark, seconds = self.warehouse.spark, time.monotonic() - self.started
+        sources = self.intake.sources.withColumn("handled", F.col("wave") < self.waves_done)
+        saved = reduce(DataFrame.unionByName, self.states or [empty_table(spark, SOURCE_STATE)])
+        end_time = self.as_of + timedelta(seconds=seconds)
+        closed = sessions.close_from_sources(opened, sources, saved, status, end_time, failure)
+        self.warehouse.refresh()
         with self.warehouse.transaction() as transaction:
-            closed = transaction.upsert(
-                SESSIONS, sessions.close_from_sources(opened, handled, saved, status, end_time)
-            )
-        folder = ReportFolder.of_job(self.warehouse, "sync")
-        failed = handled.where(F.col("handled") & F.col("problem").isNotNull())
-        folder.rows("failed_sources", failed.select("db_path", "source_ip", "problem"))
+            closed = transaction.upsert(SESSIONS, closed)
+
+        folder, totals = ReportFolder.of_job(self.warehouse, "sync"), Observation()
+        closed = closed.observe(totals, *(total(name).alias(name) for name in sessions.RUN_TOTALS))
         report = folder.rows("sessions", sessions.with_rates(closed).drop("error_summary"))
+        if totals.get["databases_failed"]:
+            failed = sources.where(F.col("handled") & F.col("problem").isNotNull())
+            folder.rows("failed_sources", failed.select("db_path", "source_ip", "problem"))
+        records = totals.get["total_records_processed"]
+        figures = folder.figures(
+            status=status,
+            **totals.get,
+            duration_seconds=seconds,
+            records_per_second=records / max(seconds, 1),
+            ipfs_success_rate=100 * totals.get["total_ipfs_success"] / max(records, 1),
+        )
         unchanged = empty_table(spark, TOKEN_RECORDS).withColumn("inserted", F.lit(False))
         changes = reduce(DataFrame.unionByName, self.changes, unchanged)
-        return SyncResult(status, changes, report, folder.path)
+        return SyncResult(status, changes, report, figures, folder.path)
+
+    def _prepare(self, sources: DataFrame, content: Content, scratch: Scratch) -> DataFrame:
+        """The sources' rows, ready to merge. If they are few, the rest is never shuffled."""
+        raw_rows = narrow_to(self.intake.raw_rows, sources, ["db_path"], self.pending_sources)
+        rows = self.intake.clean(raw_rows, sources)
+        attempts = content.attempts_for(rows, scratch)
+        attempts = narrow_to(attempts, sources, ["ipfs_path"], self.pending_sources)
+        return with_validation_errors(with_content(rows, resolve_attempts(attempts)))

@@ -47,6 +47,11 @@ def log_component_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.component_outcomes(read_table(spark, data_dir, LOG_LINES))
 
 
+def log_token_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged fetches and validations of each token that failed one of them."""
+    return performance.token_history(read_table(spark, data_dir, LOG_LINES))
+
+
 def log_operation_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each logged operation took, and whether it failed or never ended."""
     return performance.operation_durations(read_table(spark, data_dir, LOG_LINES))
@@ -68,6 +73,11 @@ def log_correlation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.correlation_chains(read_table(spark, data_dir, LOG_LINES), SNAPSHOT_TIME)
 
 
+def log_chain_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same chains with one numbered row per error, so that they may have any length."""
+    return errors.correlation_links(read_table(spark, data_dir, LOG_LINES), SNAPSHOT_TIME)
+
+
 def log_error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error lines of each machine's main logs by likely cause."""
     return errors.error_causes(read_table(spark, data_dir, LOG_LINES))

@@ -29,7 +29,7 @@ def stream_ingest_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, FS_ENTRIES, FETCH_ATTEMPTS)
     state = read_or_empty(spark, data_dir, SOURCE_STATE)
     sink = _work_off(spark, data_dir, NODE_TOKENS, records.ingest_source_rows, *tables, state)
-    return sink.appended()
+    return sink.warehouse.read(records.PREPARED_ROWS)
 
 
 def stream_merge_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,21 +16,23 @@ KEY_STANDINGS = ("missing", "extra", "undated", "behind", "ahead", "equal")
 def multi_node_tokens(token_records: DataFrame) -> DataFrame:
     """The tokens held under several node names, with those names and the contents seen.
 
-    The sets are built up before the shuffle, so a task holds no more of a token than its one
-    result row. A null ends `ipfs_results` if some record has no content.
+    Only these tokens' values are gathered, into sets that are built up before the shuffle, so
+    no task holds more of a token than its result row. A null ends `ipfs_results` if some record
+    has no content.
     """
+    records = token_records.select("token_id", "node_name", "ipfs_data")
+    shared = (
+        records.groupBy("token_id")
+        .agg((F.min("node_name") != F.max("node_name")).alias("is_shared"))
+        .where("is_shared")
+    )
     contents = F.sort_array(F.collect_set("ipfs_data"))
     with_null = F.array_append(contents, F.lit(None).cast("string"))
+    results = F.when(F.bool_or(F.isnull("ipfs_data")), with_null).otherwise(contents)
     return (
-        token_records.where(F.col("token_id").isNotNull())
+        lookup(records, shared, ["token_id"], "inner")
         .groupBy("token_id")
-        .agg(
-            F.sort_array(F.collect_set("node_name")).alias("nodes"),
-            F.when(F.bool_or(F.isnull("ipfs_data")), with_null)
-            .otherwise(contents)
-            .alias("ipfs_results"),
-        )
-        .where(F.size("nodes") > 1)
+        .agg(F.sort_array(F.collect_set("node_name")).alias("nodes"), results.alias("ipfs_results"))
         .select("token_id", _node_count(), "nodes", "ipfs_results")
     )
 

@@ -1,5 +1,6 @@
 """The tables that the library reads and keeps, and the marker values stored in them."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 # Stands in for every value of a column that a node's database does not have.
@@ -43,6 +44,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
+    def types_of(self, names: Iterable[str]) -> dict[str, str]:
+        """The types of some of the columns, for declaring a table derived from this one."""
+        return {name: self.types[name] for name in names}
+
     def with_long_counts(self) -> "Table":
         """The same table with 64-bit counters. Files with 32-bit ones remain readable."""
         types = {name: "bigint" if kind == "int" else kind for name, kind in self.types.items()}

@@ -58,8 +58,8 @@ def list_tree(
 
 def _list_folders(folders: Iterator[dict]) -> Iterator[tuple]:
     """Folders that are closed to us, dead links and whatever vanishes meanwhile are left out."""
-    for folder in folders:
-        with suppress(FileNotFoundError, PermissionError), os.scandir(folder["entry_path"]) as found:
+    for path in (folder["entry_path"] for folder in folders):
+        with suppress(FileNotFoundError, PermissionError), os.scandir(path) as found:
             for entry in found:
                 with suppress(OSError):
                     yield _describe(entry)

@@ -69,14 +69,14 @@ def scan_files(
     table: str = TOKEN_TABLE,
     columns: Sequence[str] = TOKEN_COLUMNS,
     statuses: Sequence[int] | None = SYNCED_STATUSES,
+    missing_value: str | None = MISSING_COLUMN,
     rows_per_range: int = ROWS_PER_RANGE,
 ) -> DataFrame:
     """The `row_id` and `columns` of one table from every file, as text.
 
     SQLite itself picks the columns and, where the table has `token_status`, the rows with one
-    of the `statuses`. A column that a table lacks is filled with the marker for that. A file
-    that cannot be used gives a single row with its `problem`; see `scanned_rows` and
-    `skipped_files`.
+    of the `statuses`. A column that a table lacks is filled with `missing_value`. A file that
+    cannot be used gives a single row with its `problem`; see `scanned_rows` and `skipped_files`.
     """
 
     def scan_each(parts: Iterator[dict]) -> Iterator[tuple]:
@@ -84,7 +84,7 @@ def scan_files(
             problem = part.get("problem")
             if problem is None:
                 try:
-                    for row_id, *values in _select(part, table, columns, statuses):
+                    for row_id, *values in _select(part, table, columns, statuses, missing_value):
                         yield part["db_path"], None, row_id, *map(_as_text, values)
                 except FILE_FAULTS as fault:
                     problem = str(fault)
@@ -154,7 +154,11 @@ def _row_ranges(files: DataFrame, table: str, rows_per_range: int) -> DataFrame:
 
 
 def _select(
-    part: dict, table: str, columns: Sequence[str], statuses: Sequence[int] | None
+    part: dict,
+    table: str,
+    columns: Sequence[str],
+    statuses: Sequence[int] | None,
+    missing_value: str | None,
 ) -> Iterator[tuple]:
     """The wanted rows of a whole file, or of one range of a file that was already checked."""
     with _open(part, check="first_row" not in part) as database:
@@ -162,7 +166,7 @@ def _select(
         if not present:
             raise sqlite3.DatabaseError(f"no table {table}")
         rowid = _rowid_name(database, table) or "row_number() OVER ()"
-        picked = [name if name in present else f"'{MISSING_COLUMN}'" for name in columns]
+        picked = [name if name in present else ":missing" for name in columns]
         conditions = ["1"]
         if statuses is not None and "token_status" in present:
             conditions.append("typeof(token_status) IN ('integer', 'real')")
@@ -170,7 +174,8 @@ def _select(
         if part.get("first_row") is not None:
             conditions.append(f"{rowid} BETWEEN {part['first_row']} AND {part['last_row']}")
         yield from database.execute(
-            f"SELECT {rowid}, {', '.join(picked)} FROM {table} WHERE {' AND '.join(conditions)}"
+            f"SELECT {rowid}, {', '.join(picked)} FROM {table} WHERE {' AND '.join(conditions)}",
+            {"missing": missing_value},
         )
 
 

@@ -20,6 +20,11 @@ class Folder:
         """Whether the entry exists."""
         return self._files.exists(self._at(name))
 
+    def names(self, subfolder: str) -> list[str]:
+        """The names of a subfolder's entries, none if it does not exist."""
+        found = self._files.listStatus(self._at(subfolder)) if self.has(subfolder) else []
+        return [entry.getPath().getName() for entry in found]
+
     def uri(self, name: str) -> str:
         """The entry's full address, which means the same from any working directory."""
         return self._files.makeQualified(self._at(name)).toString()

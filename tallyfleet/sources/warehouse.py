@@ -2,7 +2,7 @@
 
 Files are never changed or removed. A job writes new folders and then publishes one small,
 numbered manifest that lists the folders of every table, so a job that dies leaves the tables
-as they were. An upsert writes only its own rows, and reading lays them over the older ones.
+as they were. An upsert writes only its own rows, as a layer that reading lays over the others.
 
 Publishing is a file rename. Where renames are not exclusive, as on most object stores, run
 one writing job at a time.
@@ -15,97 +15,122 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfleet.operators.ordered import top_per_group
 from tallyfleet.schemas import Table
 from tallyfleet.sources.scratch import write_and_reread
 from tallyfleet.sources.storage import Folder
 from tallyfleet.sources.tables import conform, empty_table, table_file
 
-# A table with more upserts than this is rewritten as one folder, which keeps reads cheap.
+# When a table has more upserts than this they are merged into one, which keeps reads cheap.
 MAX_UPSERTS = 16
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job published first. Nothing was changed, and the job can be run again."""
+    """Another job changed the same table first. Nothing was published; run the job again."""
 
 
 class Tables:
     """The tables as one manifest lists them.
 
-    `marks` holds small named values, such as a stream's position, that must change together
-    with the rows.
+    `layers` gives each table's layers, oldest first, as lists of folders. `marks` holds small
+    named values, such as a stream's position, that must change together with the rows.
     """
 
-    def __init__(self, spark: SparkSession, folders: dict[str, list[str]], marks: dict):
+    def __init__(self, spark: SparkSession, layers: dict[str, list[list[str]]], marks: dict):
         self.spark = spark
-        self.folders = folders
+        self.layers = layers
         self.marks = marks
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written."""
-        return table.name in self.folders
+        return table.name in self.layers
+
+    def folders(self, table: Table) -> list[str]:
+        """All folders that the table needs."""
+        return [folder for layer in self.layers.get(table.name, []) for folder in layer]
 
     def stored_columns(self, table: Table) -> list[str]:
         """The columns that the table's oldest files really have."""
-        return self.spark.read.parquet(self.folders[table.name][0]).columns
+        return self.spark.read.parquet(self.folders(table)[0]).columns
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, unaffected by later commits. An absent table is empty."""
-        if not self.has(table):
+        return self._overlay(table, self.layers.get(table.name, [[]]))
+
+    def read_all_versions(self, table: Table) -> DataFrame:
+        """The table's rows and those that upserts have replaced, as a plain scan."""
+        return self._scan(table, self.folders(table))
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
             return empty_table(self.spark, table)
-        reader = self.spark.read.schema(table.ddl)
-        base, *upserts = (reader.parquet(folder) for folder in self.folders[table.name])
+        return self.spark.read.schema(table.ddl).parquet(*folders)
+
+    def _overlay(self, table: Table, layers: list[list[str]]) -> DataFrame:
+        base, *upserts = (self._scan(table, layer) for layer in layers)
         if not upserts:
             return base
-        replaced = reduce(DataFrame.union, upserts).select(*table.key)
-        kept = base.join(replaced, list(table.key), "left_anti").select(*table.columns)
-        return kept.union(_latest_per_key(upserts, table))
+        numbered = (rows.withColumn("layer", F.lit(no)) for no, rows in enumerate(upserts))
+        newer = reduce(DataFrame.union, numbered)
+        kept = base.join(newer.select(*table.key), list(table.key), "left_anti")
+        if len(upserts) > 1:
+            newer = top_per_group(newer, table.key, [F.desc("layer")], 1)
+        return kept.select(*table.columns).union(newer.select(*table.columns))
 
 
 class Transaction(Tables):
-    """Changes that are written but not published. Reading shows them already."""
+    """Changes that are written but not published. Reading shows them already.
+
+    `append` and `upsert` return their rows as written. Columns beyond the table's appear only
+    there, so a job can report on its changes without computing them twice.
+    """
 
     def __init__(self, before: Tables, root: Folder):
-        super().__init__(before.spark, dict(before.folders), dict(before.marks))
+        super().__init__(before.spark, dict(before.layers), dict(before.marks))
         self._root = root
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        folder = self._new_folder(table)
-        conform(rows, table).write.parquet(folder)
-        self.folders[table.name] = [folder]
+        folder, _ = self._write(table, conform(rows, table))
+        self.layers[table.name] = [[folder]]
 
     def clear(self, table: Table) -> None:
         """Leave the table with its schema and no rows."""
         self.replace(table, empty_table(self.spark, table))
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows with distinct keys, replacing any stored rows with the same keys.
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows whose keys are not in the table yet."""
+        folder, written = self._write(table, rows)
+        base, *upserts = self.layers.get(table.name, [[]])
+        self.layers[table.name] = [[*base, folder], *upserts]
+        return written
 
-        Returns the rows as written. Columns beyond the table's appear only there, so a job
-        can report on its changes without computing them twice.
-        """
-        folder = self._new_folder(table)
-        typed = {name: F.col(name).cast(kind) for name, kind in table.types.items()}
-        written = write_and_reread(rows.withColumns(typed), folder, self.spark)
-        self.folders[table.name] = [*self.folders.get(table.name, []), folder]
-        if len(self.folders[table.name]) > 1 + MAX_UPSERTS:
-            self.compact(table)
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows with distinct keys, replacing any stored rows with the same keys."""
+        folder, written = self._write(table, rows)
+        base, *upserts = *self.layers.get(table.name, []), [folder]
+        if len(upserts) > MAX_UPSERTS:
+            merged, _ = self._write(table, self._overlay(table, upserts))
+            upserts = [[merged]]
+        self.layers[table.name] = [base, *upserts]
         return written
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as one folder with the same rows, if it has several."""
-        if len(self.folders.get(table.name, [])) > 1:
+        if len(self.folders(table)) > 1:
             self.replace(table, self.read(table))
 
-    def _new_folder(self, table: Table) -> str:
-        return self._root.uri(f"{table.name}/{uuid.uuid4().hex}")
+    def _write(self, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
+        folder = self._root.uri(f"{table.name}/{uuid.uuid4().hex}")
+        casts = {name: F.col(name).cast(kind) for name, kind in table.types.items() - rows.dtypes}
+        return folder, write_and_reread(rows.withColumns(casts), folder, self.spark)
 
 
 class Warehouse(Tables):
-    """The tables under `root`, as of the latest commit that this object has seen."""
+    """The tables under `root`, as they were at the last `refresh`, with this object's commits."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, {}, {})
@@ -115,42 +140,54 @@ class Warehouse(Tables):
 
     def refresh(self) -> None:
         """Catch up with what other jobs have published."""
-        latest = self._latest_version()
-        if latest > self.version:
-            manifest = json.loads(self.root.read_text(_manifest_name(latest)))
-            self.version, self.folders, self.marks = latest, manifest["folders"], manifest["marks"]
+        latest = self._latest_manifest()
+        self.layers, self.marks = latest["layers"], latest["marks"]
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish the block's changes when it ends, or none of them if it raises."""
-        version = self.version + 1
-        changes = Transaction(self, self.root)
-        yield changes
-        draft = f"commits/draft-{uuid.uuid4().hex}"
-        manifest = {"folders": changes.folders, "marks": changes.marks}
-        self.root.write_text(draft, json.dumps(manifest, indent=1))
-        if not self.root.rename_if_free(draft, _manifest_name(version)):
-            raise ConcurrentWriteError(f"{self.root.path} was changed by another job.")
-        self.version, self.folders, self.marks = version, changes.folders, changes.marks
+        """Publish the block's changes when it ends, or none of them if it raises.
+
+        Jobs that write different tables do not get in each other's way.
+        """
+        before, after = Tables(self.spark, self.layers, self.marks), Transaction(self, self.root)
+        yield after
+        layers, marks = _changed(before.layers, after.layers), _changed(before.marks, after.marks)
+        while layers or marks:
+            latest = self._latest_manifest()
+            for name in layers.keys() & _changed(before.layers, latest["layers"]):
+                raise ConcurrentWriteError(f"Another job has changed {name} in {self.root.path}.")
+            if self._publish(latest["layers"] | layers, latest["marks"] | marks):
+                break
+        self.layers, self.marks = self.layers | layers, self.marks | marks
 
     def create_missing(self, *tables: Table) -> None:
         """Create, without rows, those of the tables that do not exist yet."""
-        missing = [table for table in tables if not self.has(table)]
-        if missing:
-            with self.transaction() as changes:
-                for table in missing:
-                    changes.clear(table)
+        with self.transaction() as transaction:
+            for table in tables:
+                if not self.has(table):
+                    transaction.clear(table)
 
     def adopt(self, data_dir: str, *tables: Table) -> None:
         """Start tables that do not exist yet from a data folder's files, without a copy."""
         data = Folder(self.spark, data_dir)
-        found = [table for table in tables if not self.has(table) and data.has(table_file(table))]
-        if found:
-            with self.transaction() as changes:
-                for table in found:
-                    changes.folders[table.name] = [data.uri(table_file(table))]
+        with self.transaction() as transaction:
+            for table in tables:
+                if not self.has(table) and data.has(table_file(table)):
+                    transaction.layers[table.name] = [[data.uri(table_file(table))]]
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's folders that an operator may remove once no job is running."""
+        written = {self.root.uri(f"{table.name}/{name}") for name in self.root.names(table.name)}
+        return sorted(written.difference(self.folders(table)))
+
+    def _publish(self, layers: dict, marks: dict) -> bool:
+        draft = f"commits/draft-{uuid.uuid4().hex}"
+        self.root.write_text(draft, json.dumps({"layers": layers, "marks": marks}, indent=1))
+        published = self.root.rename_if_free(draft, _manifest_name(self.version + 1))
+        self.version += published
+        return published
 
-    def _latest_version(self) -> int:
+    def _latest_manifest(self) -> dict:
         """Versions have no gaps, so a few probes find the last one without listing them all."""
 
         def is_free(version: int) -> bool:
@@ -160,21 +197,15 @@ class Warehouse(Tables):
         while not is_free(self.version + reach):
             reach *= 2
         later = range(self.version + 1, self.version + reach)
-        return self.version + bisect_left(later, True, key=is_free)
+        self.version += bisect_left(later, True, key=is_free)
+        if not self.version:
+            return {"layers": {}, "marks": {}}
+        return json.loads(self.root.read_text(_manifest_name(self.version)))
 
 
 def _manifest_name(version: int) -> str:
     return f"commits/{version:010d}.json"
 
 
-def _latest_per_key(upserts: list[DataFrame], table: Table) -> DataFrame:
-    if len(upserts) == 1:
-        return upserts[0]
-    aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(reversed(upserts)))
-    newest_first = Window.partitionBy(*table.key).orderBy("_age")
-    return (
-        reduce(DataFrame.union, aged)
-        .withColumn("_place", F.row_number().over(newest_first))
-        .where(F.col("_place") == 1)
-        .select(*table.columns)
-    )
+def _changed(before: dict, after: dict) -> dict:
+    return {name: value for name, value in after.items() if before.get(name) != value}

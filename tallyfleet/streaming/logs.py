@@ -63,7 +63,7 @@ def send_progress_alerts(
 
     def apply(transaction: Transaction, progress: DataFrame, _: int) -> None:
         due = throttle(progress, transaction.read(LAST_ALERTS), interval_seconds)
-        sent = transaction.upsert(PROGRESS_ALERTS, due)
+        sent = transaction.append(PROGRESS_ALERTS, due)
         last_sent = sent.groupBy("log_path").agg(F.max("logged_at").alias("sent_at"))
         transaction.upsert(LAST_ALERTS, last_sent)
 

@@ -9,17 +9,43 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyfleet.operators import merge
 from tallyfleet.operators.cleaning import clean_rows
 from tallyfleet.operators.discovery import find_sources, with_sync_verdict
-from tallyfleet.operators.enrichment import resolve_attempts, with_content
-from tallyfleet.operators.joins import lookup
+from tallyfleet.operators.enrichment import (
+    CONTENT_COLUMNS,
+    CONTENT_KEY,
+    resolve_attempts,
+    with_content,
+)
+from tallyfleet.operators.joins import lookup, narrow_to
 from tallyfleet.operators.stores import with_store
 from tallyfleet.operators.validation import with_validation_errors
 from tallyfleet.plans.records import save_changes
-from tallyfleet.schemas import RECORD_FEED, RECORD_KEY, TOKEN_RECORDS, Table
+from tallyfleet.schemas import (
+    NODE_KEY,
+    NODE_TOKENS,
+    RECORD_FEED,
+    RECORD_KEY,
+    TOKEN_COLUMNS,
+    TOKEN_RECORDS,
+    Table,
+)
 from tallyfleet.sources.scratch import Scratch
 from tallyfleet.sources.warehouse import Tables, Transaction
 from tallyfleet.streaming.repeats import first_deliveries
 from tallyfleet.streaming.sink import Sink
 
+PREPARED_VALUES = (
+    *NODE_KEY,
+    *TOKEN_COLUMNS,
+    "db_last_modified",
+    "ipfs_path",
+    *CONTENT_COLUMNS,
+    "validation_errors",
+)
+PREPARED_ROWS = Table(
+    "prepared_rows",
+    NODE_TOKENS.types_of(NODE_TOKENS.key) | TOKEN_RECORDS.types_of(PREPARED_VALUES),
+    key=NODE_TOKENS.key,
+)
 # The records that the feed has written: whether it created them, with which version, and for
 # one without a token id, from which slot.
 FED_RECORDS = Table(
@@ -36,16 +62,18 @@ def ingest_source_rows(
     fetch_attempts: DataFrame,
     processed_dbs: DataFrame,
 ) -> StreamingQuery:
-    """Append each arriving row of a new or changed database, cleaned, enriched and validated.
+    """Clean, enrich and validate the arriving rows of new or changed databases, each once.
 
-    The other tables are taken as they are at the start, and are prepared only once.
+    They are appended to `PREPARED_ROWS`. The other tables are taken as they are at the start.
     """
-    scratch = Scratch(node_tokens.sparkSession)
+
+    def apply(transaction: Transaction, rows: DataFrame, row_count: int) -> None:
+        outcomes = resolve_attempts(narrow_to(fetch_attempts, rows, CONTENT_KEY, row_count))
+        transaction.append(PREPARED_ROWS, with_validation_errors(with_content(rows, outcomes)))
+
     pending = with_sync_verdict(find_sources(fs_entries), processed_dbs).where("needs_sync")
-    sources = scratch.keep(with_store(pending, fs_entries))
-    outcomes = scratch.keep(resolve_attempts(fetch_attempts))
-    enriched = with_content(clean_rows(node_tokens, sources), outcomes)
-    return sink.append(with_validation_errors(enriched))
+    sources = Scratch(node_tokens.sparkSession).keep(with_store(pending, fs_entries))
+    return sink.commit(clean_rows(node_tokens, sources), apply)
 
 
 def drop_redeliveries(record_feed: DataFrame, sink: Sink) -> StreamingQuery:
@@ -93,7 +121,7 @@ def _feed_changes(
     """
     fed = tables.read(FED_RECORDS)
     keys = digest.withColumn("token_id", merge.slot_token_id())
-    stored = merge.records_near(tables.read(TOKEN_RECORDS), keys, key_count)
+    stored = narrow_to(tables.read(TOKEN_RECORDS), keys, RECORD_KEY, key_count)
     stored = stored.join(fed.drop("keyless"), "id", "left")
     applied = fed.select(F.col("keyless").alias("slot")).dropna()
     unseen = lookup(digest, applied, ["slot"], "left_anti")

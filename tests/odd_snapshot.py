@@ -40,6 +40,7 @@ NODE_FOLDERS = [
     *["/fleet/c/1/2/3/4/5/6/7/8/n7", "/fleet/e/n8", "/top", ""],
 ]
 DATABASES = [f"{folder}/Ledger/ledger.db" for folder in NODE_FOLDERS]
+EMPTY_DATABASE = "/top/Ledger/ledger.db"
 STORES = [
     *[ISSUER_STORE, "/fleet/a/n1/Ledger/.ipfs", "/fleet/a/pool/.ipfs", "/fleet/c/.ipfs"],
     *["/fleet/b/home/.ipfs", "/fleet/d/work/.ipfs", "/fleet/d/home/.ipfs"],
@@ -141,7 +142,7 @@ def raw_token(random: Random) -> dict:
 
 def node_tokens(random: Random) -> list[dict]:
     paths = [*DATABASES, "/fleet/a/n9/Ledger/ledger.db", "/fleet/a/n9/OldLedger/ledger.db"]
-    unusual_sizes = {DATABASES[0]: 2500, "/top/Ledger/ledger.db": 0}
+    unusual_sizes = {DATABASES[0]: 2500, EMPTY_DATABASE: 0}
     return [
         {"db_path": path, "row_id": row_id, **raw_token(random)}
         for path in paths

@@ -109,7 +109,7 @@ def test_a_day_of_maintenance(run, warehouse, odd_snapshot, tmp_path):
     assert summary["total_rows"] > 0 and summary["excess_rows"] == 0
     rejected = sum(not row["appended"] for row in stated_rows(odd_snapshot, "append_with_rejects"))
     assert report_rows(tmp_path, "answer") == [{"n": rejected}]
-    assert all(len(folders) == 1 for folders in warehouse.folders.values())
+    assert all(len(layers) == 1 for layers in warehouse.layers.values())
 
 
 def test_analysing_a_folder_of_text_logs(run, tmp_path):

@@ -154,6 +154,7 @@ def test_templates_mask_values_and_learn_the_rest(spark):
         ],
         "timeout for <id> of <id>": [f"timeout for Qm{'x' * 44} of did:example:{n}" for n in "ab"],
         "value too long for <*>": [f"value too long for {name}" for name in "abcde"],
+        "lost rows <n>, ...": ["lost rows 1, 2", "lost rows 3, 4, 5"],
         "the disk is full": ["the disk is full"],
         "the disk is gone": ["the disk is gone"] * 2,
     }

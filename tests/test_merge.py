@@ -3,7 +3,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfleet.operators import merge
+from tallyfleet.operators import joins, merge
 from tallyfleet.plans import feed, maintenance
 from tallyfleet.queries import syncs
 from tallyfleet.queries.snapshot import whole_table_after
@@ -30,7 +30,7 @@ def as_feed(spark, *rows: dict):
 @pytest.mark.parametrize("seed", range(3))
 @pytest.mark.parametrize("policy", POLICIES)
 def test_merge_equals_applying_rows_one_by_one(spark, warehouse, monkeypatch, policy, seed):
-    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", seed * 1000)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", seed * 1000)
     random = Random(seed)
     stored, incoming = odd_snapshot.token_records(random)[:90], odd_snapshot.record_feed(random)
     job, model = POLICIES[policy]

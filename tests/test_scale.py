@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.operators import merge
-from tallyfleet.operators.joins import lookup
+from tallyfleet.operators.joins import MAX_BROADCAST_KEYS, lookup, narrow_to
 from tallyfleet.operators.ordered import running_count, with_running
 from tallyfleet.queries import logs, nodes, records, repairs
 from tallyfleet.schemas import RECORD_FEED, TOKEN_RECORDS
@@ -96,9 +96,10 @@ def test_merge_splits_very_many_equal_rows_without_a_token_id(skewed):
 
 
 def test_incoming_keys_are_broadcast_only_up_to_the_limit(skewed, plan_of):
-    rows = as_records(skewed, TOKEN_RECORDS, 1)
-    assert "Broadcast" in plan_of(merge.records_near(rows, rows, merge.MAX_BROADCAST_KEYS))
-    assert "Broadcast" not in plan_of(merge.records_near(rows, rows, merge.MAX_BROADCAST_KEYS + 1))
+    wanted = skewed.where("id < 3")
+    narrowed = narrow_to(skewed, wanted, ["key"], MAX_BROADCAST_KEYS)
+    assert "hashpartitioning" not in plan_of(narrowed) and narrowed.count() == ROWS / 3 + 2
+    assert "Broadcast" not in plan_of(narrow_to(skewed, wanted, ["key"], MAX_BROADCAST_KEYS + 1))
 
 
 def test_filters_and_projections_reach_the_scan(spark, snapshot, plan_of):

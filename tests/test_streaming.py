@@ -80,7 +80,8 @@ def deliver_in_pieces(deliver, odd_snapshot):
 def test_ingest(spark, odd_snapshot, deliver_in_pieces):
     tables = read_tables(spark, odd_snapshot, FS_ENTRIES, FETCH_ATTEMPTS, PROCESSED_DBS)
     sink = deliver_in_pieces(records.ingest_source_rows, NODE_TOKENS, *tables)
-    assert_same_rows(sink.appended(), stated_rows(odd_snapshot, "stream_ingest_source_rows"))
+    prepared = sink.warehouse.read(records.PREPARED_ROWS)
+    assert_same_rows(prepared, stated_rows(odd_snapshot, "stream_ingest_source_rows"))
 
 
 def test_merge_in_any_order(odd_snapshot, deliver_in_pieces):

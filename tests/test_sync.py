@@ -1,5 +1,6 @@
 import json
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,11 +10,16 @@ from pyspark.sql import functions as F
 from tallyfleet.operators.discovery import find_sources, with_sync_verdict
 from tallyfleet.plans import sync as sync_module
 from tallyfleet.plans.checks import JobError, verify_state
-from tallyfleet.plans.fleet import ListedNodes
+from tallyfleet.plans.fleet import ListedNodes, ReadRules
 from tallyfleet.plans.metadata_sync import capture_metadata
 from tallyfleet.plans.sync import sync
 from tallyfleet.queries import nodes, syncs
-from tallyfleet.queries.snapshot import listed_nodes, recorded_content, whole_table_after
+from tallyfleet.queries.snapshot import (
+    listed_nodes,
+    recorded_content,
+    retired_nodes,
+    whole_table_after,
+)
 from tallyfleet.schemas import FS_ENTRIES, SESSIONS, SOURCE_STATE, TOKEN_RECORDS
 from tallyfleet.sources.warehouse import Warehouse
 from tests import row_by_row
@@ -31,6 +37,7 @@ from tests.helpers import (
     without,
     write_table,
 )
+from tests.odd_snapshot import EMPTY_DATABASE
 
 
 @pytest.fixture
@@ -91,6 +98,8 @@ def test_stops_and_crashes_lose_and_double_nothing(run, odd_snapshot, odd_wareho
     machines = seen_midway[0]["RUNNING"]
     endings = {"INTERRUPTED": 2 * machines, "FAILED": machines, "COMPLETED": machines}
     assert machines and new_statuses(odd_warehouse) == endings
+    failed = odd_warehouse.read(SESSIONS).where("status = 'FAILED' AND source_ip = 'ip-b'").first()
+    assert json.loads(failed.error_summary)[-1]["message"].startswith("OSError")
 
 
 def test_failed_sources_are_reported_with_their_session(run, odd_warehouse):
@@ -103,6 +112,16 @@ def test_failed_sources_are_reported_with_their_session(run, odd_warehouse):
     assert session["status"] == "COMPLETED" and session["end_time"] > session["start_time"] == NOW
 
 
+def test_the_reading_rules_can_be_changed(spark, odd_snapshot, warehouse):
+    rules = ReadRules(statuses=(4,), missing_value=None)
+    content = recorded_content(spark, odd_snapshot)
+    for form in (listed_nodes, retired_nodes):
+        fleet = replace(form(spark, odd_snapshot), rules=rules)
+        result = sync(warehouse, fleet, content, NOW, remember_empty=True)
+        assert {record["token_status"] for record in rows_of(result.changes)} == {"4", None}
+    assert by_key(warehouse.read(SOURCE_STATE), "db_path", "record_count")[EMPTY_DATABASE] == 0
+
+
 def test_state_after_resuming(spark, any_snapshot):
     prepared = stated_rows(any_snapshot, "stream_ingest_source_rows")
     state = {row["db_path"]: row for row in stored_rows(any_snapshot, SOURCE_STATE)}
@@ -152,13 +171,13 @@ def test_reload_forgets_what_was_stored(spark, any_snapshot):
 
 
 def test_metadata_capture_is_repeatable_and_saves_no_state(spark, odd_snapshot, odd_warehouse):
-    fleet, state_files = listed_nodes(spark, odd_snapshot), odd_warehouse.folders[SOURCE_STATE.name]
+    fleet, state_files = listed_nodes(spark, odd_snapshot), odd_warehouse.folders(SOURCE_STATE)
     figures = capture_metadata(odd_warehouse, fleet, NOW)
     assert figures == {"sources_succeeded": 12, "sources_failed": 1, "success_rate": 1200 / 13}
     once = rows_of(odd_warehouse.read(TOKEN_RECORDS))
     capture_metadata(odd_warehouse, fleet, NOW)
     assert_same_rows(odd_warehouse.read(TOKEN_RECORDS), once)
-    assert odd_warehouse.folders[SOURCE_STATE.name] == state_files
+    assert odd_warehouse.folders(SOURCE_STATE) == state_files
 
 
 def test_metadata_capture_fails_if_no_source_is_readable(spark, odd_snapshot, warehouse):

@@ -24,7 +24,7 @@ def texts(tables, table=NOTES) -> dict:
     return by_key(tables.read(table), "key", "text")
 
 
-def test_later_upserts_win_before_and_after_compaction(spark, warehouse, monkeypatch):
+def test_later_upserts_win_before_and_after_they_are_merged(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_UPSERTS", 3)
     expected = {}
     for step in range(7):
@@ -34,7 +34,7 @@ def test_later_upserts_win_before_and_after_compaction(spark, warehouse, monkeyp
         expected |= change
         reopened = Warehouse(spark, warehouse.root.path)
         assert (reopened.version, texts(reopened)) == (step + 1, expected)
-        assert len(reopened.folders[NOTES.name]) <= 4
+        assert len(reopened.folders(NOTES)) <= 4
 
 
 def test_a_failed_transaction_changes_no_table(spark, warehouse):
@@ -58,6 +58,29 @@ def test_the_slower_of_two_writers_is_refused(spark, warehouse):
     assert texts(warehouse) == {1: "fast"}
 
 
+def test_writers_of_different_tables_do_not_conflict(spark, warehouse):
+    with warehouse.transaction() as transaction:
+        transaction.upsert(NOTES, notes(spark, {1: "mine"}))
+        fill(Warehouse(spark, warehouse.root.path), OTHER_NOTES, [{"key": 1, "text": "theirs"}])
+    with pytest.raises(ConcurrentWriteError):
+        fill(warehouse, OTHER_NOTES, [{"key": 1, "text": "based on an old view"}])
+    warehouse.refresh()
+    assert (texts(warehouse), texts(warehouse, OTHER_NOTES)) == ({1: "mine"}, {1: "theirs"})
+
+
+def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, warehouse):
+    with warehouse.transaction() as transaction:
+        transaction.append(NOTES, notes(spark, {1: "a"}))
+        transaction.upsert(NOTES, notes(spark, {1: "b"}))
+        transaction.append(NOTES, notes(spark, {2: "c"}))
+    folders = warehouse.folders(NOTES)
+    assert texts(warehouse) == {1: "b", 2: "c"} and not warehouse.unused_folders(NOTES)
+    with warehouse.transaction() as transaction:
+        transaction.compact(NOTES)
+    assert texts(warehouse) == {1: "b", 2: "c"}
+    assert warehouse.unused_folders(NOTES) == sorted(folders)
+
+
 def test_adopted_files_are_read_in_place_and_never_touched(warehouse, odd_snapshot):
     original = stored_rows(odd_snapshot, TOKEN_RECORDS)
     warehouse.adopt(odd_snapshot, TOKEN_RECORDS, NOTES)
