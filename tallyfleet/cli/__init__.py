@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from tallyfleet.cli.arguments import build_parser
 from tallyfleet.cli.context import Context
 from tallyfleet.plans.checks import JobError, NotConfirmedError
-from tallyfleet.session import STREAM_SETTINGS, build_session
+from tallyfleet.session import build_session
 from tallyfleet.sources.warehouse import ConcurrentWriteError
 
 log = logging.getLogger("tallyfleet")
@@ -18,7 +18,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = build_session(options.master, STREAM_SETTINGS if options.command == "stream" else None)
+    spark = build_session(options.master)
     # A scheduler's request to stop should close the sessions just as Ctrl-C does.
     usual_handler = signal.signal(signal.SIGTERM, signal.getsignal(signal.SIGINT))
     try:

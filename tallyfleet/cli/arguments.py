@@ -9,6 +9,7 @@ from tallyfleet.cli.registry import REPORTS, STREAMS
 from tallyfleet.layout import FLEET_LAYOUT
 from tallyfleet.operators.catalogue import ISSUER_STORE
 from tallyfleet.operators.fetching import Fetcher
+from tallyfleet.schemas import SYNCED_STATUSES
 
 DATA_HELP = "folder with the input tables as NAME.parquet"
 WAREHOUSE_HELP = "folder of the central tables"
@@ -41,6 +42,12 @@ def build_parser() -> ArgumentParser:
     )
     depth.add_argument("--refetch", action="store_true", help="renew all stored content too")
     sync.add_argument("--waves", type=int, default=1, help="commit the work in this many parts")
+    sync.add_argument(
+        "--remember-empty", action="store_true", help="save state for databases without rows too"
+    )
+    sync.add_argument(
+        "--fall-back-to-metadata", action="store_true", help="capture metadata if the sync fails"
+    )
 
     command(commands.restart, _tables, _fleet, _consent, _output)
     command(commands.fetch_missing, _tables, _fleet, _output)
@@ -66,16 +73,24 @@ def build_parser() -> ArgumentParser:
 
     command(commands.monitor, _any_tables, _text_logs, _report_folder, _output)
 
+    search = command(commands.search, _any_tables, _text_logs, _output)
+    search.add_argument("phrase")
+    search.add_argument("--kind", default="errors", help="search the files sync_KIND_*.log")
+    search.add_argument("--context", type=int, default=5, help="lines to show on each side")
+
+    collect = command(commands.collect_logs, _warehouse, _log_file_choice, _pace)
+    collect.add_argument("folder")
+    collect.add_argument("--name", default="collect_logs", help="a name of its own for each folder")
+
     report = command(commands.report, _any_tables, _text_logs, _output)
     report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     report.add_argument("--hours", type=float, help="the period, for reports that have one")
 
     command(commands.sql, _any_tables, _text_logs, _output).add_argument("query")
 
-    stream = command(commands.stream, _warehouse)
+    stream = command(commands.stream, _warehouse, _pace)
     stream.add_argument("name", choices=STREAMS, metavar="NAME", help=", ".join(STREAMS))
     stream.add_argument("--data", required=True, help=DATA_HELP)
-    stream.add_argument("--interval", help="keep running at this pace, such as '30 seconds'")
     stream.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
     return parser
 
@@ -109,6 +124,12 @@ def _fleet(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--database-path", default=FLEET_LAYOUT.database, help="a database's path within its node"
     )
+    parser.add_argument(
+        "--statuses", type=int, nargs="+", default=SYNCED_STATUSES, help="token statuses to sync"
+    )
+    parser.add_argument(
+        "--whole-seconds", action="store_true", help="ignore fractions of seconds in file times"
+    )
     parser.add_argument(
         "--node-programs", action="store_true", help="fetch live with each node's own store program"
     )
@@ -124,10 +145,18 @@ def _live_fetching(parser: ArgumentParser) -> None:
 
 def _text_logs(parser: ArgumentParser) -> None:
     parser.add_argument("--logs-dir", help="read the text logs below this folder as log_lines")
+    _log_file_choice(parser)
+
+
+def _log_file_choice(parser: ArgumentParser) -> None:
     parser.add_argument("--pattern", default="*.log", help="which file names to read there")
     parser.add_argument("--source-ip", help="the one machine that those logs belong to")
 
 
+def _pace(parser: ArgumentParser) -> None:
+    parser.add_argument("--interval", help="keep running at this pace, such as '30 seconds'")
+
+
 def _consent(parser: ArgumentParser) -> None:
     parser.add_argument("--yes", action="store_true", help="confirm that rows may be deleted")
 

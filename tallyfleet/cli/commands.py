@@ -1,4 +1,4 @@
-"""What each command does. The first line of a docstring is the command's help text."""
+"""What each command does. Its docstring is the command's help text."""
 
 import os
 from dataclasses import replace
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfleet.cli.context import Context
 from tallyfleet.cli.registry import REPORTS, SQL_TABLES, STREAMS
+from tallyfleet.logs.search import search_with_context
 from tallyfleet.logs.summary import FIGURES
 from tallyfleet.plans import bookkeeping, feed, log_reports, maintenance, recovery
 from tallyfleet.plans.catalogue import sync_catalogue
@@ -27,6 +28,7 @@ from tallyfleet.sources import sqlite_files
 from tallyfleet.sources.exports import ReportFolder
 from tallyfleet.sources.scratch import Scratch
 from tallyfleet.sources.tables import empty_table, stream_table
+from tallyfleet.streaming.logs import collect_log_files
 from tallyfleet.streaming.sink import Sink
 
 LOAD_POLICIES = {
@@ -60,7 +62,13 @@ def sync(context: Context) -> None:
         if content.fetcher:
             content = replace(content, fetch_attempts=empty_table(context.spark, FETCH_ATTEMPTS))
         refetch_content(warehouse, content)
-    result = sync_fleet(warehouse, fleet, content, context.as_of, options.waves)
+    tuning = {"waves": options.waves, "remember_empty": options.remember_empty}
+    try:
+        result = sync_fleet(warehouse, fleet, content, context.as_of, **tuning)
+    except Exception:
+        if options.fall_back_to_metadata:
+            capture_metadata(warehouse, fleet, context.as_of)
+        raise
     context.emit(
         result.report.select(
             "source_ip",
@@ -120,10 +128,13 @@ def purge_locks(context: Context) -> None:
 
 
 def compact(context: Context) -> None:
-    """Rewrite each table that has upserts as one folder, which makes reading it cheaper."""
+    """Rewrite each table as one folder, and list the folders that are no longer needed."""
     with context.warehouse.transaction() as transaction:
         for table in SQL_TABLES:
             transaction.compact(table)
+    for table in SQL_TABLES:
+        for folder in context.warehouse.unused_folders(table):
+            print(folder)
 
 
 def save_state(context: Context) -> None:
@@ -162,6 +173,20 @@ def monitor(context: Context) -> None:
     context.emit(log_reports.write_monitor_report(context.table(LOG_LINES), folder))
 
 
+def search(context: Context) -> None:
+    """Find a phrase, such as a token id, in one kind of log, with the lines around it."""
+    options, log_lines = context.options, context.table(LOG_LINES)
+    found = search_with_context(log_lines, options.phrase, options.context, options.kind)
+    context.emit(found.orderBy(*LOG_LINES.key))
+
+
+def collect_logs(context: Context) -> None:
+    """Load the text logs that are shipped to a folder into the warehouse, each file once."""
+    options = context.options
+    sink = Sink(context.warehouse, options.name, options.interval)
+    collect_log_files(options.folder, sink, options.pattern, options.source_ip).awaitTermination()
+
+
 def report(context: Context) -> None:
     """Run one of the read-only reports."""
     context.emit(context.call(REPORTS[context.options.name]))

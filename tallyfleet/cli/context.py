@@ -13,7 +13,7 @@ from tallyfleet.layout import FLEET_LAYOUT
 from tallyfleet.operators.fetching import Fetcher, StoreProgram
 from tallyfleet.plans.checks import JobError
 from tallyfleet.plans.content import Content
-from tallyfleet.plans.fleet import DatabaseFiles, Fleet, ListedNodes
+from tallyfleet.plans.fleet import DatabaseFiles, Fleet, ListedNodes, ReadRules
 from tallyfleet.schemas import (
     CENTRAL_TABLES,
     DB_IMAGES,
@@ -74,12 +74,15 @@ class Context:
 
     @cached_property
     def fleet(self) -> Fleet:
-        layout = replace(FLEET_LAYOUT, database=self.options.database_path)
-        if self.options.root:
-            return DatabaseFiles.below(self.spark, self.options.root, self.options.source_ip, layout)
-        if self.options.images:
-            return DatabaseFiles(self.table(FS_ENTRIES), self.table(DB_IMAGES), layout)
-        return ListedNodes(self.table(FS_ENTRIES), self.table(NODE_TOKENS), layout)
+        options = self.options
+        layout = replace(FLEET_LAYOUT, database=options.database_path)
+        rules = ReadRules(tuple(options.statuses), whole_seconds=options.whole_seconds)
+        if options.root:
+            found = DatabaseFiles.below(self.spark, options.root, options.source_ip, layout)
+            return replace(found, rules=rules)
+        if options.images:
+            return DatabaseFiles(self.table(FS_ENTRIES), self.table(DB_IMAGES), layout, rules)
+        return ListedNodes(self.table(FS_ENTRIES), self.table(NODE_TOKENS), layout, rules)
 
     @cached_property
     def fetcher(self) -> Fetcher | None:

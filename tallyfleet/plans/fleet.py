@@ -13,6 +13,7 @@ from tallyfleet.functions.paths import node_name
 from tallyfleet.layout import FLEET_LAYOUT, Layout
 from tallyfleet.operators.cleaning import clean_rows, clean_scanned_rows
 from tallyfleet.operators.discovery import find_sources, with_sync_verdict
+from tallyfleet.plans.checks import JobError
 from tallyfleet.schemas import MISSING_COLUMN, SYNCED_STATUSES, TOKEN_COLUMNS
 from tallyfleet.sources.file_tree import list_tree
 from tallyfleet.sources.scratch import Scratch
@@ -92,6 +93,8 @@ class DatabaseFiles:
         With `source_ip` the folder is that machine's disk. Without, each folder in it is the
         disk of the machine of that name.
         """
+        if not os.path.isdir(root):
+            raise JobError(f"{root} is not a folder.")
         root_depth = len(Path(os.path.abspath(root)).parts) - 1
         layout = replace(layout, mount_depth=root_depth if source_ip else root_depth + 1)
         fs_entries = list_tree(spark, root, layout, source_ip)

@@ -13,7 +13,8 @@ WITH cells AS (
 ), read_cells AS (
     SELECT db_path, row_id, field,
            CASE WHEN list_contains(token_columns, field) THEN raw ELSE 'c not found' END AS cell,
-           nullif(regexp_replace(cell, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS as_text,
+           nullif(regexp_replace(cell, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '')
+               AS as_text,
            replace(replace(cell, 'Z', ''), '+00:00', '') AS unzoned,
            CASE WHEN regexp_full_match(cell, '\d{1,10}(\.\d{1,6})?')
                 THEN make_timestamp((cell::DECIMAL(24, 6) * 1000000)::BIGINT)

@@ -2,7 +2,8 @@
 WITH ranked AS (
     SELECT *, row_number() OVER (same_key ORDER BY turn) AS by_turn,
            row_number() OVER (same_key ORDER BY updated_at DESC NULLS LAST, turn) AS by_age,
-           first_value(turn) OVER (same_key ORDER BY updated_at DESC NULLS LAST, turn) AS newest_turn
+           first_value(turn) OVER (same_key ORDER BY updated_at DESC NULLS LAST, turn)
+               AS newest_turn
     FROM incoming
     WINDOW same_key AS (
         PARTITION BY token_id, source_ip, node_name, CASE WHEN token_id IS NULL THEN turn END)

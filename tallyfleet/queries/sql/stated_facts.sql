@@ -4,7 +4,8 @@ WITH matched AS (
            regexp_extract(line_text,
                'Progress: ([\d.]+)% \| Records: ([\d,]+) \| Rate: ([\d.]+)/sec',
                ['pct', 'records', 'rate']) AS progress,
-           regexp_extract(line_text, 'Bulk insert completed successfully: (\d+) records', 1) AS bulk,
+           regexp_extract(line_text, 'Bulk insert completed successfully: (\d+) records', 1)
+               AS bulk,
            [regexp_extract(line_text, 'IPFS FETCH for token ([^:]+): (SUCCESS|FAILED)',
                            ['subject', 'word']),
             regexp_extract(line_text, 'Database ([^:]+): (SUCCESS|FAILED)', ['subject', 'word']),

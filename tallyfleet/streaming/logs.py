@@ -8,6 +8,7 @@ from tallyfleet.functions.times import floor_time, seconds_between
 from tallyfleet.logs.lines import is_log_of, parse_lines, timed_progress
 from tallyfleet.logs.performance import rate_statistics
 from tallyfleet.schemas import LOG_LINES, Table
+from tallyfleet.sources.log_files import number_lines, text_lines
 from tallyfleet.sources.warehouse import Transaction
 from tallyfleet.streaming.sink import Sink
 
@@ -40,6 +41,20 @@ PROGRESS_ALERTS = Table(
 LAST_ALERTS = Table("last_alerts", {"log_path": "string", "sent_at": "timestamp"}, ("log_path",))
 
 
+def collect_log_files(
+    folder: str, sink: Sink, pattern: str = "*.log", source_ip: str | None = None
+) -> StreamingQuery:
+    """Add the lines of each text log that is shipped to `folder` to the warehouse's `log_lines`.
+
+    Every file is read once, so it must be complete when it appears there.
+    """
+    return sink.commit(
+        text_lines(sink.warehouse.spark.readStream, folder, pattern),
+        lambda transaction, lines, _: transaction.append(LOG_LINES, lines),
+        prepare=lambda lines: number_lines(lines, source_ip),
+    )
+
+
 def tail_main_logs(log_lines: DataFrame, sink: Sink) -> StreamingQuery:
     """Append every arriving line of the main logs as a parsed row."""
     return sink.append(parse_lines(log_lines.where(is_log_of("main"))))

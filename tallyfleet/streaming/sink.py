@@ -11,6 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tallyfleet.sources.scratch import Scratch
 from tallyfleet.sources.warehouse import Transaction, Warehouse
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -26,19 +29,23 @@ class Sink:
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Start adding the rows to a Parquet table of their own, to be read with `appended`."""
-        return self._writer(rows).format("parquet").start(self._path("rows"))
+        return self._start(rows.writeStream.format("parquet").option("path", self._path("rows")))
 
     def appended(self) -> DataFrame:
         """The rows that `append` has committed."""
         return self.warehouse.spark.read.parquet(self._path("rows"))
 
     def commit(
-        self, rows: DataFrame, apply: Callable[[Transaction, DataFrame, int], object]
+        self,
+        rows: DataFrame,
+        apply: Callable[[Transaction, DataFrame, int], object],
+        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> StreamingQuery:
         """Start calling `apply(transaction, rows, row_count)` on each micro-batch's new rows.
 
-        The batch's number is committed with its effects, so a batch that Spark replays after
-        a crash is recognised and changes nothing.
+        The rows pass through `prepare` and are then written to scratch, so `apply` may use
+        them often. The batch's number is committed with its effects, so a batch that Spark
+        replays after a crash is recognised and changes nothing.
         """
 
         def commit_batch(batch: DataFrame, batch_no: int) -> None:
@@ -46,23 +53,31 @@ class Sink:
             mark = self._position_mark()
             with Scratch(self.warehouse.spark) as scratch:
                 # Even a replayed batch is computed, exactly once: that saves the stream's state.
-                kept, measured = scratch.keep_and_measure(batch, rows=F.count("*"))
+                kept, measured = scratch.keep_and_measure(prepare(batch), rows=F.count("*"))
                 if measured["rows"] and batch_no > self.warehouse.marks.get(mark, -1):
                     with self.warehouse.transaction() as transaction:
                         apply(transaction, kept, measured["rows"])
                         transaction.marks[mark] = batch_no
 
-        return self._writer(rows).outputMode("update").foreachBatch(commit_batch).start()
+        return self._start(rows.writeStream.outputMode("update").foreachBatch(commit_batch))
 
     def _position_mark(self) -> str:
         """Batch numbers start again with a new checkpoint, so the mark carries its id."""
         metadata = self.warehouse.root.read_text(f"streams/{self.name}/checkpoint/metadata")
         return f"{self.name}/{json.loads(metadata)['id']}"
 
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """These streams never forget a key, so their state goes to disk unless told otherwise."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.trigger(**pace)
-        return writer.option("checkpointLocation", self._path("checkpoint"))
+        writer = writer.trigger(**pace).option("checkpointLocation", self._path("checkpoint"))
+        settings = self.warehouse.spark.conf
+        if settings.get(STATE_STORE, None):
+            return writer.start()
+        settings.set(STATE_STORE, ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            settings.unset(STATE_STORE)
 
     def _path(self, part: str) -> str:
         return self.warehouse.root.child(f"streams/{self.name}/{part}")

@@ -19,8 +19,8 @@ STATUS_TEXTS = ["0", "13", "ACTIVE", "active", "", None, "essential_only", "s" *
 CONTENTS = [
     *["COIN 7 did:a"] * 4,
     *["coin +007 did:a", " COIN 7\tdid:a\n", "COIN  7 did:a", "COIN -2147483648 did:b"],
-    *["COIN 2147483648 did:a", "COIN 1_0 did:a", "COIN ٧ did:a", "COIN 7\n did:a", "COIN 7.0 did:a"],
-    *["a 1 b c", "tiny", "", " ", None, "ﬁ 1 🙂", "x" * 50_001],
+    *["COIN 2147483648 did:a", "COIN 1_0 did:a", "COIN ٧ did:a", "COIN 7\n did:a"],
+    *["COIN 7.0 did:a", "a 1 b c", "tiny", "", " ", None, "ﬁ 1 🙂", "x" * 50_001],
 ]
 ERRORS = [
     *[None, None, "", "  ", "IPFS timeout", "essential_capture_only", "Error: block not found"],
@@ -113,7 +113,8 @@ def fs_entries(random: Random) -> list[dict]:
     add(DATABASES[-3])
     for store in STORES:
         add(store, "dir")
-        add(f"{store}/{random.choice(['config', 'blocks', 'version'])}", random.choice(["file", "dir"]))
+        marker = random.choice(["config", "blocks", "version"])
+        add(f"{store}/{marker}", random.choice(["file", "dir"]))
     for look_alike in ("OldLedger/ledger.db", "ledger/ledger.db", "Ledger/ledger.db.bak"):
         add(f"/fleet/a/n9/{look_alike}", token_columns=list(TOKEN_COLUMNS))
     add("/fleet/a/n9/Ledger/ledger.db", "dir", token_columns=list(TOKEN_COLUMNS))
@@ -279,8 +280,8 @@ def processed_dbs(random: Random) -> list[dict]:
 def sync_sessions(random: Random) -> list[dict]:
     entries = [{"type": "ipfs"}, {"type": "IPFS"}, {"type": None}, {"type": ""}, {"type": 5}]
     entries += [{"context": {"type": "inner"}}]
-    broken = [None, "", "[]", "null", '{"type": "a"}', '[{"type": "a"}, 1]', '[{"type": "a"}, null]']
-    broken += ['[{"type": "a"}', '[{"type": "a"}] x', "[{'type': 'a'}]"]
+    broken = [None, "", "[]", "null", '{"type": "a"}', '[{"type": "a"}, 1]']
+    broken += ['[{"type": "a"}, null]', '[{"type": "a"}', '[{"type": "a"}] x', "[{'type': 'a'}]"]
     summaries = [*broken, *(json.dumps(random.choices(entries, k=size)) for size in range(1, 20))]
     counters = [name for name, kind in schemas.SYNC_SESSIONS.types.items() if kind == "int"]
     statuses = ["RUNNING"] * 4 + ["running", None, "COMPLETED", "FAILED", "INTERRUPTED"]

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterable
 
+from tallyfleet.operators.enrichment import CONTENT_COLUMNS
 from tallyfleet.schemas import RECORD_KEY, TOKEN_RECORDS
 from tests.helpers import NOW
 
@@ -54,7 +55,7 @@ def preserve_content(stored: Iterable[dict], incoming: Iterable[dict]) -> list[d
                     taken.append("ipfs_error")
             record.update({name: row[name] for name in taken})
         if not records:
-            taken = [*RECORD_KEY, *always, "ipfs_data", "ipfs_fetched", "ipfs_error", "token_status"]
+            taken = [*RECORD_KEY, *always, *CONTENT_COLUMNS, "token_status"]
             blank = dict.fromkeys(["old_id", *VALUE_COLUMNS])
             records.append(blank | {name: row[name] for name in taken})
     return [record for records in table.values() for record in records]

@@ -9,21 +9,24 @@ from tallyfleet.cli import main
 from tallyfleet.cli.arguments import build_parser
 from tallyfleet.cli.context import Context
 from tallyfleet.cli.registry import REPORTS, STREAMS
-from tallyfleet.schemas import SOURCE_STATE, TOKEN_INFO, TOKEN_RECORDS
-from tests.helpers import NOW, by_key, report_rows, stated_rows
+from tallyfleet.schemas import FS_ENTRIES, NODE_TOKENS, SOURCE_STATE, TOKEN_INFO, TOKEN_RECORDS
+from tests.helpers import NOW, by_key, report_rows, stated_rows, stored_rows, write_table
 from tests.sqlite_builder import token_database
 
 # A stand-in store program that finds content in plain files named after the tokens.
-STORE_PROGRAM = '#!/bin/sh\ncat "$IPFS_PATH/blocks/$3" 2>/dev/null || { echo absent >&2; exit 1; }\n'
+STORE_PROGRAM = """#!/bin/sh
+cat "$IPFS_PATH/blocks/$3" 2>/dev/null || { echo absent >&2; exit 1; }
+"""
 
 
 @pytest.fixture
 def run(warehouse):
     def command(*arguments) -> int:
         shared = ["--warehouse", warehouse.root.path, "--as-of", NOW.isoformat()]
-        exit_code = main([*map(str, arguments), *shared])
-        warehouse.refresh()
-        return exit_code
+        try:
+            return main([*map(str, arguments), *shared])
+        finally:
+            warehouse.refresh()
 
     return command
 
@@ -125,7 +128,7 @@ def test_analysing_a_folder_of_text_logs(run, tmp_path):
     assert run("monitor", *logs) == 0
 
     (machine,) = report_rows(tmp_path, "machines")
-    assert (machine["source_ip"], machine["max_records"], machine["total_errors"]) == ("ip", 1500, 2)
+    assert machine.items() >= {"source_ip": "ip", "max_records": 1500, "total_errors": 2}.items()
     (rates,) = (tmp_path / "rates").glob("*.csv")
     assert rates.read_text().splitlines() == [
         "source_ip,hour_label,avg_rate,min_rate,max_rate,samples",
@@ -137,6 +140,28 @@ def test_analysing_a_folder_of_text_logs(run, tmp_path):
     assert [status["error_lines"] for status in report_rows(tmp_path, "status")] == [4]
 
 
+def test_shipped_logs_are_collected_once_and_can_be_searched(run, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    for day in ("20250330", "20250331"):
+        lines = (f"line {number} of {day}" for number in range(1, 101))
+        put(tmp_path / f"shipped/sync_ipfs_{day}.log", "\n".join(lines))
+        assert run("collect-logs", tmp_path / "shipped") == 0
+    options = ["--kind", "ipfs", "--context", 1, "--json", tmp_path / "found"]
+    assert run("search", "line 77 ", *options) == 0
+    found = sorted(line["line_no"] for line in report_rows(tmp_path, "found"))
+    assert found == [76, 76, 77, 77, 78, 78]
+
+
+def test_a_failed_sync_can_fall_back_to_metadata(run, warehouse, odd_snapshot, tmp_path):
+    for table in (FS_ENTRIES, NODE_TOKENS):
+        write_table(tmp_path, table, stored_rows(odd_snapshot, table))
+    put(tmp_path / "fetch_attempts.parquet", "damaged on purpose")
+    with pytest.raises(Exception, match="fetch_attempts"):
+        run("sync", "--data", tmp_path, "--fall-back-to-metadata")
+    statuses = warehouse.read(TOKEN_RECORDS).groupBy("token_status").count()
+    assert list(by_key(statuses, "token_status", "count")) == ["essential_only"]
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_every_stream_starts(run, empty_snapshot, name):
     assert run("stream", name, "--data", empty_snapshot) == 0

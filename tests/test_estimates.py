@@ -137,7 +137,8 @@ def test_fetch_risk_beats_the_stores_plain_rates_on_held_out_records(spark, data
 
 def test_fetch_risk_ignores_the_outcomes_it_rates_and_the_partitioning(spark, any_snapshot):
     records = read_table(spark, any_snapshot, TOKEN_RECORDS)
-    flipped = records.withColumn("ipfs_fetched", records.ipfs_fetched != (records.synced_at > CUTOFF))
+    is_rated = F.col("synced_at") > CUTOFF
+    flipped = records.withColumn("ipfs_fetched", F.col("ipfs_fetched") != is_rated)
     first, second = (
         by_key(rate_recent_records(rows, NOW), "id", "risk")
         for rows in (records, flipped.repartition(5))

@@ -72,7 +72,7 @@ def test_a_second_refetch_changes_nothing(spark, odd_snapshot, odd_warehouse):
     assert refetch_content(odd_warehouse, content).isEmpty()
 
 
-def test_closing_sessions_stores_their_errors_and_spares_the_rest(spark, odd_snapshot, odd_warehouse):
+def test_closing_stores_errors_and_spares_other_sessions(spark, odd_snapshot, odd_warehouse):
     bookkeeping.close_open_sessions(odd_warehouse, read_table(spark, odd_snapshot, BATCH_RESULTS))
     closed = {row["session_id"]: row for row in stated_rows(odd_snapshot, "close_open_sessions")}
     written = {row["session_id"]: row for row in rows_of(odd_warehouse.read(SESSIONS))}
@@ -88,7 +88,8 @@ def test_closing_sessions_stores_their_errors_and_spares_the_rest(spark, odd_sna
 
 
 def test_catalogue_job_upgrades_an_old_table_and_accounts_for_every_id(spark, warehouse, tmp_path):
-    old_table = Table(TOKEN_INFO.name, {"token_id": "string", "token_name": "string"}, TOKEN_INFO.key)
+    old_types = TOKEN_INFO.types_of(["token_id", "token_name"])
+    old_table = Table(TOKEN_INFO.name, old_types, TOKEN_INFO.key)
     fill(warehouse, old_table, [{"token_id": "old", "token_name": "KEPT"}])
     ids = frame(spark, FT_TOKENS, [{"token_id": name} for name in ("good", "good", "bad", None)])
     call = {"ipfs_path": ISSUER_STORE, "attempt_no": 1, "exit_code": 0}

@@ -48,10 +48,10 @@ def test_preserving_merge_of_a_snapshot(spark, any_snapshot):
 
 def test_only_a_strictly_newer_version_updates(spark):
     versions = {"newer": (5, 7), "tie": (5, 5), "older": (5, 3), "a": (5, None), "b": (None, 7)}
-    stored = [
-        record(name, own, id=no, db_path="first") for no, (name, (own, _)) in enumerate(versions.items())
-    ]
-    incoming = [record(name, new, did="new", db_path="second") for name, (_, new) in versions.items()]
+    stored, incoming = [], []
+    for number, (name, (own, new)) in enumerate(versions.items()):
+        stored.append(record(name, own, id=number, db_path="first"))
+        incoming.append(record(name, new, did="new", db_path="second"))
     changes = merge.merge_newest(
         frame(spark, TOKEN_RECORDS, stored), as_feed(spark, *incoming), ["feed_id"], NOW
     )

@@ -67,7 +67,8 @@ def test_bad_files_are_named_and_harm_no_other(files_of):
 
 
 def test_values_become_plain_text_and_statuses_must_be_numbers(files_of):
-    values = {" a ": " a ", 7: "7", 1.0: "1.0", 1e-7: "0.0000001", 1e22: f"1{'0' * 22}.0", None: None}
+    values = {" a ": " a ", 7: "7", 1.0: "1.0", None: None}
+    values |= {1e-7: "0.0000001", 1e22: f"1{'0' * 22}.0"}
     rows = [{"token_value": value, "token_status": 12} for value in values]
     rows += [{"token_value": "dropped", "token_status": status} for status in ("1", 4, 0.5, None)]
     scan = scan_files(files_of({"a b?#": token_database(rows, ("token_status", "token_value"))}))

@@ -44,7 +44,7 @@ from tests.helpers import (
 
 @pytest.fixture
 def deliver(spark, odd_warehouse, tmp_path):
-    """Adds one file per list of rows, then runs the job as a new process would, a file at a time."""
+    """Adds a file per list of rows and runs the job as a new process would, a file at a time."""
 
     def run(job, table, *files: list[dict], arguments=()) -> Sink:
         folder = tmp_path / "arrivals [1]" / f"{table.name}.parquet"
@@ -93,7 +93,8 @@ def test_merge_in_any_order(odd_snapshot, deliver_in_pieces):
 
 
 def test_a_redelivery_does_not_undo_another_jobs_update(spark, deliver):
-    row = {"feed_id": 1, "token_id": "fresh", "source_ip": "ip", "node_name": "n", "updated_at": NOW}
+    key = {"token_id": "fresh", "source_ip": "ip", "node_name": "n"}
+    row = key | {"feed_id": 1, "updated_at": NOW}
     warehouse = deliver(records.merge_records, RECORD_FEED, [row]).warehouse
     feed.merge_feed(warehouse, frame(spark, RECORD_FEED, [row | {"updated_at": at(5)}]), NOW)
     warehouse = deliver(records.merge_records, RECORD_FEED, [row]).warehouse

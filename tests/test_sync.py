@@ -166,7 +166,8 @@ def test_run_report(spark, any_snapshot):
 def test_reload_forgets_what_was_stored(spark, any_snapshot):
     incoming = sorted(stated_rows(any_snapshot, "all_rows_in_turn"), key=lambda row: row["turn"])
     rebuilt = rows_of(syncs.sync_reset_and_reload(spark, any_snapshot))
-    assert_same_rows(without(rebuilt, "id"), without(row_by_row.newest_wins([], incoming), "old_id"))
+    expected = row_by_row.newest_wins([], incoming)
+    assert_same_rows(without(rebuilt, "id"), without(expected, "old_id"))
     assert len({record["id"] for record in rebuilt}) == len(rebuilt)
 
 
