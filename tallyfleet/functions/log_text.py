@@ -95,4 +95,5 @@ def context(line: Column, pattern: str = CONTEXT) -> list[Column]:
 
 def message(line: Column) -> Column:
     """The stripped text after the correlation id, null if the line has no such part."""
-    return strip(F.get(F.split(line, MESSAGE_MARK, 2), 1))
+    mark = F.instr(line, MESSAGE_MARK)
+    return strip(F.substr(line, F.when(mark > 0, mark + len(MESSAGE_MARK))))

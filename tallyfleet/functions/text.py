@@ -37,7 +37,17 @@ def clean_text(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The pieces between runs of Unicode white space. Blank text gives one empty piece."""
-    return F.split(strip(text), r"\p{IsWhite_Space}+")
+    # Splitting at a pattern would compile it anew for every row.
+    return F.split(F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " ")), " ")
+
+
+def is_longer(text: Column | str, limit: int) -> Column:
+    """Whether the text has more than `limit` characters.
+
+    A character takes one to four bytes, so the size in bytes usually decides without counting.
+    """
+    size = F.octet_length(text)
+    return (size > limit) & ((size > 4 * limit) | (F.length(text) > limit))
 
 
 def first_match(text: Column, pattern: str, group: int = 0) -> Column:
@@ -59,13 +69,3 @@ def labels_where(cases: Iterable[tuple[Column, Column | str]]) -> Column:
     return F.concat(
         *(F.when(holds, F.array(F.lit(label))).otherwise(nothing) for holds, label in cases)
     )
-
-
-def json_list(items: Column) -> Column:
-    """A list of strings as JSON text with ', ' between the items, or null if it is empty."""
-
-    def quoted(item: Column) -> Column:
-        return F.btrim(F.to_json(F.array(item)), F.lit("[]"))
-
-    body = F.array_join(F.transform(items, quoted), ", ")
-    return F.when(F.size(items) > 0, F.concat(F.lit("["), body, F.lit("]")))

@@ -1,12 +1,17 @@
-"""Searching log files for a phrase, with the lines around each hit."""
+"""Searching log files for a phrase, with the lines around each hit.
 
-from pyspark.sql import Column, DataFrame, Window
+Files are handled in blocks of lines, so none has to fit into one task. A block needs to know
+only the nearest hit on either side of it and how many passages began earlier, and that follows
+from one summary row per block. All positions count from the first line of the row's own block.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.numbers import or_zero
 from tallyfleet.logs.lines import is_log_of, line_block
 
-BLOCK_KEY = ["log_path", "block"]
+BLOCK_KEY = ("log_path", "block")
 
 
 def search_with_context(
@@ -14,58 +19,67 @@ def search_with_context(
 ) -> DataFrame:
     """Every line with the phrase, and `context` lines on each side, in numbered passages.
 
-    Contexts that touch or overlap form one passage. Files are handled in blocks of lines, so
-    none has to fit into one task: a block needs to know only the nearest hit on either side
-    of it and how many passages began earlier, which follows from one summary row per block.
+    Contexts that touch or overlap form one passage.
     """
     position, hit = F.col("position"), F.col("hit")
     previous_hit, next_hit = F.col("previous_hit"), F.col("next_hit")
-
-    def starts_passage(this_hit: Column) -> Column:
-        joined = this_hit - previous_hit <= 2 * context + 1
-        return (this_hit.isNotNull() & ~joined.eqNullSafe(True)).cast("int")
-
     in_block = Window.partitionBy(*BLOCK_KEY).orderBy("line_no")
-    earlier_lines = in_block.rowsBetween(Window.unboundedPreceding, -1)
     lines = (
         log_lines.where(is_log_of(log_kind))
         .withColumns({"block": line_block(), "is_hit": F.col("line_text").contains(phrase)})
         .withColumn("position", F.row_number().over(in_block))
         .withColumn("hit", F.when(F.col("is_hit"), position))
-        .withColumn("previous_hit", F.max(hit).over(earlier_lines))
+        .withColumn("previous_hit", F.max(hit).over(_earlier(in_block)))
+    )
+
+    upcoming_hit = F.min(hit).over(in_block.rowsBetween(Window.currentRow, context))
+    leads_to_hit = next_hit - position <= context
+    passage_no = (
+        F.col("passages_before")
+        + or_zero(F.sum(_opens_passage(hit, context)).over(_earlier(in_block)))
+        + _opens_passage(F.when(leads_to_hit, next_hit), context)
+    )
+    return (
+        lines.join(_surroundings(lines, context), list(BLOCK_KEY), "left")
+        .withColumn("previous_hit", F.coalesce(previous_hit, "hit_before"))
+        .withColumn("next_hit", F.coalesce(upcoming_hit, "hit_after"))
+        .withColumn("passage_no", passage_no.cast("int"))
+        .where(leads_to_hit | (position - previous_hit <= context))
+        .select("log_path", "line_no", "passage_no", "is_hit", "line_text")
     )
 
-    # Positions count from a block's first line, so hits in other blocks are shifted to match.
-    in_file = Window.partitionBy("log_path").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_blocks, later_blocks = in_file.orderBy("block"), in_file.orderBy(F.desc("block"))
-    offset, first_hit, last_hit = F.col("offset"), F.col("first_hit"), F.col("last_hit")
-    surroundings = (
+
+def _surroundings(lines: DataFrame, context: int) -> DataFrame:
+    """Per block, the nearest `hit_before` and `hit_after` it, and the `passages_before` it."""
+    hit, offset, first_hit = F.col("hit"), F.col("offset"), F.col("first_hit")
+    in_file = Window.partitionBy("log_path")
+    before, after = _earlier(in_file.orderBy("block")), _earlier(in_file.orderBy(F.desc("block")))
+    later_hit = F.when(F.col("previous_hit").isNotNull(), hit)
+    return (
         lines.groupBy(*BLOCK_KEY)
         .agg(
             F.count("*").alias("size"),
             F.min(hit).alias("first_hit"),
             F.max(hit).alias("last_hit"),
-            F.sum(F.when(previous_hit.isNotNull(), starts_passage(hit))).alias("inner_starts"),
+            F.sum(_opens_passage(later_hit, context)).alias("later_passages"),
         )
-        .withColumn("offset", or_zero(F.sum("size").over(earlier_blocks)))
-        .withColumn("previous_hit", F.max(offset + last_hit).over(earlier_blocks) - offset)
-        .withColumn("starts", or_zero("inner_starts") + starts_passage(first_hit))
+        .withColumn("offset", or_zero(F.sum("size").over(before)))
+        .withColumn("previous_hit", F.max(offset + F.col("last_hit")).over(before) - offset)
+        .withColumn("passages", _opens_passage(first_hit, context) + F.col("later_passages"))
         .select(
             *BLOCK_KEY,
-            previous_hit.alias("hit_before"),
-            or_zero(F.sum("starts").over(earlier_blocks)).alias("passages_before"),
-            (F.min(offset + first_hit).over(later_blocks) - offset).alias("hit_after"),
+            F.col("previous_hit").alias("hit_before"),
+            or_zero(F.sum("passages").over(before)).alias("passages_before"),
+            (F.min(offset + first_hit).over(after) - offset).alias("hit_after"),
         )
     )
 
-    upcoming_hit = F.min(hit).over(in_block.rowsBetween(Window.currentRow, context))
-    leads_to_hit = next_hit - position <= context
-    started = F.col("passages_before") + or_zero(F.sum(starts_passage(hit)).over(earlier_lines))
-    return (
-        lines.join(surroundings, BLOCK_KEY, "left")
-        .withColumn("previous_hit", F.coalesce(previous_hit, "hit_before"))
-        .withColumn("next_hit", F.coalesce(upcoming_hit, "hit_after"))
-        .withColumn("passage_no", started + starts_passage(F.when(leads_to_hit, next_hit)))
-        .where(leads_to_hit | (position - previous_hit <= context))
-        .select("log_path", "line_no", F.col("passage_no").cast("int"), "is_hit", "line_text")
-    )
+
+def _opens_passage(hit: Column, context: int) -> Column:
+    """1 for a hit whose context does not touch that of the row's `previous_hit`, else 0."""
+    touches = hit - F.col("previous_hit") <= 2 * context + 1
+    return (hit.isNotNull() & ~touches.eqNullSafe(True)).cast("int")
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -40,8 +40,11 @@ VERSION_COLUMNS = (
     "validation_errors",
 )
 ORIGIN_COLUMNS = ("created_at", "db_path", "ipfs_path")
+# All that the newest-wins policy has to know of a stored record.
+NEWEST_NEEDS = ("id", "updated_at", "synced_at", *ORIGIN_COLUMNS)
 
-# What the preserve-content policy reads a null or empty incoming value as.
+# What the preserve-content policy always replaces, and what it reads a null or empty value as.
+SOURCE_COLUMNS = ("did", "db_path", "db_last_modified")
 METADATA_DEFAULTS = {
     "did": MISSING_COLUMN,
     "token_id": MISSING_COLUMN,
@@ -72,7 +75,7 @@ def merge_newest(
     matched = match_stored(
         newest_digest(incoming, order),
         stored,
-        ["id", "updated_at", "synced_at", *ORIGIN_COLUMNS],
+        NEWEST_NEEDS,
         only_if=newest_at > F.col("oldest_stored"),
     )
     return matched.where(old.isNull() | (newest_at > old.updated_at)).select(
@@ -115,49 +118,48 @@ def merge_preserving(
     has none. Until a record is fetched it also follows the rows' status and keeps the first
     real error; the first fetched row ends that. Unknown keys are inserted.
     """
-    position = F.struct(*order)
-    data, error = F.col("ipfs_data"), F.col("ipfs_error")
+    kept = [name for name in TOKEN_RECORDS.columns if name not in (*RECORD_KEY, *SOURCE_COLUMNS)]
+    matched = match_stored(_preserving_digest(with_defaults(incoming), order), stored, kept)
+    return matched.select(*_preserved_record(synced_at))
+
+
+def _preserving_digest(incoming: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per key, the `last` row, the first `fetched` one, and the first content and real error."""
+    position, data, error = F.struct(*order), F.col("ipfs_data"), F.col("ipfs_error")
 
     def first_where(condition: Column, value: Column) -> Column:
         return F.min_by(value, F.when(condition, position))
 
-    last_row = F.struct("did", "db_path", "db_last_modified", "token_status")
-    digest = (
-        with_defaults(incoming)
-        .groupBy(_slot(position), *NODE_KEY)
-        .agg(
-            F.max_by(last_row, position).alias("last"),
-            first_where(F.col("ipfs_fetched"), F.struct("token_status", error)).alias("fetched"),
-            first_where(data != "", data).alias("content"),
-            F.min_by(F.when(data == "", data), position).alias("no_content"),
-            first_where(error != METADATA_ONLY_ERROR, error).alias("real_error"),
-        )
+    return incoming.groupBy(_slot(position), *NODE_KEY).agg(
+        F.max_by(F.struct(*SOURCE_COLUMNS, "token_status"), position).alias("last"),
+        first_where(F.col("ipfs_fetched"), F.struct("token_status", error)).alias("fetched"),
+        first_where(error != METADATA_ONLY_ERROR, error).alias("real_error"),
+        first_where(data != "", data).alias("content"),
+        # A new record without any content keeps its first row's null or empty string.
+        F.min_by(F.when(data == "", data), position).alias("no_content"),
     )
 
+
+def _preserved_record(synced_at: datetime) -> list[Column]:
+    """The record that a matched `_preserving_digest` leaves."""
     old, last, fetched = F.col("old"), F.col("last"), F.col("fetched")
     own_data = F.when(old.isNull(), F.col("no_content")).otherwise(old.ipfs_data)
-    own_error = F.nullif(old.ipfs_error, F.lit(METADATA_ONLY_ERROR))
+    own_flag = F.when(old.isNull(), False).otherwise(old.ipfs_fetched)
+    no_error = F.lit(METADATA_ONLY_ERROR)
+    own_error = F.nullif(old.ipfs_error, no_error)
     until_fetched = {
         "token_status": F.coalesce(fetched.token_status, last.token_status),
-        "ipfs_fetched": F.when(fetched.isNotNull() | old.isNull(), fetched.isNotNull()).otherwise(
-            old.ipfs_fetched
-        ),
-        "ipfs_error": F.coalesce(
-            fetched.ipfs_error, own_error, "real_error", F.lit(METADATA_ONLY_ERROR)
-        ),
+        "ipfs_fetched": fetched.isNotNull() | own_flag,
+        "ipfs_error": F.coalesce(fetched.ipfs_error, own_error, "real_error", no_error),
     }
-    replaced = {name: last[name] for name in ("did", "db_path", "db_last_modified")}
-    replaced["synced_at"] = instant(synced_at)
-    kept = [name for name in TOKEN_RECORDS.columns if name not in (*RECORD_KEY, *replaced)]
-    return match_stored(digest, stored, kept).select(
-        *_record(
-            ipfs_data=F.coalesce(null_if_empty(own_data), "content", own_data),
-            **replaced,
-            **{
-                name: F.when(old.ipfs_fetched, old[name]).otherwise(value)
-                for name, value in until_fetched.items()
-            },
-        )
+    return _record(
+        synced_at=instant(synced_at),
+        ipfs_data=F.coalesce(null_if_empty(own_data), "content", own_data),
+        **{name: last[name] for name in SOURCE_COLUMNS},
+        **{
+            name: F.when(old.ipfs_fetched, old[name]).otherwise(value)
+            for name, value in until_fetched.items()
+        },
     )
 
 

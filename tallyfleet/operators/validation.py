@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfleet.functions.text import clean_text, json_list, labels_where
+from tallyfleet.functions.text import clean_text, is_longer, labels_where
 from tallyfleet.operators.joins import lookup
 
 # Limits in characters, and the statuses that raise no warning.
@@ -45,9 +45,9 @@ def record_errors() -> Column:
     return labels_where(
         [
             (no_id, MISSING_ID),
-            ((F.length("token_id") > MAX_TOKEN_ID) & ~no_id, LONG_ID),
-            (F.length("did") > MAX_DID, LONG_DID),
-            (F.col("ipfs_fetched") & (F.length("ipfs_data") > MAX_CONTENT), LONG_CONTENT),
+            (is_longer("token_id", MAX_TOKEN_ID) & ~no_id, LONG_ID),
+            (is_longer("did", MAX_DID), LONG_DID),
+            (F.col("ipfs_fetched") & is_longer("ipfs_data", MAX_CONTENT), LONG_CONTENT),
         ]
     )
 
@@ -56,7 +56,7 @@ def record_warnings(known_statuses: Sequence[str] = KNOWN_STATUSES) -> Column:
     """What is unusual about a record without making it invalid, as a list."""
 
     def is_short(name: str) -> Column:
-        return F.length(name).between(1, MIN_USUAL_LENGTH - 1)
+        return (F.col(name) != "") & ~is_longer(name, MIN_USUAL_LENGTH - 1)
 
     status = F.col("token_status")
     return labels_where(
@@ -70,7 +70,7 @@ def record_warnings(known_statuses: Sequence[str] = KNOWN_STATUSES) -> Column:
 
 def overlong_columns() -> Column:
     """The names of the columns whose values exceed their widths, as a list."""
-    return labels_where((F.length(name) > width, name) for name, width in COLUMN_WIDTHS.items())
+    return labels_where((is_longer(name, width), name) for name, width in COLUMN_WIDTHS.items())
 
 
 def with_validation_errors(rows: DataFrame) -> DataFrame:
@@ -94,6 +94,8 @@ def validate(
     )
     listed = fs_entries.select(F.col("entry_path").alias("db_path"), F.lit(True).alias("listed"))
     path_errors = labels_where([(F.col("listed").isNull(), UNKNOWN_PATH)])
+    # The errors are fixed texts in which nothing needs escaping.
+    as_json = F.concat(F.lit('["'), F.array_join("errors", '", "'), F.lit('"]'))
     return (
         lookup(judged, listed, ["db_path"])
         .withColumn("errors", F.concat("errors", path_errors))
@@ -102,6 +104,6 @@ def validate(
             (F.size("errors") == 0).alias("is_valid"),
             "errors",
             "warnings",
-            json_list(F.col("errors")).alias("errors_json"),
+            F.when(F.size("errors") > 0, as_json).alias("errors_json"),
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.times import instant
-from tallyfleet.operators.joins import lookup, narrow_to
+from tallyfleet.operators.joins import lookup
 from tallyfleet.operators.merge import merge_newest, merge_preserving, with_defaults
 from tallyfleet.operators.validation import overlong_columns
 from tallyfleet.plans.records import save_changes
@@ -44,7 +44,6 @@ def append_feed(warehouse: Warehouse, record_feed: DataFrame, as_of: datetime) -
     Rows with overlong values go, whole and with the reason, to `rejected_records` in the same
     commit. Returns what became of each row, and whether its key was stored before.
     """
-    stored_keys = warehouse.read(TOKEN_RECORDS).select(*RECORD_KEY)
     appended = F.col("appended")
     rows, counts = Scratch(warehouse.spark).keep_and_measure(
         record_feed.dropDuplicates(list(RECORD_FEED.key))
@@ -53,6 +52,7 @@ def append_feed(warehouse: Warehouse, record_feed: DataFrame, as_of: datetime) -
         appended=F.count_if(appended),
         rejected=F.count_if(~appended),
     )
+    stored = warehouse.read_near(TOKEN_RECORDS, rows, RECORD_KEY, sum(counts.values()))
     with warehouse.transaction() as transaction:
         accepted = rows.where(appended).withColumns(
             {"id": F.lit(None).cast("bigint"), "synced_at": instant(as_of), "slot": rows.feed_id}
@@ -61,11 +61,11 @@ def append_feed(warehouse: Warehouse, record_feed: DataFrame, as_of: datetime) -
         transaction.upsert(REJECTED_RECORDS, conform(rows.where(~appended), REJECTED_RECORDS))
     ReportFolder.of_job(warehouse, "append").figures(**counts)
 
-    known = narrow_to(stored_keys, rows, RECORD_KEY, sum(counts.values())).distinct()
-    return lookup(rows, known.withColumn("known", F.lit(True)), RECORD_KEY).select(
+    known = stored.select(*RECORD_KEY).distinct().withColumn("known", F.lit(True))
+    return lookup(rows, known, RECORD_KEY).select(
         "feed_id", appended, "too_long", F.col("known").isNotNull().alias("key_existed")
     )
 
 
 def _stored_near(tables: Tables, feed: DataFrame) -> DataFrame:
-    return narrow_to(tables.read(TOKEN_RECORDS), feed, RECORD_KEY, feed.count())
+    return tables.read_near(TOKEN_RECORDS, feed, RECORD_KEY, feed.count())

@@ -21,22 +21,25 @@ from tallyfleet.sources.tables import empty_table
 from tallyfleet.sources.warehouse import Warehouse
 
 
-def capture_metadata(warehouse: Warehouse, fleet: Fleet, as_of: datetime) -> dict:
+def capture_metadata(
+    warehouse: Warehouse, fleet: Fleet, as_of: datetime, real_status: bool = False
+) -> dict:
     """Merge the token ids and owners of all databases, changed or not, and return the figures.
 
-    Stored content is kept. The state table is left alone, so a full sync still reads these
-    databases afterwards. The job fails only if there are databases and none can be read.
+    Stored content is kept. Records without content get a marker as their status, or with
+    `real_status` the one that their node has. The state table is left alone, so a full sync
+    still reads these databases. The job fails only if there are databases and none can be read.
     """
     spark = warehouse.spark
     without_content = {
-        "token_status": F.lit(METADATA_ONLY_STATUS),
+        "token_status": F.col("token_status") if real_status else F.lit(METADATA_ONLY_STATUS),
         "ipfs_data": F.lit(None).cast("string"),
         "ipfs_fetched": F.lit(False),
         "ipfs_error": F.lit(METADATA_ONLY_ERROR),
     }
     with Scratch(spark) as scratch, warehouse.transaction() as transaction:
         no_state = empty_table(spark, SOURCE_STATE)
-        intake = fleet.open(no_state, scratch, columns=("did", "token_id"))
+        intake = fleet.open(no_state, scratch, columns=("did", "token_id", "token_status"))
         found, failed = intake.sources.agg(F.count("*"), F.count("problem")).first()
         if found and failed == found:
             raise JobError(f"None of the {found} databases could be read.")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.errors import is_lock_error
-from tallyfleet.operators.joins import lookup, narrow_to
+from tallyfleet.operators.joins import lookup
 from tallyfleet.plans.content import Content
 from tallyfleet.plans.fleet import Fleet
 from tallyfleet.plans.maintenance import clean_up, purge_lock_errors
@@ -69,7 +69,7 @@ def retry_lock_errors(
         .otherwise("failed")
     )
     fates = (
-        narrow_to(warehouse.read(TOKEN_RECORDS), purged, RECORD_KEY, counts["deleted"])
+        warehouse.read_near(TOKEN_RECORDS, purged, RECORD_KEY, counts["deleted"])
         .groupBy(*RECORD_KEY)
         .agg(fate.alias("fate"))
     )

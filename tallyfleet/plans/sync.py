@@ -140,11 +140,11 @@ class _Run:
             prepared, measured = scratch.keep_and_measure(
                 self._prepare(sources, content, scratch), rows=F.count("*")
             )
-            stored = transaction.read(TOKEN_RECORDS)
             if can_narrow(measured["rows"]):
-                stored = narrow_to(stored, prepared, RECORD_KEY, measured["rows"])
+                near = (prepared, RECORD_KEY, measured["rows"])
             else:
-                stored = narrow_to(stored, sources, NODE_KEY, self.pending_sources)
+                near = (sources, NODE_KEY, self.pending_sources)
+            stored = transaction.read_near(TOKEN_RECORDS, *near)
             merged = merge_newest(stored, prepared, NODE_TOKENS.key, self.as_of)
             changes = save_changes(transaction, merged)
 

@@ -57,19 +57,19 @@ def list_tree(
 
 
 def _list_folders(folders: Iterator[dict]) -> Iterator[tuple]:
-    """Folders that are closed to us, dead links and whatever vanishes meanwhile are left out."""
+    """Leaves out closed folders, dead links, names that are not UTF-8, and whatever vanishes."""
     for path in (folder["entry_path"] for folder in folders):
         with suppress(FileNotFoundError, PermissionError), os.scandir(path) as found:
             for entry in found:
-                with suppress(OSError):
+                with suppress(OSError, UnicodeError):
                     yield _describe(entry)
 
 
 def _describe(entry: os.DirEntry) -> tuple:
-    facts = entry.stat()
+    path, facts = entry.path.encode(), entry.stat()
     modified_micros = facts.st_mtime_ns // 1000
     if stat.S_ISDIR(facts.st_mode):
-        return entry.path, "dir", modified_micros, None, None, entry.is_symlink()
+        return path, "dir", modified_micros, None, None, entry.is_symlink()
     kind = "file" if stat.S_ISREG(facts.st_mode) else "other"
     executable = bool(facts.st_mode & (stat.S_IXUSR | stat.S_IXGRP | stat.S_IXOTH))
-    return entry.path, kind, modified_micros, facts.st_size, executable, entry.is_symlink()
+    return path, kind, modified_micros, facts.st_size, executable, entry.is_symlink()

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallyfleet.schemas import Table
 from tallyfleet.sources.storage import Folder
 
+# A stream works a large backlog off in commits of about this much input.
+MAX_BYTES_PER_BATCH = 64 * 2**30
+
 
 def table_file(table: Table) -> str:
     """The table's name within a data folder."""
@@ -32,6 +35,8 @@ def stream_table(
     reader = spark.readStream.schema(table.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # A stream's plain path must be a folder, but a glob may also match a single file.
     folder = re.sub(r"([*?\[\]{}])", r"\\\1", data_dir)
     return reader.parquet(f"{folder}/{{{table_file(table)}}}")

@@ -11,13 +11,14 @@ one writing job at a time.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfleet.operators.joins import narrow_to
 from tallyfleet.operators.ordered import top_per_group
 from tallyfleet.schemas import Table
 from tallyfleet.sources.scratch import write_and_reread
@@ -58,7 +59,14 @@ class Tables:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, unaffected by later commits. An absent table is empty."""
-        return self._overlay(table, self.layers.get(table.name, [[]]))
+        return _overlay(table, self._scan_layers(table))
+
+    def read_near(
+        self, table: Table, wanted: DataFrame, keys: Sequence[str], wanted_count: int
+    ) -> DataFrame:
+        """`narrow_to` applied before the layers are joined, for `keys` that upserts never alter."""
+        layers = [narrow_to(rows, wanted, keys, wanted_count) for rows in self._scan_layers(table)]
+        return _overlay(table, layers)
 
     def read_all_versions(self, table: Table) -> DataFrame:
         """The table's rows and those that upserts have replaced, as a plain scan."""
@@ -69,16 +77,8 @@ class Tables:
             return empty_table(self.spark, table)
         return self.spark.read.schema(table.ddl).parquet(*folders)
 
-    def _overlay(self, table: Table, layers: list[list[str]]) -> DataFrame:
-        base, *upserts = (self._scan(table, layer) for layer in layers)
-        if not upserts:
-            return base
-        numbered = (rows.withColumn("layer", F.lit(no)) for no, rows in enumerate(upserts))
-        newer = reduce(DataFrame.union, numbered)
-        kept = base.join(newer.select(*table.key), list(table.key), "left_anti")
-        if len(upserts) > 1:
-            newer = top_per_group(newer, table.key, [F.desc("layer")], 1)
-        return kept.select(*table.columns).union(newer.select(*table.columns))
+    def _scan_layers(self, table: Table) -> list[DataFrame]:
+        return [self._scan(table, folders) for folders in self.layers.get(table.name, [[]])]
 
 
 class Transaction(Tables):
@@ -111,11 +111,10 @@ class Transaction(Tables):
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows with distinct keys, replacing any stored rows with the same keys."""
         folder, written = self._write(table, rows)
-        base, *upserts = *self.layers.get(table.name, []), [folder]
-        if len(upserts) > MAX_UPSERTS:
-            merged, _ = self._write(table, self._overlay(table, upserts))
-            upserts = [[merged]]
-        self.layers[table.name] = [base, *upserts]
+        self.layers[table.name] = layers = [*self.layers.get(table.name, []), [folder]]
+        if len(layers) > 1 + MAX_UPSERTS:
+            merged, _ = self._write(table, _overlay(table, self._scan_layers(table)[1:]))
+            self.layers[table.name] = [layers[0], [merged]]
         return written
 
     def compact(self, table: Table) -> None:
@@ -154,8 +153,8 @@ class Warehouse(Tables):
         layers, marks = _changed(before.layers, after.layers), _changed(before.marks, after.marks)
         while layers or marks:
             latest = self._latest_manifest()
-            for name in layers.keys() & _changed(before.layers, latest["layers"]):
-                raise ConcurrentWriteError(f"Another job has changed {name} in {self.root.path}.")
+            if contested := layers.keys() & _changed(before.layers, latest["layers"]):
+                raise ConcurrentWriteError(f"Another job has changed {', '.join(contested)}.")
             if self._publish(latest["layers"] | layers, latest["marks"] | marks):
                 break
         self.layers, self.marks = self.layers | layers, self.marks | marks
@@ -203,6 +202,19 @@ class Warehouse(Tables):
         return json.loads(self.root.read_text(_manifest_name(self.version)))
 
 
+def _overlay(table: Table, layers: list[DataFrame]) -> DataFrame:
+    """Each key's row from the last layer that has one."""
+    base, *upserts = layers
+    if not upserts:
+        return base
+    numbered = (rows.withColumn("layer", F.lit(number)) for number, rows in enumerate(upserts))
+    newer = reduce(DataFrame.union, numbered)
+    kept = base.join(newer.select(*table.key), list(table.key), "left_anti")
+    if len(upserts) > 1:
+        newer = top_per_group(newer, table.key, [F.desc("layer")], 1)
+    return kept.select(*table.columns).union(newer.select(*table.columns))
+
+
 def _manifest_name(version: int) -> str:
     return f"commits/{version:010d}.json"
 

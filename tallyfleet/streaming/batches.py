@@ -63,8 +63,8 @@ def announce_completions(
         (~is_due).alias("withdrawn"),
     )
 
-    def apply(transaction: Transaction, updated: DataFrame, _: int) -> None:
-        announced = transaction.read(ANNOUNCEMENTS)
+    def apply(transaction: Transaction, updated: DataFrame, count: int) -> None:
+        announced = transaction.read_near(ANNOUNCEMENTS, updated, RUN_KEY, count)
         withdrawn = updated.where("withdrawn").join(announced, list(RUN_KEY), "left_semi")
         transaction.upsert(ANNOUNCEMENTS, updated.where(~F.col("withdrawn")).union(withdrawn))
 
@@ -84,9 +84,9 @@ def track_session_errors(
     Read the end of each list with `last_session_errors`.
     """
 
-    def apply(transaction: Transaction, arrived: DataFrame, _: int) -> None:
+    def apply(transaction: Transaction, arrived: DataFrame, count: int) -> None:
         earlier = (
-            transaction.read(SESSION_ERRORS)
+            transaction.read_near(SESSION_ERRORS, arrived, SESSION_ERRORS.key, count)
             .join(arrived.select("session_id").distinct(), "session_id", "left_semi")
             .select("session_id", F.inline("errors"))
         )

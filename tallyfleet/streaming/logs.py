@@ -76,8 +76,9 @@ def send_progress_alerts(
     micro-batches in the order of their arrival.
     """
 
-    def apply(transaction: Transaction, progress: DataFrame, _: int) -> None:
-        due = throttle(progress, transaction.read(LAST_ALERTS), interval_seconds)
+    def apply(transaction: Transaction, progress: DataFrame, count: int) -> None:
+        last_alerts = transaction.read_near(LAST_ALERTS, progress, LAST_ALERTS.key, count)
+        due = throttle(progress, last_alerts, interval_seconds)
         sent = transaction.append(PROGRESS_ALERTS, due)
         last_sent = sent.groupBy("log_path").agg(F.max("logged_at").alias("sent_at"))
         transaction.upsert(LAST_ALERTS, last_sent)

@@ -50,7 +50,8 @@ PREPARED_ROWS = Table(
 # one without a token id, from which slot.
 FED_RECORDS = Table(
     "fed_records",
-    {"id": "bigint", "created_by_feed": "boolean", "fed_version": "timestamp", "keyless": "string"},
+    TOKEN_RECORDS.types_of(["id", *RECORD_KEY])
+    | {"created_by_feed": "boolean", "fed_version": "timestamp", "keyless": "string"},
     key=("id",),
 )
 
@@ -119,17 +120,17 @@ def _feed_changes(
     A late row can turn out to be its key's first, or to win a tie. So a record that still has
     the version which the feed gave it follows the digest, whether or not that is newer.
     """
-    fed = tables.read(FED_RECORDS)
     keys = digest.withColumn("token_id", merge.slot_token_id())
-    stored = narrow_to(tables.read(TOKEN_RECORDS), keys, RECORD_KEY, key_count)
-    stored = stored.join(fed.drop("keyless"), "id", "left")
+    fed = tables.read_near(FED_RECORDS, keys, RECORD_KEY, key_count)
+    stored = tables.read_near(TOKEN_RECORDS, keys, RECORD_KEY, key_count)
+    stored = stored.join(fed.select("id", "created_by_feed", "fed_version"), "id", "left")
     applied = fed.select(F.col("keyless").alias("slot")).dropna()
     unseen = lookup(digest, applied, ["slot"], "left_anti")
 
     old = F.col("old")
     as_fed = old.created_by_feed.isNotNull() & old.fed_version.eqNullSafe(old.updated_at)
     return (
-        merge.match_stored(unseen, stored, stored.columns)
+        merge.match_stored(unseen, stored, [*merge.NEWEST_NEEDS, "created_by_feed", "fed_version"])
         .where(old.isNull() | as_fed | (F.col("newest.updated_at") > old.updated_at))
         .select(
             *merge.newest_record(old.isNull() | (as_fed & old.created_by_feed), synced_at),

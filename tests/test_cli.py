@@ -49,6 +49,7 @@ def fleet(tmp_path) -> Path:
     put(root / "m1/usr/bin/ipfs", STORE_PROGRAM).chmod(0o755)
     put(root / "m2/.hidden/n2/Ledger/ledger.db", token_database([token("c")], fungible=["a", "b"]))
     put(root / "m2/n3/Ledger/ledger.db", "damaged on purpose")
+    put(root / os.fsdecode(b"m2/\xff"), "a name that is not UTF-8")
     (root / "m2/loop").symlink_to(root)
     return root
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfleet.functions import content, errors, log_text, numbers, paths, text, times
 from tallyfleet.functions.error_summary import last_error_types
-from tests.helpers import by_key, rows_of
+from tests.helpers import by_key
 
 
 def check(spark, function, cases: dict) -> None:
@@ -93,10 +93,9 @@ def test_log_message(spark):
     check(spark, log_text.message, {"x [1] -  a] - b\t": "a] - b", "x [1] - ": "", "x [1] -": None})
 
 
-def test_json_list_escapes_its_items(spark):
-    items = ['say "a","b"', "[x]", "back\\slash"]
-    listed = spark.range(1).select(text.json_list(F.lit(items)).alias("json"))
-    assert rows_of(listed) == [{"json": json.dumps(items)}]
+def test_lengths_count_characters_and_not_bytes(spark):
+    cases = {"abc": False, "abcd": True, "🙂🙂🙂": False, "🙂🙂🙂a": True, "éééé": True, None: None}
+    check(spark, lambda value: text.is_longer(value, 3), cases)
 
 
 def test_only_whole_lists_of_objects_are_error_summaries(spark):

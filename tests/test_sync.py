@@ -7,6 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfleet.operators import joins
 from tallyfleet.operators.discovery import find_sources, with_sync_verdict
 from tallyfleet.plans import sync as sync_module
 from tallyfleet.plans.checks import JobError, verify_state
@@ -102,6 +103,14 @@ def test_stops_and_crashes_lose_and_double_nothing(run, odd_snapshot, odd_wareho
     assert json.loads(failed.error_summary)[-1]["message"].startswith("OSError")
 
 
+@pytest.mark.parametrize("limit", [0, 100], ids=["nothing narrowed", "narrowed by node"])
+def test_a_run_too_large_to_broadcast_its_keys(spark, odd_snapshot, configure, monkeypatch, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    expected = stated_rows(odd_snapshot, "sync_changed_sources")
+    assert_same_rows(syncs.sync_changed_sources(spark, odd_snapshot), expected)
+
+
 def test_failed_sources_are_reported_with_their_session(run, odd_warehouse):
     result = run()
     (failed,) = report_rows(Path(result.report_folder), "failed_sources")
@@ -181,6 +190,12 @@ def test_metadata_capture_is_repeatable_and_saves_no_state(spark, odd_snapshot,
     assert odd_warehouse.folders(SOURCE_STATE) == state_files
 
 
+def test_metadata_capture_can_keep_the_real_status(spark, odd_snapshot, warehouse):
+    capture_metadata(warehouse, retired_nodes(spark, odd_snapshot), NOW, real_status=True)
+    statuses = {record["token_status"] for record in rows_of(warehouse.read(TOKEN_RECORDS))}
+    assert "13" in statuses and "essential_only" not in statuses
+
+
 def test_metadata_capture_fails_if_no_source_is_readable(spark, odd_snapshot, warehouse):
     fleet = listed_nodes(spark, odd_snapshot)
     unreadable = ListedNodes(fleet.fs_entries.where(F.isnull("token_columns")), fleet.node_tokens)
