@@ -1,15 +1,17 @@
 """The commands' options."""
 
+import json
 from argparse import ArgumentParser
 from collections.abc import Callable
 from datetime import datetime
+from pathlib import Path
 
 from tallyfleet.cli import commands
 from tallyfleet.cli.registry import REPORTS, STREAMS
 from tallyfleet.layout import FLEET_LAYOUT
 from tallyfleet.operators.catalogue import ISSUER_STORE
 from tallyfleet.operators.fetching import Fetcher
-from tallyfleet.schemas import SYNCED_STATUSES
+from tallyfleet.schemas import CENTRAL_TABLES, SYNCED_STATUSES
 
 DATA_HELP = "folder with the input tables as NAME.parquet"
 WAREHOUSE_HELP = "folder of the central tables"
@@ -30,6 +32,8 @@ def build_parser() -> ArgumentParser:
         return added
 
     command(commands.init, _tables)
+    command(commands.import_table, _warehouse, _other_system)
+    command(commands.export_table, _warehouse, _other_system)
 
     sync = command(commands.sync, _tables, _fleet, _consent, _output)
     sync.add_argument("--clear", action="store_true", help="empty the central tables first")
@@ -116,6 +120,17 @@ def _any_tables(parser: ArgumentParser) -> None:
     parser.add_argument("--data", help=DATA_HELP)
 
 
+def _other_system(parser: ArgumentParser) -> None:
+    parser.add_argument("table", choices=[table.name for table in CENTRAL_TABLES])
+    parser.add_argument("--format", default="jdbc", help="a Spark format, such as jdbc, csv or orc")
+    parser.add_argument(
+        "--settings",
+        required=True,
+        type=lambda path: json.loads(Path(path).read_text()),
+        help="a JSON file with the format's options, which keeps passwords off the command line",
+    )
+
+
 def _fleet(parser: ArgumentParser) -> None:
     origin = parser.add_mutually_exclusive_group()
     origin.add_argument("--root", help="search this mounted folder for SQLite files")

@@ -5,11 +5,11 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from tallyfleet.cli.context import Context
+from tallyfleet.cli.context import TABLES, Context
 from tallyfleet.cli.registry import REPORTS, SQL_TABLES, STREAMS
 from tallyfleet.logs.search import search_with_context
 from tallyfleet.logs.summary import FIGURES
-from tallyfleet.plans import bookkeeping, feed, log_reports, maintenance, recovery
+from tallyfleet.plans import bookkeeping, exchange, feed, log_reports, maintenance, recovery
 from tallyfleet.plans.catalogue import sync_catalogue
 from tallyfleet.plans.checks import JobError, NotConfirmedError, require_none
 from tallyfleet.plans.content import fetch_missing_content, refetch_content
@@ -45,6 +45,18 @@ def init(context: Context) -> None:
     context.warehouse.create_missing(*CENTRAL_TABLES)
 
 
+def import_table(context: Context) -> None:
+    """Fill an empty central table from a relational database or any other Spark source."""
+    options, table = context.options, TABLES[context.options.table]
+    exchange.import_table(context.warehouse, table, options.format, options.settings)
+
+
+def export_table(context: Context) -> None:
+    """Copy a central table to a relational database or any other Spark sink."""
+    options, table = context.options, TABLES[context.options.table]
+    exchange.export_table(context.warehouse, table, options.format, options.settings)
+
+
 def sync(context: Context) -> None:
     """Merge the tokens of all new and changed node databases into the central table."""
     options, warehouse = context.options, context.warehouse

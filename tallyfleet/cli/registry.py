@@ -9,8 +9,8 @@ from tallyfleet.reports import audits, batches, catalogue, estimates, records, s
 from tallyfleet.schemas import BATCH_RESULTS, LOG_LINES, NODE_TOKENS, RECORD_FEED
 from tallyfleet.sources import sqlite_files
 from tallyfleet.streaming import batches as batch_streams
+from tallyfleet.streaming import feed, ingest
 from tallyfleet.streaming import logs as log_streams
-from tallyfleet.streaming import records as record_streams
 
 REPORTS = {
     "plan_changed_sources": discovery.plan_sources,
@@ -91,9 +91,9 @@ REPORTS = {
 
 # Each stream with the table whose arriving files it reads.
 STREAMS = {
-    "ingest_source_rows": (record_streams.ingest_source_rows, NODE_TOKENS),
-    "merge_records": (record_streams.merge_records, RECORD_FEED),
-    "drop_redeliveries": (record_streams.drop_redeliveries, RECORD_FEED),
+    "ingest_source_rows": (ingest.ingest_source_rows, NODE_TOKENS),
+    "merge_records": (feed.merge_records, RECORD_FEED),
+    "drop_redeliveries": (feed.drop_redeliveries, RECORD_FEED),
     "log_tail": (log_streams.tail_main_logs, LOG_LINES),
     "hourly_rates": (log_streams.track_hourly_rates, LOG_LINES),
     "progress_alerts": (log_streams.send_progress_alerts, LOG_LINES),
@@ -104,7 +104,7 @@ STREAMS = {
 SQL_TABLES = (
     *TABLES.values(),
     REJECTED_RECORDS,
-    record_streams.PREPARED_ROWS,
+    ingest.PREPARED_ROWS,
     log_streams.HOURLY_RATES,
     log_streams.PROGRESS_ALERTS,
     batch_streams.ANNOUNCEMENTS,

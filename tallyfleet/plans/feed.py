@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyfleet.functions.times import instant
 from tallyfleet.operators.joins import lookup
-from tallyfleet.operators.merge import merge_newest, merge_preserving, with_defaults
+from tallyfleet.operators.merge.newest_wins import merge_newest
+from tallyfleet.operators.merge.preserve_content import merge_preserving, with_defaults
 from tallyfleet.operators.validation import overlong_columns
 from tallyfleet.plans.records import save_changes
 from tallyfleet.schemas import RECORD_FEED, RECORD_KEY, TOKEN_RECORDS, Table

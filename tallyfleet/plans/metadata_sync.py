@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tallyfleet.operators.merge import merge_preserving
+from tallyfleet.operators.merge.preserve_content import merge_preserving
 from tallyfleet.plans.checks import JobError
 from tallyfleet.plans.fleet import Fleet
 from tallyfleet.plans.records import save_changes

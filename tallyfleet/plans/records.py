@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfleet.operators.merge import with_new_ids
+from tallyfleet.operators.merge.matching import with_new_ids
 from tallyfleet.schemas import TOKEN_RECORDS
 from tallyfleet.sources.warehouse import Tables, Transaction
 

@@ -15,7 +15,7 @@ from tallyfleet.functions.numbers import total
 from tallyfleet.operators import sessions
 from tallyfleet.operators.enrichment import resolve_attempts, with_content
 from tallyfleet.operators.joins import can_narrow, narrow_to
-from tallyfleet.operators.merge import merge_newest
+from tallyfleet.operators.merge.newest_wins import merge_newest
 from tallyfleet.operators.state import state_from_rows, with_empty_sources
 from tallyfleet.operators.stores import with_store
 from tallyfleet.operators.validation import with_validation_errors

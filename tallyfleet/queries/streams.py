@@ -20,7 +20,7 @@ from tallyfleet.schemas import (
     Table,
 )
 from tallyfleet.sources.tables import read_or_empty, stream_table
-from tallyfleet.streaming import batches, logs, records
+from tallyfleet.streaming import batches, feed, ingest, logs
 from tallyfleet.streaming.sink import Sink
 
 
@@ -28,19 +28,19 @@ def stream_ingest_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of a new or changed database, cleaned, enriched and validated as it arrives."""
     tables = read_tables(spark, data_dir, FS_ENTRIES, FETCH_ATTEMPTS)
     state = read_or_empty(spark, data_dir, SOURCE_STATE)
-    sink = _work_off(spark, data_dir, NODE_TOKENS, records.ingest_source_rows, *tables, state)
-    return sink.warehouse.read(records.PREPARED_ROWS)
+    sink = _work_off(spark, data_dir, NODE_TOKENS, ingest.ingest_source_rows, *tables, state)
+    return sink.warehouse.read(ingest.PREPARED_ROWS)
 
 
 def stream_merge_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the stream of prepared records inserts into or updates in the table."""
-    sink = _work_off(spark, data_dir, RECORD_FEED, records.merge_records, SNAPSHOT_TIME)
-    return with_old_id(records.fed_records(sink.warehouse), ~F.col("created_by_feed"))
+    sink = _work_off(spark, data_dir, RECORD_FEED, feed.merge_records, SNAPSHOT_TIME)
+    return with_old_id(feed.fed_records(sink.warehouse), ~F.col("created_by_feed"))
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of a record once, with the `feed_id` of the delivery that was passed on."""
-    passed = _work_off(spark, data_dir, RECORD_FEED, records.drop_redeliveries).appended()
+    passed = _work_off(spark, data_dir, RECORD_FEED, feed.drop_redeliveries).appended()
     return passed.select(*RECORD_KEY, "updated_at", "feed_id")
 
 

@@ -6,6 +6,7 @@ import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfleet.functions.times import TEXT_TIME_OPTIONS
 from tallyfleet.sources.scratch import Scratch
@@ -31,12 +32,8 @@ def export_json(rows: DataFrame, path: str) -> DataFrame:
 
 
 def export_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write CSV with a header, or nothing at all without rows, and return what the files hold.
-
-    Lists and structs become JSON text.
-    """
-    spark = rows.sparkSession
-    rows = rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if "<" in kind})
+    """Write CSV with a header, or nothing at all without rows, and return what the files hold."""
+    spark, rows = rows.sparkSession, with_flat_columns(rows)
     with Scratch(spark) as scratch:
         kept = scratch.keep(rows)
         if kept.isEmpty():
@@ -47,6 +44,11 @@ def export_csv(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).options(**CSV_OPTIONS, nullValue="\0").csv(path)
 
 
+def with_flat_columns(rows: DataFrame) -> DataFrame:
+    """The rows with JSON text in place of lists and structs."""
+    return rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if "<" in kind})
+
+
 class ReportFolder(Folder):
     """The folder in which one run of a job leaves its lists and figures."""
 

@@ -1,4 +1,4 @@
-"""Streams of token rows and of prepared records."""
+"""The stream of records that workers have prepared."""
 
 from datetime import UTC, datetime
 
@@ -6,46 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyfleet.operators import merge
-from tallyfleet.operators.cleaning import clean_rows
-from tallyfleet.operators.discovery import find_sources, with_sync_verdict
-from tallyfleet.operators.enrichment import (
-    CONTENT_COLUMNS,
-    CONTENT_KEY,
-    resolve_attempts,
-    with_content,
-)
-from tallyfleet.operators.joins import lookup, narrow_to
-from tallyfleet.operators.stores import with_store
-from tallyfleet.operators.validation import with_validation_errors
+from tallyfleet.operators.joins import lookup
+from tallyfleet.operators.merge.matching import match_stored, slot_token_id
+from tallyfleet.operators.merge.newest_wins import STORED_COLUMNS, newest_digest, newest_record
 from tallyfleet.plans.records import save_changes
-from tallyfleet.schemas import (
-    NODE_KEY,
-    NODE_TOKENS,
-    RECORD_FEED,
-    RECORD_KEY,
-    TOKEN_COLUMNS,
-    TOKEN_RECORDS,
-    Table,
-)
-from tallyfleet.sources.scratch import Scratch
+from tallyfleet.schemas import RECORD_FEED, RECORD_KEY, TOKEN_RECORDS, Table
 from tallyfleet.sources.warehouse import Tables, Transaction
 from tallyfleet.streaming.repeats import first_deliveries
 from tallyfleet.streaming.sink import Sink
 
-PREPARED_VALUES = (
-    *NODE_KEY,
-    *TOKEN_COLUMNS,
-    "db_last_modified",
-    "ipfs_path",
-    *CONTENT_COLUMNS,
-    "validation_errors",
-)
-PREPARED_ROWS = Table(
-    "prepared_rows",
-    NODE_TOKENS.types_of(NODE_TOKENS.key) | TOKEN_RECORDS.types_of(PREPARED_VALUES),
-    key=NODE_TOKENS.key,
-)
 # The records that the feed has written: whether it created them, with which version, and for
 # one without a token id, from which slot.
 FED_RECORDS = Table(
@@ -56,27 +25,6 @@ FED_RECORDS = Table(
 )
 
 
-def ingest_source_rows(
-    node_tokens: DataFrame,
-    sink: Sink,
-    fs_entries: DataFrame,
-    fetch_attempts: DataFrame,
-    processed_dbs: DataFrame,
-) -> StreamingQuery:
-    """Clean, enrich and validate the arriving rows of new or changed databases, each once.
-
-    They are appended to `PREPARED_ROWS`. The other tables are taken as they are at the start.
-    """
-
-    def apply(transaction: Transaction, rows: DataFrame, row_count: int) -> None:
-        outcomes = resolve_attempts(narrow_to(fetch_attempts, rows, CONTENT_KEY, row_count))
-        transaction.append(PREPARED_ROWS, with_validation_errors(with_content(rows, outcomes)))
-
-    pending = with_sync_verdict(find_sources(fs_entries), processed_dbs).where("needs_sync")
-    sources = Scratch(node_tokens.sparkSession).keep(with_store(pending, fs_entries))
-    return sink.commit(clean_rows(node_tokens, sources), apply)
-
-
 def drop_redeliveries(record_feed: DataFrame, sink: Sink) -> StreamingQuery:
     """Append each version of a record once, however often and however late it is sent.
 
@@ -103,7 +51,7 @@ def merge_records(
         origins = written.withColumnRenamed("updated_at", "fed_version")
         transaction.upsert(FED_RECORDS, origins.select(*FED_RECORDS.columns))
 
-    return sink.commit(merge.newest_digest(record_feed, RECORD_FEED.key), apply)
+    return sink.commit(newest_digest(record_feed, RECORD_FEED.key), apply)
 
 
 def fed_records(tables: Tables) -> DataFrame:
@@ -120,7 +68,7 @@ def _feed_changes(
     A late row can turn out to be its key's first, or to win a tie. So a record that still has
     the version which the feed gave it follows the digest, whether or not that is newer.
     """
-    keys = digest.withColumn("token_id", merge.slot_token_id())
+    keys = digest.withColumn("token_id", slot_token_id())
     fed = tables.read_near(FED_RECORDS, keys, RECORD_KEY, key_count)
     stored = tables.read_near(TOKEN_RECORDS, keys, RECORD_KEY, key_count)
     stored = stored.join(fed.select("id", "created_by_feed", "fed_version"), "id", "left")
@@ -130,11 +78,11 @@ def _feed_changes(
     old = F.col("old")
     as_fed = old.created_by_feed.isNotNull() & old.fed_version.eqNullSafe(old.updated_at)
     return (
-        merge.match_stored(unseen, stored, [*merge.NEWEST_NEEDS, "created_by_feed", "fed_version"])
+        match_stored(unseen, stored, [*STORED_COLUMNS, "created_by_feed", "fed_version"])
         .where(old.isNull() | as_fed | (F.col("newest.updated_at") > old.updated_at))
         .select(
-            *merge.newest_record(old.isNull() | (as_fed & old.created_by_feed), synced_at),
-            F.when(merge.slot_token_id().isNull(), F.col("slot")).alias("keyless"),
+            *newest_record(old.isNull() | (as_fed & old.created_by_feed), synced_at),
+            F.when(slot_token_id().isNull(), F.col("slot")).alias("keyless"),
             (old.isNull() | old.created_by_feed.eqNullSafe(True)).alias("created_by_feed"),
         )
     )

@@ -1,10 +1,12 @@
 """Running a stream into the warehouse so that every row takes effect exactly once."""
 
 import json
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -14,6 +16,8 @@ from tallyfleet.sources.warehouse import Transaction, Warehouse
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -67,17 +71,25 @@ class Sink:
         return f"{self.name}/{json.loads(metadata)['id']}"
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """These streams never forget a key, so their state goes to disk unless told otherwise."""
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**pace).option("checkpointLocation", self._path("checkpoint"))
-        settings = self.warehouse.spark.conf
-        if settings.get(STATE_STORE, None):
-            return writer.start()
-        settings.set(STATE_STORE, ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            settings.unset(STATE_STORE)
+        with _state_on_disk(self.warehouse.spark):
+            return writer.trigger(**pace).start(checkpointLocation=self._path("checkpoint"))
 
     def _path(self, part: str) -> str:
         return self.warehouse.root.child(f"streams/{self.name}/{part}")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let streams started in the block keep state in RocksDB, unless the session names a store.
+
+    They never forget a key, so the default store on the heap would run out of memory.
+    """
+    with _starting:
+        chosen = spark.conf.get(STATE_STORE, None)
+        spark.conf.set(STATE_STORE, chosen or ROCKSDB)
+        try:
+            yield
+        finally:
+            if not chosen:
+                spark.conf.unset(STATE_STORE)

@@ -48,7 +48,7 @@ def empty_snapshot(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["snapshot", "odd_snapshot", "empty_snapshot"])
+@pytest.fixture(scope="module", params=["snapshot", "odd_snapshot", "empty_snapshot"])
 def any_snapshot(request) -> str:
     return request.getfixturevalue(request.param)
 

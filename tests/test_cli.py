@@ -1,5 +1,6 @@
 """The commands, end to end."""
 
+import json
 import os
 from pathlib import Path
 
@@ -10,7 +11,15 @@ from tallyfleet.cli.arguments import build_parser
 from tallyfleet.cli.context import Context
 from tallyfleet.cli.registry import REPORTS, STREAMS
 from tallyfleet.schemas import FS_ENTRIES, NODE_TOKENS, SOURCE_STATE, TOKEN_INFO, TOKEN_RECORDS
-from tests.helpers import NOW, by_key, report_rows, stated_rows, stored_rows, write_table
+from tests.helpers import (
+    NOW,
+    assert_same_rows,
+    by_key,
+    report_rows,
+    stated_rows,
+    stored_rows,
+    write_table,
+)
 from tests.sqlite_builder import token_database
 
 # A stand-in store program that finds content in plain files named after the tokens.
@@ -116,6 +125,21 @@ def test_a_day_of_maintenance(run, warehouse, odd_snapshot, tmp_path):
     assert all(len(layers) == 1 for layers in warehouse.layers.values())
 
 
+def test_tables_travel_through_a_system_without_lists(run, warehouse, odd_snapshot, tmp_path):
+    settings = put(tmp_path / "settings.json", json.dumps({"path": str(tmp_path / "copy")}))
+    other_side = ["--format", "orc", "--settings", str(settings)]
+    origin = ["--warehouse", str(tmp_path / "origin")]
+    assert main(["init", "--data", odd_snapshot, *origin]) == 0
+    assert main(["export-table", "token_records", *other_side, *origin]) == 0
+    copy = warehouse.spark.read.orc(str(tmp_path / "copy"))
+    assert ("validation_errors", "string") in copy.dtypes
+
+    assert run("import-table", "token_records", *other_side) == 0
+    assert_same_rows(warehouse.read(TOKEN_RECORDS), stored_rows(odd_snapshot, TOKEN_RECORDS))
+    assert run("import-table", "token_records", *other_side) == 1
+    assert run("import-table", "token_info", *other_side) == 1 and not warehouse.has(TOKEN_INFO)
+
+
 def test_analysing_a_folder_of_text_logs(run, tmp_path):
     line = "2025-03-31 0{}:00:00 - {} - SQL:INSERT [ab12] - {}\n".format
     progress = line(8, "INFO", "Progress: 5% | Records: 1,500 | Rate: 2.5/sec")

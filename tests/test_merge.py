@@ -3,7 +3,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfleet.operators import joins, merge
+from tallyfleet.operators import joins
+from tallyfleet.operators.merge.matching import with_new_ids
+from tallyfleet.operators.merge.newest_wins import merge_newest
 from tallyfleet.plans import feed, maintenance
 from tallyfleet.queries import syncs
 from tallyfleet.queries.snapshot import whole_table_after
@@ -52,7 +54,7 @@ def test_only_a_strictly_newer_version_updates(spark):
     for number, (name, (own, new)) in enumerate(versions.items()):
         stored.append(record(name, own, id=number, db_path="first"))
         incoming.append(record(name, new, did="new", db_path="second"))
-    changes = merge.merge_newest(
+    changes = merge_newest(
         frame(spark, TOKEN_RECORDS, stored), as_feed(spark, *incoming), ["feed_id"], NOW
     )
     assert by_key(changes, "token_id", "did", "db_path") == {"newer": ("new", "first")}
@@ -62,7 +64,7 @@ def test_new_key_keeps_its_first_origin_and_an_undated_first_version(spark):
     arrivals = [("t", 3, "a"), ("t", 7, "b"), ("t", 7, "c"), ("t", None, "d")]
     arrivals += [("u", None, "a"), ("u", 5, "b")]
     incoming = [record(name, version, did=tag, db_path=tag) for name, version, tag in arrivals]
-    changes = merge.merge_newest(
+    changes = merge_newest(
         frame(spark, TOKEN_RECORDS, []), as_feed(spark, *incoming), ["feed_id"], NOW
     )
     assert by_key(changes, "token_id", "did", "db_path") == {"t": ("b", "a"), "u": ("a", "a")}
@@ -72,7 +74,7 @@ def test_new_ids_are_unique_and_independent_of_partitioning(spark):
     changes = frame(spark, TOKEN_RECORDS, [record(f"t{number}") for number in range(3000)])
     changes = changes.withColumn("slot", F.col("token_id"))
     first, second = (
-        by_key(merge.with_new_ids(changes.repartition(parts), F.lit(40)), "token_id", "id")
+        by_key(with_new_ids(changes.repartition(parts), F.lit(40)), "token_id", "id")
         for parts in (1, 7)
     )
     assert first == second

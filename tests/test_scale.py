@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfleet.operators import merge
 from tallyfleet.operators.joins import MAX_BROADCAST_KEYS, lookup, narrow_to
+from tallyfleet.operators.merge.matching import with_new_ids
+from tallyfleet.operators.merge.newest_wins import merge_newest
+from tallyfleet.operators.merge.preserve_content import merge_preserving
 from tallyfleet.operators.ordered import running_count, with_running
 from tallyfleet.queries import logs, nodes, records, repairs
 from tallyfleet.schemas import RECORD_FEED, TOKEN_RECORDS
@@ -81,18 +83,18 @@ def test_running_totals_split_a_hot_group(skewed):
 
 def test_merge_splits_a_key_with_very_many_stored_copies(skewed):
     stored, incoming = as_records(skewed, TOKEN_RECORDS, 1), as_records(skewed, RECORD_FEED, 2)
-    assert_balanced(merge.merge_newest(stored, incoming, ["feed_id"], NOW))
-    changes = merge.merge_preserving(stored, incoming, ["feed_id"], NOW)
+    assert_balanced(merge_newest(stored, incoming, ["feed_id"], NOW))
+    changes = merge_preserving(stored, incoming, ["feed_id"], NOW)
     assert_balanced(changes)
-    assert_balanced(merge.with_new_ids(changes, F.lit(ROWS)))
+    assert_balanced(with_new_ids(changes, F.lit(ROWS)))
 
 
 def test_merge_splits_very_many_equal_rows_without_a_token_id(skewed):
     keyless = skewed.withColumn("key", F.nullif("key", F.lit("hot")))
     stored, incoming = as_records(keyless, TOKEN_RECORDS, 1), as_records(keyless, RECORD_FEED, 2)
-    changes = merge.merge_newest(stored, incoming, ["feed_id"], NOW)
+    changes = merge_newest(stored, incoming, ["feed_id"], NOW)
     assert_balanced(changes)
-    assert_balanced(merge.with_new_ids(changes, F.lit(ROWS)))
+    assert_balanced(with_new_ids(changes, F.lit(ROWS)))
 
 
 def test_incoming_keys_are_broadcast_only_up_to_the_limit(skewed, plan_of):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallyfleet.plans import feed
+from tallyfleet.plans.feed import merge_feed
 from tallyfleet.plans.records import with_old_id
 from tallyfleet.queries import streams
 from tallyfleet.queries.snapshot import read_tables
@@ -27,7 +27,7 @@ from tallyfleet.schemas import (
 from tallyfleet.sources.scratch import Scratch
 from tallyfleet.sources.tables import stream_table
 from tallyfleet.sources.warehouse import Warehouse
-from tallyfleet.streaming import batches, logs, records
+from tallyfleet.streaming import batches, feed, ingest, logs
 from tallyfleet.streaming.sink import Sink
 from tests.helpers import (
     NOW,
@@ -79,14 +79,14 @@ def deliver_in_pieces(deliver, odd_snapshot):
 
 def test_ingest(spark, odd_snapshot, deliver_in_pieces):
     tables = read_tables(spark, odd_snapshot, FS_ENTRIES, FETCH_ATTEMPTS, PROCESSED_DBS)
-    sink = deliver_in_pieces(records.ingest_source_rows, NODE_TOKENS, *tables)
-    prepared = sink.warehouse.read(records.PREPARED_ROWS)
+    sink = deliver_in_pieces(ingest.ingest_source_rows, NODE_TOKENS, *tables)
+    prepared = sink.warehouse.read(ingest.PREPARED_ROWS)
     assert_same_rows(prepared, stated_rows(odd_snapshot, "stream_ingest_source_rows"))
 
 
 def test_merge_in_any_order(odd_snapshot, deliver_in_pieces):
-    warehouse = deliver_in_pieces(records.merge_records, RECORD_FEED, NOW).warehouse
-    changed = with_old_id(records.fed_records(warehouse), ~F.col("created_by_feed"))
+    warehouse = deliver_in_pieces(feed.merge_records, RECORD_FEED, NOW).warehouse
+    changed = with_old_id(feed.fed_records(warehouse), ~F.col("created_by_feed"))
     assert_same_rows(changed, stated_rows(odd_snapshot, "stream_merge_records"))
     whole_table = stated_rows(odd_snapshot, "merge_newest_wins")
     assert len(by_key(warehouse.read(TOKEN_RECORDS), "id", "did")) == len(whole_table)
@@ -95,10 +95,10 @@ def test_merge_in_any_order(odd_snapshot, deliver_in_pieces):
 def test_a_redelivery_does_not_undo_another_jobs_update(spark, deliver):
     key = {"token_id": "fresh", "source_ip": "ip", "node_name": "n"}
     row = key | {"feed_id": 1, "updated_at": NOW}
-    warehouse = deliver(records.merge_records, RECORD_FEED, [row]).warehouse
-    feed.merge_feed(warehouse, frame(spark, RECORD_FEED, [row | {"updated_at": at(5)}]), NOW)
-    warehouse = deliver(records.merge_records, RECORD_FEED, [row]).warehouse
-    assert by_key(records.fed_records(warehouse), "token_id", "updated_at") == {"fresh": at(5)}
+    warehouse = deliver(feed.merge_records, RECORD_FEED, [row]).warehouse
+    merge_feed(warehouse, frame(spark, RECORD_FEED, [row | {"updated_at": at(5)}]), NOW)
+    warehouse = deliver(feed.merge_records, RECORD_FEED, [row]).warehouse
+    assert by_key(feed.fed_records(warehouse), "token_id", "updated_at") == {"fresh": at(5)}
 
 
 def assert_each_version_once(passed: list[dict], sent: list[dict]) -> None:
@@ -112,7 +112,7 @@ def assert_each_version_once(passed: list[dict], sent: list[dict]) -> None:
 
 
 def test_redeliveries_are_dropped_across_restarts(odd_snapshot, deliver_in_pieces):
-    passed = deliver_in_pieces(records.drop_redeliveries, RECORD_FEED).appended()
+    passed = deliver_in_pieces(feed.drop_redeliveries, RECORD_FEED).appended()
     assert_each_version_once(rows_of(passed), stored_rows(odd_snapshot, RECORD_FEED))
 
 
