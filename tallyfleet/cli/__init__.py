@@ -2,7 +2,11 @@
 
 import logging
 import signal
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 
 from tallyfleet.cli.arguments import build_parser
 from tallyfleet.cli.context import Context
@@ -12,6 +16,10 @@ from tallyfleet.sources.warehouse import ConcurrentWriteError
 
 log = logging.getLogger("tallyfleet")
 
+EXIT_REFUSED = 1
+EXIT_INTERRUPTED = 130
+CANCEL_WAIT_SECONDS = 10
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit code."""
@@ -19,16 +27,37 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session(options.master)
-    # A scheduler's request to stop should close the sessions just as Ctrl-C does.
-    usual_handler = signal.signal(signal.SIGTERM, signal.getsignal(signal.SIGINT))
     try:
-        options.run(Context(spark, options))
+        with _interruptible(spark) as stop_requested:
+            options.run(Context(spark, options, stop_requested))
     except NotConfirmedError as refusal:
         log.error("%s Add --yes to go ahead.", refusal)
-        return 1
+        return EXIT_REFUSED
     except (JobError, ConcurrentWriteError) as failure:
         log.error("%s", failure)
-        return 1
+        return EXIT_REFUSED
+    except KeyboardInterrupt:
+        log.warning("Stopped. What was committed stays; run the command again for the rest.")
+        return EXIT_INTERRUPTED
+    return EXIT_INTERRUPTED if stop_requested.is_set() else 0
+
+
+@contextmanager
+def _interruptible(spark: SparkSession) -> Iterator[threading.Event]:
+    """Turn Ctrl-C and a scheduler's SIGTERM into a `KeyboardInterrupt`, so a job can wind up."""
+    requested = threading.Event()
+
+    def stop(number: int, frame) -> None:
+        requested.set()
+        # This thread is probably in the middle of a call to the JVM and cannot make another.
+        canceller = threading.Thread(target=spark.sparkContext.cancelAllJobs)
+        canceller.start()
+        canceller.join(CANCEL_WAIT_SECONDS)
+        raise KeyboardInterrupt
+
+    usual = {number: signal.signal(number, stop) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield requested
     finally:
-        signal.signal(signal.SIGTERM, usual_handler)
-    return 0
+        for number, handler in usual.items():
+            signal.signal(number, handler)

@@ -1,7 +1,7 @@
 """The commands' options."""
 
 import json
-from argparse import ArgumentParser
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
@@ -87,18 +87,27 @@ def build_parser() -> ArgumentParser:
     collect.add_argument("--name", default="collect_logs", help="a name of its own for each folder")
 
     report = command(commands.report, _any_tables, _text_logs, _output)
-    report.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
+    _choice_of(report, REPORTS)
     report.add_argument("--hours", type=float, help="the period, for reports that have one")
 
     command(commands.sql, _any_tables, _text_logs, _output).add_argument("query")
 
     stream = command(commands.stream, _warehouse, _pace)
-    stream.add_argument("name", choices=STREAMS, metavar="NAME", help=", ".join(STREAMS))
+    _choice_of(stream, {name: job for name, (job, _) in STREAMS.items()})
     stream.add_argument("--data", required=True, help=DATA_HELP)
     stream.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
     return parser
 
 
+def _choice_of(parser: ArgumentParser, functions: dict[str, Callable]) -> None:
+    """Take one of the names, and explain each by the first line of its function's docstring."""
+    parser.add_argument("name", choices=functions, metavar="NAME", help="one of those below")
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(
+        f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in functions.items()
+    )
+
+
 def _general(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--as-of", type=datetime.fromisoformat, help="take this ISO time (UTC by default) as now"

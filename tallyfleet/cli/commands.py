@@ -74,9 +74,16 @@ def sync(context: Context) -> None:
         if content.fetcher:
             content = replace(content, fetch_attempts=empty_table(context.spark, FETCH_ATTEMPTS))
         refetch_content(warehouse, content)
-    tuning = {"waves": options.waves, "remember_empty": options.remember_empty}
     try:
-        result = sync_fleet(warehouse, fleet, content, context.as_of, **tuning)
+        result = sync_fleet(
+            warehouse,
+            fleet,
+            content,
+            context.as_of,
+            waves=options.waves,
+            should_stop=lambda waves_done: context.stop_requested.is_set(),
+            remember_empty=options.remember_empty,
+        )
     except Exception:
         if options.fall_back_to_metadata:
             capture_metadata(warehouse, fleet, context.as_of)

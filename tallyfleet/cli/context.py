@@ -3,9 +3,10 @@
 import inspect
 from argparse import Namespace
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import cached_property
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,7 @@ class Context:
 
     spark: SparkSession
     options: Namespace
+    stop_requested: Event = field(default_factory=Event)
 
     def option(self, name: str):
         return getattr(self.options, name, None)

@@ -22,7 +22,7 @@ REPORTS = {
     "scan_fungible_ids": sqlite_files.fungible_ids,
     "clean_source_rows": sources.cleaned_rows,
     "resolve_fetch_attempts": enrichment.resolve_attempts,
-    "enrich_source_rows": enrichment.enrich_listed_rows,
+    "enrich_source_rows": sources.enriched_rows,
     "node_health": records.node_health,
     "overall_fetch_success": records.overall_fetch_success,
     "node_sync_summary": records.node_sync_summary,

@@ -52,10 +52,9 @@ def predict_recent_batches(
     batch_results: DataFrame, as_of: datetime, hours: float = 24
 ) -> DataFrame:
     """The actual and the expected seconds of the recent batches, learnt from the older ones."""
-    batches = distinct_batches(batch_results)
     is_older = F.col("started_at") < hours_before(as_of, hours)
-    model = fit_duration(batches.where(is_older))
-    return batches.where(~is_older).select(
+    model = fit_duration(distinct_batches(batch_results.where(is_older)))
+    return distinct_batches(batch_results.where(~is_older)).select(
         *BATCH_RESULTS.key,
         seconds_between("started_at", "finished_at").alias("actual_seconds"),
         model.predict().alias("predicted_seconds"),

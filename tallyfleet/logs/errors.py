@@ -124,17 +124,17 @@ def link_errors(errors: DataFrame) -> DataFrame:
 
 
 def error_breakdown(log_lines: DataFrame, as_of: datetime, hours: float = 24) -> DataFrame:
-    """`rank_errors` for the recent errors."""
+    """Each machine's recent errors, ranked by type, by component and by message."""
     return rank_errors(recent_errors(log_lines, as_of, hours))
 
 
 def correlation_chains(log_lines: DataFrame, as_of: datetime, hours: float = 24) -> DataFrame:
-    """`chain_errors` for the recent errors."""
+    """The recent errors of each operation, as one list per machine and correlation id."""
     return chain_errors(recent_errors(log_lines, as_of, hours))
 
 
 def correlation_links(log_lines: DataFrame, as_of: datetime, hours: float = 24) -> DataFrame:
-    """`link_errors` for the recent errors."""
+    """The recent errors of each operation, numbered per machine and correlation id."""
     return link_errors(recent_errors(log_lines, as_of, hours))
 
 

@@ -79,7 +79,10 @@ def recommendations(log_lines: DataFrame, as_of: datetime, hours: float = 24) ->
 
 
 def _activity(log_lines: DataFrame) -> DataFrame:
-    """Facts are added up per machine and hour first, which serves both totals and hourly rates."""
+    """Each machine's totals and hourly rates, from one pass over the main logs.
+
+    Facts are added up per hour first, which leaves at most 24 rows a day of any machine.
+    """
     kind, succeeded = F.col("fact_kind"), F.col("succeeded")
     is_progress = kind == "progress"
     counts = {"bulk_inserts": kind == "bulk_insert"}

@@ -5,11 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyfleet.functions.numbers import or_zero
 from tallyfleet.functions.text import clean_text, strip
-from tallyfleet.operators.cleaning import clean_rows
-from tallyfleet.operators.discovery import find_sources
 from tallyfleet.operators.joins import lookup
 from tallyfleet.operators.ordered import top_per_group
-from tallyfleet.operators.stores import with_store
 
 # Content is asked for per token and store; another store's answer is never used.
 CONTENT_KEY = ("token_id", "ipfs_path")
@@ -82,14 +79,6 @@ def with_content(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def enrich_listed_rows(
-    fs_entries: DataFrame, node_tokens: DataFrame, fetch_attempts: DataFrame
-) -> DataFrame:
-    """The cleaned rows of every listed database, with content from each node's own store."""
-    sources = with_store(find_sources(fs_entries), fs_entries)
-    return with_content(clean_rows(node_tokens, sources), resolve_attempts(fetch_attempts))
-
-
 def refreshed_records(token_records: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The records whose content differs from their store's outcome, with that outcome instead."""
     fresh = outcomes.select(*CONTENT_KEY, F.struct(*CONTENT_COLUMNS).alias("fresh"))

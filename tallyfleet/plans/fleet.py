@@ -13,6 +13,7 @@ from tallyfleet.functions.paths import node_name
 from tallyfleet.layout import FLEET_LAYOUT, Layout
 from tallyfleet.operators.cleaning import clean_rows, clean_scanned_rows
 from tallyfleet.operators.discovery import find_sources, with_sync_verdict
+from tallyfleet.operators.joins import narrow_to
 from tallyfleet.plans.checks import JobError
 from tallyfleet.schemas import MISSING_COLUMN, SYNCED_STATUSES, TOKEN_COLUMNS
 from tallyfleet.sources.file_tree import list_tree
@@ -105,20 +106,23 @@ class DatabaseFiles:
     ) -> Intake:
         """Scan `columns` of the new and changed files, once; only that shows which are broken."""
         rules = self.rules
-        files = with_sync_verdict(self.db_images, state, rules.whole_seconds)
+        listed = self.db_images.select(
+            "db_path", "source_ip", node_name(F.col("db_path")).alias("node_name"), "modified_at"
+        )
+        files, measured = scratch.keep_and_measure(
+            with_sync_verdict(listed, state, rules.whole_seconds), pending=F.count_if("needs_sync")
+        )
+        pending = files.where("needs_sync")
+        images = narrow_to(self.db_images, pending, ["db_path"], measured["pending"])
         scan = scratch.keep(
             scan_files(
-                files.where("needs_sync"),
+                images.join(pending, "db_path", "left_semi"),
                 columns=columns,
                 statuses=rules.statuses,
                 missing_value=rules.missing_value,
             )
         )
-        sources = (
-            files.select("db_path", "source_ip", "modified_at", "needs_sync")
-            .withColumn("node_name", node_name(F.col("db_path")))
-            .join(skipped_files(scan), "db_path", "left")
-        )
+        sources = files.join(skipped_files(scan), "db_path", "left")
         unread = {name: F.lit(None).cast("string") for name in TOKEN_COLUMNS if name not in columns}
         return Intake(sources, scanned_rows(scan).withColumns(unread), clean_scanned_rows)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfleet.operators.discovery import plan_sources
-from tallyfleet.operators.enrichment import enrich_listed_rows, resolve_attempts
+from tallyfleet.operators.enrichment import resolve_attempts
 from tallyfleet.queries.snapshot import read_tables, trial_reports
 from tallyfleet.reports import sources
 from tallyfleet.schemas import DB_IMAGES, FETCH_ATTEMPTS, FS_ENTRIES, NODE_TOKENS, SOURCE_STATE
@@ -69,4 +69,4 @@ def resolve_fetch_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows with their content, or the reason why they have none."""
     tables = read_tables(spark, data_dir, FS_ENTRIES, NODE_TOKENS, FETCH_ATTEMPTS)
-    return enrich_listed_rows(*tables)
+    return sources.enriched_rows(*tables)

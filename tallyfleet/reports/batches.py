@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tallyfleet.functions.errors import is_lock_error, is_retryable
 from tallyfleet.functions.numbers import percent, whole_quotient
 from tallyfleet.functions.times import seconds_between
-from tallyfleet.operators.enrichment import enrich_listed_rows
 from tallyfleet.operators.joins import lookup
 from tallyfleet.operators.ordered import running_count, running_min, running_sum, with_running
 from tallyfleet.operators.runs import distinct_batches, run_totals
 from tallyfleet.operators.state import compare_with_state
+from tallyfleet.reports.sources import enriched_rows
 from tallyfleet.schemas import BATCH_RESULTS, RUN_KEY
 from tallyfleet.sources.scratch import Scratch
 
@@ -29,7 +29,7 @@ def batch_fetch_summary(
     """Cut each database's synced rows into consecutive batches and sum up their fetches."""
     # Numbering takes several passes, so the joins are run once and only four columns are kept.
     rows = Scratch(node_tokens.sparkSession).keep(
-        enrich_listed_rows(fs_entries, node_tokens, fetch_attempts).select(
+        enriched_rows(fs_entries, node_tokens, fetch_attempts).select(
             "db_path", "row_id", "ipfs_fetched", is_lock_error(F.col("ipfs_error")).alias("locked")
         )
     )

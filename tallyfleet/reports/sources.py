@@ -7,8 +7,10 @@ from tallyfleet.functions.numbers import total
 from tallyfleet.functions.times import seconds_between
 from tallyfleet.operators.cleaning import clean_rows
 from tallyfleet.operators.discovery import find_sources, with_sync_verdict
+from tallyfleet.operators.enrichment import resolve_attempts, with_content
 from tallyfleet.operators.joins import lookup
 from tallyfleet.operators.stores import with_program, with_store
+from tallyfleet.sources.scratch import Scratch
 
 
 def cleaned_rows(fs_entries: DataFrame, node_tokens: DataFrame) -> DataFrame:
@@ -16,6 +18,16 @@ def cleaned_rows(fs_entries: DataFrame, node_tokens: DataFrame) -> DataFrame:
     return clean_rows(node_tokens, find_sources(fs_entries))
 
 
+def enriched_rows(
+    fs_entries: DataFrame, node_tokens: DataFrame, fetch_attempts: DataFrame
+) -> DataFrame:
+    """The cleaned rows of every listed database, with content from each node's own store."""
+    # Once written, the sources have a known size, and if that is small the rows stay in place.
+    scratch = Scratch(fs_entries.sparkSession)
+    sources = scratch.keep(with_store(find_sources(fs_entries), fs_entries))
+    return with_content(clean_rows(node_tokens, sources), resolve_attempts(fetch_attempts))
+
+
 def content_stores(fs_entries: DataFrame) -> DataFrame:
     """Each database with the content store that serves it, if any."""
     mapped = with_store(find_sources(fs_entries), fs_entries)

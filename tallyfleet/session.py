@@ -1,9 +1,19 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. Results depend on none of them."""
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these; speed and robustness at scale do.
-SETTINGS = {
+# What can only be set when the session starts.
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression slows down plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One sync run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# What applies unless the cluster or the caller has chosen otherwise.
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -15,14 +25,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the Python call site of every column expression slows down plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One sync run generates more classes than the default cache of 100 holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # A micro-batch saves only what it changed in a stream's state.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -30,5 +34,10 @@ def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one. Without `master`, spark-submit decides."""
-    builder = SparkSession.builder.appName("tallyfleet").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tallyfleet")
+    builder = builder.config(map=STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -195,16 +195,20 @@ def _open(file: dict, check: bool = True) -> Iterator[sqlite3.Connection]:
         raise sqlite3.DatabaseError("file is not a database")
     with closing(sqlite3.connect(address, uri=True)) as database:
         if image:
-            # A copy in memory cannot have a write-ahead log.
-            copy = bytearray(image)
-            copy[JOURNAL_BYTES] = ROLLBACK_JOURNAL
-            database.deserialize(copy)
+            database.deserialize(_without_log(image))
         database.text_factory = bytes
         if check:
             _check_sound(database, os.path.getsize(path) if image is None else len(image))
         yield database
 
 
+def _without_log(image: bytes) -> bytes:
+    """The image in a journal mode that a database in memory can have."""
+    if image[JOURNAL_BYTES] != WRITE_AHEAD_LOG:
+        return image
+    return image[: JOURNAL_BYTES.start] + ROLLBACK_JOURNAL + image[JOURNAL_BYTES.stop :]
+
+
 def _check_sound(database: sqlite3.Connection, size: int) -> None:
     if _value(database, "PRAGMA quick_check(1)") != b"ok":
         raise sqlite3.DatabaseError("file is damaged")

@@ -7,10 +7,10 @@ class Folder:
     """A folder on a Hadoop-compatible file system, addressed by path or URI."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(path).getFileSystem(settings)
+        self._files = self._hadoop_path(self.path).getFileSystem(settings)
 
     def child(self, name: str) -> str:
         """The path of an entry below this folder."""
@@ -46,8 +46,12 @@ class Folder:
             stream.close()
 
     def rename_if_free(self, name: str, new_name: str) -> bool:
-        """Give a file a name that is not taken yet, and tell whether that worked."""
-        return not self.has(new_name) and self._files.rename(self._at(name), self._at(new_name))
+        """Give a file a new name, or return False if that name is taken."""
+        if not self.has(new_name) and self._files.rename(self._at(name), self._at(new_name)):
+            return True
+        if not self.has(new_name):
+            raise OSError(f"{self.child(name)} cannot be renamed.")
+        return False
 
     def _at(self, name: str):
         return self._hadoop_path(self.child(name))

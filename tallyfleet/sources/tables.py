@@ -38,7 +38,7 @@ def stream_table(
     else:
         reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # A stream's plain path must be a folder, but a glob may also match a single file.
-    folder = re.sub(r"([*?\[\]{}])", r"\\\1", data_dir)
+    folder = re.sub(r"([*?\[\]{}])", r"\\\1", str(data_dir))
     return reader.parquet(f"{folder}/{{{table_file(table)}}}")
 
 

@@ -9,6 +9,7 @@ one writing job at a time.
 """
 
 import json
+import threading
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
@@ -28,6 +29,9 @@ from tallyfleet.sources.tables import conform, empty_table, table_file
 # When a table has more upserts than this they are merged into one, which keeps reads cheap.
 MAX_UPSERTS = 16
 
+# Streams commit from threads of their own.
+_publishing = threading.Lock()
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the same table first. Nothing was published; run the job again."""
@@ -139,8 +143,9 @@ class Warehouse(Tables):
 
     def refresh(self) -> None:
         """Catch up with what other jobs have published."""
-        latest = self._latest_manifest()
-        self.layers, self.marks = latest["layers"], latest["marks"]
+        with _publishing:
+            latest = self._latest_manifest()
+            self.layers, self.marks = latest["layers"], latest["marks"]
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -148,16 +153,18 @@ class Warehouse(Tables):
 
         Jobs that write different tables do not get in each other's way.
         """
-        before, after = Tables(self.spark, self.layers, self.marks), Transaction(self, self.root)
+        before = Tables(self.spark, self.layers, self.marks)
+        after = Transaction(before, self.root)
         yield after
         layers, marks = _changed(before.layers, after.layers), _changed(before.marks, after.marks)
-        while layers or marks:
-            latest = self._latest_manifest()
-            if contested := layers.keys() & _changed(before.layers, latest["layers"]):
-                raise ConcurrentWriteError(f"Another job has changed {', '.join(contested)}.")
-            if self._publish(latest["layers"] | layers, latest["marks"] | marks):
-                break
-        self.layers, self.marks = self.layers | layers, self.marks | marks
+        with _publishing:
+            published = not (layers or marks)
+            while not published:
+                latest = self._latest_manifest()
+                if contested := layers.keys() & _changed(before.layers, latest["layers"]):
+                    raise ConcurrentWriteError(f"Another job has changed {', '.join(contested)}.")
+                published = self._publish(latest["layers"] | layers, latest["marks"] | marks)
+            self.layers, self.marks = self.layers | layers, self.marks | marks
 
     def create_missing(self, *tables: Table) -> None:
         """Create, without rows, those of the tables that do not exist yet."""
@@ -180,6 +187,7 @@ class Warehouse(Tables):
         return sorted(written.difference(self.folders(table)))
 
     def _publish(self, layers: dict, marks: dict) -> bool:
+        """Publish the next version, unless another job has just done so."""
         draft = f"commits/draft-{uuid.uuid4().hex}"
         self.root.write_text(draft, json.dumps({"layers": layers, "marks": marks}, indent=1))
         published = self.root.rename_if_free(draft, _manifest_name(self.version + 1))

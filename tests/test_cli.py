@@ -2,6 +2,8 @@
 
 import json
 import os
+import signal
+import threading
 from pathlib import Path
 
 import pytest
@@ -10,7 +12,14 @@ from tallyfleet.cli import main
 from tallyfleet.cli.arguments import build_parser
 from tallyfleet.cli.context import Context
 from tallyfleet.cli.registry import REPORTS, STREAMS
-from tallyfleet.schemas import FS_ENTRIES, NODE_TOKENS, SOURCE_STATE, TOKEN_INFO, TOKEN_RECORDS
+from tallyfleet.schemas import (
+    FS_ENTRIES,
+    NODE_TOKENS,
+    SESSIONS,
+    SOURCE_STATE,
+    TOKEN_INFO,
+    TOKEN_RECORDS,
+)
 from tests.helpers import (
     NOW,
     assert_same_rows,
@@ -177,6 +186,19 @@ def test_shipped_logs_are_collected_once_and_can_be_searched(run, configure, tmp
     assert found == [76, 76, 77, 77, 78, 78]
 
 
+def test_a_stop_signal_during_a_spark_job_interrupts_the_sessions(
+    run, warehouse, odd_snapshot, monkeypatch
+):
+    def long_job(*arguments):
+        main_thread = threading.main_thread().ident
+        threading.Timer(1, signal.pthread_kill, (main_thread, signal.SIGTERM)).start()
+        warehouse.spark.range(10**11).selectExpr("max(hash(id))").first()
+
+    monkeypatch.setattr("tallyfleet.plans.sync.merge_newest", long_job)
+    assert run("sync", "--data", odd_snapshot) == 130
+    assert set(by_key(warehouse.read(SESSIONS), "session_id", "status").values()) == {"INTERRUPTED"}
+
+
 def test_a_failed_sync_can_fall_back_to_metadata(run, warehouse, odd_snapshot, tmp_path):
     for table in (FS_ENTRIES, NODE_TOKENS):
         write_table(tmp_path, table, stored_rows(odd_snapshot, table))

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyfleet.schemas import SOURCE_STATE, TOKEN_RECORDS, Table
+from tallyfleet.session import DEFAULTS, build_session
 from tallyfleet.sources import warehouse as warehouse_module
 from tallyfleet.sources.exports import export_csv, export_json
 from tallyfleet.sources.scratch import Scratch, shared_folder
@@ -108,6 +109,12 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert not folder.exists() and neighbour.count() == 3
 
 
+def test_session_defaults_yield_to_chosen_settings(configure):
+    name = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    configure({name: "7"})
+    assert name in DEFAULTS and build_session().conf.get(name) == "7"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
