@@ -3,6 +3,7 @@
 Each field is looked for on its own, so a damaged line still gives what it has.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -24,44 +25,45 @@ CONTEXT_FIELDS = ("component", "operation", "correlation_id")
 
 @dataclass(frozen=True)
 class FactPattern:
-    """How a line states a fact: a literal lead, then a regular expression.
+    """The regular expression with which a line states a fact, and the field of each group."""
 
-    `groups` names the field that each group of the expression gives.
-    """
-
-    lead: str
-    rest: str
+    pattern: str
     groups: tuple[str, ...]
 
     def field_texts(self, line: Column) -> Column:
         """The first match as one text per name in `FACT_FIELDS`, empty where it gives none.
 
-        Null without a match. The cheap literal test spares most lines the search.
+        Null without a match. A cheap test for the opening words spares most lines the search.
         """
-        pattern = self.lead + self.rest
+        opening_words = re.match(r"[\w :]*", self.pattern)[0]
+        match = F.when(line.contains(opening_words), F.regexp_extract(line, self.pattern, 0))
         group_of = {name: f"${number}" for number, name in enumerate(self.groups, start=1)}
         # No field can hold a colon, so one replacement lines all of them up.
         lined_up = ":".join(group_of.get(name, "") for name in FACT_FIELDS)
-        match = F.when(line.contains(self.lead), F.regexp_extract(line, pattern, 0))
-        return F.split(null_if_empty(F.regexp_replace(match, pattern, lined_up)), ":")
+        return F.split(null_if_empty(F.regexp_replace(match, self.pattern, lined_up)), ":")
 
 
 # The figures and outcomes that sync workers log.
 FACT_PATTERNS = {
     "progress": FactPattern(
-        "Progress: ",
-        r"([\d.]+)% \| Records: ([\d,]+) \| Rate: ([\d.]+)/sec",
+        r"Progress: ([\d.]+)% \| Records: ([\d,]+) \| Rate: ([\d.]+)/sec",
         ("progress_pct", "record_count", "rate"),
     ),
     "fetch": FactPattern(
-        "IPFS FETCH for token ", r"([^:]+): (SUCCESS|FAILED)", ("subject", "succeeded")
+        r"IPFS FETCH for token ([^:]+): (SUCCESS|FAILED)",
+        ("subject", "succeeded"),
+    ),
+    "sql": FactPattern(
+        r"Database ([^:]+): (SUCCESS|FAILED)",
+        ("subject", "succeeded"),
     ),
-    "sql": FactPattern("Database ", r"([^:]+): (SUCCESS|FAILED)", ("subject", "succeeded")),
     "validation": FactPattern(
-        "Validation ", r"[^:]+ for token ([^:]+): (PASSED|FAILED)", ("subject", "succeeded")
+        r"Validation [^:]+ for token ([^:]+): (PASSED|FAILED)",
+        ("subject", "succeeded"),
     ),
     "bulk_insert": FactPattern(
-        "Bulk insert completed successfully: ", r"(\d+) records", ("record_count",)
+        r"Bulk insert completed successfully: (\d+) records",
+        ("record_count",),
     ),
 }
 

@@ -10,7 +10,7 @@ from tallyfleet.operators.joins import lookup
 from tallyfleet.schemas import MISSING_COLUMN
 from tallyfleet.sources.scratch import Scratch
 
-# Joins between two writes. Each pass makes the open walks one more than this times as long.
+# Joins between two writes. With three, each pass makes the open walks four times as long.
 HOPS_PER_PASS = 3
 
 
@@ -21,33 +21,29 @@ def trace_lineage(token_records: DataFrame) -> DataFrame:
     that no record has, and 'cyclic' if the ancestry never ends.
 
     Every token walks toward its root by taking over the walk of the ancestor it has reached
-    (pointer jumping), so the number of passes is logarithmic in the depth. Only open walks
-    move, and every pass is written to shared storage.
+    (pointer jumping), so the number of passes is logarithmic in the depth. Each pass reads only
+    what the one before has written to shared storage, and that shrinks as walks end.
     """
     scratch = Scratch(token_records.sparkSession)
-    is_open = F.col("lineage").isNull()
+    is_open, generations = F.col("lineage").isNull(), F.col("generations")
     walks = scratch.keep(_first_steps(token_records))
-    known, ended, reach = walks, [], 1
+    ended, reach = [walks.where(~is_open)], 1
     while True:
-        ended.append(walks.where(~is_open))
-        walks = walks.where(is_open)
-        for _ in range(HOPS_PER_PASS):
-            walks = _hop(walks, known)
+        newly_ended = ~is_open & (generations >= reach)
         walks, measured = scratch.keep_and_measure(
-            walks, deepest=F.max(F.when(~is_open, F.col("generations")))
+            _next_pass(walks), deepest=F.max(F.when(newly_ended, generations))
         )
+        ended.append(walks.where(newly_ended))
         reach *= HOPS_PER_PASS + 1
         # Exactly the walks shorter than `reach` have ended. A longer one that ends at all
         # passes a token of depth `reach - 1`, so without such a token the rest are cyclic.
         if measured["deepest"] != reach - 1:
             break
-        reached = walks.where(is_open).select(F.col("root_id").alias("token_id")).distinct()
-        known = reduce(DataFrame.union, [*ended, walks]).join(reached, "token_id", "left_semi")
-    return reduce(DataFrame.union, [*ended, walks]).select(
+    return reduce(DataFrame.union, [*ended, walks.where(is_open)]).select(
         "token_id",
         F.coalesce("lineage", F.lit("cyclic")).alias("lineage"),
         F.when(~is_open, F.col("root_id")).alias("root_id"),
-        F.when(~is_open, F.col("generations").cast("int")).alias("generations"),
+        F.when(~is_open, generations.cast("int")).alias("generations"),
     )
 
 
@@ -67,6 +63,16 @@ def _first_steps(token_records: DataFrame) -> DataFrame:
     )
 
 
+def _next_pass(walks: DataFrame) -> DataFrame:
+    """The open walks taken further, and those ended ones that an open walk may yet arrive at."""
+    is_open = F.col("lineage").isNull()
+    moving = walks.where(is_open)
+    reached = moving.select(F.col("root_id").alias("token_id")).distinct()
+    for _ in range(HOPS_PER_PASS):
+        moving = _hop(moving, walks)
+    return moving.unionByName(walks.where(~is_open).join(reached, "token_id", "left_semi"))
+
+
 def _hop(walks: DataFrame, known: DataFrame) -> DataFrame:
     """Extend each open walk by the known walk of the token that it has reached."""
     onward_walks = known.select(

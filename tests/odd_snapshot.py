@@ -13,12 +13,12 @@ from tests.sqlite_builder import database, token_database
 
 DAY = 86_400
 PLAIN_IDS = [f"Qm{number}" for number in range(14)]
-IDS = [*PLAIN_IDS, None, "", "qm1", " Qm2 ", "\t\n", "c not found", "=x", "L" * 501, "🙂" * 500]
+IDS = [*PLAIN_IDS, None, "", "qm1", " Qm2\u2003", "\t\n", "c not found", "=x", "L" * 501, "🙂" * 500]
 OWNERS = ["did:example:alpha", "did:example:beta", None, "", "short", "\x85pad\xa0", "d" * 1001]
 STATUS_TEXTS = ["0", "13", "ACTIVE", "active", "", None, "essential_only", "s" * 51]
 CONTENTS = [
     *["COIN 7 did:a"] * 4,
-    *["coin +007 did:a", " COIN 7\tdid:a\n", "COIN  7 did:a", "COIN -2147483648 did:b"],
+    *["coin +007 did:a", " COIN\u20037\tdid:a\n", "COIN  7 did:a", "COIN -2147483648 did:b"],
     *["COIN 2147483648 did:a", "COIN 1_0 did:a", "COIN ٧ did:a", "COIN 7\n did:a"],
     *["COIN 7.0 did:a", "a 1 b c", "tiny", "", " ", None, "ﬁ 1 🙂", "x" * 50_001],
 ]
@@ -57,11 +57,11 @@ LOG_MESSAGES = [
     "Database INSERT: SUCCESS",
     "Bulk insert completed successfully: 0020 records",
     "Bulk insert completed successfully: ٢ records",
-    "Database n1 processing completed",
+    "Database n1\u2028processing completed",
     "Started sync session: 1",
     *["Starting work", "Completed work", "Failed work: no ACCESS", "Starting"] * 2,
     *["timeout: again: 3", "Connection TIMEOUT", "connection lost", "sql validation", "🙂" * 101],
-    *["", " padded\t", "a] - b", "Stack Trace: on the entry itself"],
+    *["", "\u2003padded\t", "a] - b", "Stack Trace: on the entry itself"],
 ]
 LOOSE_LINES = ["", "Stack Trace:", "  Stack Trace: inner", "  frame", "a timeout", "ERROR no colon"]
 

@@ -29,7 +29,7 @@ def test_white_space_is_what_unicode_says():
 
 
 def test_clean_text(spark):
-    cases = {"plain": "plain", "\t a b\r\n": "a b", "é\xa0": "é", "​à": "​à"}
+    cases = {"plain": "plain", "\t a b\r\n": "a b", "é\xa0": "é", "\u200bà": "\u200bà"}
     check(spark, text.clean_text, cases | dict.fromkeys([None, "", text.WHITE_SPACE]))
 
 
@@ -73,7 +73,7 @@ def test_content_is_parsed_strictly_or_split_leniently(spark):
     def fields(*values):
         return dict(zip(content.CONTENT_FIELDS, values))
 
-    strict = {" A\t+07 me\n": fields("A", 7, "me"), "A 1_0 me": fields("A", None, "me")}
+    strict = {" A\t+07\u2003me\n": fields("A", 7, "me"), "A 1_0 me": fields("A", None, "me")}
     check(spark, content.parse_content, strict | dict.fromkeys(["A 1", "A 1 me too", "", None]))
     lenient = {"A  1": fields("A", None, "1"), "A 1 me too": fields("A", 1, "me")}
     check(spark, content.split_content, lenient | {"": fields("", None, "")})
