@@ -54,6 +54,7 @@ def build_parser() -> ArgumentParser:
     )
 
     command(commands.restart, _tables, _fleet, _consent, _output)
+    command(commands.retry_locks, _tables, _fleet, _consent, _output)
     command(commands.fetch_missing, _tables, _fleet, _output)
 
     catalogue = command(commands.catalogue, _tables, _live_fetching)

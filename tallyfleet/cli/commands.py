@@ -106,6 +106,12 @@ def restart(context: Context) -> None:
     context.emit(recovery.restart(context.warehouse, context.fleet, context.content, context.as_of))
 
 
+def retry_locks(context: Context) -> None:
+    """Delete the records with lock errors, sync, and show which of them were recovered."""
+    inputs = (context.warehouse, context.fleet, context.content, context.as_of)
+    context.emit(recovery.retry_lock_errors(*inputs, confirmed=context.options.yes))
+
+
 def fetch_missing(context: Context) -> None:
     """Ask the live stores about every token that has no recorded answer, and record the calls."""
     if context.fetcher is None:

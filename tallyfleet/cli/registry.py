@@ -19,6 +19,7 @@ REPORTS = {
     "map_store_programs": sources.store_programs,
     "store_coverage": sources.store_coverage,
     "probe_database_files": sqlite_files.probe_files,
+    "scan_database_files": sqlite_files.token_rows,
     "scan_fungible_ids": sqlite_files.fungible_ids,
     "clean_source_rows": sources.cleaned_rows,
     "resolve_fetch_attempts": enrichment.resolve_attempts,

@@ -30,7 +30,7 @@ def capture_metadata(
     `real_status` the one that their node has. The state table is left alone, so a full sync
     still reads these databases. The job fails only if there are databases and none can be read.
     """
-    spark = warehouse.spark
+    spark, report = warehouse.spark, ReportFolder.of_job(warehouse, "metadata_sync")
     without_content = {
         "token_status": F.col("token_status") if real_status else F.lit(METADATA_ONLY_STATUS),
         "ipfs_data": F.lit(None).cast("string"),
@@ -41,12 +41,15 @@ def capture_metadata(
         no_state = empty_table(spark, SOURCE_STATE)
         intake = fleet.open(no_state, scratch, columns=("did", "token_id", "token_status"))
         found, failed = intake.sources.agg(F.count("*"), F.count("problem")).first()
-        if found and failed == found:
-            raise JobError(f"None of the {found} databases could be read.")
+        if failed:
+            unreadable = intake.sources.where(F.col("problem").isNotNull())
+            report.rows("failed_sources", unreadable.select("db_path", "source_ip", "problem"))
+            if failed == found:
+                raise JobError(f"None of the {found} databases could be read.")
         rows = intake.rows_of(intake.sources).withColumns(without_content)
         stored = transaction.read(TOKEN_RECORDS)
         save_changes(transaction, merge_preserving(stored, rows, NODE_TOKENS.key, as_of))
-    return ReportFolder.of_job(warehouse, "metadata_sync").figures(
+    return report.figures(
         sources_succeeded=found - failed,
         sources_failed=failed,
         success_rate=100 * (found - failed) / max(found, 1),

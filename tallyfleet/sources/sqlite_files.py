@@ -109,6 +109,11 @@ def skipped_files(scan: DataFrame) -> DataFrame:
     return troubled.groupBy("db_path").agg(F.min("problem").alias("problem"))
 
 
+def token_rows(db_images: DataFrame) -> DataFrame:
+    """The token rows of the readable files, as text under one schema."""
+    return scanned_rows(scan_files(db_images))
+
+
 def scan_fungible(files: DataFrame) -> DataFrame:
     """`scan_files` for the table of fungible token ids."""
     return scan_files(files, FUNGIBLE_TABLE, ["token_id"], statuses=None)

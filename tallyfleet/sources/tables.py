@@ -10,6 +10,8 @@ from tallyfleet.sources.storage import Folder
 
 # A stream works a large backlog off in commits of about this much input.
 MAX_BYTES_PER_BATCH = 64 * 2**30
+# By default a stream ignores a file that is dated a week before the newest one it has seen.
+HOWEVER_LATE = {"maxFileAge": "36500d"}
 
 
 def table_file(table: Table) -> str:
@@ -32,7 +34,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """The table's present and future files as a stream, oldest first."""
-    reader = spark.readStream.schema(table.ddl)
+    reader = spark.readStream.schema(table.ddl).options(**HOWEVER_LATE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -9,6 +9,7 @@ from tallyfleet.logs.lines import is_log_of, parse_lines, timed_progress
 from tallyfleet.logs.performance import rate_statistics
 from tallyfleet.schemas import LOG_LINES, Table
 from tallyfleet.sources.log_files import number_lines, text_lines
+from tallyfleet.sources.tables import HOWEVER_LATE
 from tallyfleet.sources.warehouse import Transaction
 from tallyfleet.streaming.sink import Sink
 
@@ -49,7 +50,7 @@ def collect_log_files(
     Every file is read once, so it must be complete when it appears there.
     """
     return sink.commit(
-        text_lines(sink.warehouse.spark.readStream, folder, pattern),
+        text_lines(sink.warehouse.spark.readStream.options(**HOWEVER_LATE), folder, pattern),
         lambda transaction, lines, _: transaction.append(LOG_LINES, lines),
         prepare=lambda lines: number_lines(lines, source_ip),
     )

@@ -13,6 +13,7 @@ from tallyfleet.cli.arguments import build_parser
 from tallyfleet.cli.context import Context
 from tallyfleet.cli.registry import REPORTS, STREAMS
 from tallyfleet.schemas import (
+    FETCH_ATTEMPTS,
     FS_ENTRIES,
     NODE_TOKENS,
     SESSIONS,
@@ -102,6 +103,12 @@ def test_syncing_a_mounted_tree_with_live_stores(run, warehouse, fleet, tmp_path
     assert records("source_ip", "token_status") == {"c": ("::1", "essential_only")}
 
 
+def test_missing_content_is_fetched_and_recorded(run, warehouse, fleet):
+    assert run("fetch-missing", "--root", fleet) == 1
+    assert run("fetch-missing", "--root", fleet / "m1", "--source-ip", "ip", "--node-programs") == 0
+    assert by_key(warehouse.read(FETCH_ATTEMPTS), "token_id", "exit_code") == {"a": 0, "b": 1}
+
+
 def test_catalogue_from_a_database_file_and_a_live_store(run, warehouse, fleet):
     live = ["--store", fleet / "m1/deep/.ipfs", "--program", fleet / "m1/usr/bin/ipfs"]
     assert run("catalogue", "--database", fleet / "m2/n3/Ledger/ledger.db", *live) == 1
@@ -114,6 +121,7 @@ def test_a_day_of_maintenance(run, warehouse, odd_snapshot, tmp_path):
     assert run("init", *data) == 0
     assert run("sync", "--data", tmp_path / "mistyped", "--clear", "--yes") == 1
     assert run("cleanup") == run("purge-locks") == run("restart", *data) == 1
+    assert run("retry-locks", *data) == 1
     for command in (
         ["load", "--policy", "append", *data],
         ["save-state", *data],

@@ -160,6 +160,17 @@ def test_session_errors(odd_snapshot, deliver_in_pieces):
     assert max(row["error_no"] for row in expected) == 1000
 
 
+def test_a_file_that_arrives_with_an_old_date_still_counts(spark, warehouse, tmp_path):
+    folder, sink = tmp_path / "ft_tokens.parquet", Sink(warehouse, "test")
+    folder.mkdir()
+    for row_id, days_old in enumerate([0, 1, 400]):
+        path = folder / f"{row_id}.parquet"
+        pq.write_table(arrow_table(FT_TOKENS, [{"row_id": row_id}]), path)
+        os.utime(path, (0, at(-86_400 * days_old).timestamp()))
+        sink.append(stream_table(spark, str(tmp_path), FT_TOKENS)).awaitTermination()
+    assert sorted(by_key(sink.appended(), "row_id", "token_id")) == [0, 1, 2]
+
+
 def test_a_batch_that_is_replayed_after_its_commit_is_not_applied_again(deliver, monkeypatch):
     applied = []
 
