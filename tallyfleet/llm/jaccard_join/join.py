@@ -169,7 +169,8 @@ class _Forest:
         """Cut each family, in the given order, into parts of bounded size."""
         ranged = sorted_in_ranges(members, ["family", *order, "size", "doc_id"], self._scratch)
         weight = F.greatest("size", F.lit(LEAST_SHINGLES))
-        filled = with_running(ranged, ["family"], F.col("range"), ["place"], end=running_sum(weight))
+        end = running_sum(weight)
+        filled = with_running(ranged, ["family"], F.col("range"), ["place"], end=end)
         part = F.floor((F.col("end") - weight) / self._part_shingles)
         return self._scratch.keep(filled.select(*members.columns, part.alias("part")))
 
@@ -184,8 +185,8 @@ class _Forest:
             shard = shard.sort_by([(name, "ascending") for name in key])
             sets = ShingleSets(shard["text"], width)
             labels, shareable = shard["class"].to_pylist(), shard["shareable"].to_pylist()
-            starts = np.flatnonzero(differs_from_previous(*(shard[name].to_numpy() for name in key)))
-            links = set()
+            opens_pair = differs_from_previous(*(shard[name].to_numpy() for name in key))
+            starts, links = np.flatnonzero(opens_pair), set()
             for start, end in zip(starts, [*starts[1:], len(shard)]):
                 own = [sets.hashes[sets.span(member)] for member in range(start, end)]
                 tree = SignatureTree(own, shareable[start:end], labels[start:end], percent)

@@ -79,12 +79,13 @@ def _child_pairs(pairs: DataFrame) -> DataFrame:
 
 def _promising(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     for side in ("one", "other"):
-        found = nodes.select("family", F.col("node").alias(side), F.struct("*").alias(f"{side}_node"))
+        found = nodes.select("family", "node", F.struct("*")).toDF("family", side, f"{side}_node")
         pairs = lookup(pairs, found, ["family", side], "inner")
     one, other = F.col("one_node"), F.col("other_node")
     both = F.zip_with(one.bitmap, other.bitmap, lambda a, b: F.bit_count(a.bitwiseAND(b)))
     common_bits = F.aggregate(both, F.lit(0), lambda total, count: total + count)
-    overlap = F.least(common_bits + F.least(one.collided, other.collided), one.largest, other.largest)
-    mixed = F.least(one.first_class, other.first_class) < F.greatest(one.last_class, other.last_class)
+    hidden = F.least(one.collided, other.collided)
+    overlap = F.least(common_bits + hidden, one.largest, other.largest)
+    mixed = (one.first_class < other.last_class) | (other.first_class < one.last_class)
     close = may_link(overlap, one.smallest, other.smallest, percent, F.greatest)
     return pairs.where(mixed & close).select("family", "one", "other")

@@ -100,7 +100,8 @@ def _count_words(batches):
     for part in in_slices(batches):
         for lang in part["lang"].unique():
             found = _Vocabulary(part["text"].filter(pc.equal(part["lang"], lang)))
-            columns = [pa.repeat(lang, len(found.words)), found.words.cast(lang.type), found.counts()]
+            words = found.words.cast(lang.type)
+            columns = [pa.repeat(lang, len(words)), words, found.counts()]
             yield pa.record_batch(columns, ["lang", "word", "count"])
 
 
@@ -198,5 +199,6 @@ class _Scorer:
         hits, places = unroll(entries[features + 1] - entries[features])
         words, rows = words[hits], entries[features[hits]] + places
         cells = words * savings.shape[1] + langs[rows]
-        savings += np.bincount(cells, values[rows] / known[words], savings.size).reshape(savings.shape)
+        means = np.bincount(cells, values[rows] / known[words], savings.size)
+        savings += means.reshape(savings.shape)
         return known > 0

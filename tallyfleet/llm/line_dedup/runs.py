@@ -48,7 +48,8 @@ def remove_repeated_lines(
         repeated, measures = scratch.keep_and_measure(
             lines.where(F.col("holders") > 1).drop("holders"), rows=F.count("*")
         )
-        repeats = longest_earlier_repeats(suffix_array(repeated, scratch), measures["rows"], scratch)
+        suffixes = suffix_array(repeated, scratch)
+        repeats = longest_earlier_repeats(suffixes, measures["rows"], scratch)
         runs = Scratch(docs.sparkSession).keep(
             repeats.where(F.col("repeat") >= max(min_lines, 1))
             .groupBy(*DOCUMENT)

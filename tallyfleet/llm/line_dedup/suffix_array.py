@@ -21,7 +21,7 @@ PROBE_BITS = 5
 
 
 def suffix_array(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each suffix's `position` in sorted order, and `lcp`, the lines it shares with the previous."""
+    """Each suffix's `position` in order, and `lcp`, the lines it shares with the one before."""
     levels = _rank_levels(lines, scratch)
     finished = (ranks.where(F.col("stretch") <= 2**k) for k, ranks in enumerate(levels))
     suffixes = reduce(DataFrame.unionByName, finished).select(*LINE, "length", "ranks")
@@ -67,9 +67,8 @@ def _rank_levels(lines: DataFrame, scratch: Scratch) -> list[DataFrame]:
 
 def _with_lcp(suffixes: DataFrame, levels: list[DataFrame], scratch: Scratch) -> DataFrame:
     """Two suffixes' ranks bound their common prefix, mostly exactly. The rest are probed."""
-    previous = suffixes.select(
-        (F.col("position") + 1).alias("position"), F.struct(*LINE, "length", "ranks").alias("before")
-    )
+    before = F.struct(*LINE, "length", "ranks").alias("before")
+    previous = suffixes.select((F.col("position") + 1).alias("position"), before)
     equal = F.zip_with("ranks", "before.ranks", lambda own, other: own.eqNullSafe(other))
     equal_levels = F.array_position(F.array_append(equal, False), False) - 1
     span, shorter = F.pow(2, equal_levels).cast("long"), F.least("length", "before.length")

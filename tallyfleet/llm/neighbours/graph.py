@@ -116,7 +116,8 @@ class Graph:
                     self.edges[own[takers], counts[takers]] = offered[takers, picks]
                     waiting[takers, picks] = False
                     counts[takers] += 1
-                    to_pick = reach[takers] + reach[takers, picks, None] - 2 * products[takers, picks]
+                    both_reaches = reach[takers] + reach[takers, picks, None]
+                    to_pick = both_reaches - 2 * products[takers, picks]
                     to_kept[takers] = np.minimum(to_kept[takers], to_pick)
 
     def _link_back(self, nodes: np.ndarray, shape: GraphShape) -> None:

@@ -65,8 +65,9 @@ def fill_batches(plan: DataFrame, encoded: DataFrame, pad_id: int = 0) -> DataFr
 
     `encoded` has the `token_ids` of each planned `doc_id`, once.
     """
-    own = F.slice("token_ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
-    padded = F.concat(own, F.array_repeat(F.lit(pad_id), F.col("padding").cast("int")))
+    start, length, padding = (F.col(c).cast("int") for c in ("token_start", "n_tokens", "padding"))
+    own = F.slice("token_ids", start + 1, length)
+    padded = F.concat(own, F.array_repeat(F.lit(pad_id), padding))
     return (
         plan.where(F.col("batch_id").isNotNull())
         .join(encoded.select("doc_id", "token_ids"), "doc_id")
@@ -95,7 +96,8 @@ def optimal_bucket_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int
             if first <= last:
                 end = (first + last) // 2
                 options = slice(low, min(high, end - 1) + 1)
-                totals = previous[options] + (rows_before[end] - rows_before[options]) * lengths[end - 1]
+                rows = rows_before[end] - rows_before[options]
+                totals = previous[options] + rows * lengths[end - 1]
                 cost[end], starts[end] = totals.min(), low + totals.argmin()
                 searches += (first, end - 1, low, starts[end]), (end + 1, last, starts[end], high)
         rounds.append(starts)

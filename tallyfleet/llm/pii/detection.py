@@ -37,7 +37,9 @@ def find_personal_data(
     return with_fields(docs, in_python(describe, text_or_empty(), columns))
 
 
-def redact(docs: DataFrame, model: SpanModel, min_probability: float = MIN_PROBABILITY) -> DataFrame:
+def redact(
+    docs: DataFrame, model: SpanModel, min_probability: float = MIN_PROBABILITY
+) -> DataFrame:
     """Replace each span in `text` by its kind, as in `[EMAIL]`. Other texts stay as they are.
 
     Overlapping spans get one marker, that of the first.

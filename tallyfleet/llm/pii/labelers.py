@@ -29,11 +29,11 @@ FAMILY_NAMES = frozenset(
     weber williams wilson""".split()
 )
 # Words that end the name of a street.
-STREET_WORDS = frozenset("ave avenue blvd boulevard court drive lane place rd road st street".split())
+STREET_WORDS = frozenset("ave avenue boulevard court drive lane place rd road st street".split())
 # Capitalised words that mark an organisation, a place or a title.
 IMPERSONAL_WORDS = frozenset(
     """airport bank city college commons company corporation foundation hospital inc institute
-    license ltd museum policy press public school software the university version""".split()
+    license ltd museum policy press public school software university version""".split()
 )
 # Words that announce each kind of personal data.
 CUES = {
@@ -105,7 +105,12 @@ def _has_family_name(mention: Mention) -> bool:
 
 
 def _could_be_name(mention: Mention) -> bool:
-    return mention.kind == "name" and len(set(mention.words)) == len(mention.words)
+    no_word_twice = len(set(mention.words)) == len(mention.words)
+    return mention.kind == "name" and no_word_twice and not _names_a_thing(mention)
+
+
+def _names_a_thing(mention: Mention) -> bool:
+    return mention.kind == "name" and not IMPERSONAL_WORDS.isdisjoint(mention.words)
 
 
 def _is_street(mention: Mention) -> bool:
@@ -130,12 +135,7 @@ LABELERS = (
     Labeler("gazetteer: given name", YES, 0.85, _has_given_name),
     Labeler("gazetteer: family name", YES, 0.8, _has_family_name),
     Labeler("gazetteer: street", YES, 0.85, _is_street),
-    Labeler(
-        "gazetteer: impersonal word",
-        NO,
-        0.95,
-        lambda m: m.kind == "name" and not IMPERSONAL_WORDS.isdisjoint(m.words),
-    ),
+    Labeler("gazetteer: impersonal word", NO, 0.95, _names_a_thing),
     Labeler("context: cue", YES, 0.9, _has_cue),
     Labeler("context: impersonal cue", NO, 0.95, lambda m: IMPERSONAL_CUES & set(m.before[-2:])),
 )

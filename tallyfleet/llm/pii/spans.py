@@ -31,7 +31,7 @@ CANDIDATES = {
     "key": r"\b(?:(?:AKIA|ASIA)[A-Z0-9]{16}|(?:gh[pousr]_|sk[_-]|xox[bp]-)[\w-]{20,})",
     "birthdate": r"\b(?:\d\d?[./]\d\d?[./](?:19|20)\d\d|(?:19|20)\d\d-\d\d-\d\d)\b",
     "address": r"\b\d{1,5}(?: [A-Z][a-z]{1,20}){2,3}\b",
-    "name": r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,20}(?: [A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,20}){1,2}",
+    "name": r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,20}(?: [A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,20}){1,3}",
 }
 KINDS = (*BASE_KINDS, *CANDIDATES)
 

@@ -88,7 +88,9 @@ def learn_span_model(
     return SpanModel(labelers, reliabilities, *_fit(votes_of(examples), features, reliabilities))
 
 
-def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, guesses: np.ndarray) -> np.ndarray:
+def estimate_reliabilities(
+    votes: np.ndarray, counts: np.ndarray, guesses: np.ndarray
+) -> np.ndarray:
     """Alternate between each vote pattern's likely truth and each labeler's agreement with it."""
     reliabilities = guesses
     for _ in range(EM_ROUNDS):

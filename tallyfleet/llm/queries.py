@@ -44,7 +44,8 @@ def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None =
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that occur earlier in the corpus."""
     cleaned = remove_repeated_lines(_read(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_removed", F.size("removed").alias("n_runs"), "text")
+    runs = F.size("removed").cast("long").alias("n_runs")
+    return cleaned.select("doc_id", "n_lines", "n_removed", runs, "text")
 
 
 def length_bucket_batches(
@@ -96,7 +97,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     return pii.find_personal_data(docs, pii.learn_span_model(docs)).select(
         "doc_id",

@@ -79,6 +79,6 @@ SELECT doc_id,
        count(word) AS n_words,
        count(word) FILTER (gone) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
-FROM documents LEFT JOIN judged USING (doc_id)
+FROM (SELECT doc_id FROM documents) LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """

@@ -20,6 +20,7 @@ def with_totals(
     rows: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
+    /,
     **totals: tuple[Callable[[Column | str], Column], Column | str],
 ) -> DataFrame:
     """Add sums, minima or maxima over each row's group, given as `name=(F.sum, value)`.
@@ -32,8 +33,8 @@ def with_totals(
         *(merge(value).alias(name) for name, (merge, value) in totals.items())
     )
     group = Window.partitionBy(*keys)
-    parts = parts.withColumns({name: merge(name).over(group) for name, (merge, _) in totals.items()})
-    return salted.join(parts, [*keys, "_salt"]).drop("_salt")
+    merged = {name: merge(name).over(group) for name, (merge, _) in totals.items()}
+    return salted.join(parts.withColumns(merged), [*keys, "_salt"]).drop("_salt")
 
 
 def with_sorted_names(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
@@ -57,7 +58,7 @@ def with_sorted_names(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[
 
 
 def sorted_in_ranges(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
-    """Store the rows with the `range` of a distributed sort that they fall in, and their `place`."""
+    """Store the rows with their `range` in a distributed sort, and their `place` in that range."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     place = F.monotonically_increasing_id() % 2**ROW_BITS
     return scratch.keep(ordered.withColumns({"range": F.spark_partition_id(), "place": place}))

@@ -65,10 +65,11 @@ def one_row_each(rows: DataFrame, wanted: DataFrame, keys: dict[str, Column]) ->
     """One unchanged row for all values of `keys` that `wanted` lists, always the same one."""
     place = unused_name()
     left, right, names = _align(rows, wanted, keys)
-    rest = F.to_json(F.struct(*(rows[index] for index, name in _besides_text(rows))))
+    quoted = (f"`{name.replace('`', '``')}`" for name in rows.columns)
+    content = F.xxhash64(*(F.col(name).cast("string") for name in quoted))
     return (
         left.join(right, names, "left_semi")
-        .withColumn(place, F.row_number().over(Window.partitionBy(*names).orderBy(rest)))
+        .withColumn(place, F.row_number().over(Window.partitionBy(*names).orderBy(content)))
         .where(F.col(place) == 1)
         .drop(place, *names)
     )
@@ -108,7 +109,3 @@ def _align(rows: DataFrame, other: DataFrame, keys: dict[str, Column]):
     names = {name: unused_name() for name in keys}
     keyed = rows.withColumns({names[name]: key for name, key in keys.items()})
     return keyed, other.withColumnsRenamed(names), list(names.values())
-
-
-def _besides_text(rows: DataFrame) -> list[tuple[int, str]]:
-    return [(index, name) for index, name in enumerate(rows.columns) if name != "text"]

@@ -20,6 +20,7 @@ from tallyfleet.llm.tokenizer.model import BLANK, BYTE, CONTROL, NORMAL, UNKNOWN
 from tallyfleet.llm.tokenizer.normaliser import normalise
 from tallyfleet.llm.tokenizer.transducer import PieceTransducer
 
+NO_CHARACTER = b"\xff"
 STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -72,8 +73,10 @@ class Codec:
             surface.removeprefix(b" ") if drops_blank and kind == NORMAL else surface
             for surface, kind in zip(inner, model.kinds)
         ]
-        self._surfaces = pa.array(inner + opening, pa.large_binary())
+        self._surfaces = pa.array([*inner, *opening, NO_CHARACTER], pa.large_binary())
         self._is_silent = np.array([not s for s in (opening if model.squeezes_blanks else inner)])
+        self._is_control = np.equal(model.kinds, CONTROL)
+        self._is_later_byte = np.array([b"\x80" <= surface <= b"\xbf" for surface in inner])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Each text's ids. Where no piece spans two words, equal words share one composition."""
@@ -94,12 +97,17 @@ class Codec:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < size), ids, self._model.kinds.index(UNKNOWN))
         bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+        # The bytes of a character cannot go on after a control piece.
+        after_control = np.flatnonzero(self._is_control[ids[:-1]]) + 1
+        cut_off = after_control[self._is_later_byte[ids[after_control]]]
+        # A text drops the leading blank of the pieces up to the first one that shows.
         at, ends = bounds[:-1], bounds[1:]
         while len(at):
             at, ends = at[at < ends], ends[at < ends]
             silent = self._is_silent[ids[at]]
             ids[at] += size
             at, ends = at[silent] + 1, ends[silent]
+        ids[cut_off] = 2 * size
         data, piece_bounds = utf8_bytes(self._surfaces.take(ids))
         texts = _as_text(cut_bytes(data, piece_bounds[bounds]))
         return pc.if_else(lists.is_valid(), texts, None)

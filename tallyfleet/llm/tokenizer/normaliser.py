@@ -28,7 +28,8 @@ def _rewrite(texts: pa.Array, character_map: bytes) -> pa.Array:
     data, bounds = utf8_bytes(texts)
     lengths, places = _longest_matches(units.astype(np.int64), data, bounds)
     starts, raw, rewritten = np.flatnonzero(lengths), data.tobytes(), []
-    for done, end, own in zip(bounds, bounds[1:], np.split(starts, starts.searchsorted(bounds[1:]))):
+    starts_per_text = np.split(starts, starts.searchsorted(bounds[1:]))
+    for done, end, own in zip(bounds, bounds[1:], starts_per_text):
         parts = []
         for start, length, place in zip(own.tolist(), lengths[own].tolist(), places[own].tolist()):
             if start >= done:

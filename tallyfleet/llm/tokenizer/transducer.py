@@ -76,7 +76,7 @@ class PieceTransducer:
         return lattice
 
     def _shortest_path(self, lattice: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The labels of the lightest path. Sections that no arc connects are solved side by side."""
+        """The labels of the lightest path. Sections that no arc connects are solved together."""
         places = lattice[0][0]
         reach = places.copy()
         for size, (starts, _) in enumerate(lattice, 1):
@@ -89,7 +89,7 @@ class PieceTransducer:
         starts, labels = map(np.concatenate, zip(*lattice))
         ends = np.concatenate([own + extra for extra, (own, _) in enumerate(lattice)])
         arc_depths = depths[starts]
-        by_depth = np.split(np.argsort(arc_depths, kind="stable"), np.cumsum(np.bincount(arc_depths)))
+        by_depth = np.split(arc_depths.argsort(kind="stable"), np.bincount(arc_depths).cumsum())
         # The best path through each character: its weight, and its last arc's label and start.
         weight = np.full(len(places), np.inf)
         last_label, last_start = np.zeros((2, len(places)), np.int32)
@@ -101,8 +101,8 @@ class PieceTransducer:
             if self._model.is_bpe:
                 total += self._junction_weights(last_label[start - 1] if depth else -1, label)
             better = np.flatnonzero(total < weight[end])
-            end = end[better]
-            weight[end], last_label[end], last_start[end] = total[better], label[better], start[better]
+            for best, offered in ((weight, total), (last_label, label), (last_start, start)):
+                best[end[better]] = offered[better]
 
         on_path, end = np.zeros(len(places), bool), section_ends
         while len(end):
@@ -123,7 +123,7 @@ class PieceTransducer:
         return np.fromiter(map(self._junctions.get, pairs), float, len(pairs))[places]
 
     def _merge(self, text: str) -> list[str]:
-        """What BPE makes of a few characters: the best-ranked merge first, the leftmost of equals."""
+        """What BPE makes of a few characters: the best merge first, the leftmost of equals."""
         parts, score = list(text), self._scores.get
         while len(parts) > 1:
             ranks = [score(left + right, -math.inf) for left, right in zip(parts, parts[1:])]

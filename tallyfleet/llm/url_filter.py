@@ -125,7 +125,8 @@ def _compile(rules: DataFrame) -> DataFrame:
     known = F.col("action").isin("allow", "block") & F.col("kind").isin("site", "pattern")
     refusal = F.raise_error(F.concat(F.lit("Unknown action or kind in the URL rule "), rule))
     regex = F.when(is_site, _site_regex(rule)).otherwise(_pattern_regex(rule))
-    return rules.where(rule != "").select(
+    can_fit = (rule != "") & ~(is_site & rule.contains("?"))
+    return rules.where(can_fit).select(
         "rule",
         "action",
         "kind",
