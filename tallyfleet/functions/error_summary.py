@@ -29,14 +29,16 @@ def last_error_types(summary: Column) -> Column:
 
     Null unless the whole summary is one JSON array of objects.
     """
-    # On its own, from_json takes a lone object for a list and overlooks trailing text.
-    # Neither gets past a field that must still be read after the list.
-    enclosed = F.concat(F.lit('{"entries":'), summary, F.lit(',"whole":true}'))
+    # On its own, from_json takes a lone object for a list and overlooks trailing text. Neither
+    # gets past a field that must come right after the list, with a value that no text can forge.
+    seal = F.md5(summary)
+    enclosed = F.concat(F.lit('{"entries":'), summary, F.lit(',"seal":"'), seal, F.lit('"}'))
     parsed = F.from_json(
         enclosed,
-        "entries array<struct<type: variant>>, whole boolean",
-        {"allowSingleQuotes": "false"},
+        "entries array<struct<type: variant>>, seal string",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
+    is_whole = (parsed["seal"] == seal) & (F.size(F.json_object_keys(enclosed)) == 2)
     entries = parsed["entries"]
 
     def type_of(entry: Column) -> Column:
@@ -44,4 +46,4 @@ def last_error_types(summary: Column) -> Column:
         return F.when(is_text, entry["type"].cast("string")).otherwise("unknown")
 
     last = F.slice(F.reverse(entries), 1, LAST_ERRORS)
-    return F.when(parsed["whole"] & ~F.exists(entries, F.isnull), F.transform(last, type_of))
+    return F.when(is_whole & ~F.exists(entries, F.isnull), F.transform(last, type_of))

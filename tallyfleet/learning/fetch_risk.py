@@ -1,9 +1,12 @@
 """How likely a fetch is to fail, so that retries and store repairs can be aimed.
 
 The risk is the store's failure rate, pulled toward the fleet's where the store has few
-records, plus the amount by which the token has fared worse or better than its stores.
+records, plus the amount by which the token has fared worse or better than its stores. How far
+each pull goes is chosen by leaving records out, and both may come to nothing.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,9 +19,9 @@ from tallyfleet.operators.joins import lookup
 from tallyfleet.sources.scratch import Scratch
 
 # For how many records the fleet's rate may count in a store's rate; the best one is learnt.
-STORE_PRIORS = (1, 2, 4, 8)
-# A token's own history counts half once it has this many records.
-TOKEN_PRIOR = 10
+STORE_PRIORS = (1e-6, 0.1, 0.3, 1, 2, 4, 8)
+# With how many records a token's own history may count half. Infinity means never.
+TOKEN_PRIORS = (math.inf, 100, 30, 10, 3)
 # Decimals add up to the same total in any order, which keeps the model repeatable.
 EXACT = "decimal(28, 9)"
 
@@ -51,25 +54,17 @@ def fit_risk(history: DataFrame) -> RiskModel:
     )
     fleet_rate = fleet["failures"] / max(fleet["records"], 1)
 
-    def rate(prior: int, failures: Column, records: Column) -> Column:
+    def rate(prior: float, failures: Column, records: Column) -> Column:
         return (failures + prior * fleet_rate) / (records + prior)
 
-    def leave_one_out_error(prior: int) -> Column:
+    def leave_one_out_error(prior: float) -> Column:
         on_failures = failures * (1 - rate(prior, failures - 1, records - 1)) ** 2
         on_successes = (records - failures) * rate(prior, failures, records - 1) ** 2
-        return total((on_failures + on_successes).cast(EXACT))
+        return on_failures + on_successes
 
-    errors = counts.agg(*map(leave_one_out_error, STORE_PRIORS)).first()
-    _, prior = min(zip(errors, STORE_PRIORS))
+    prior = _best_prior(counts, leave_one_out_error, STORE_PRIORS)
     stores = counts.select("ipfs_path", rate(prior, failures, records).alias("store_rate"))
-
-    surprise = F.sum((F.col("failed").cast("double") - F.col("store_rate")).cast(EXACT))
-    tokens = (
-        lookup(history, stores, ["ipfs_path"])
-        .groupBy("token_id")
-        .agg((surprise.cast("double") / (F.count("*") + TOKEN_PRIOR)).alias("token_effect"))
-    )
-    return RiskModel(fleet_rate, stores, tokens)
+    return RiskModel(fleet_rate, stores, _token_effects(lookup(history, stores, ["ipfs_path"])))
 
 
 def rate_recent_records(token_records: DataFrame, as_of: datetime, hours: float = 24) -> DataFrame:
@@ -80,3 +75,30 @@ def rate_recent_records(token_records: DataFrame, as_of: datetime, hours: float
     is_recent = F.col("synced_at") > hours_before(as_of, hours)
     model = fit_risk(fetches.where(~is_recent))
     return model.with_risk(fetches.where(is_recent)).select("id", "failed", "risk")
+
+
+def _token_effects(rated: DataFrame) -> DataFrame:
+    """Each token's mean surprise against its stores' rates, pulled toward none."""
+    surprise = F.col("failed").cast("double") - F.col("store_rate")
+    tokens = Scratch(rated.sparkSession).keep(
+        rated.groupBy("token_id").agg(
+            F.count("*").alias("records"),
+            F.sum(surprise.cast(EXACT)).cast("double").alias("surprises"),
+            F.sum((surprise**2).cast(EXACT)).cast("double").alias("squares"),
+        )
+    )
+    records, surprises, squares = map(F.col, ("records", "surprises", "squares"))
+
+    def leave_one_out_error(prior: float) -> Column:
+        weight = 1 / (records - 1 + prior)
+        gained = 2 * weight * (surprises**2 - squares)
+        return squares - gained + weight**2 * ((records - 2) * surprises**2 + squares)
+
+    prior = _best_prior(tokens, leave_one_out_error, TOKEN_PRIORS)
+    return tokens.select("token_id", (surprises / (records + prior)).alias("token_effect"))
+
+
+def _best_prior(groups: DataFrame, error: Callable[[float], Column], priors: tuple) -> float:
+    """The first of the priors with the least error over all groups."""
+    errors = groups.agg(*(total(error(prior).cast(EXACT)) for prior in priors)).first()
+    return priors[errors.index(min(errors))]

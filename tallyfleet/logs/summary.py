@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.numbers import at_least_one, percent
@@ -99,12 +99,14 @@ def _activity(log_lines: DataFrame) -> DataFrame:
             *(F.count_if(condition).alias(name) for name, condition in counts.items()),
         )
     )
-    hour = F.when(F.col("hour_label").isNotNull(), F.struct("hour_label", "avg_rate", "samples"))
-    latest_first = F.sort_array(F.collect_list(hour), asc=False)
+    latest_first = Window.partitionBy("source_ip").orderBy(F.desc_nulls_last("hour_label"))
+    hourly = hourly.withColumn("age", F.row_number().over(latest_first))
+    is_listed = F.col("hour_label").isNotNull() & (F.col("age") <= LAST_HOURS)
+    hour = F.when(is_listed, F.struct("hour_label", "avg_rate", "samples"))
     return hourly.groupBy("source_ip").agg(
         F.max("max_records").alias("max_records"),
         F.max("last")["rate"].alias("last_rate"),
-        F.reverse(F.slice(latest_first, 1, LAST_HOURS)).alias("hourly_rates"),
+        F.sort_array(F.collect_list(hour)).alias("hourly_rates"),
         *(F.sum(name).alias(name) for name in counts),
     )
 

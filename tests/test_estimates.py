@@ -14,7 +14,7 @@ from tallyfleet.queries import estimates
 from tallyfleet.reports.estimates import distinct_tokens, heavy_owners
 from tallyfleet.schemas import BATCH_RESULTS, FETCH_ATTEMPTS, LOG_LINES, TOKEN_RECORDS
 from tallyfleet.sources.tables import read_table
-from tests.helpers import NOW, at, by_key, frame, rows_of, stated_rows, stored_rows
+from tests.helpers import NOW, at, by_key, frame, rows_of, stated_rows, stored_rows, write_table
 
 CUTOFF = at(-86_400)
 
@@ -109,9 +109,8 @@ def test_duration_model_copes_with_features_that_vary_together(spark):
     assert [model.intercept, *model.weights.values()] == pytest.approx([3, 0.01, 0.01])
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_fetch_risk_beats_the_stores_plain_rates_on_held_out_records(spark, data_root, scale):
-    data_dir = str(data_root / scale)
+def risk_errors(spark, data_dir: str) -> tuple[float, float]:
+    """The mean squared error on held-out records, and that of the stores' plain rates."""
     needed = ("ipfs_fetched", "ipfs_path", "token_id", "synced_at")
     history, held_out = defaultdict(list), {}
     for row in stored_rows(data_dir, TOKEN_RECORDS):
@@ -132,9 +131,33 @@ def test_fetch_risk_beats_the_stores_plain_rates_on_held_out_records(spark, data
         assert failed != held_out[number]["ipfs_fetched"] and 0 <= risk <= 1
         error += (risk - failed) ** 2
         baseline += (rates.get(held_out[number]["ipfs_path"], overall) - failed) ** 2
+    return error / len(rated), baseline / len(rated)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_fetch_risk_beats_the_stores_plain_rates_on_held_out_records(spark, data_root, scale):
+    error, baseline = risk_errors(spark, str(data_root / scale))
     assert error <= baseline
 
 
+def test_fetch_risk_stays_near_plain_rates_where_nothing_beats_them(spark, odd_snapshot, tmp_path):
+    always_or_never = [
+        {
+            "id": 4 * store + turn,
+            "ipfs_path": f"/store{store}",
+            "token_id": f"t{(store + turn) % 50}",
+            "ipfs_fetched": store % 2 == 0,
+            "synced_at": NOW if turn == 3 else CUTOFF,
+        }
+        for store in range(200)
+        for turn in range(4)
+    ]
+    write_table(tmp_path, TOKEN_RECORDS, always_or_never)
+    for data_dir in (str(tmp_path), odd_snapshot):
+        error, baseline = risk_errors(spark, data_dir)
+        assert error <= 1.03 * baseline + 0.001
+
+
 def test_fetch_risk_ignores_the_outcomes_it_rates_and_the_partitioning(spark, any_snapshot):
     records = read_table(spark, any_snapshot, TOKEN_RECORDS)
     is_rated = F.col("synced_at") > CUTOFF

@@ -104,4 +104,6 @@ def test_only_whole_lists_of_objects_are_error_summaries(spark):
         '[{"type": 5}, {"context": {"type": "a"}}]': ["unknown"] * 2,
     }
     broken = ['{"type": "a"}', '[{"type": "a"}', '[{"type": "a"}]]', "[null]", "[1]", ""]
+    broken += ['[{"type":"a"}],"x":1', '[{"type":"a"}],"entries":[{}]', '[{}],"seal":"x"} tail']
+    broken += ['[{"type": "a", "rate": NaN}]', '[{"type": Infinity}]']
     check(spark, last_error_types, cases | dict.fromkeys(broken))
