@@ -17,13 +17,24 @@ def keep_latest(token_records: DataFrame) -> DataFrame:
     return top_per_group(token_records, RECORD_KEY, latest_first, 1).drop("place")
 
 
+def key_totals(token_records: DataFrame) -> DataFrame:
+    """Per key, how many `rows` it has, and when they were first and last synced."""
+    return token_records.groupBy(*RECORD_KEY).agg(
+        F.count("*").alias("rows"),
+        F.min("synced_at").alias("first_sync"),
+        F.max("synced_at").alias("last_sync"),
+    )
+
+
 def duplicate_keys(token_records: DataFrame) -> DataFrame:
     """The keys that are stored more than once, with their numbers of records."""
-    return (
-        token_records.groupBy(*RECORD_KEY)
-        .agg(F.count("*").alias("duplicate_count"))
-        .where(F.col("duplicate_count") > 1)
-    )
+    return repeated_keys(key_totals(token_records))
+
+
+def repeated_keys(totals: DataFrame) -> DataFrame:
+    """`duplicate_keys` from the result of `key_totals`."""
+    rows = F.col("rows")
+    return totals.where(rows > 1).select(*RECORD_KEY, rows.alias("duplicate_count"))
 
 
 def duplicate_summary(token_records: DataFrame) -> DataFrame:
@@ -32,11 +43,14 @@ def duplicate_summary(token_records: DataFrame) -> DataFrame:
     `duplicate_rows` is rows minus distinct token ids, so it also counts tokens that rightly
     sit on several nodes. `excess_rows` is what `keep_latest` would remove.
     """
+    return repetition_figures(key_totals(token_records))
+
+
+def repetition_figures(totals: DataFrame) -> DataFrame:
+    """`duplicate_summary` from the result of `key_totals`."""
     rows, tokens = total("rows"), F.count("token_id")
     return (
-        token_records.groupBy(*RECORD_KEY)
-        .agg(F.count("*").alias("rows"))
-        .groupBy("token_id")
+        totals.groupBy("token_id")
         .agg(F.sum("rows").alias("rows"), F.count("*").alias("keys"))
         .agg(
             rows.alias("total_rows"),
@@ -45,3 +59,13 @@ def duplicate_summary(token_records: DataFrame) -> DataFrame:
             (rows - total("keys")).alias("excess_rows"),
         )
     )
+
+
+def node_figures(totals: DataFrame) -> DataFrame:
+    """The result of `key_totals` summed up per node name."""
+    return totals.groupBy("node_name").agg(
+        F.sum("rows").alias("record_count"),
+        F.count_distinct("token_id").alias("unique_tokens"),
+        F.min("first_sync").alias("first_sync"),
+        F.max("last_sync").alias("last_sync"),
+    )

@@ -7,6 +7,7 @@ from tallyfleet.functions.numbers import or_zero
 from tallyfleet.functions.text import clean_text, strip
 from tallyfleet.operators.joins import lookup
 from tallyfleet.operators.ordered import top_per_group
+from tallyfleet.schemas import NODE_TOKENS
 
 # Content is asked for per token and store; another store's answer is never used.
 CONTENT_KEY = ("token_id", "ipfs_path")
@@ -71,7 +72,7 @@ def with_content(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
         .when(fetched.isNotNull(), F.col("ipfs_error"))
         .when(F.col("token_id").isNotNull(), UNKNOWN_ERROR)
     )
-    return lookup(rows, outcomes, CONTENT_KEY).select(
+    return lookup(rows, outcomes, CONTENT_KEY, row_key=NODE_TOKENS.key).select(
         *rows.columns,
         "ipfs_data",
         fetched.eqNullSafe(True).alias("ipfs_fetched"),

@@ -1,6 +1,8 @@
 """Joins for very large tables: one that survives hot keys, and one that avoids a shuffle."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,13 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    row_key: Sequence[str] = (),
+) -> DataFrame:
     """Join `rows`, whose keys may be badly skewed, to a `table` with one row per key.
 
     Spark broadcasts `table` if it measures small. Otherwise adaptive execution splits the
@@ -17,10 +25,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     table that was just grouped by the keys would keep its partitioning and so prevent the
     split; joining on the keys' hash as well rules that out. The hash also lets the join sort
     on a number instead of on paths that all begin alike.
+
+    Rows with a null key match nothing. Given a `row_key`, they are dealt out by that instead,
+    so they never gather in one task, however few bytes they are.
     """
-    route = F.xxhash64(*keys)
+    route = own_route = F.xxhash64(*keys)
+    if row_key:
+        has_null = reduce(or_, map(F.isnull, keys))
+        own_route = F.when(has_null, F.xxhash64(*row_key)).otherwise(route)
     return (
-        rows.withColumn("_route", route)
+        rows.withColumn("_route", own_route)
         .join(table.withColumn("_route", route), ["_route", *keys], how)
         .drop("_route")
     )

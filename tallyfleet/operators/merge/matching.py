@@ -61,20 +61,34 @@ def with_new_ids(changes: DataFrame, highest_id: Column) -> DataFrame:
     """Give the changes without an id one above `highest_id`, and flag them as `inserted`.
 
     Rows are hashed into lanes, and each lane counts up in steps of the number of lanes. That
-    needs no global order, and a task that is run again hands out the same ids.
+    needs no global order, and a task that is run again hands out the same ids. Updates are not
+    shuffled, but `changes` is read twice.
     """
-    identity, lane = ("id", *SLOT_KEY), F.col("_lane")
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*identity)).cast("bigint")
+    lane = F.col("_lane")
+    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*SLOT_KEY)).cast("bigint")
+    flagged = changes.withColumn("inserted", F.col("id").isNull())
     return (
-        changes.withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(ID_LANES)))
-        .withColumn("inserted", F.col("id").isNull())
-        .withColumn("id", F.coalesce("id", highest_id + 1 + (turn - 1) * ID_LANES + lane))
-        .drop("_lane", "slot")
+        flagged.where("inserted")
+        .withColumn("_lane", _lane())
+        .withColumn("id", highest_id + 1 + (turn - 1) * ID_LANES + lane)
+        .drop("_lane")
+        .union(flagged.where(~F.col("inserted")))
+        .drop("slot")
     )
 
 
+def ids_needed(changes: DataFrame) -> int:
+    """How far above the highest id `with_new_ids` may go for these changes."""
+    lanes = changes.where(F.col("id").isNull()).groupBy(_lane()).count()
+    return ID_LANES * (lanes.agg(F.max("count")).first()[0] or 0)
+
+
 def change_columns(**values: Column) -> list[Column]:
     """The columns of a change, for a matched digest. Those not given keep their old values."""
     values |= {"token_id": slot_token_id(), **{name: F.col(name) for name in SLOT_KEY}}
     names = (*TOKEN_RECORDS.columns, "slot")
     return [values.get(name, F.col(f"old.{name}")).alias(name) for name in names]
+
+
+def _lane() -> Column:
+    return F.pmod(F.xxhash64(*SLOT_KEY), F.lit(ID_LANES))

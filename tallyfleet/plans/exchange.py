@@ -7,7 +7,8 @@ The other side is any Spark format with its options: 'jdbc' with `url` and `dbta
 from pyspark.sql import functions as F
 
 from tallyfleet.plans.checks import JobError, require_none
-from tallyfleet.schemas import Table
+from tallyfleet.plans.records import note_highest_id
+from tallyfleet.schemas import TOKEN_RECORDS, Table
 from tallyfleet.sources.exports import with_flat_columns
 from tallyfleet.sources.warehouse import Warehouse
 
@@ -32,3 +33,5 @@ def import_table(warehouse: Warehouse, table: Table, format: str, options: dict[
         keys = transaction.read(table).groupBy(*table.key).count()
         is_unusable = (F.col("count") > 1) | F.concat(*table.key).isNull()
         require_none(keys.where(is_unusable), f"Keys of {table.name} are missing or repeated")
+        if table == TOKEN_RECORDS:
+            note_highest_id(transaction)

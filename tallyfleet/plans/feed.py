@@ -63,7 +63,7 @@ def append_feed(warehouse: Warehouse, record_feed: DataFrame, as_of: datetime) -
     ReportFolder.of_job(warehouse, "append").figures(**counts)
 
     known = stored.select(*RECORD_KEY).distinct().withColumn("known", F.lit(True))
-    return lookup(rows, known, RECORD_KEY).select(
+    return lookup(rows, known, RECORD_KEY, row_key=RECORD_FEED.key).select(
         "feed_id", appended, "too_long", F.col("known").isNotNull().alias("key_existed")
     )
 

@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.errors import is_lock_error
-from tallyfleet.operators.duplicates import duplicate_keys, duplicate_summary, keep_latest
+from tallyfleet.operators.duplicates import (
+    keep_latest,
+    key_totals,
+    node_figures,
+    repeated_keys,
+    repetition_figures,
+)
 from tallyfleet.operators.sessions import without_broken
 from tallyfleet.plans.checks import JobError, NotConfirmedError, require_none
-from tallyfleet.plans.records import keep_only
-from tallyfleet.reports.records import node_sync_summary
+from tallyfleet.plans.records import delete_all, keep_only
 from tallyfleet.schemas import SESSIONS, SOURCE_STATE, TOKEN_RECORDS
 from tallyfleet.sources.exports import ReportFolder
+from tallyfleet.sources.scratch import Scratch
 from tallyfleet.sources.warehouse import Tables, Warehouse
 
 BEFORE_STAGE = "Current State"
@@ -28,16 +34,21 @@ def clean_up(warehouse: Warehouse) -> DataFrame:
     """
     report = ReportFolder.of_job(warehouse, "cleanup")
     records = warehouse.read(TOKEN_RECORDS)
-    report.rows("duplicate_keys", duplicate_keys(records))
-    with warehouse.transaction() as transaction:
-        keep_only(transaction, keep_latest(records))
-        transaction.clear(SOURCE_STATE)
-        transaction.replace(SESSIONS, without_broken(warehouse.read(SESSIONS)))
-        both = _figures(warehouse, BEFORE_STAGE).union(_figures(transaction, AFTER_STAGE))
-        figures = report.rows("before_and_after", both)
-        still_repeated = (F.col("stage") == AFTER_STAGE) & (F.col("excess_rows") > 0)
-        require_none(figures.where(still_repeated), "Keys are still repeated")
-    report.rows("nodes", node_sync_summary(warehouse.read(TOKEN_RECORDS)))
+    with Scratch(warehouse.spark) as scratch:
+        before = scratch.keep(key_totals(records).drop("first_sync", "last_sync"))
+        report.rows("duplicate_keys", repeated_keys(before))
+        with warehouse.transaction() as transaction:
+            keep_only(transaction, keep_latest(records))
+            transaction.clear(SOURCE_STATE)
+            transaction.replace(SESSIONS, without_broken(warehouse.read(SESSIONS)))
+            after = scratch.keep(key_totals(transaction.read(TOKEN_RECORDS)))
+            both = _figures(warehouse, before, BEFORE_STAGE).union(
+                _figures(transaction, after, AFTER_STAGE)
+            )
+            figures = report.rows("before_and_after", both)
+            still_repeated = (F.col("stage") == AFTER_STAGE) & (F.col("excess_rows") > 0)
+            require_none(figures.where(still_repeated), "Keys are still repeated")
+        report.rows("nodes", node_figures(after))
     return figures
 
 
@@ -61,19 +72,18 @@ def purge_lock_errors(warehouse: Warehouse, *, confirmed: bool) -> dict:
 
 def clear_all(warehouse: Warehouse, *, confirmed: bool) -> dict:
     """Empty the central, state and session tables, and return how many records that deleted."""
-    records = warehouse.read(TOKEN_RECORDS)
-    stored = records.count()
+    stored = warehouse.read(TOKEN_RECORDS).count()
     if not confirmed:
         raise NotConfirmedError(f"{stored} records, all state and all sessions would be deleted.")
     with warehouse.transaction() as transaction:
-        keep_only(transaction, records.limit(0))
+        delete_all(transaction)
         transaction.clear(SOURCE_STATE)
         transaction.clear(SESSIONS)
     return ReportFolder.of_job(warehouse, "clear").figures(deleted=stored)
 
 
-def _figures(tables: Tables, stage: str) -> DataFrame:
-    return duplicate_summary(tables.read(TOKEN_RECORDS)).select(
+def _figures(tables: Tables, totals: DataFrame, stage: str) -> DataFrame:
+    return repetition_figures(totals).select(
         F.lit(stage).alias("stage"),
         "*",
         tables.read(SOURCE_STATE).agg(F.count("*")).scalar().alias("state_rows"),

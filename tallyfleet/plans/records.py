@@ -3,32 +3,66 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfleet.operators.merge.matching import with_new_ids
+from tallyfleet.operators.merge.matching import ids_needed, with_new_ids
 from tallyfleet.schemas import TOKEN_RECORDS
-from tallyfleet.sources.warehouse import Tables, Transaction
+from tallyfleet.sources.scratch import Scratch
+from tallyfleet.sources.warehouse import Transaction
 
-# The mark that remembers the highest id there was before records were deleted.
-HIGHEST_ID = "highest_record_id"
+# The mark that holds the highest id so far. Every commit that adds records renews it.
+LAST_ID = "last_record_id"
+# What warehouses without that mark noted when they deleted records.
+HIGHEST_DELETED_ID = "highest_record_id"
 
 
 def save_changes(transaction: Transaction, changes: DataFrame) -> DataFrame:
     """Upsert a merge's changes, and return them with their ids and an `inserted` flag."""
-    highest_id = _highest_id(transaction).scalar()
-    return transaction.upsert(TOKEN_RECORDS, with_new_ids(changes, highest_id))
+    with Scratch(transaction.spark) as scratch:
+        return transaction.upsert(TOKEN_RECORDS, _numbered(transaction, changes, scratch))
+
+
+def rewrite_with_changes(transaction: Transaction, changes: DataFrame) -> None:
+    """Apply changes to most records by writing the table anew, so that reads need no join."""
+    with Scratch(transaction.spark) as scratch:
+        rows = _numbered(transaction, changes, scratch)
+        updated = rows.where(~F.col("inserted")).select("id")
+        unchanged = transaction.read(TOKEN_RECORDS).join(updated, "id", "left_anti")
+        transaction.replace(TOKEN_RECORDS, rows.drop("inserted").unionByName(unchanged))
 
 
 def keep_only(transaction: Transaction, survivors: DataFrame) -> None:
     """Delete all records but the given ones."""
-    transaction.marks[HIGHEST_ID] = _highest_id(transaction).first()[0]
+    _last_id(transaction)
     transaction.replace(TOKEN_RECORDS, survivors)
 
 
+def delete_all(transaction: Transaction) -> None:
+    """Delete every record."""
+    _last_id(transaction)
+    transaction.clear(TOKEN_RECORDS)
+
+
+def note_highest_id(transaction: Transaction) -> None:
+    """Scan the table for its highest id. That is needed only for records from elsewhere."""
+    stored = transaction.read_all_versions(TOKEN_RECORDS).agg(F.max("id")).first()[0] or 0
+    noted = (transaction.marks.get(name, 0) for name in (LAST_ID, HIGHEST_DELETED_ID))
+    transaction.marks[LAST_ID] = max(stored, *noted)
+
+
 def with_old_id(records: DataFrame, was_stored: Column) -> DataFrame:
     """The records with `old_id` in place of `id`: null for those that a job has just added."""
     old_id = F.when(was_stored, F.col("id")).alias("old_id")
     return records.select(old_id, *TOKEN_RECORDS.columns[1:])
 
 
-def _highest_id(tables: Tables) -> DataFrame:
-    before_deletions = F.lit(tables.marks.get(HIGHEST_ID, 0))
-    return tables.read_all_versions(TOKEN_RECORDS).agg(F.greatest(F.max("id"), before_deletions))
+def _numbered(transaction: Transaction, changes: DataFrame, scratch: Scratch) -> DataFrame:
+    changes, measured = scratch.keep_and_measure(changes, new=F.count_if(F.isnull("id")))
+    last_id = _last_id(transaction)
+    if measured["new"]:
+        transaction.marks[LAST_ID] = last_id + ids_needed(changes)
+    return with_new_ids(changes, F.lit(last_id).cast("bigint"))
+
+
+def _last_id(transaction: Transaction) -> int:
+    if LAST_ID not in transaction.marks:
+        note_highest_id(transaction)
+    return transaction.marks[LAST_ID]

@@ -30,11 +30,16 @@ RUN_KEY = ("session_id", "db_path")
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their Spark types, and the columns that identify a row."""
+    """A table's name, its columns with their Spark types, and the columns that identify a row.
+
+    Its files are partitioned by the column `partitioned_by`, or by a hash of `bucket_keys`.
+    """
 
     name: str
     types: dict[str, str]
     key: tuple[str, ...]
+    bucket_keys: tuple[str, ...] = ()
+    partitioned_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -146,6 +151,7 @@ TOKEN_RECORDS = Table(
         "validation_errors": "array<string>",
     },
     key=("id",),
+    bucket_keys=NODE_KEY,
 )
 
 RECORD_FEED = Table(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyfleet.operators.joins import narrow_to
 from tallyfleet.operators.ordered import top_per_group
 from tallyfleet.schemas import Table
-from tallyfleet.sources.scratch import write_and_reread
+from tallyfleet.sources.partitions import BUCKET, scan_folders, touched_buckets, write_partitioned
 from tallyfleet.sources.storage import Folder
 from tallyfleet.sources.tables import conform, empty_table, table_file
 
@@ -59,7 +59,7 @@ class Tables:
 
     def stored_columns(self, table: Table) -> list[str]:
         """The columns that the table's oldest files really have."""
-        return self.spark.read.parquet(self.folders(table)[0]).columns
+        return self.spark.read.parquet(self.folders(table)[0]).drop(BUCKET).columns
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, unaffected by later commits. An absent table is empty."""
@@ -69,20 +69,16 @@ class Tables:
         self, table: Table, wanted: DataFrame, keys: Sequence[str], wanted_count: int
     ) -> DataFrame:
         """`narrow_to` applied before the layers are joined, for `keys` that upserts never alter."""
-        layers = [narrow_to(rows, wanted, keys, wanted_count) for rows in self._scan_layers(table)]
-        return _overlay(table, layers)
+        layers = self._scan_layers(table, touched_buckets(table, wanted, keys))
+        return _overlay(table, [narrow_to(rows, wanted, keys, wanted_count) for rows in layers])
 
     def read_all_versions(self, table: Table) -> DataFrame:
         """The table's rows and those that upserts have replaced, as a plain scan."""
-        return self._scan(table, self.folders(table))
+        return scan_folders(self.spark, table, self.folders(table))
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, table)
-        return self.spark.read.schema(table.ddl).parquet(*folders)
-
-    def _scan_layers(self, table: Table) -> list[DataFrame]:
-        return [self._scan(table, folders) for folders in self.layers.get(table.name, [[]])]
+    def _scan_layers(self, table: Table, buckets: list[int] | None = None) -> list[DataFrame]:
+        layers = self.layers.get(table.name, [[]])
+        return [scan_folders(self.spark, table, folders, buckets) for folders in layers]
 
 
 class Transaction(Tables):
@@ -102,8 +98,8 @@ class Transaction(Tables):
         self.layers[table.name] = [[folder]]
 
     def clear(self, table: Table) -> None:
-        """Leave the table with its schema and no rows."""
-        self.replace(table, empty_table(self.spark, table))
+        """Leave the table with no rows, and with one unpartitioned file that has its schema."""
+        self.replace(Table(table.name, table.types, table.key), empty_table(self.spark, table))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are not in the table yet."""
@@ -122,14 +118,15 @@ class Transaction(Tables):
         return written
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder with the same rows, if it has several."""
-        if len(self.folders(table)) > 1:
+        """Rewrite the table as one folder of the warehouse's own, if it is not one already."""
+        folders, own = self.folders(table), f"{self._root.uri(table.name)}/"
+        if len(folders) > 1 or not all(folder.startswith(own) for folder in folders):
             self.replace(table, self.read(table))
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
         folder = self._root.uri(f"{table.name}/{uuid.uuid4().hex}")
         casts = {name: F.col(name).cast(kind) for name, kind in table.types.items() - rows.dtypes}
-        return folder, write_and_reread(rows.withColumns(casts), folder, self.spark)
+        return folder, write_partitioned(self.spark, table, rows.withColumns(casts), folder)
 
 
 class Warehouse(Tables):

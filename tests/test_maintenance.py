@@ -1,10 +1,12 @@
 import json
+import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyfleet.operators.catalogue import ISSUER_STORE
-from tallyfleet.plans import bookkeeping, maintenance
+from tallyfleet.plans import bookkeeping, maintenance, retention
 from tallyfleet.plans.catalogue import sync_catalogue
 from tallyfleet.plans.checks import JobError, NotConfirmedError
 from tallyfleet.plans.content import Content, refetch_content
@@ -23,6 +25,7 @@ from tallyfleet.sources.tables import read_table
 from tests.helpers import (
     NOW,
     assert_same_rows,
+    at,
     by_key,
     fill,
     frame,
@@ -103,3 +106,20 @@ def test_catalogue_job_upgrades_an_old_table_and_accounts_for_every_id(spark, wa
     assert by_key(entries, "token_id", "token_name") == {"old": "KEPT", "good": "COIN"}
     skipped = {row["token_id"]: row["outcome"] for row in report_rows(tmp_path, "skipped_ids")}
     assert skipped == {"bad": "bad_number", None: "fetch_failed"}
+
+
+def test_archiving_in_steps_after_a_crash_equals_archiving_at_once(warehouse, monkeypatch, capsys):
+    ages = {1: None, 2: 0, 3: 7, 4: 7.000001, 5: 7.5, 6: 9, 7: 30}
+    times = {number: age if age is None else at(-86_400 * age) for number, age in ages.items()}
+    fill(warehouse, TOKEN_RECORDS, [{"id": no, "synced_at": time} for no, time in times.items()])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(retention, "keep_only", Mock(side_effect=OSError))
+        retention.archive_old_records(warehouse, NOW)
+    moved = [retention.archive_old_records(warehouse, NOW, days)["archived"] for days in (8, 7, 7)]
+
+    archive = warehouse.read(retention.ARCHIVED_RECORDS)
+    days = {number: day.day for number, day in by_key(archive, "id", "archive_day").items()}
+    assert (moved, days) == ([2, 2, 0], {4: 24, 5: 23, 6: 22, 7: 1})
+    assert sorted(by_key(warehouse.read(TOKEN_RECORDS), "id", "did")) == [1, 2, 3]
+    archive.where("archive_day = '2025-03-23'").explain("formatted")
+    assert re.search(r"PartitionFilters: .*archive_day.* = 2025-03-23", capsys.readouterr().out)
