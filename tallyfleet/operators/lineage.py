@@ -24,7 +24,11 @@ def trace_lineage(token_records: DataFrame) -> DataFrame:
     (pointer jumping), so the number of passes is logarithmic in the depth. Each pass reads only
     what the one before has written to shared storage, and that shrinks as walks end.
     """
-    scratch = Scratch(token_records.sparkSession)
+    with Scratch(token_records.sparkSession) as passes:
+        return Scratch(token_records.sparkSession).keep(_walk_to_roots(token_records, passes))
+
+
+def _walk_to_roots(token_records: DataFrame, scratch: Scratch) -> DataFrame:
     is_open, generations = F.col("lineage").isNull(), F.col("generations")
     walks = scratch.keep(_first_steps(token_records))
     ended, reach = [walks.where(~is_open)], 1

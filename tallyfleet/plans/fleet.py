@@ -16,7 +16,7 @@ from tallyfleet.operators.discovery import find_sources, with_sync_verdict
 from tallyfleet.operators.joins import narrow_to
 from tallyfleet.plans.checks import JobError
 from tallyfleet.schemas import MISSING_COLUMN, SYNCED_STATUSES, TOKEN_COLUMNS
-from tallyfleet.sources.file_tree import list_tree
+from tallyfleet.sources.file_tree import UNREADABLE, list_tree
 from tallyfleet.sources.scratch import Scratch
 from tallyfleet.sources.sqlite_files import scan_files, scanned_rows, skipped_files
 
@@ -122,9 +122,23 @@ class DatabaseFiles:
                 missing_value=rules.missing_value,
             )
         )
-        sources = files.join(skipped_files(scan), "db_path", "left")
+        sources = self._with_hidden(files.join(skipped_files(scan), "db_path", "left"))
         unread = {name: F.lit(None).cast("string") for name in TOKEN_COLUMNS if name not in columns}
         return Intake(sources, scanned_rows(scan).withColumns(unread), clean_scanned_rows)
 
+    def _with_hidden(self, sources: DataFrame) -> DataFrame:
+        """Count each place where the listing may have missed a database as a failed source."""
+        if "problem" not in self.fs_entries.columns:
+            return sources
+        path, problem = F.col("entry_path"), F.col("problem")
+        may_hide = (F.col("entry_kind") == UNREADABLE) | path.endswith(f"/{self.layout.database}")
+        hidden = self.fs_entries.where(problem.isNotNull() & may_hide).select(
+            path.alias("db_path"),
+            "source_ip",
+            F.lit(True).alias("needs_sync"),
+            F.concat(F.lit("cannot be listed: "), problem).alias("problem"),
+        )
+        return sources.unionByName(hidden, allowMissingColumns=True)
+
 
 Fleet = ListedNodes | DatabaseFiles

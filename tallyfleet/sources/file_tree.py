@@ -4,10 +4,11 @@ Spark's own file sources cannot do this: they skip hidden folders, which content
 and gather the whole listing in one process.
 """
 
+import errno
 import os
 import stat
 from collections.abc import Iterator
-from contextlib import suppress
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,10 @@ from tallyfleet.sources.tables import conform
 
 ENTRY_DDL = (
     "entry_path string, entry_kind string, modified_at timestamp, size_bytes bigint,"
-    " is_executable boolean, is_link boolean"
+    " is_executable boolean, is_link boolean, problem string"
 )
+LISTED_ENTRIES = replace(FS_ENTRIES, types=FS_ENTRIES.types | {"problem": "string"})
+UNREADABLE = "unreadable"
 
 
 def list_tree(
@@ -34,8 +37,18 @@ def list_tree(
     Without `source_ip`, a machine goes by the name of its mount folder. Linked folders and
     the insides of a store's own folders are listed but not entered. No file is opened, so
     `token_columns` is null.
+
+    Whatever cannot be looked at has a row with its `problem`. Its kind is 'unreadable' if it
+    may hide other entries, as a closed folder does, and 'other' if not, as for a dead link.
     """
-    scratch = Scratch(spark)
+    mount_name = file_name(leading_folders(F.col("entry_path"), F.lit(layout.mount_depth)))
+    machine = F.lit(source_ip) if source_ip else mount_name
+    with Scratch(spark) as levels:
+        entries = _walk(spark, root, layout, levels).withColumn("source_ip", machine)
+        return Scratch(spark).keep(conform(entries, LISTED_ENTRIES))
+
+
+def _walk(spark: SparkSession, root: str, layout: Layout, scratch: Scratch) -> DataFrame:
     path = F.col("entry_path")
     to_enter = (
         (F.col("entry_kind") == "dir")
@@ -49,27 +62,36 @@ def list_tree(
         entries, found = scratch.keep_and_measure(entries, folders=F.count_if(to_enter))
         levels.append(entries)
         if not found["folders"]:
-            break
+            return reduce(DataFrame.union, levels)
         folders = entries.where(to_enter).select(path)
-    mount_name = file_name(leading_folders(path, F.lit(layout.mount_depth)))
-    machine = F.lit(source_ip) if source_ip else mount_name
-    return conform(reduce(DataFrame.union, levels).withColumn("source_ip", machine), FS_ENTRIES)
 
 
 def _list_folders(folders: Iterator[dict]) -> Iterator[tuple]:
-    """Leaves out closed folders, dead links, names that are not UTF-8, and whatever vanishes."""
     for path in (folder["entry_path"] for folder in folders):
-        with suppress(FileNotFoundError, PermissionError), os.scandir(path) as found:
-            for entry in found:
-                with suppress(OSError, UnicodeError):
-                    yield _describe(entry)
+        try:
+            with os.scandir(path) as found:
+                yield from map(_describe, found)
+        except OSError as fault:
+            yield _troubled(path, UNREADABLE, fault.strerror)
 
 
 def _describe(entry: os.DirEntry) -> tuple:
-    path, facts = entry.path.encode(), entry.stat()
+    try:
+        facts = entry.stat()
+        path = entry.path.encode()
+    except OSError as fault:
+        leads_nowhere = fault.errno in (errno.ENOENT, errno.ELOOP)
+        return _troubled(entry.path, "other" if leads_nowhere else UNREADABLE, fault.strerror)
+    except UnicodeError:
+        kind = UNREADABLE if stat.S_ISDIR(facts.st_mode) else "other"
+        return _troubled(entry.path, kind, "The name is not UTF-8")
     modified_micros = facts.st_mtime_ns // 1000
     if stat.S_ISDIR(facts.st_mode):
-        return path, "dir", modified_micros, None, None, entry.is_symlink()
+        return path, "dir", modified_micros, None, None, entry.is_symlink(), None
     kind = "file" if stat.S_ISREG(facts.st_mode) else "other"
     executable = bool(facts.st_mode & (stat.S_IXUSR | stat.S_IXGRP | stat.S_IXOTH))
-    return path, kind, modified_micros, facts.st_size, executable, entry.is_symlink()
+    return path, kind, modified_micros, facts.st_size, executable, entry.is_symlink(), None
+
+
+def _troubled(path: str, kind: str, problem: str) -> tuple:
+    return os.fsencode(path).decode(errors="backslashreplace"), kind, *[None] * 4, problem

@@ -124,6 +124,11 @@ def fungible_ids(db_images: DataFrame) -> DataFrame:
     return scanned_rows(scan_fungible(db_images))
 
 
+def skipped_id_files(db_images: DataFrame) -> DataFrame:
+    """The files from which no fungible token ids can be read, each with the reason."""
+    return skipped_files(scan_fungible(db_images))
+
+
 def _work_list(files: DataFrame) -> DataFrame:
     if "file_bytes" in files.columns:
         return files.select("db_path", "file_bytes")
