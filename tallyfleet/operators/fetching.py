@@ -21,6 +21,15 @@ from tallyfleet.schemas import FETCH_ATTEMPTS
 
 # How many requests a task takes on at a time.
 REQUESTS_PER_CHUNK = 1000
+# How often one attempt calls a store that is locked.
+LOCK_TRIES = 3
+# An attempt, with the calls it took and whether the store could not be asked at all.
+ATTEMPT_DDL = f"{FETCH_ATTEMPTS.ddl}, calls int, broke_down boolean"
+NO_PROGRAM = "No store program found"
+
+
+class FetchBreakdown(Exception):
+    """A fetch function could not ask the store at all, so this is not the store's answer."""
 
 
 class Request(NamedTuple):
@@ -31,23 +40,30 @@ class Request(NamedTuple):
     program_path: str | None = None
 
 
+class _Answer(NamedTuple):
+    exit_code: int | None
+    content: str | None = None
+    error: str | None = None
+    broke_down: bool = False
+
+
 @dataclass(frozen=True)
 class Fetcher:
     """A function `(request, timeout_seconds) -> content`, and how patiently to call it.
 
     The function runs on the executors and must be safe to repeat. Raising `TimeoutError`, or
-    not returning in time, is a timeout and is retried. Any other exception is the store's
-    answer, except that a locked store is first given `lock_tries` chances.
+    not returning in time, is a timeout and is retried. Any other exception but `FetchBreakdown`
+    is the store's answer, except that a locked store is first given `lock_tries` chances.
     """
 
     fetch: Callable[[Request, float], str]
     timeout_seconds: float = 12.0
-    lock_tries: int = 3
+    lock_tries: int = LOCK_TRIES
     backoff_seconds: float = 0.1
     threads_per_task: int = 4
 
     def call_all(self, requests: DataFrame) -> DataFrame:
-        """Every call made for the requests, as rows of `fetch_attempts`.
+        """Every attempt made for the requests: `fetch_attempts` with `calls` and `broke_down`.
 
         Stores may answer differently each time, so write the result before using it twice.
         """
@@ -58,7 +74,7 @@ class Fetcher:
                     for attempts in pool.map(self.attempts, chunk):
                         yield from attempts
 
-        return expand_rows(spread(requests, *CONTENT_KEY), call_partition, FETCH_ATTEMPTS.ddl)
+        return expand_rows(spread(requests, *CONTENT_KEY), call_partition, ATTEMPT_DDL)
 
     def attempts(self, request: Request) -> list[tuple]:
         """Ask until the store answers or the attempts are used up."""
@@ -66,26 +82,29 @@ class Fetcher:
         for attempt_no in range(1, MAX_ATTEMPTS + 1):
             time.sleep(self.backoff_seconds * len(made))
             started = time.monotonic()
-            exit_code, content, error = self._call_past_locks(request)
+            (*answer, broke_down), calls = self._call_past_locks(request)
             duration_ms = int((time.monotonic() - started) * 1000)
             asked = (request.ipfs_path, request.token_id, attempt_no)
-            made.append((*asked, exit_code, content, error, duration_ms))
-            if exit_code is not None:
+            made.append((*asked, *answer, duration_ms, calls, broke_down))
+            if answer[0] is not None:
                 break
         return made
 
-    def _call_past_locks(self, request: Request) -> tuple[int | None, str | None, str | None]:
-        for earlier_tries in range(self.lock_tries):
-            time.sleep(self.backoff_seconds * earlier_tries)
-            try:
-                return 0, self._call_in_time(request), None
-            except TimeoutError:
-                return None, None, None
-            except Exception as failure:
-                error = str(failure)
-            if STORE_LOCK not in error:
+    def _call_past_locks(self, request: Request) -> tuple[_Answer, int]:
+        for calls in range(1, self.lock_tries + 1):
+            time.sleep(self.backoff_seconds * (calls - 1))
+            answer = self._call(request)
+            if STORE_LOCK not in (answer.error or ""):
                 break
-        return 1, None, error
+        return answer, calls
+
+    def _call(self, request: Request) -> _Answer:
+        try:
+            return _Answer(0, self._call_in_time(request))
+        except TimeoutError:
+            return _Answer(None)
+        except Exception as failure:
+            return _Answer(1, error=str(failure), broke_down=isinstance(failure, FetchBreakdown))
 
     def _call_in_time(self, request: Request) -> str:
         """A call that hangs cannot be stopped, so it is left behind on a daemon thread."""
@@ -114,7 +133,7 @@ class StoreProgram:
     def __call__(self, request: Request, timeout_seconds: float) -> str:
         program = self.program or request.program_path
         if program is None:
-            raise FileNotFoundError("No store program found")
+            raise FetchBreakdown(NO_PROGRAM)
         try:
             done = subprocess.run(
                 [program, "cat", "--", request.token_id],
@@ -124,6 +143,8 @@ class StoreProgram:
             )
         except subprocess.TimeoutExpired as expired:
             raise TimeoutError from expired
+        except (FileNotFoundError, PermissionError) as fault:
+            raise FetchBreakdown(str(fault)) from fault
         if done.returncode:
             raise RuntimeError(done.stderr.decode(errors="replace"))
         return done.stdout.decode(errors="replace")

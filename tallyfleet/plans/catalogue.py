@@ -30,7 +30,8 @@ def sync_catalogue(
     parsed, listed = F.col("outcome") == PARSED, F.col("listed")
     report = ReportFolder.of_job(warehouse, "catalogue")
     with Scratch(warehouse.spark) as scratch, warehouse.transaction() as transaction:
-        attempts = content.attempts_for(ft_tokens.withColumn("ipfs_path", F.lit(store)), scratch)
+        wanted = ft_tokens.withColumn("ipfs_path", F.lit(store))
+        attempts = content.attempts_for(wanted, transaction, scratch)
         judged, counts = scratch.keep_and_measure(
             judge_ids(ft_tokens, attempts, store),
             total_ids=total(listed),

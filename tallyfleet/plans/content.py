@@ -5,43 +5,75 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfleet.functions.numbers import or_zero
 from tallyfleet.layout import FLEET_LAYOUT, Layout
-from tallyfleet.operators.enrichment import refreshed_records, resolve_attempts
-from tallyfleet.operators.fetching import Fetcher, content_requests
+from tallyfleet.operators.enrichment import CONTENT_KEY, refreshed_records, resolve_attempts
+from tallyfleet.operators.fetching import NO_PROGRAM, Fetcher, content_requests
+from tallyfleet.operators.joins import narrow_to
+from tallyfleet.operators.retries import later_attempts, superseding, transient_failures
 from tallyfleet.operators.stores import with_program, with_store
 from tallyfleet.plans.fleet import Fleet
 from tallyfleet.schemas import FETCH_ATTEMPTS, SOURCE_STATE, TOKEN_RECORDS
 from tallyfleet.sources.scratch import Scratch
 from tallyfleet.sources.tables import empty_table
-from tallyfleet.sources.warehouse import Warehouse
+from tallyfleet.sources.warehouse import Tables, Transaction, Warehouse
 
 
 @dataclass(frozen=True)
 class Content:
     """Recorded answers of the stores and, optionally, a way to ask about anything else.
 
-    With `fs_entries`, each request to the fetcher names its node's store program.
+    Live answers are committed to the warehouse's own `fetch_attempts`, so no later job asks
+    twice. Jobs read those beside the `fetch_attempts` given here. With `fs_entries`, a store is
+    reached through the store program of its node.
     """
 
-    fetch_attempts: DataFrame
+    fetch_attempts: DataFrame | None = None
     fetcher: Fetcher | None = None
     fs_entries: DataFrame | None = None
     layout: Layout = FLEET_LAYOUT
 
-    def attempts_for(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
-        """The recorded attempts, and new ones for those of the rows' tokens that have none."""
+    def recorded(self, tables: Tables) -> DataFrame:
+        """The given attempts and those that the warehouse has saved."""
+        saved = tables.read(FETCH_ATTEMPTS)
+        return saved if self.fetch_attempts is None else self.fetch_attempts.unionByName(saved)
+
+    def attempts_for(
+        self, rows: DataFrame, transaction: Transaction, scratch: Scratch
+    ) -> DataFrame:
+        """All attempts with `broke_down`, after asking about the rows' tokens that have none."""
+        recorded = self.recorded(transaction).withColumn("broke_down", F.lit(False))
         if self.fetcher is None:
-            return self.fetch_attempts
-        return self.fetch_attempts.unionByName(scratch.keep(self.new_attempts(rows)))
+            return recorded
+        return recorded.unionByName(self.ask(rows, transaction, scratch).drop("calls"))
+
+    def ask(
+        self, rows: DataFrame, transaction: Transaction, scratch: Scratch, again: bool = False
+    ) -> DataFrame:
+        """Call the fetcher for the rows' unrecorded tokens, or for all `again`, and save that.
+
+        Returns the new attempts. A breakdown is no answer of the store, and is not saved.
+        """
+        recorded = self.recorded(transaction)
+        answered = recorded.limit(0) if again else recorded
+        made = self.fetcher.call_all(content_requests(rows, self._programs(rows), answered))
+        made = scratch.keep(superseding(made, recorded) if again else made)
+        transaction.append(FETCH_ATTEMPTS, made.where(~F.col("broke_down")).drop("broke_down"))
+        return made
+
+    def out_of_reach(self, sources: DataFrame) -> DataFrame:
+        """The `db_path` and `problem` of the sources that have a store but no program for it."""
+        lacking = F.col("ipfs_path").isNotNull() & F.col("program_path").isNull()
+        found = self._programs(sources).where(lacking)
+        return found.select("db_path", F.lit(NO_PROGRAM).alias("problem"))
 
-    def new_attempts(self, rows: DataFrame) -> DataFrame:
-        """The fetcher's calls for the rows' tokens that have no recorded attempt."""
+    def _programs(self, rows: DataFrame) -> DataFrame:
+        """Each store with its node's program. Rows without a database search from the store."""
+        origin = F.col("db_path" if "db_path" in rows.columns else "ipfs_path")
+        stores = rows.select(origin.alias("db_path"), "ipfs_path").distinct()
         if self.fs_entries is None:
-            programs = rows.limit(0).withColumn("program_path", F.lit(None).cast("string"))
-        else:
-            sources = rows.select("db_path", "ipfs_path").distinct()
-            programs = with_program(sources, self.fs_entries, self.layout)
-        return self.fetcher.call_all(content_requests(rows, programs, self.fetch_attempts))
+            return stores.limit(0).withColumn("program_path", F.lit(None).cast("string"))
+        return with_program(stores, self.fs_entries, self.layout)
 
 
 def fetch_missing_content(warehouse: Warehouse, fleet: Fleet, fetcher: Fetcher) -> DataFrame:
@@ -50,18 +82,61 @@ def fetch_missing_content(warehouse: Warehouse, fleet: Fleet, fetcher: Fetcher)
     Returns the outcomes. Each call is added to the warehouse's `fetch_attempts`, so a second
     run asks nothing.
     """
-    spark = warehouse.spark
-    content = Content(warehouse.read(FETCH_ATTEMPTS), fetcher, fleet.fs_entries, fleet.layout)
+    spark, content = warehouse.spark, Content(None, fetcher, fleet.fs_entries, fleet.layout)
     with Scratch(spark) as scratch, warehouse.transaction() as transaction:
         intake = fleet.open(empty_table(spark, SOURCE_STATE), scratch)
         sources = scratch.keep(with_store(intake.sources, fleet.fs_entries, fleet.layout))
-        attempts = transaction.append(FETCH_ATTEMPTS, content.new_attempts(intake.rows_of(sources)))
-    return resolve_attempts(attempts)
+        return resolve_attempts(content.ask(intake.rows_of(sources), transaction, Scratch(spark)))
 
 
 def refetch_content(warehouse: Warehouse, content: Content) -> DataFrame:
-    """Give every record its store's outcome, even a failure, and return the changed records."""
+    """Give every record its store's outcome, even a failure, and return the changed records.
+
+    With a fetcher every store is asked anew. One that cannot be asked changes no record.
+    """
     records = warehouse.read(TOKEN_RECORDS)
     with Scratch(warehouse.spark) as scratch, warehouse.transaction() as transaction:
-        outcomes = resolve_attempts(content.attempts_for(records, scratch))
-        return transaction.upsert(TOKEN_RECORDS, refreshed_records(records, outcomes))
+        if content.fetcher:
+            attempts = content.ask(records, transaction, scratch, again=True)
+            attempts = attempts.where(~F.col("broke_down"))
+        else:
+            attempts = content.recorded(transaction)
+        changes = refreshed_records(records, resolve_attempts(attempts))
+        return transaction.upsert(TOKEN_RECORDS, changes)
+
+
+def retry_transient_fetches(warehouse: Warehouse, content: Content) -> DataFrame:
+    """Ask again wherever the outcome is a lock or a timeout, and repair the unfetched records.
+
+    Without a fetcher, the calls that were recorded after the deciding one answer. The new
+    outcomes replace the old ones for all later jobs, in one commit with the records. Returns
+    each of them with its `calls_made` and `records_repaired`.
+    """
+    key = list(CONTENT_KEY)
+    with Scratch(warehouse.spark) as scratch, warehouse.transaction() as transaction:
+        recorded = content.recorded(transaction)
+        failures, found = scratch.keep_and_measure(transient_failures(recorded), pairs=F.count("*"))
+        if content.fetcher:
+            attempts = content.ask(failures, transaction, scratch, again=True)
+        else:
+            own = narrow_to(recorded, failures, key, found["pairs"])
+            attempts = superseding(later_attempts(failures, own), own)
+            attempts = transaction.append(FETCH_ATTEMPTS, attempts)
+        calls = attempts.groupBy(*key).agg(F.sum("calls").cast("int").alias("calls_made"))
+        outcomes = scratch.keep(resolve_attempts(attempts).join(calls, key))
+
+        records = transaction.read_near(TOKEN_RECORDS, failures, ["token_id"], found["pairs"])
+        unfetched = records.where(~F.col("ipfs_fetched").eqNullSafe(True))
+        repairs = refreshed_records(unfetched, outcomes.where("ipfs_fetched"))
+        repaired = transaction.upsert(TOKEN_RECORDS, repairs).groupBy(*key).count()
+        return Scratch(warehouse.spark).keep(
+            outcomes.join(repaired, key, "left").select(
+                "ipfs_path",
+                "token_id",
+                "calls_made",
+                "ipfs_fetched",
+                "ipfs_data",
+                "ipfs_error",
+                or_zero("count").alias("records_repaired"),
+            )
+        )

@@ -1,17 +1,26 @@
-"""The quick sync: who holds which token, without asking any content store."""
+"""The quick sync of who holds which token, and the job that later adds what it left out."""
 
 from datetime import datetime
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfleet.operators.enrichment import CONTENT_KEY, resolve_attempts, with_content
+from tallyfleet.operators.joins import lookup, narrow_to
 from tallyfleet.operators.merge.preserve_content import merge_preserving
+from tallyfleet.operators.ordered import top_per_group
+from tallyfleet.operators.stores import with_store
+from tallyfleet.operators.validation import with_validation_errors
 from tallyfleet.plans.checks import JobError
+from tallyfleet.plans.content import Content
 from tallyfleet.plans.fleet import Fleet
-from tallyfleet.plans.records import save_changes
+from tallyfleet.plans.records import rewrite_with_changes
 from tallyfleet.schemas import (
     METADATA_ONLY_ERROR,
     METADATA_ONLY_STATUS,
+    NODE_KEY,
     NODE_TOKENS,
+    RECORD_KEY,
     SOURCE_STATE,
     TOKEN_RECORDS,
 )
@@ -31,12 +40,6 @@ def capture_metadata(
     still reads these databases. The job fails only if there are databases and none can be read.
     """
     spark, report = warehouse.spark, ReportFolder.of_job(warehouse, "metadata_sync")
-    without_content = {
-        "token_status": F.col("token_status") if real_status else F.lit(METADATA_ONLY_STATUS),
-        "ipfs_data": F.lit(None).cast("string"),
-        "ipfs_fetched": F.lit(False),
-        "ipfs_error": F.lit(METADATA_ONLY_ERROR),
-    }
     with Scratch(spark) as scratch, warehouse.transaction() as transaction:
         no_state = empty_table(spark, SOURCE_STATE)
         intake = fleet.open(no_state, scratch, columns=("did", "token_id", "token_status"))
@@ -46,11 +49,70 @@ def capture_metadata(
             report.rows("failed_sources", unreadable.select("db_path", "source_ip", "problem"))
             if failed == found:
                 raise JobError(f"None of the {found} databases could be read.")
-        rows = intake.rows_of(intake.sources).withColumns(without_content)
-        stored = transaction.read(TOKEN_RECORDS)
-        save_changes(transaction, merge_preserving(stored, rows, NODE_TOKENS.key, as_of))
+        stored, rows = transaction.read(TOKEN_RECORDS), intake.rows_of(intake.sources)
+        rewrite_with_changes(transaction, metadata_changes(stored, rows, as_of, real_status))
     return report.figures(
         sources_succeeded=found - failed,
         sources_failed=failed,
         success_rate=100 * (found - failed) / max(found, 1),
     )
+
+
+def metadata_changes(
+    stored: DataFrame, cleaned: DataFrame, as_of: datetime, real_status: bool = False
+) -> DataFrame:
+    """The changes from merging only the token ids and owners of cleaned rows."""
+    without_content = {
+        "token_status": F.col("token_status") if real_status else F.lit(METADATA_ONLY_STATUS),
+        "ipfs_data": F.lit(None).cast("string"),
+        "ipfs_fetched": F.lit(False),
+        "ipfs_error": F.lit(METADATA_ONLY_ERROR),
+    }
+    return merge_preserving(stored, cleaned.withColumns(without_content), NODE_TOKENS.key, as_of)
+
+
+def is_stub() -> Column:
+    """Whether a record has only what a metadata-only sync gave it. No other job fills it in."""
+    return (
+        (F.col("token_status") == METADATA_ONLY_STATUS)
+        & F.isnull("updated_at")
+        & F.isnull("ipfs_path")
+        & ~F.col("ipfs_fetched").eqNullSafe(True)
+    )
+
+
+def complete_stubs(warehouse: Warehouse, fleet: Fleet, content: Content) -> DataFrame:
+    """Fill each stub from its node's newest row for the token, and return the filled records.
+
+    A stub keeps its id and sync time, and takes everything else, even a failed fetch. Only the
+    winning rows are enriched. The report says how many stubs were filled and how many remain.
+    """
+    with Scratch(warehouse.spark) as scratch, warehouse.transaction() as transaction:
+        stubs, found = scratch.keep_and_measure(
+            transaction.read(TOKEN_RECORDS).where(is_stub()).select("id", "synced_at", *RECORD_KEY),
+            stubs=F.count("*"),
+        )
+        winners = scratch.keep(_newest_rows(fleet, stubs, found["stubs"], scratch))
+        attempts = content.attempts_for(winners, transaction, scratch)
+        outcomes = resolve_attempts(narrow_to(attempts, winners, CONTENT_KEY, found["stubs"]))
+        prepared = with_validation_errors(with_content(winners, outcomes))
+        filled = lookup(stubs, prepared, RECORD_KEY, "inner").select(*TOKEN_RECORDS.columns)
+        filled = transaction.upsert(TOKEN_RECORDS, filled)
+    count, report = filled.count(), ReportFolder.of_job(warehouse, "complete_stubs")
+    report.figures(stubs_filled=count, stubs_remaining=found["stubs"] - count)
+    return filled
+
+
+def _newest_rows(fleet: Fleet, stubs: DataFrame, stub_count: int, scratch: Scratch) -> DataFrame:
+    """The newest cleaned row for each stub's key, the first on ties, with its store."""
+    intake = fleet.open(empty_table(stubs.sparkSession, SOURCE_STATE), scratch)
+    concerned = intake.sources.join(stubs.select(*NODE_KEY).distinct(), list(NODE_KEY), "left_semi")
+    sources, found = scratch.keep_and_measure(
+        with_store(concerned, fleet.fs_entries, fleet.layout).where(F.isnull("problem")),
+        sources=F.count("*"),
+    )
+    rows = intake.clean(narrow_to(intake.raw_rows, sources, ["db_path"], found["sources"]), sources)
+    rows = narrow_to(rows, stubs, RECORD_KEY, stub_count)
+    newest = top_per_group(rows, RECORD_KEY, [F.desc_nulls_last("updated_at"), *NODE_TOKENS.key], 1)
+    keys = stubs.select(*RECORD_KEY).distinct()
+    return newest.drop("place").join(keys, list(RECORD_KEY), "left_semi")

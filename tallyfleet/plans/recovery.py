@@ -12,6 +12,7 @@ from tallyfleet.plans.fleet import Fleet
 from tallyfleet.plans.maintenance import clean_up, purge_lock_errors
 from tallyfleet.plans.sync import sync
 from tallyfleet.schemas import NODE_KEY, RECORD_KEY, TOKEN_RECORDS
+from tallyfleet.sources.scratch import Scratch
 from tallyfleet.sources.warehouse import Warehouse
 
 
@@ -57,11 +58,15 @@ def retry_lock_errors(
     """Purge the lock errors, sync, and return each purged record with the fate of its key.
 
     The `outcome` is 'fetched', 'locked' again, 'failed' otherwise, or 'gone'. The state is not
-    reset, so a record stays gone until its database changes or the tables are cleaned up.
+    reset, so a record stays gone until its database changes or the tables are cleaned up. With
+    a fetcher the stores are asked again for the purged tokens, and their answers replace the locks.
     """
     is_locked = is_lock_error(F.col("ipfs_error"))
     purged = warehouse.read(TOKEN_RECORDS).where(is_locked)
     counts = purge_lock_errors(warehouse, confirmed=confirmed)
+    if content.fetcher:
+        with Scratch(warehouse.spark) as scratch, warehouse.transaction() as transaction:
+            content.ask(purged, transaction, scratch, again=True)
     sync(warehouse, fleet, content, as_of)
     fate = (
         F.when(F.bool_or("ipfs_fetched"), "fetched")
@@ -73,6 +78,6 @@ def retry_lock_errors(
         .groupBy(*RECORD_KEY)
         .agg(fate.alias("fate"))
     )
-    return lookup(purged, fates, RECORD_KEY).select(
+    return lookup(purged, fates, RECORD_KEY, row_key=TOKEN_RECORDS.key).select(
         "id", *NODE_KEY, "token_id", "db_path", F.coalesce("fate", F.lit("gone")).alias("outcome")
     )

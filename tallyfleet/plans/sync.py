@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from tallyfleet.functions.numbers import total
 from tallyfleet.operators import sessions
-from tallyfleet.operators.enrichment import resolve_attempts, with_content
-from tallyfleet.operators.joins import can_narrow, narrow_to
+from tallyfleet.operators.joins import can_narrow
 from tallyfleet.operators.merge.newest_wins import merge_newest
 from tallyfleet.operators.state import state_from_rows, with_empty_sources
 from tallyfleet.operators.stores import with_store
-from tallyfleet.operators.validation import with_validation_errors
 from tallyfleet.plans.checks import verify_state
 from tallyfleet.plans.content import Content
 from tallyfleet.plans.fleet import Fleet, Intake
+from tallyfleet.plans.metadata_sync import metadata_changes
+from tallyfleet.plans.preparation import Preparation
 from tallyfleet.plans.records import save_changes
 from tallyfleet.schemas import (
     NODE_KEY,
@@ -34,7 +34,7 @@ from tallyfleet.schemas import (
 from tallyfleet.sources.exports import ReportFolder
 from tallyfleet.sources.scratch import Scratch
 from tallyfleet.sources.tables import empty_table
-from tallyfleet.sources.warehouse import Warehouse
+from tallyfleet.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +62,7 @@ def sync(
     waves: int = 1,
     should_stop: Callable[[int], bool] = lambda waves_done: False,
     remember_empty: bool = False,
+    fall_back: bool = False,
 ) -> SyncResult:
     """Clean, enrich, validate and merge the rows of every new or changed database.
 
@@ -72,6 +73,9 @@ def sync(
 
     A source that gives no rows saves no state and is read again next time, unless
     `remember_empty` is set. One that cannot be read is reported and stops nothing.
+
+    With `fall_back`, neither does a source whose enrichment breaks down. Its token ids and
+    owners are merged without content, it is reported as failed, and the next run tries it again.
     """
     if waves < 1:
         raise ValueError("A sync needs at least one wave.")
@@ -84,11 +88,12 @@ def sync(
             pending=F.count_if("needs_sync"),
         )
         intake = replace(intake, sources=_with_wave(sources, waves))
-        run = _Run(warehouse, intake, measured["pending"], as_of or datetime.now(UTC), started)
+        as_of = as_of or datetime.now(UTC)
+        run = _Run(warehouse, scratch, intake, measured["pending"], as_of, started)
         opened = run.open_sessions()
         try:
             while run.waves_done < waves and not should_stop(run.waves_done):
-                run.commit_next_wave(content, remember_empty)
+                run.commit_next_wave(content, remember_empty, fall_back)
         except BaseException as failure:
             ending = sessions.FAILED if isinstance(failure, Exception) else sessions.INTERRUPTED
             run.finish(opened, ending, f"{type(failure).__name__}: {failure}")
@@ -116,11 +121,13 @@ class _Run:
     """The steps of one sync run, and what its waves have committed so far."""
 
     warehouse: Warehouse
+    scratch: Scratch
     intake: Intake
     pending_sources: int
     as_of: datetime
     started: float
     changes: list[DataFrame] = field(default_factory=list)
+    broken: list[DataFrame] = field(default_factory=list)
     states: list[DataFrame] = field(default_factory=list)
 
     @property
@@ -132,36 +139,42 @@ class _Run:
             running = sessions.new_sessions(self.intake.sources, uuid.uuid4().hex, self.as_of)
             return transaction.upsert(SESSIONS, running)
 
-    def commit_next_wave(self, content: Content, remember_empty: bool) -> None:
+    def commit_next_wave(self, content: Content, remember_empty: bool, fall_back: bool) -> None:
         started = time.monotonic()
         in_wave = (F.col("wave") == self.waves_done) & F.col("problem").isNull()
         sources = self.intake.sources.where(in_wave)
         with Scratch(self.warehouse.spark) as scratch, self.warehouse.transaction() as transaction:
-            prepared, measured = scratch.keep_and_measure(
-                self._prepare(sources, content, scratch), rows=F.count("*")
-            )
-            if can_narrow(measured["rows"]):
-                near = (prepared, RECORD_KEY, measured["rows"])
+            prepare = Preparation(self.intake, self.pending_sources, content, transaction, scratch)
+            prepared = (prepare.all_but_broken if fall_back else prepare.all_or_fail)(sources)
+            if can_narrow(prepared.row_count):
+                near = (prepared.rows, RECORD_KEY, prepared.row_count)
             else:
                 near = (sources, NODE_KEY, self.pending_sources)
             stored = transaction.read_near(TOKEN_RECORDS, *near)
-            merged = merge_newest(stored, prepared, NODE_TOKENS.key, self.as_of)
-            changes = save_changes(transaction, merged)
+            merged = merge_newest(stored, prepared.rows, NODE_TOKENS.key, self.as_of)
+            changes, broken = [save_changes(transaction, merged)], []
+
+            if fall_back and not prepared.broken.isEmpty():
+                broken = [self.scratch.keep(prepared.broken)]
+                fallen = sources.join(broken[0], "db_path", "left_semi")
+                sources = sources.join(broken[0], "db_path", "left_anti")
+                changes.append(self._save_metadata(transaction, fallen, prepare.cleaned(fallen)))
 
-            pace = (time.monotonic() - started) / max(measured["rows"], 1)
-            state = state_from_rows(prepared, self.as_of, pace)
+            pace = (time.monotonic() - started) / max(prepared.row_count, 1)
+            state = state_from_rows(prepared.rows, self.as_of, pace)
             if remember_empty:
                 state = with_empty_sources(state, sources, self.as_of)
             state = transaction.upsert(SOURCE_STATE, state)
-        self.changes.append(changes)
+        self.changes += changes
+        self.broken += broken
         self.states.append(state)
-        log.info("Committed wave %d with %d rows", self.waves_done, measured["rows"])
+        log.info("Committed wave %d with %d rows", self.waves_done, prepared.row_count)
         verify_state(self.warehouse, state)
 
     def finish(self, opened: DataFrame, status: str, failure: str | None = None) -> SyncResult:
         """Close the sessions with what was committed, and write the run's report."""
         spark, seconds = self.warehouse.spark, time.monotonic() - self.started
-        sources = self.intake.sources.withColumn("handled", F.col("wave") < self.waves_done)
+        sources = self._sources_at_end()
         saved = reduce(DataFrame.unionByName, self.states or [empty_table(spark, SOURCE_STATE)])
         end_time = self.as_of + timedelta(seconds=seconds)
         closed = sessions.close_from_sources(opened, sources, saved, status, end_time, failure)
@@ -187,10 +200,17 @@ class _Run:
         changes = reduce(DataFrame.unionByName, self.changes, unchanged)
         return SyncResult(status, changes, report, figures, folder.path)
 
-    def _prepare(self, sources: DataFrame, content: Content, scratch: Scratch) -> DataFrame:
-        """The sources' rows, ready to merge. If they are few, the rest is never shuffled."""
-        raw_rows = narrow_to(self.intake.raw_rows, sources, ["db_path"], self.pending_sources)
-        rows = self.intake.clean(raw_rows, sources)
-        attempts = content.attempts_for(rows, scratch)
-        attempts = narrow_to(attempts, sources, ["ipfs_path"], self.pending_sources)
-        return with_validation_errors(with_content(rows, resolve_attempts(attempts)))
+    def _save_metadata(
+        self, transaction: Transaction, sources: DataFrame, rows: DataFrame
+    ) -> DataFrame:
+        stored = transaction.read_near(TOKEN_RECORDS, sources, NODE_KEY, self.pending_sources)
+        return save_changes(transaction, metadata_changes(stored, rows, self.as_of))
+
+    def _sources_at_end(self) -> DataFrame:
+        """All sources, whether each was `handled`, and a `problem` for those that fell back."""
+        sources = self.intake.sources.withColumn("handled", F.col("wave") < self.waves_done)
+        if not self.broken:
+            return sources
+        reasons = reduce(DataFrame.union, self.broken).toDF("db_path", "reason")
+        problem = F.coalesce("problem", F.concat(F.lit("only metadata was saved: "), "reason"))
+        return sources.join(reasons, "db_path", "left").withColumn("problem", problem)
