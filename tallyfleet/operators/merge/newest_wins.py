@@ -46,19 +46,22 @@ def merge_newest(
         STORED_COLUMNS,
         only_if=newest_at > F.col("oldest_stored"),
     )
+    version = F.coalesce(F.when(old.isNull(), F.col("first.undated")), "newest")
     return matched.where(old.isNull() | (newest_at > old.updated_at)).select(
-        *newest_record(old.isNull(), synced_at)
+        *versioned_record(version, old.isNull(), synced_at)
     )
 
 
-def newest_digest(incoming: DataFrame, order: Sequence[str]) -> DataFrame:
+def newest_digest(incoming: DataFrame, order: Sequence[str], *carried: str) -> DataFrame:
     """Per key, the `first` row's origin and the `newest` version, the earliest on ties.
 
-    A first row without `updated_at` can never be replaced, so its version is kept as well.
+    A first row without `updated_at` can never be replaced, so its version is kept as well. Each
+    of these rows also has the `carried` columns.
     """
     position, updated_at = F.struct(*order), F.col("updated_at")
-    version = F.struct(*VERSION_COLUMNS)
-    first = F.struct(*ORIGIN_COLUMNS, F.when(updated_at.isNull(), version).alias("undated"))
+    version = F.struct(*VERSION_COLUMNS, *carried)
+    undated = F.when(updated_at.isNull(), version).alias("undated")
+    first = F.struct(*ORIGIN_COLUMNS, *carried, undated)
     newest_first = F.when(updated_at.isNotNull(), F.struct(-F.unix_micros(updated_at), position))
     return incoming.groupBy(slot(position), *NODE_KEY).agg(
         F.min_by(first, position).alias("first"),
@@ -66,12 +69,11 @@ def newest_digest(incoming: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def newest_record(from_scratch: Column, synced_at: datetime) -> list[Column]:
-    """The record that a matched `newest_digest` leaves: built from scratch, or `old` updated."""
-    old, first, newest = F.col("old"), F.col("first"), F.col("newest")
-    version = F.coalesce(F.when(from_scratch, first.undated), newest)
+def versioned_record(version: Column, new_origin: Column, synced_at: datetime) -> list[Column]:
+    """A matched `newest_digest`'s record with `version`, and with its first row's origin or not."""
+    old, first = F.col("old"), F.col("first")
     return change_columns(
         synced_at=F.when(old.isNull(), instant(synced_at)).otherwise(old.synced_at),
-        **{name: F.when(from_scratch, first[name]).otherwise(old[name]) for name in ORIGIN_COLUMNS},
+        **{name: F.when(new_origin, first[name]).otherwise(old[name]) for name in ORIGIN_COLUMNS},
         **{name: version[name] for name in VERSION_COLUMNS},
     )

@@ -1,8 +1,7 @@
 """Reading folders of text log files as a table of numbered lines."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tallyfleet.functions.paths import parent_folder
 from tallyfleet.operators.ordered import running_count, with_running
@@ -14,14 +13,12 @@ def read_log_files(
     spark: SparkSession, folder: str, pattern: str = "*.log", source_ip: str | None = None
 ) -> DataFrame:
     """The files below `folder` whose names match the glob `pattern`, as `log_lines`."""
-    return number_lines(text_lines(spark.read, folder, pattern), source_ip)
+    return _number_lines(_text_lines(spark, folder, pattern), source_ip)
 
 
-def text_lines(
-    reader: DataFrameReader | DataStreamReader, folder: str, pattern: str = "*.log"
-) -> DataFrame:
+def _text_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The lines of the matching files, each with its file and the split it was read from."""
-    lines = reader.options(pathGlobFilter=pattern, recursiveFileLookup=True).text(folder)
+    lines = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True).text(folder)
     # The path comes as a URI, in which a plus sign is itself and not a space.
     address = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return lines.select(
@@ -31,8 +28,8 @@ def text_lines(
     )
 
 
-def number_lines(lines: DataFrame, source_ip: str | None = None) -> DataFrame:
-    """Turn `text_lines`, still in the order in which they were read, into `log_lines`.
+def _number_lines(lines: DataFrame, source_ip: str | None) -> DataFrame:
+    """Turn the lines, still in the order in which they were read, into `log_lines`.
 
     Spark reads a large file in several splits, each in order. So a line's number is its place
     in its split plus the lengths of the splits before. Without `source_ip`, each folder of

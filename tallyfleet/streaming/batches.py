@@ -6,6 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyfleet.functions.error_summary import LAST_ERRORS
 from tallyfleet.functions.numbers import percent
+from tallyfleet.functions.text import is_longer
+from tallyfleet.operators.joins import lookup, narrow_to
 from tallyfleet.operators.ordered import top_per_group
 from tallyfleet.operators.runs import distinct_batches, run_totals
 from tallyfleet.operators.sessions import BATCH_ORDER
@@ -19,6 +21,8 @@ MIN_ANNOUNCED_RECORDS = 1000
 # A session's error list takes no more than this many, and these types call for an alert.
 MAX_KEPT_ERRORS = 1000
 ALERT_TYPES = ("database", "system", "connection")
+# An alert shows this many characters of its message.
+MAX_ALERT_LENGTH = 500
 
 ERROR_FIELDS = (*BATCH_ORDER, "error_type", "error_message")
 ERROR_DDL = ", ".join(f"{name}: {BATCH_RESULTS.types[name]}" for name in ERROR_FIELDS)
@@ -41,6 +45,14 @@ SESSION_ERRORS = Table(
     {"session_id": "string", "errors": f"array<struct<{ERROR_DDL}>>"},
     key=("session_id",),
 )
+ERROR_ALERTS = Table(
+    "error_alerts",
+    BATCH_RESULTS.types_of(BATCH_RESULTS.key)
+    | {"source_ip": "string"}
+    | BATCH_RESULTS.types_of(["finished_at", "error_type"])
+    | {"message": "string"},
+    key=BATCH_RESULTS.key,
+)
 
 
 def announce_completions(
@@ -112,3 +124,30 @@ def last_session_errors(tables: Tables) -> DataFrame:
         .select("session_id", (F.col("first_no") + F.col("index")).alias("error_no"), "error.*")
         .withColumn("needs_alert", F.col("error_type").isin(*ALERT_TYPES))
     )
+
+
+def raise_error_alerts(
+    batch_results: DataFrame, sink: Sink, sync_sessions: DataFrame
+) -> StreamingQuery:
+    """Add one alert to `ERROR_ALERTS` for each database, system or connection error, at once.
+
+    A repeated report raises none, however late it comes. The machine is that of the batch's
+    session, and null if `sync_sessions` does not have it.
+    """
+    text = F.col("error_message")
+    shortened = F.concat(F.substring(text, 1, MAX_ALERT_LENGTH), F.lit("..."))
+    errors = batch_results.where(F.col("error_type").isin(*ALERT_TYPES)).select(
+        *BATCH_RESULTS.key,
+        "finished_at",
+        "error_type",
+        F.when(is_longer("error_message", MAX_ALERT_LENGTH), shortened)
+        .otherwise(text)
+        .alias("message"),
+    )
+
+    def apply(transaction: Transaction, new: DataFrame, count: int) -> None:
+        sessions = narrow_to(sync_sessions, new, ["session_id"], count)
+        machines = sessions.select("session_id", "source_ip")
+        transaction.append(ERROR_ALERTS, lookup(new, machines, ["session_id"]))
+
+    return sink.commit(first_deliveries(errors, BATCH_RESULTS.key), apply)

@@ -8,20 +8,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyfleet.operators.joins import lookup
 from tallyfleet.operators.merge.matching import match_stored, slot_token_id
-from tallyfleet.operators.merge.newest_wins import STORED_COLUMNS, newest_digest, newest_record
+from tallyfleet.operators.merge.newest_wins import (
+    STORED_COLUMNS,
+    VERSION_COLUMNS,
+    newest_digest,
+    versioned_record,
+)
 from tallyfleet.plans.records import save_changes
-from tallyfleet.schemas import RECORD_FEED, RECORD_KEY, TOKEN_RECORDS, Table
+from tallyfleet.schemas import NODE_KEY, RECORD_FEED, RECORD_KEY, TOKEN_RECORDS, Table
 from tallyfleet.sources.warehouse import Tables, Transaction
 from tallyfleet.streaming.repeats import first_deliveries
 from tallyfleet.streaming.sink import Sink
 
-# The records that the feed has written: whether it created them, with which version, and for
-# one without a token id, from which slot.
+FED_VERSION = (*VERSION_COLUMNS, "feed_id")
+VERSION_DDL = ", ".join(f"{name}: {RECORD_FEED.types[name]}" for name in FED_VERSION)
+
+# What the feed must know of the records that it has written, to place a late row:
+FEED_NOTES = {
+    # the row that created the record, if the feed did;
+    "first_feed_id": "bigint",
+    # the row that gave it its version, and that version's time;
+    "version_feed_id": "bigint",
+    "fed_version": "timestamp",
+    # and only while an undated first row holds it, the version that would win otherwise.
+    "held_back": f"struct<{VERSION_DDL}>",
+}
+# `keyless` is the slot of a record without a token id.
 FED_RECORDS = Table(
     "fed_records",
-    TOKEN_RECORDS.types_of(["id", *RECORD_KEY])
-    | {"created_by_feed": "boolean", "fed_version": "timestamp", "keyless": "string"},
+    TOKEN_RECORDS.types_of(["id", *RECORD_KEY]) | FEED_NOTES | {"keyless": "string"},
     key=("id",),
+    bucket_keys=NODE_KEY,
 )
 
 
@@ -41,23 +58,27 @@ def merge_records(
 ) -> StreamingQuery:
     """Keep the central table as if the feed so far had been merged in `feed_id` order.
 
-    Spark's state holds each key's digest of the whole feed, so neither the order of arrival
-    nor redeliveries matter. New records are dated `as_of`, or else by the clock.
+    The stream has no state. Each micro-batch is digested on its own and compared with the
+    `feed_id`s noted in `FED_RECORDS`, so neither the order of arrival nor redeliveries matter.
+    New records are dated `as_of`, or else by the clock.
     """
 
     def apply(transaction: Transaction, digest: DataFrame, key_count: int) -> None:
         changes = _feed_changes(transaction, digest, key_count, as_of or datetime.now(UTC))
         written = save_changes(transaction, changes)
-        origins = written.withColumnRenamed("updated_at", "fed_version")
-        transaction.upsert(FED_RECORDS, origins.select(*FED_RECORDS.columns))
+        notes = written.withColumnRenamed("updated_at", "fed_version")
+        transaction.upsert(FED_RECORDS, notes.select(*FED_RECORDS.columns))
+
+    def digest_of(batch: DataFrame) -> DataFrame:
+        return newest_digest(batch, RECORD_FEED.key, "feed_id")
 
-    return sink.commit(newest_digest(record_feed, RECORD_FEED.key), apply)
+    return sink.commit(record_feed, apply, prepare=digest_of)
 
 
 def fed_records(tables: Tables) -> DataFrame:
     """The records that `merge_records` has inserted or updated, with `created_by_feed`."""
-    origins = tables.read(FED_RECORDS).select("id", "created_by_feed")
-    return tables.read(TOKEN_RECORDS).join(origins, "id")
+    created = F.col("first_feed_id").isNotNull().alias("created_by_feed")
+    return tables.read(TOKEN_RECORDS).join(tables.read(FED_RECORDS).select("id", created), "id")
 
 
 def _feed_changes(
@@ -65,24 +86,44 @@ def _feed_changes(
 ) -> DataFrame:
     """Like a batch merge, except that the feed may correct what it wrote itself.
 
-    A late row can turn out to be its key's first, or to win a tie. So a record that still has
-    the version which the feed gave it follows the digest, whether or not that is newer.
+    A late row can turn out to be its key's first, or to win a tie. That changes a record only
+    while it still has the version which the feed gave it.
     """
-    keys = digest.withColumn("token_id", slot_token_id())
-    fed = tables.read_near(FED_RECORDS, keys, RECORD_KEY, key_count)
-    stored = tables.read_near(TOKEN_RECORDS, keys, RECORD_KEY, key_count)
-    stored = stored.join(fed.select("id", "created_by_feed", "fed_version"), "id", "left")
-    applied = fed.select(F.col("keyless").alias("slot")).dropna()
-    unseen = lookup(digest, applied, ["slot"], "left_anti")
-
-    old = F.col("old")
-    as_fed = old.created_by_feed.isNotNull() & old.fed_version.eqNullSafe(old.updated_at)
+    old, first, newest, known = map(F.col, ("old", "first", "newest", "known"))
+    as_fed = old.fed_version.eqNullSafe(old.updated_at)
+    is_own = old.isNull() | (as_fed & old.first_feed_id.isNotNull())
+    is_first = old.isNull() | (is_own & (first.feed_id < old.first_feed_id))
+    is_dated = old.updated_at.isNotNull()
+    current = F.struct(
+        *(old[name].alias(name) for name in VERSION_COLUMNS),
+        F.when(as_fed, old.version_feed_id).alias("feed_id"),
+    )
+    wins_tie = (newest.updated_at == known.updated_at) & (newest.feed_id < known.feed_id)
+    wins = (newest.isNotNull() & known.isNull()) | (newest.updated_at > known.updated_at) | wins_tie
+    undated, best = F.col("undated"), F.col("best")
     return (
-        match_stored(unseen, stored, [*STORED_COLUMNS, "created_by_feed", "fed_version"])
-        .where(old.isNull() | as_fed | (F.col("newest.updated_at") > old.updated_at))
+        _match_with_notes(tables, digest, key_count)
+        .withColumn("known", F.when(is_dated, current).otherwise(old.held_back))
+        .where(is_first | (wins & (is_own | is_dated)))
+        .withColumn("best", F.when(wins, newest).otherwise(known))
+        .withColumn("undated", F.when(is_first, first.undated).when(~is_dated, current))
+        .withColumn("version", F.coalesce(undated, best))
         .select(
-            *newest_record(old.isNull() | (as_fed & old.created_by_feed), synced_at),
+            *versioned_record(F.col("version"), is_first, synced_at),
+            F.when(is_first, first.feed_id).otherwise(old.first_feed_id).alias("first_feed_id"),
+            F.col("version.feed_id").alias("version_feed_id"),
+            F.when(undated.isNotNull(), best).alias("held_back"),
             F.when(slot_token_id().isNull(), F.col("slot")).alias("keyless"),
-            (old.isNull() | old.created_by_feed.eqNullSafe(True)).alias("created_by_feed"),
         )
     )
+
+
+def _match_with_notes(tables: Tables, digest: DataFrame, key_count: int) -> DataFrame:
+    """`match_stored` with the feed's notes, leaving out keyless rows that were applied before."""
+    keys = digest.withColumn("token_id", slot_token_id())
+    fed = tables.read_near(FED_RECORDS, keys, RECORD_KEY, key_count)
+    stored = tables.read_near(TOKEN_RECORDS, keys, RECORD_KEY, key_count)
+    stored = stored.join(fed.select("id", *FEED_NOTES), "id", "left")
+    applied = fed.select(F.col("keyless").alias("slot")).dropna()
+    unseen = lookup(digest, applied, ["slot"], "left_anti")
+    return match_stored(unseen, stored, sorted({*STORED_COLUMNS, *VERSION_COLUMNS, *FEED_NOTES}))

@@ -1,6 +1,7 @@
 """The stream of raw rows from the nodes' databases."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyfleet.operators.cleaning import clean_rows
@@ -15,7 +16,9 @@ from tallyfleet.operators.joins import narrow_to
 from tallyfleet.operators.stores import with_store
 from tallyfleet.operators.validation import with_validation_errors
 from tallyfleet.schemas import NODE_KEY, NODE_TOKENS, TOKEN_COLUMNS, TOKEN_RECORDS, Table
+from tallyfleet.sources.partitions import scan_folders, touched_buckets, write_partitioned
 from tallyfleet.sources.scratch import Scratch
+from tallyfleet.sources.tables import conform
 from tallyfleet.sources.warehouse import Transaction
 from tallyfleet.streaming.sink import Sink
 
@@ -32,6 +35,12 @@ PREPARED_ROWS = Table(
     NODE_TOKENS.types_of(NODE_TOKENS.key) | TOKEN_RECORDS.types_of(PREPARED_VALUES),
     key=NODE_TOKENS.key,
 )
+OUTCOMES = Table(
+    "outcomes",
+    TOKEN_RECORDS.types_of([*CONTENT_KEY, *CONTENT_COLUMNS]),
+    key=CONTENT_KEY,
+    bucket_keys=("ipfs_path",),
+)
 
 
 def ingest_source_rows(
@@ -44,12 +53,19 @@ def ingest_source_rows(
     """Clean, enrich and validate the arriving rows of new or changed databases, each once.
 
     They are appended to `PREPARED_ROWS`. The other tables are taken as they are at the start.
+    That is also when the attempts are resolved; a micro-batch reads only its stores' buckets.
     """
+    spark = node_tokens.sparkSession
+    scratch = Scratch(spark)
+    pending = with_sync_verdict(find_sources(fs_entries), processed_dbs).where("needs_sync")
+    sources, found = scratch.keep_and_measure(with_store(pending, fs_entries), sources=F.count("*"))
+    attempts = narrow_to(fetch_attempts, sources, ["ipfs_path"], found["sources"])
+    folder = scratch.child(OUTCOMES.name)
+    write_partitioned(spark, OUTCOMES, conform(resolve_attempts(attempts), OUTCOMES), folder)
 
     def apply(transaction: Transaction, rows: DataFrame, row_count: int) -> None:
-        outcomes = resolve_attempts(narrow_to(fetch_attempts, rows, CONTENT_KEY, row_count))
+        near = scan_folders(spark, OUTCOMES, [folder], touched_buckets(OUTCOMES, rows, CONTENT_KEY))
+        outcomes = narrow_to(near, rows, CONTENT_KEY, row_count)
         transaction.append(PREPARED_ROWS, with_validation_errors(with_content(rows, outcomes)))
 
-    pending = with_sync_verdict(find_sources(fs_entries), processed_dbs).where("needs_sync")
-    sources = Scratch(node_tokens.sparkSession).keep(with_store(pending, fs_entries))
     return sink.commit(clean_rows(node_tokens, sources), apply)

@@ -1,16 +1,22 @@
 """Streams of log lines."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyfleet.functions.times import floor_time, seconds_between
+from tallyfleet.functions.times import floor_time
 from tallyfleet.logs.lines import is_log_of, parse_lines, timed_progress
 from tallyfleet.logs.performance import rate_statistics
+from tallyfleet.operators.joins import lookup
+from tallyfleet.operators.python_tasks import expand_rows
+from tallyfleet.plans.log_collection import load_new_lines
 from tallyfleet.schemas import LOG_LINES, Table
-from tallyfleet.sources.log_files import number_lines, text_lines
-from tallyfleet.sources.tables import HOWEVER_LATE
-from tallyfleet.sources.warehouse import Transaction
+from tallyfleet.sources.scratch import Scratch
+from tallyfleet.sources.warehouse import Tables, Transaction
 from tallyfleet.streaming.sink import Sink
 
 ALERT_INTERVAL_SECONDS = 300
@@ -26,8 +32,8 @@ HOURLY_RATES = Table(
     },
     key=("hour_start",),
 )
-PROGRESS_ALERTS = Table(
-    "progress_alerts",
+PROGRESS_FACTS = Table(
+    "progress_facts",
     {
         "log_path": "string",
         "line_no": "bigint",
@@ -39,21 +45,22 @@ PROGRESS_ALERTS = Table(
     },
     key=LOG_LINES.key,
 )
-LAST_ALERTS = Table("last_alerts", {"log_path": "string", "sent_at": "timestamp"}, ("log_path",))
+PROGRESS_ALERTS = Table(
+    "progress_alerts", PROGRESS_FACTS.types | {"withdrawn": "boolean"}, key=LOG_LINES.key
+)
+# Each log's last alert, and the last line that was judged.
+LAST_ALERTS = Table(
+    "last_alerts",
+    {"log_path": "string", "sent_at": "timestamp", "last_line_no": "bigint"},
+    key=("log_path",),
+)
 
 
 def collect_log_files(
     folder: str, sink: Sink, pattern: str = "*.log", source_ip: str | None = None
 ) -> StreamingQuery:
-    """Add the lines of each text log that is shipped to `folder` to the warehouse's `log_lines`.
-
-    Every file is read once, so it must be complete when it appears there.
-    """
-    return sink.commit(
-        text_lines(sink.warehouse.spark.readStream.options(**HOWEVER_LATE), folder, pattern),
-        lambda transaction, lines, _: transaction.append(LOG_LINES, lines),
-        prepare=lambda lines: number_lines(lines, source_ip),
-    )
+    """Follow the text logs below `folder` as they grow and rotate. See `load_new_lines`."""
+    return sink.repeat(lambda: load_new_lines(sink.warehouse, folder, pattern, source_ip))
 
 
 def tail_main_logs(log_lines: DataFrame, sink: Sink) -> StreamingQuery:
@@ -73,38 +80,88 @@ def send_progress_alerts(
 ) -> StreamingQuery:
     """Add a progress line to `PROGRESS_ALERTS` if its log's last alert is long enough ago.
 
-    An alert cannot be taken back, so lines are judged in order within a micro-batch, and
-    micro-batches in the order of their arrival.
+    Lines count in the order of their numbers, however they arrive. A log that gets a line late
+    is judged again from its stored facts: alerts that have become due are added, and those
+    that no longer are get `withdrawn`. Read the valid ones with `progress_alerts`.
     """
 
-    def apply(transaction: Transaction, progress: DataFrame, count: int) -> None:
-        last_alerts = transaction.read_near(LAST_ALERTS, progress, LAST_ALERTS.key, count)
-        due = throttle(progress, last_alerts, interval_seconds)
-        sent = transaction.append(PROGRESS_ALERTS, due)
-        last_sent = sent.groupBy("log_path").agg(F.max("logged_at").alias("sent_at"))
-        transaction.upsert(LAST_ALERTS, last_sent)
+    def apply(transaction: Transaction, arrived: DataFrame, count: int) -> None:
+        with Scratch(transaction.spark) as scratch:
+            _judge(transaction, arrived, count, interval_seconds, scratch)
+
+    return sink.commit(timed_progress(log_lines), apply, prepare=_first_of_each_second)
 
-    return sink.commit(timed_progress(log_lines), apply)
 
+def progress_alerts(tables: Tables) -> DataFrame:
+    """The notifications of `send_progress_alerts` that stand."""
+    return _standing(tables.read(PROGRESS_ALERTS))
 
-def throttle(progress: DataFrame, last_alerts: DataFrame, interval_seconds: int) -> DataFrame:
-    """The progress facts that come at least the interval after the last one chosen in their log.
 
-    That choice is sequential, but only the first line with a given second can ever be chosen.
-    So however many lines a daily log has, at most 86,400 of them reach the sequential step.
+def throttle(facts: DataFrame, interval_seconds: int) -> DataFrame:
+    """The facts that come at least the interval after the last one chosen, or after `sent_at`.
+
+    That choice is sequential, so each log's facts are streamed past a mark in line order. They
+    are one per second of the log at most, and no list of them is ever built.
     """
-    fact = F.struct(*PROGRESS_ALERTS.columns[1:])
-
-    def choose(chosen: Column, candidate: Column) -> Column:
-        last_sent = F.coalesce(F.try_element_at(chosen, F.lit(-1)).logged_at, "sent_at")
-        too_soon = seconds_between(last_sent, candidate.logged_at) < max(interval_seconds, 1)
-        return F.when(too_soon, chosen).otherwise(F.concat(chosen, F.array(candidate)))
-
-    return (
-        progress.groupBy("log_path", "logged_at")
-        .agg(F.min(fact).alias("fact"))
-        .groupBy("log_path")
-        .agg(F.sort_array(F.collect_list("fact")).alias("facts"))
-        .join(last_alerts, "log_path", "left")
-        .select("log_path", F.inline(F.aggregate("facts", F.slice("facts", 1, 0), choose)))
+
+    def choose(rows: Iterator[dict]) -> Iterator[tuple]:
+        for _, log in groupby(rows, itemgetter("log_path")):
+            chosen = None
+            for fact in log:
+                mark = fact["mark"] if chosen is None else chosen
+                if mark is None or fact["second"] - mark >= max(interval_seconds, 1):
+                    chosen = fact["second"]
+                    yield fact["log_path"], fact["line_no"]
+
+    seconds = F.unix_seconds("logged_at").alias("second"), F.unix_seconds("sent_at").alias("mark")
+    in_order = facts.select(*LOG_LINES.key, *seconds).repartition("log_path")
+    in_order = in_order.sortWithinPartitions(*LOG_LINES.key)
+    due = expand_rows(in_order, choose, "log_path string, line_no bigint")
+    return facts.join(due, list(LOG_LINES.key), "left_semi").select(*PROGRESS_FACTS.columns)
+
+
+def _judge(
+    transaction: Transaction, arrived: DataFrame, count: int, interval: int, scratch: Scratch
+) -> None:
+    is_late, key = F.col("is_late"), list(LOG_LINES.key)
+    logs, found = scratch.keep_and_measure(
+        arrived.groupBy("log_path")
+        .agg(F.min("line_no").alias("lowest"), F.max("line_no").alias("highest"))
+        .join(transaction.read_near(LAST_ALERTS, arrived, ["log_path"], count), "log_path", "left")
+        .withColumn("is_late", (F.col("lowest") <= F.col("last_line_no")).eqNullSafe(True))
+        .withColumn("sent_at", F.when(~is_late, F.col("sent_at"))),
+        late=F.count_if(is_late),
+    )
+
+    def of_late_logs(table: Table) -> DataFrame:
+        rows = transaction.read_near(table, logs.where(is_late), ["log_path"], found["late"])
+        rows = lookup(rows, logs.where(is_late), ["log_path"], "left_semi")
+        return rows if found["late"] else rows.limit(0)
+
+    facts = arrived
+    if found["late"]:
+        facts = scratch.keep(_first_of_each_second(facts.unionByName(of_late_logs(PROGRESS_FACTS))))
+    due = scratch.keep(throttle(lookup(facts, logs, ["log_path"]), interval))
+    sent = _standing(of_late_logs(PROGRESS_ALERTS))
+    added = due.join(sent, key, "left_anti").withColumn("withdrawn", F.lit(False))
+    withdrawn = sent.join(due, key, "left_anti").withColumn("withdrawn", F.lit(True))
+    last_due = due.groupBy("log_path").agg(F.max("logged_at").alias("due_at"))
+    marks = logs.join(last_due, "log_path", "left").select(
+        "log_path",
+        F.coalesce("due_at", "sent_at").alias("sent_at"),
+        F.greatest("highest", "last_line_no").alias("last_line_no"),
     )
+    save = transaction.upsert if found["late"] else transaction.append
+    save(PROGRESS_ALERTS, added.union(withdrawn))
+    transaction.append(PROGRESS_FACTS, arrived)
+    transaction.upsert(LAST_ALERTS, marks)
+
+
+def _first_of_each_second(progress: DataFrame) -> DataFrame:
+    """No later line with the same time can ever be sent."""
+    fact = F.min(F.struct(*PROGRESS_FACTS.columns[1:])).alias("fact")
+    return progress.groupBy("log_path", "logged_at").agg(fact).select("log_path", "fact.*")
+
+
+def _standing(alerts: DataFrame) -> DataFrame:
+    return alerts.where(~F.col("withdrawn").eqNullSafe(True)).drop("withdrawn")

@@ -65,6 +65,16 @@ class Sink:
 
         return self._start(rows.writeStream.outputMode("update").foreachBatch(commit_batch))
 
+    def repeat(self, job: Callable[[], object]) -> StreamingQuery:
+        """Start running, once per trigger, a job that keeps its own position in the warehouse."""
+
+        def run(tick: DataFrame, batch_no: int) -> None:
+            self.warehouse.refresh()
+            job()
+
+        clock = self.warehouse.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+        return self._start(clock.writeStream.foreachBatch(run))
+
     def _position_mark(self) -> str:
         """Batch numbers start again with a new checkpoint, so the mark carries its id."""
         metadata = self.warehouse.root.read_text(f"streams/{self.name}/checkpoint/metadata")
