@@ -11,6 +11,7 @@ from tallyfleet.cli.registry import REPORTS, STREAMS
 from tallyfleet.layout import FLEET_LAYOUT
 from tallyfleet.operators.catalogue import ISSUER_STORE
 from tallyfleet.operators.fetching import Fetcher
+from tallyfleet.plans.retention import RETENTION_DAYS
 from tallyfleet.schemas import CENTRAL_TABLES, SYNCED_STATUSES
 
 DATA_HELP = "folder with the input tables as NAME.parquet"
@@ -52,9 +53,16 @@ def build_parser() -> ArgumentParser:
     sync.add_argument(
         "--fall-back-to-metadata", action="store_true", help="capture metadata if the sync fails"
     )
+    sync.add_argument(
+        "--fall-back-per-source",
+        action="store_true",
+        help="keep only the metadata of a database whose enrichment breaks down, and go on",
+    )
 
     command(commands.restart, _tables, _fleet, _consent, _output)
     command(commands.retry_locks, _tables, _fleet, _consent, _output)
+    command(commands.retry_fetches, _tables, _fleet, _output)
+    command(commands.complete_metadata, _tables, _fleet)
     command(commands.fetch_missing, _tables, _fleet, _output)
 
     catalogue = command(commands.catalogue, _tables, _live_fetching)
@@ -66,6 +74,9 @@ def build_parser() -> ArgumentParser:
 
     command(commands.cleanup, _warehouse, _consent, _output)
     command(commands.purge_locks, _warehouse, _consent)
+    command(commands.archive, _warehouse).add_argument(
+        "--days", type=float, default=RETENTION_DAYS, help="how long records stay in the table"
+    )
     command(commands.compact, _warehouse)
     command(commands.save_state, _tables, _output)
     command(commands.close_sessions, _tables, _output)

@@ -1,7 +1,6 @@
 """What each command does. Its docstring is the command's help text."""
 
 import os
-from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -12,8 +11,9 @@ from tallyfleet.logs.summary import FIGURES
 from tallyfleet.plans import bookkeeping, exchange, feed, log_reports, maintenance, recovery
 from tallyfleet.plans.catalogue import sync_catalogue
 from tallyfleet.plans.checks import JobError, NotConfirmedError, require_none
-from tallyfleet.plans.content import fetch_missing_content, refetch_content
-from tallyfleet.plans.metadata_sync import capture_metadata
+from tallyfleet.plans.content import fetch_missing_content, refetch_content, retry_transient_fetches
+from tallyfleet.plans.metadata_sync import capture_metadata, complete_stubs
+from tallyfleet.plans.retention import archive_old_records
 from tallyfleet.plans.sync import sync as sync_fleet
 from tallyfleet.schemas import (
     BATCH_RESULTS,
@@ -27,7 +27,7 @@ from tallyfleet.schemas import (
 from tallyfleet.sources import sqlite_files
 from tallyfleet.sources.exports import ReportFolder
 from tallyfleet.sources.scratch import Scratch
-from tallyfleet.sources.tables import empty_table, stream_table
+from tallyfleet.sources.tables import stream_table
 from tallyfleet.streaming.logs import collect_log_files
 from tallyfleet.streaming.sink import Sink
 
@@ -71,8 +71,6 @@ def sync(context: Context) -> None:
         capture_metadata(warehouse, fleet, context.as_of)
         return
     if options.refetch:
-        if content.fetcher:
-            content = replace(content, fetch_attempts=empty_table(context.spark, FETCH_ATTEMPTS))
         refetch_content(warehouse, content)
     try:
         result = sync_fleet(
@@ -83,6 +81,7 @@ def sync(context: Context) -> None:
             waves=options.waves,
             should_stop=lambda waves_done: context.stop_requested.is_set(),
             remember_empty=options.remember_empty,
+            fall_back=options.fall_back_per_source,
         )
     except Exception:
         if options.fall_back_to_metadata:
@@ -112,6 +111,16 @@ def retry_locks(context: Context) -> None:
     context.emit(recovery.retry_lock_errors(*inputs, confirmed=context.options.yes))
 
 
+def retry_fetches(context: Context) -> None:
+    """Ask the stores again after locks and timeouts, and repair the records that they answer."""
+    context.emit(retry_transient_fetches(context.warehouse, context.content))
+
+
+def complete_metadata(context: Context) -> None:
+    """Fill in the records that a metadata-only sync created."""
+    complete_stubs(context.warehouse, context.fleet, context.content)
+
+
 def fetch_missing(context: Context) -> None:
     """Ask the live stores about every token that has no recorded answer, and record the calls."""
     if context.fetcher is None:
@@ -152,6 +161,11 @@ def purge_locks(context: Context) -> None:
     maintenance.purge_lock_errors(context.warehouse, confirmed=context.options.yes)
 
 
+def archive(context: Context) -> None:
+    """Move the records that were synced long ago to an archive with a partition per day."""
+    archive_old_records(context.warehouse, context.as_of, context.options.days)
+
+
 def compact(context: Context) -> None:
     """Rewrite each table as one folder, and list the folders that are no longer needed."""
     with context.warehouse.transaction() as transaction:
@@ -206,7 +220,7 @@ def search(context: Context) -> None:
 
 
 def collect_logs(context: Context) -> None:
-    """Load the text logs that are shipped to a folder into the warehouse, each file once."""
+    """Load the new lines of a folder's growing and rotating text logs into the warehouse."""
     options = context.options
     sink = Sink(context.warehouse, options.name, options.interval)
     collect_log_files(options.folder, sink, options.pattern, options.source_ip).awaitTermination()

@@ -54,23 +54,25 @@ class Context:
         return self.option("warehouse") and Warehouse(self.spark, self.options.warehouse)
 
     def find_table(self, table: Table) -> DataFrame | None:
-        """The table from text logs, the warehouse or the data folder, whichever has it first."""
+        """The table from text logs, the warehouse or the data folder, whichever has it first.
+
+        The calls to stores that the warehouse has saved add to those of the data folder.
+        """
         if table == LOG_LINES and self.option("logs_dir"):
             options = self.options
             return read_log_files(self.spark, options.logs_dir, options.pattern, options.source_ip)
-        if self.warehouse and self.warehouse.has(table):
-            return self.warehouse.read(table)
-        data_dir = self.option("data")
-        if data_dir and Folder(self.spark, data_dir).has(table_file(table)):
-            return read_table(self.spark, data_dir, table)
-        return None
-
-    def table(self, table: Table, optional: bool = False) -> DataFrame:
-        """Like `find_table`. A missing table is empty if it is central or `optional`."""
+        if not (self.warehouse and self.warehouse.has(table)):
+            return self._gathered(table)
+        if table == FETCH_ATTEMPTS:
+            return Content(self._gathered(table)).recorded(self.warehouse)
+        return self.warehouse.read(table)
+
+    def table(self, table: Table) -> DataFrame:
+        """Like `find_table`. A missing table is empty if it is a central one."""
         found = self.find_table(table)
         if found is not None:
             return found
-        if optional or table in CENTRAL_TABLES:
+        if table in CENTRAL_TABLES:
             return empty_table(self.spark, table)
         raise JobError(f"This needs a --data folder with {table_file(table)}.")
 
@@ -94,7 +96,9 @@ class Context:
 
     @cached_property
     def content(self) -> Content:
-        content = Content(self.table(FETCH_ATTEMPTS, optional=bool(self.fetcher)), self.fetcher)
+        if not self.fetcher and self.find_table(FETCH_ATTEMPTS) is None:
+            raise JobError(f"Name a store program, or put {table_file(FETCH_ATTEMPTS)} in --data.")
+        content = Content(self._gathered(FETCH_ATTEMPTS), self.fetcher)
         if self.option("node_programs"):
             return replace(content, fs_entries=self.fleet.fs_entries, layout=self.fleet.layout)
         return content
@@ -120,3 +124,12 @@ class Context:
             export_json(rows, self.options.json)
         else:
             rows.show(self.options.show, truncate=80)
+
+    def _gathered(self, table: Table) -> DataFrame | None:
+        """The data folder's table, unless the warehouse has adopted those very files."""
+        data = self.option("data") and Folder(self.spark, self.options.data)
+        if not (data and data.has(table_file(table))):
+            return None
+        if self.warehouse and data.uri(table_file(table)) in self.warehouse.folders(table):
+            return None
+        return read_table(self.spark, data.path, table)

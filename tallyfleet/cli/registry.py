@@ -5,12 +5,15 @@ from tallyfleet.learning import batch_duration, error_templates, fetch_risk
 from tallyfleet.logs import errors, lines, monitor, performance, search, summary
 from tallyfleet.operators import discovery, duplicates, enrichment, lineage, validation
 from tallyfleet.plans.feed import REJECTED_RECORDS
+from tallyfleet.plans.log_collection import LOG_POSITIONS
+from tallyfleet.plans.retention import ARCHIVED_RECORDS
 from tallyfleet.reports import audits, batches, catalogue, estimates, records, sessions, sources
-from tallyfleet.schemas import BATCH_RESULTS, LOG_LINES, NODE_TOKENS, RECORD_FEED
+from tallyfleet.schemas import BATCH_RESULTS, LOG_LINES, NODE_TOKENS, RECORD_FEED, SESSIONS
 from tallyfleet.sources import sqlite_files
 from tallyfleet.streaming import batches as batch_streams
 from tallyfleet.streaming import feed, ingest
 from tallyfleet.streaming import logs as log_streams
+from tallyfleet.streaming import sessions as session_streams
 
 REPORTS = {
     "plan_changed_sources": discovery.plan_sources,
@@ -21,6 +24,7 @@ REPORTS = {
     "probe_database_files": sqlite_files.probe_files,
     "scan_database_files": sqlite_files.token_rows,
     "scan_fungible_ids": sqlite_files.fungible_ids,
+    "skipped_id_files": sqlite_files.skipped_id_files,
     "clean_source_rows": sources.cleaned_rows,
     "resolve_fetch_attempts": enrichment.resolve_attempts,
     "enrich_source_rows": sources.enriched_rows,
@@ -47,6 +51,7 @@ REPORTS = {
     "validation_findings": records.validation_findings,
     "multi_node_tokens": audits.multi_node_tokens,
     "content_mismatches": audits.content_mismatches,
+    "token_holders": audits.token_holders,
     "content_variants": audits.content_variants,
     "reconcile_sources": audits.reconcile_sources,
     "reconcile_catalogue": audits.reconcile_catalogue,
@@ -100,14 +105,23 @@ STREAMS = {
     "progress_alerts": (log_streams.send_progress_alerts, LOG_LINES),
     "source_completions": (batch_streams.announce_completions, BATCH_RESULTS),
     "session_errors": (batch_streams.track_session_errors, BATCH_RESULTS),
+    "error_alerts": (batch_streams.raise_error_alerts, BATCH_RESULTS),
+    "session_events": (session_streams.announce_sessions, SESSIONS),
 }
 
 SQL_TABLES = (
     *TABLES.values(),
     REJECTED_RECORDS,
+    ARCHIVED_RECORDS,
+    LOG_POSITIONS,
+    feed.FED_RECORDS,
     ingest.PREPARED_ROWS,
     log_streams.HOURLY_RATES,
+    log_streams.PROGRESS_FACTS,
     log_streams.PROGRESS_ALERTS,
+    log_streams.LAST_ALERTS,
     batch_streams.ANNOUNCEMENTS,
     batch_streams.SESSION_ERRORS,
+    batch_streams.ERROR_ALERTS,
+    session_streams.SESSION_EVENTS,
 )

@@ -1,5 +1,6 @@
 """Every job and report as a function `(spark, data_dir) -> DataFrame` over a snapshot.
 
 The snapshot is never changed. A job that writes runs in full, but on a trial warehouse in the
-shared folder, so these functions also serve as dry runs.
+shared folder, so these functions also serve as dry runs. Those that depend on the time take
+`as_of`; pass it for any data but the snapshot of 2025-03-31.
 """

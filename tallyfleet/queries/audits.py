@@ -30,6 +30,11 @@ def content_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.content_mismatches(read_table(spark, data_dir, TOKEN_RECORDS))
 
 
+def token_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node and content of each shared or mismatching token."""
+    return audits.token_holders(read_table(spark, data_dir, TOKEN_RECORDS))
+
+
 def content_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each content of each mismatching token, and whether most records have it."""
     return audits.content_variants(read_table(spark, data_dir, TOKEN_RECORDS))

@@ -1,5 +1,7 @@
 """The catalogue of fungible tokens."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfleet.plans.catalogue import sync_catalogue
@@ -14,10 +16,12 @@ from tallyfleet.schemas import FETCH_ATTEMPTS, FT_TOKENS, TOKEN_INFO
 from tallyfleet.sources.tables import read_table
 
 
-def catalogue_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalogue_sync(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The whole catalogue after parsing and upserting the content of every fungible token."""
     warehouse, ft_tokens = trial_warehouse(spark, data_dir), read_table(spark, data_dir, FT_TOKENS)
-    sync_catalogue(warehouse, ft_tokens, recorded_content(spark, data_dir), SNAPSHOT_TIME)
+    sync_catalogue(warehouse, ft_tokens, recorded_content(spark, data_dir), as_of)
     return warehouse.read(TOKEN_INFO)
 
 
@@ -26,9 +30,11 @@ def catalogue_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.run_summary(*read_tables(spark, data_dir, FT_TOKENS, FETCH_ATTEMPTS))
 
 
-def catalogue_sync_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalogue_sync_rate(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The catalogue's size and its updates in the last hour."""
-    return catalogue.sync_rate(read_table(spark, data_dir, TOKEN_INFO), SNAPSHOT_TIME)
+    return catalogue.sync_rate(read_table(spark, data_dir, TOKEN_INFO), as_of)
 
 
 def catalogue_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Sketches and learnt models."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfleet.learning.batch_duration import predict_recent_batches
@@ -26,14 +28,18 @@ def approx_heavy_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.heavy_owners(read_table(spark, data_dir, TOKEN_RECORDS))
 
 
-def learn_batch_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_batch_duration(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """How long each batch of the last day took, and how long it should have."""
-    return predict_recent_batches(read_table(spark, data_dir, BATCH_RESULTS), SNAPSHOT_TIME)
+    return predict_recent_batches(read_table(spark, data_dir, BATCH_RESULTS), as_of)
 
 
-def learn_fetch_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_fetch_failure_risk(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The risk that each fetch of the last day had of failing, by what was known before."""
-    return rate_recent_records(read_table(spark, data_dir, TOKEN_RECORDS), SNAPSHOT_TIME)
+    return rate_recent_records(read_table(spark, data_dir, TOKEN_RECORDS), as_of)
 
 
 def learn_error_templates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Log analysis and monitoring."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfleet.logs import errors, lines, monitor, performance, search, summary
@@ -24,16 +26,20 @@ def log_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.extract_facts(read_table(spark, data_dir, LOG_LINES))
 
 
-def log_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_summary_report(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Each machine's throughput, success rates and errors, as read from the written report."""
     log_lines = read_table(spark, data_dir, LOG_LINES)
-    report = log_reports.write_log_report(log_lines, trial_reports(spark), SNAPSHOT_TIME)
+    report = log_reports.write_log_report(log_lines, trial_reports(spark), as_of)
     return report.select("source_ip", *summary.FIGURES)
 
 
-def log_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_recommendations(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The machines that need attention, and what to do about each."""
-    return summary.recommendations(read_table(spark, data_dir, LOG_LINES), SNAPSHOT_TIME)
+    return summary.recommendations(read_table(spark, data_dir, LOG_LINES), as_of)
 
 
 def log_hourly_rates_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,25 +63,33 @@ def log_operation_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.operation_durations(read_table(spark, data_dir, LOG_LINES))
 
 
-def log_error_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_error_timeline(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The last day's errors with their stack traces, as read from the written error report."""
     log_lines = read_table(spark, data_dir, LOG_LINES)
-    return log_reports.write_error_report(log_lines, trial_reports(spark), SNAPSHOT_TIME)
+    return log_reports.write_error_report(log_lines, trial_reports(spark), as_of)
 
 
-def log_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_error_breakdown(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Each machine's errors of the last day, ranked by type, component and message."""
-    return errors.error_breakdown(read_table(spark, data_dir, LOG_LINES), SNAPSHOT_TIME)
+    return errors.error_breakdown(read_table(spark, data_dir, LOG_LINES), as_of)
 
 
-def log_correlation_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_correlation_chains(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The last day's errors gathered by machine and correlation id."""
-    return errors.correlation_chains(read_table(spark, data_dir, LOG_LINES), SNAPSHOT_TIME)
+    return errors.correlation_chains(read_table(spark, data_dir, LOG_LINES), as_of)
 
 
-def log_chain_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_chain_links(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The same chains with one numbered row per error, so that they may have any length."""
-    return errors.correlation_links(read_table(spark, data_dir, LOG_LINES), SNAPSHOT_TIME)
+    return errors.correlation_links(read_table(spark, data_dir, LOG_LINES), as_of)
 
 
 def log_error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,8 +52,15 @@ def scan_database_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_fungible_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fungible token ids that the SQLite files list."""
-    return sqlite_files.fungible_ids(read_table(spark, data_dir, DB_IMAGES))
+    """The fungible token ids that the SQLite files list. Skipped files go to a report."""
+    scan = Scratch(spark).keep(sqlite_files.scan_fungible(read_table(spark, data_dir, DB_IMAGES)))
+    trial_reports(spark).rows("skipped_files", sqlite_files.skipped_files(scan))
+    return sqlite_files.scanned_rows(scan)
+
+
+def skipped_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SQLite files that give no fungible token ids, each with the reason."""
+    return sqlite_files.skipped_id_files(read_table(spark, data_dir, DB_IMAGES))
 
 
 def clean_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Questions about the central table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfleet.operators import duplicates
@@ -54,9 +56,11 @@ def content_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.content_breakdown(read_table(spark, data_dir, TOKEN_RECORDS))
 
 
-def fetch_error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_error_counts(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """How common each content error is, over all time and in the last day."""
-    return records.fetch_error_counts(read_table(spark, data_dir, TOKEN_RECORDS), SNAPSHOT_TIME)
+    return records.fetch_error_counts(read_table(spark, data_dir, TOKEN_RECORDS), as_of)
 
 
 def lock_errors_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,24 +68,32 @@ def lock_errors_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.lock_errors_by_store(read_table(spark, data_dir, TOKEN_RECORDS))
 
 
-def node_errors_last_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_errors_last_day(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Each node's fetch failures and invalid records of the last day."""
-    return records.node_errors(read_table(spark, data_dir, TOKEN_RECORDS), SNAPSHOT_TIME)
+    return records.node_errors(read_table(spark, data_dir, TOKEN_RECORDS), as_of)
 
 
-def machine_errors_last_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def machine_errors_last_day(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Each machine's records, fetch successes and invalid records of the last day."""
-    return records.machine_errors(read_table(spark, data_dir, TOKEN_RECORDS), SNAPSHOT_TIME)
+    return records.machine_errors(read_table(spark, data_dir, TOKEN_RECORDS), as_of)
 
 
-def sync_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_rate_by_hour(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """How many records were written in each hour of the last day."""
-    return records.sync_rate_by_hour(read_table(spark, data_dir, TOKEN_RECORDS), SNAPSHOT_TIME)
+    return records.sync_rate_by_hour(read_table(spark, data_dir, TOKEN_RECORDS), as_of)
 
 
-def recently_synced_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def recently_synced_records(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Everything written in the last hour."""
-    return records.recently_synced(read_table(spark, data_dir, TOKEN_RECORDS), SNAPSHOT_TIME)
+    return records.recently_synced(read_table(spark, data_dir, TOKEN_RECORDS), as_of)
 
 
 def failed_fetch_records(spark: SparkSession, data_dir: str) -> DataFrame:

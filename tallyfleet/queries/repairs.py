@@ -1,9 +1,12 @@
 """The jobs that clean up the central tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfleet.operators.duplicates import keep_latest
-from tallyfleet.plans import maintenance, recovery
+from tallyfleet.plans import content as content_jobs
+from tallyfleet.plans import maintenance, recovery, retention
 from tallyfleet.queries.snapshot import (
     SNAPSHOT_TIME,
     listed_nodes,
@@ -31,14 +34,34 @@ def purge_lock_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(TOKEN_RECORDS)
 
 
-def restart_and_resync(spark: SparkSession, data_dir: str) -> DataFrame:
+def restart_and_resync(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """What a cleanup followed by a sync of every database does to each node's records."""
     nodes, content = listed_nodes(spark, data_dir), recorded_content(spark, data_dir)
-    return recovery.restart(trial_warehouse(spark, data_dir), nodes, content, SNAPSHOT_TIME)
+    return recovery.restart(trial_warehouse(spark, data_dir), nodes, content, as_of)
 
 
-def sync_retry_lock_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_retry_lock_errors(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Each record with a lock error, and whether deleting it and syncing recovers its token."""
     nodes, content = listed_nodes(spark, data_dir), recorded_content(spark, data_dir)
     warehouse = trial_warehouse(spark, data_dir)
-    return recovery.retry_lock_errors(warehouse, nodes, content, SNAPSHOT_TIME, confirmed=True)
+    return recovery.retry_lock_errors(warehouse, nodes, content, as_of, confirmed=True)
+
+
+def retry_transient_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What asking again gives for each lock and timeout, and how many records that repairs."""
+    warehouse = trial_warehouse(spark, data_dir)
+    return content_jobs.retry_transient_fetches(warehouse, recorded_content(spark, data_dir))
+
+
+def archive_old_records(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """All records after archiving those older than a week, which have an `archive_day`."""
+    warehouse = trial_warehouse(spark, data_dir)
+    retention.archive_old_records(warehouse, as_of)
+    archive = warehouse.read(retention.ARCHIVED_RECORDS)
+    return warehouse.read(TOKEN_RECORDS).unionByName(archive, allowMissingColumns=True)

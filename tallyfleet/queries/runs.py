@@ -1,5 +1,7 @@
 """Sessions, batches and saved state: how earlier syncs went."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,11 @@ def session_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_performance(read_table(spark, data_dir, SYNC_SESSIONS))
 
 
-def running_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_sessions(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The sessions still running, with their speed so far."""
-    return sessions.running_sessions(read_table(spark, data_dir, SYNC_SESSIONS), SNAPSHOT_TIME)
+    return sessions.running_sessions(read_table(spark, data_dir, SYNC_SESSIONS), as_of)
 
 
 def session_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

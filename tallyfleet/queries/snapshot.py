@@ -18,11 +18,11 @@ from tallyfleet.schemas import (
     Table,
 )
 from tallyfleet.sources.exports import ReportFolder
-from tallyfleet.sources.scratch import fresh_path
+from tallyfleet.sources.scratch import Scratch
 from tallyfleet.sources.tables import read_table
 from tallyfleet.sources.warehouse import Warehouse
 
-# When the snapshot was taken. The queries use it as "now".
+# When the snapshot was taken. Queries take it as "now" unless they are given an `as_of`.
 SNAPSHOT_TIME = datetime(2025, 3, 31, 9, 30, tzinfo=UTC)
 
 
@@ -47,15 +47,15 @@ def recorded_content(spark: SparkSession, data_dir: str) -> Content:
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse that starts from the snapshot's central tables."""
-    warehouse = Warehouse(spark, fresh_path(spark, "warehouse"))
+    """A new warehouse that starts from the snapshot's central tables, and goes with the session."""
+    warehouse = Warehouse(spark, Scratch(spark).path)
     warehouse.adopt(data_dir, *CENTRAL_TABLES)
     return warehouse
 
 
 def trial_reports(spark: SparkSession) -> ReportFolder:
-    """A new folder for the reports of a job that needs no warehouse."""
-    return ReportFolder(spark, fresh_path(spark, "reports"))
+    """A new folder for the reports of a job that needs no warehouse. It goes with the session."""
+    return ReportFolder(spark, Scratch(spark).path)
 
 
 def whole_table_after(warehouse: Warehouse, before: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The continuous jobs, each run until it has worked off the snapshot's files."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,11 @@ from tallyfleet.schemas import (
     RECORD_FEED,
     RECORD_KEY,
     SOURCE_STATE,
+    SYNC_SESSIONS,
     Table,
 )
 from tallyfleet.sources.tables import read_or_empty, stream_table
-from tallyfleet.streaming import batches, feed, ingest, logs
+from tallyfleet.streaming import batches, feed, ingest, logs, sessions
 from tallyfleet.streaming.sink import Sink
 
 
@@ -32,9 +34,11 @@ def stream_ingest_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.warehouse.read(ingest.PREPARED_ROWS)
 
 
-def stream_merge_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_merge_records(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The records that the stream of prepared records inserts into or updates in the table."""
-    sink = _work_off(spark, data_dir, RECORD_FEED, feed.merge_records, SNAPSHOT_TIME)
+    sink = _work_off(spark, data_dir, RECORD_FEED, feed.merge_records, as_of)
     return with_old_id(feed.fed_records(sink.warehouse), ~F.col("created_by_feed"))
 
 
@@ -58,7 +62,7 @@ def stream_hourly_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_progress_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The progress lines worth a notification: at most one every five minutes per log."""
     sink = _work_off(spark, data_dir, LOG_LINES, logs.send_progress_alerts)
-    return sink.warehouse.read(logs.PROGRESS_ALERTS)
+    return logs.progress_alerts(sink.warehouse)
 
 
 def stream_source_completions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +77,19 @@ def stream_session_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.last_session_errors(sink.warehouse)
 
 
+def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for each database, system or connection error in the batch reports."""
+    sync_sessions = read_or_empty(spark, data_dir, SYNC_SESSIONS)
+    sink = _work_off(spark, data_dir, BATCH_RESULTS, batches.raise_error_alerts, sync_sessions)
+    return sink.warehouse.read(batches.ERROR_ALERTS)
+
+
+def stream_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The start and the end of every session, with the figures of those that completed."""
+    sink = _work_off(spark, data_dir, SYNC_SESSIONS, sessions.announce_sessions)
+    return sink.warehouse.read(sessions.SESSION_EVENTS)
+
+
 def _work_off(
     spark: SparkSession, data_dir: str, table: Table, job: Callable[..., StreamingQuery], *arguments
 ) -> Sink:

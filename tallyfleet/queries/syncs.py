@@ -1,5 +1,8 @@
 """The jobs that fill the central table."""
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from tallyfleet.operators.enrichment import CONTENT_COLUMNS
 from tallyfleet.plans import feed
 from tallyfleet.plans.content import refetch_content
 from tallyfleet.plans.maintenance import clear_all
-from tallyfleet.plans.metadata_sync import capture_metadata
+from tallyfleet.plans.metadata_sync import capture_metadata, complete_stubs, is_stub
 from tallyfleet.plans.records import with_old_id
 from tallyfleet.plans.sync import sync
 from tallyfleet.queries.snapshot import (
@@ -23,28 +26,34 @@ from tallyfleet.sources.tables import read_table
 from tallyfleet.sources.warehouse import Warehouse
 
 
-def sync_changed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_changed_sources(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The whole central table after syncing every new or changed database."""
     warehouse = trial_warehouse(spark, data_dir)
     before = warehouse.read(TOKEN_RECORDS)
-    sync(warehouse, listed_nodes(spark, data_dir), recorded_content(spark, data_dir), SNAPSHOT_TIME)
+    sync(warehouse, listed_nodes(spark, data_dir), recorded_content(spark, data_dir), as_of)
     return whole_table_after(warehouse, before)
 
 
-def sync_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_resume_after_stop(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The state table after a sync that is stopped halfway and then started afresh."""
     nodes, content = listed_nodes(spark, data_dir), recorded_content(spark, data_dir)
     stopped = trial_warehouse(spark, data_dir)
-    sync(stopped, nodes, content, SNAPSHOT_TIME, waves=2, should_stop=lambda done: done == 1)
+    sync(stopped, nodes, content, as_of, waves=2, should_stop=lambda done: done == 1)
     reopened = Warehouse(spark, stopped.root.path)
-    sync(reopened, nodes, content, SNAPSHOT_TIME)
+    sync(reopened, nodes, content, as_of)
     return reopened.read(SOURCE_STATE)
 
 
-def sync_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_run_report(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Each machine's session of a sync run, as read from the run's JSON report."""
     nodes, content = listed_nodes(spark, data_dir), recorded_content(spark, data_dir)
-    return sync(trial_warehouse(spark, data_dir), nodes, content, SNAPSHOT_TIME).report.select(
+    return sync(trial_warehouse(spark, data_dir), nodes, content, as_of).report.select(
         "source_ip",
         "session_id",
         "status",
@@ -59,34 +68,68 @@ def sync_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sync_database_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_database_files(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The records that a sync straight from SQLite files inserts or updates."""
     files, content = retired_nodes(spark, data_dir), recorded_content(spark, data_dir)
-    result = sync(trial_warehouse(spark, data_dir), files, content, SNAPSHOT_TIME)
+    result = sync(trial_warehouse(spark, data_dir), files, content, as_of)
     return with_old_id(result.changes, ~F.col("inserted"))
 
 
-def sync_essential_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_essential_metadata(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The whole central table after capturing every node's token ids and owners."""
     warehouse = trial_warehouse(spark, data_dir)
     before = warehouse.read(TOKEN_RECORDS)
-    capture_metadata(warehouse, listed_nodes(spark, data_dir), SNAPSHOT_TIME)
+    capture_metadata(warehouse, listed_nodes(spark, data_dir), as_of)
     return whole_table_after(warehouse, before)
 
 
-def sync_file_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_file_metadata(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The whole central table after capturing token ids and owners straight from SQLite files."""
     warehouse = trial_warehouse(spark, data_dir)
     before = warehouse.read(TOKEN_RECORDS)
-    capture_metadata(warehouse, retired_nodes(spark, data_dir), SNAPSHOT_TIME)
+    capture_metadata(warehouse, retired_nodes(spark, data_dir), as_of)
+    return whole_table_after(warehouse, before)
+
+
+def sync_metadata_fallback(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """The whole central table after a sync in which a store needs a program on its node.
+
+    The databases that have a store but no program keep only their token ids and owners.
+    """
+    warehouse, nodes = trial_warehouse(spark, data_dir), listed_nodes(spark, data_dir)
+    before = warehouse.read(TOKEN_RECORDS)
+    content = replace(recorded_content(spark, data_dir), fs_entries=nodes.fs_entries)
+    sync(warehouse, nodes, content, as_of, fall_back=True)
     return whole_table_after(warehouse, before)
 
 
-def sync_reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_complete_metadata_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole central table after filling in the metadata-only records, with each `outcome`."""
+    warehouse, content = trial_warehouse(spark, data_dir), recorded_content(spark, data_dir)
+    filled = complete_stubs(warehouse, listed_nodes(spark, data_dir), content)
+    otherwise = F.when(is_stub(), "no_source").otherwise("not_stub")
+    return (
+        warehouse.read(TOKEN_RECORDS)
+        .join(filled.select("id", F.lit("completed").alias("outcome")), "id", "left")
+        .withColumn("outcome", F.coalesce("outcome", otherwise))
+    )
+
+
+def sync_reset_and_reload(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The central table rebuilt from nothing but the nodes' databases."""
     warehouse = trial_warehouse(spark, data_dir)
     clear_all(warehouse, confirmed=True)
-    sync(warehouse, listed_nodes(spark, data_dir), recorded_content(spark, data_dir), SNAPSHOT_TIME)
+    sync(warehouse, listed_nodes(spark, data_dir), recorded_content(spark, data_dir), as_of)
     return warehouse.read(TOKEN_RECORDS)
 
 
@@ -101,23 +144,29 @@ def sync_force_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_newest_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_newest_wins(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The whole central table after merging the feed so that only newer versions win."""
     warehouse = trial_warehouse(spark, data_dir)
     before = warehouse.read(TOKEN_RECORDS)
-    feed.merge_feed(warehouse, read_table(spark, data_dir, RECORD_FEED), SNAPSHOT_TIME)
+    feed.merge_feed(warehouse, read_table(spark, data_dir, RECORD_FEED), as_of)
     return whole_table_after(warehouse, before)
 
 
-def merge_preserve_content(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_preserve_content(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """The whole central table after merging the feed so that no fetched content is lost."""
     warehouse = trial_warehouse(spark, data_dir)
     before = warehouse.read(TOKEN_RECORDS)
-    feed.merge_feed_preserving(warehouse, read_table(spark, data_dir, RECORD_FEED), SNAPSHOT_TIME)
+    feed.merge_feed_preserving(warehouse, read_table(spark, data_dir, RECORD_FEED), as_of)
     return whole_table_after(warehouse, before)
 
 
-def append_with_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_with_rejects(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
     """Whether the fallback load appends or rejects each row of the feed, and why."""
     record_feed = read_table(spark, data_dir, RECORD_FEED)
-    return feed.append_feed(trial_warehouse(spark, data_dir), record_feed, SNAPSHOT_TIME)
+    return feed.append_feed(trial_warehouse(spark, data_dir), record_feed, as_of)

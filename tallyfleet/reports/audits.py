@@ -57,6 +57,26 @@ def content_mismatches(token_records: DataFrame) -> DataFrame:
     )
 
 
+def token_holders(token_records: DataFrame) -> DataFrame:
+    """Which node holds which content of each shared or mismatching token, a row per holder.
+
+    Nothing is gathered per token, so a token may have any number of holders.
+    """
+    holders = (
+        token_records.where(F.col("token_id").isNotNull())
+        .groupBy(*RECORD_KEY, "ipfs_data")
+        .agg(F.count("*").alias("record_count"), F.count_if("ipfs_fetched").alias("fetched_count"))
+    )
+    fetched_content = F.when(F.col("fetched_count") > 0, F.col("ipfs_data"))
+    differs = (F.min(fetched_content) != F.max(fetched_content)).eqNullSafe(True)
+    listed = (
+        holders.groupBy("token_id")
+        .agg(F.count_distinct("node_name").alias("node_count"), differs.alias("is_mismatch"))
+        .where((F.col("node_count") > 1) | F.col("is_mismatch"))
+    )
+    return lookup(holders, listed, ["token_id"], "inner")
+
+
 def content_variants(token_records: DataFrame) -> DataFrame:
     """Each content of each mismatching token, with its support, to tell which side to repair.
 

@@ -23,11 +23,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def fresh_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/tallyfleet-{purpose}-{uuid.uuid4().hex}"
-
-
 def write_and_reread(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     """Write the rows to a new Parquet folder and return them as read from there."""
     rows.write.parquet(path)
@@ -43,7 +38,7 @@ class Scratch(Folder):
     """
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, fresh_path(spark, "scratch"))
+        super().__init__(spark, f"{shared_folder(spark).rstrip('/')}/tallyfleet-{uuid.uuid4().hex}")
         self._spark = spark
         self._own_folder = self._hadoop_path(self.path)
         self._files.mkdirs(self._own_folder)

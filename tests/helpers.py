@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfleet.queries.snapshot import SNAPSHOT_TIME
 from tallyfleet.queries.statements import statement
-from tallyfleet.schemas import INPUT_TABLES, Table
+from tallyfleet.schemas import Table
 from tallyfleet.sources.warehouse import Warehouse
 
 NOW = SNAPSHOT_TIME
@@ -84,11 +84,10 @@ def by_key(rows: DataFrame, key: str, *values: str) -> dict:
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
-            path = Path(data_dir) / f"{table.name}.parquet"
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(table.name)
+                database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(sql).to_arrow_table().to_pylist()
 
 

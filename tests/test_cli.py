@@ -5,6 +5,7 @@ import os
 import signal
 import threading
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -21,6 +22,7 @@ from tallyfleet.schemas import (
     TOKEN_INFO,
     TOKEN_RECORDS,
 )
+from tallyfleet.sources import file_tree
 from tests.helpers import (
     NOW,
     assert_same_rows,
@@ -103,6 +105,25 @@ def test_syncing_a_mounted_tree_with_live_stores(run, warehouse, fleet, tmp_path
     assert records("source_ip", "token_status") == {"c": ("::1", "essential_only")}
 
 
+def test_places_that_may_hide_databases_are_reported_as_failed(run, warehouse, fleet, tmp_path):
+    put(fleet / os.fsdecode(b"m3/n\xff/Ledger/ledger.db"), token_database([token("hidden")]))
+    (fleet / "m3/n4/Ledger").mkdir(parents=True)
+    (fleet / "m3/n4/Ledger/ledger.db").symlink_to(fleet / "unmounted")
+    assert run("sync", "--root", fleet / "m3", "--source-ip", "ip", "--node-programs") == 0
+    failed = report_rows(tmp_path / "warehouse", "failed_sources")
+    assert {row["db_path"].removeprefix(f"{fleet}/m3/"): row["problem"] for row in failed} == {
+        "n\\xff": "cannot be listed: The name is not UTF-8",
+        "n4/Ledger/ledger.db": "cannot be listed: No such file or directory",
+    }
+    assert len(json.loads(warehouse.read(SESSIONS).first().error_summary)) == 2
+
+
+def test_a_closed_folder_is_listed_with_the_reason(monkeypatch):
+    monkeypatch.setattr(os, "scandir", Mock(side_effect=PermissionError(13, "Permission denied")))
+    ((path, kind, *_, problem),) = file_tree._list_folders([{"entry_path": "/fleet/m"}])
+    assert (path, kind, problem) == ("/fleet/m", "unreadable", "Permission denied")
+
+
 def test_missing_content_is_fetched_and_recorded(run, warehouse, fleet):
     assert run("fetch-missing", "--root", fleet) == 1
     assert run("fetch-missing", "--root", fleet / "m1", "--source-ip", "ip", "--node-programs") == 0
@@ -128,6 +149,9 @@ def test_a_day_of_maintenance(run, warehouse, odd_snapshot, tmp_path):
         ["close-sessions", *data],
         ["export-sessions", "--out", tmp_path / "sessions"],
         ["restart", "--yes", *data],
+        ["complete-metadata", *data],
+        ["retry-fetches", *data],
+        ["archive", "--days", 1.5],
         ["purge-locks", "--yes"],
         ["cleanup", "--yes"],
         ["compact"],

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,10 +13,14 @@ from tallyfleet.operators.merge.matching import with_new_ids
 from tallyfleet.operators.merge.newest_wins import merge_newest
 from tallyfleet.operators.merge.preserve_content import merge_preserving
 from tallyfleet.operators.ordered import running_count, with_running
+from tallyfleet.plans.feed import merge_feed
 from tallyfleet.queries import logs, nodes, records, repairs
-from tallyfleet.schemas import RECORD_FEED, TOKEN_RECORDS
+from tallyfleet.reports.audits import token_holders
+from tallyfleet.schemas import RECORD_FEED, RECORD_KEY, TOKEN_RECORDS
+from tallyfleet.sources.partitions import BUCKET, BUCKETS
 from tallyfleet.sources.tables import conform
-from tests.helpers import NOW
+from tallyfleet.sources.warehouse import Tables
+from tests.helpers import NOW, fill, frame
 
 ROWS = 120_000
 # Every third row has the hot key.
@@ -75,6 +80,53 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(skewed):
         assert_balanced(skewed.join(sizes, "key", "left"))
 
 
+def test_lookup_deals_out_null_keys_without_adaptive_execution(skewed, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    keyless = skewed.withColumn("key", F.nullif("key", F.lit("hot")))
+    assert_balanced(lookup(keyless, skewed.groupBy("key").count(), ["key"], row_key=["id"]))
+
+
+def test_the_holders_of_a_hot_token_are_spread(skewed):
+    held = as_records(skewed, TOKEN_RECORDS, 1).withColumn("node_name", F.sha2(F.hex("id"), 256))
+    twice = held.union(held.withColumn("node_name", F.reverse("node_name")))
+    assert_balanced(token_holders(twice), 2 * ROWS)
+
+
+def test_a_small_feed_reads_only_its_buckets_and_no_ids(spark, warehouse, plan_of, monkeypatch):
+    def record(number: int) -> dict:
+        key = {"token_id": f"t{number}", "source_ip": "ip", "node_name": f"n{number % 200}"}
+        return key | {"id": number, "feed_id": number}
+
+    fill(warehouse, TOKEN_RECORDS, map(record, range(1000)))
+    merge_feed(warehouse, frame(spark, RECORD_FEED, [record(1000)]), NOW)
+    feed = frame(spark, RECORD_FEED, [record(7), record(1207)])
+    near = warehouse.read_near(TOKEN_RECORDS, feed, RECORD_KEY, MAX_BROADCAST_KEYS + 1)
+    plan = plan_of(near)
+    assert len(re.findall(rf"PartitionFilters: .*{BUCKET}", plan)) == plan.count("ReadSchema") > 0
+    assert 5 <= near.count() < 100
+
+    monkeypatch.delattr(Tables, "read_all_versions")
+    assert merge_feed(warehouse, feed, NOW).count() == 1
+    assert warehouse.read(TOKEN_RECORDS).select("id").distinct().count() == 1002
+
+
+def test_many_tasks_write_the_bucket_of_a_hot_node(skewed, warehouse, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k"})
+    rows = skewed.withColumns({"node_name": F.col("key"), "ipfs_data": F.col("payload")})
+    with warehouse.transaction() as transaction:
+        transaction.replace(TOKEN_RECORDS, rows)
+    files = Counter(file.parent for file in Path(warehouse.root.path).glob("**/*.parquet"))
+    assert len(files) == BUCKETS and max(files.values()) >= 8
+
+
+def test_only_inserted_records_are_shuffled_for_their_ids(skewed):
+    changes = skewed.withColumns({"slot": F.col("key"), "id": F.when(F.expr(IS_HOT), F.col("id"))})
+    changes = changes.withColumns(dict.fromkeys(["source_ip", "node_name"], F.col("payload")))
+    updated = with_new_ids(changes, F.lit(ROWS)).where("NOT inserted")
+    tasks = updated.groupBy(F.spark_partition_id()).agg((F.max("id") - F.min("id")).alias("span"))
+    assert tasks.agg(F.max("span")).first()[0] < ROWS / 32
+
+
 def test_running_totals_split_a_hot_group(skewed):
     numbered = with_running(skewed, ["key"], F.shiftright("id", 10), ["id"], place=running_count())
     assert_balanced(numbered)

@@ -151,6 +151,9 @@ def test_scan_and_probe_of_a_snapshot(spark, any_snapshot):
         probes.append(probe)
     assert_same_rows(nodes.probe_database_files(spark, any_snapshot), probes)
     assert_same_rows(nodes.scan_fungible_ids(spark, any_snapshot), fungible)
+    skipped = by_key(nodes.skipped_id_files(spark, any_snapshot), "db_path", "problem")
+    assert set(skipped) == {probe["db_path"] for probe in probes if probe["fungible_ids"] is None}
+    assert all(skipped.values())
     assert_same_rows(nodes.scan_database_files(spark, any_snapshot), plainly_scanned(any_snapshot))
 
 

@@ -1,7 +1,9 @@
 """Each stream gives the stated result when its input comes in pieces, with stops in between."""
 
 import os
+from itertools import permutations, product
 from random import Random
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,13 +24,15 @@ from tallyfleet.schemas import (
     PROCESSED_DBS,
     RECORD_FEED,
     RECORD_KEY,
+    SYNC_SESSIONS,
     TOKEN_RECORDS,
 )
 from tallyfleet.sources.scratch import Scratch
 from tallyfleet.sources.tables import stream_table
 from tallyfleet.sources.warehouse import Warehouse
-from tallyfleet.streaming import batches, feed, ingest, logs
+from tallyfleet.streaming import batches, feed, ingest, logs, sessions
 from tallyfleet.streaming.sink import Sink
+from tests import row_by_row
 from tests.helpers import (
     NOW,
     arrow_table,
@@ -65,11 +69,9 @@ def deliver(spark, odd_warehouse, tmp_path):
 def deliver_in_pieces(deliver, odd_snapshot):
     """Streams a table of the odd snapshot in three pieces, restarting after the first."""
 
-    def run(job, table, *arguments, order=None) -> Sink:
+    def run(job, table, *arguments) -> Sink:
         rows = stored_rows(odd_snapshot, table)
         Random(0).shuffle(rows)
-        if order:
-            rows.sort(key=lambda row: row[order])
         third = len(rows) // 3
         deliver(job, table, rows[:third], arguments=arguments)
         return deliver(job, table, rows[third:-third], rows[-third:], arguments=arguments)
@@ -77,11 +79,15 @@ def deliver_in_pieces(deliver, odd_snapshot):
     return run
 
 
-def test_ingest(spark, odd_snapshot, deliver_in_pieces):
+def test_ingest_resolves_the_attempts_once_per_start(
+    spark, odd_snapshot, deliver_in_pieces, monkeypatch
+):
+    monkeypatch.setattr(ingest, "resolve_attempts", Mock(wraps=ingest.resolve_attempts))
     tables = read_tables(spark, odd_snapshot, FS_ENTRIES, FETCH_ATTEMPTS, PROCESSED_DBS)
     sink = deliver_in_pieces(ingest.ingest_source_rows, NODE_TOKENS, *tables)
     prepared = sink.warehouse.read(ingest.PREPARED_ROWS)
     assert_same_rows(prepared, stated_rows(odd_snapshot, "stream_ingest_source_rows"))
+    assert ingest.resolve_attempts.call_count == 2
 
 
 def test_merge_in_any_order(odd_snapshot, deliver_in_pieces):
@@ -92,6 +98,21 @@ def test_merge_in_any_order(odd_snapshot, deliver_in_pieces):
     assert len(by_key(warehouse.read(TOKEN_RECORDS), "id", "did")) == len(whole_table)
 
 
+def test_every_order_of_three_versions_merges_alike_without_stream_state(deliver, tmp_path):
+    stories = product(product([None, at(1), at(2)], repeat=3), permutations(range(3)))
+    arrivals = [[], [], []]
+    for number, (times, turns) in enumerate(stories):
+        for place, (updated_at, turn) in enumerate(zip(times, turns)):
+            key = {"token_id": f"fresh{number}", "source_ip": "ip", "node_name": "n"}
+            own = {"feed_id": 3 * number + place, "did": str(place), "db_path": str(place)}
+            arrivals[turn].append(key | own | {"updated_at": updated_at})
+    warehouse = deliver(feed.merge_records, RECORD_FEED, *arrivals, arguments=[NOW]).warehouse
+    sent = arrow_table(RECORD_FEED, sum(arrivals, [])).to_pylist()
+    expected = row_by_row.newest_wins([], row_by_row.in_feed_order(sent))
+    assert_same_rows(with_old_id(feed.fed_records(warehouse), F.lit(False)), expected)
+    assert not (tmp_path / "warehouse/streams/test/checkpoint/state").exists()
+
+
 def test_a_redelivery_does_not_undo_another_jobs_update(spark, deliver):
     key = {"token_id": "fresh", "source_ip": "ip", "node_name": "n"}
     row = key | {"feed_id": 1, "updated_at": NOW}
@@ -132,11 +153,71 @@ def test_hourly_rates(odd_snapshot, deliver_in_pieces):
 
 
 def test_progress_alerts(odd_snapshot, deliver_in_pieces):
-    sink = deliver_in_pieces(logs.send_progress_alerts, LOG_LINES, order="line_no")
-    alerts = sink.warehouse.read(logs.PROGRESS_ALERTS)
+    alerts = logs.progress_alerts(deliver_in_pieces(logs.send_progress_alerts, LOG_LINES).warehouse)
     assert_same_rows(alerts, stated_rows(odd_snapshot, "stream_progress_alerts"))
 
 
+def test_progress_alerts_of_interleaved_files(snapshot, deliver):
+    lines = stored_rows(snapshot, LOG_LINES)
+    deliver(logs.send_progress_alerts, LOG_LINES, lines[1::3])
+    sink = deliver(logs.send_progress_alerts, LOG_LINES, lines[2::3], lines[::3])
+    expected = stated_rows(snapshot, "stream_progress_alerts")
+    assert_same_rows(logs.progress_alerts(sink.warehouse), expected)
+
+
+def test_only_a_late_line_withdraws_progress_alerts(deliver):
+    def after(*minutes: int) -> dict:
+        text = "2025-03-31 09:{:02}:00 - INFO - A:B [c] - Progress: 1% | Records: 1 | Rate: 1/sec"
+        file = {"log_path": "/m/sync_main_20250331.log", "source_ip": "ip"}
+        lines = [file | {"line_no": minute, "line_text": text.format(minute)} for minute in minutes]
+        warehouse = deliver(logs.send_progress_alerts, LOG_LINES, lines).warehouse
+        return by_key(warehouse.read(logs.PROGRESS_ALERTS), "line_no", "withdrawn")
+
+    assert after(10, 14) == {10: False}
+    assert after(15, 16) == {10: False, 15: False}
+    assert after(8) == {8: False, 10: True, 14: False, 15: True}
+    assert after(5) == {5: False, 8: True, 10: False, 14: True, 15: False}
+
+
+def test_error_alerts(spark, odd_snapshot, deliver_in_pieces):
+    (sync_sessions,) = read_tables(spark, odd_snapshot, SYNC_SESSIONS)
+    sink = deliver_in_pieces(batches.raise_error_alerts, BATCH_RESULTS, sync_sessions)
+    alerts = sink.warehouse.read(batches.ERROR_ALERTS)
+    assert_same_rows(alerts, stated_rows(odd_snapshot, "stream_error_alerts"))
+
+
+def test_every_error_alerts_once_even_past_the_thousandth(spark, deliver):
+    def report(number: int, kind: str = "system") -> dict:
+        place = {"session_id": "s", "db_path": "/d", "batch_no": number}
+        return place | {"error_type": kind, "error_message": "🙂" * number}
+
+    arguments = [frame(spark, SYNC_SESSIONS, [])]
+    first, again = list(map(report, range(1100))), [report(7), report(1100), report(1101, "System")]
+    for reports in (first, again):
+        sink = deliver(batches.raise_error_alerts, BATCH_RESULTS, reports, arguments=arguments)
+    messages = by_key(sink.warehouse.read(batches.ERROR_ALERTS), "batch_no", "message")
+    assert sorted(messages) == list(range(1101))
+    assert (messages[500], messages[501]) == ("🙂" * 500, "🙂" * 500 + "...")
+
+
+def test_session_events(odd_snapshot, deliver_in_pieces):
+    warehouse = deliver_in_pieces(sessions.announce_sessions, SYNC_SESSIONS).warehouse
+    events = warehouse.read(sessions.SESSION_EVENTS)
+    assert_same_rows(events, stated_rows(odd_snapshot, "stream_session_events"))
+
+
+def test_a_session_that_arrives_again_as_closed_starts_only_once(deliver):
+    running = {"session_id": "s", "source_ip": "ip", "start_time": NOW, "status": "RUNNING"}
+    closed = running | {"status": "COMPLETED", "end_time": at(4), "total_records_processed": 10}
+    for session in (running, closed, closed):
+        warehouse = deliver(sessions.announce_sessions, SYNC_SESSIONS, [session]).warehouse
+    events = warehouse.read(sessions.SESSION_EVENTS)
+    assert by_key(events, "event", "event_at", "records_per_second", "had_errors") == {
+        "started": (NOW, None, None),
+        "completed": (at(4), 2.5, False),
+    }
+
+
 def test_completions(odd_snapshot, deliver_in_pieces):
     sink = deliver_in_pieces(batches.announce_completions, BATCH_RESULTS)
     announced = batches.announcements(sink.warehouse)
