@@ -20,6 +20,8 @@ from tallyfleet.llm.tokenizer.model import BLANK, BYTE, CONTROL, NORMAL, UNKNOWN
 from tallyfleet.llm.tokenizer.normaliser import normalise
 from tallyfleet.llm.tokenizer.transducer import PieceTransducer
 
+# A lattice of this many words still fits the processor's cache.
+WORDS_PER_LATTICE = 2**15
 NO_CHARACTER = b"\xff"
 STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -87,7 +89,10 @@ class Codec:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        ids = self._transducer.transduce(words.dictionary.cast(pa.string())).take(words.indices)
+        distinct = words.dictionary.cast(pa.string())
+        starts = range(0, len(distinct) or 1, WORDS_PER_LATTICE)
+        parts = [self._transducer.transduce(distinct.slice(at, WORDS_PER_LATTICE)) for at in starts]
+        ids = pa.concat_arrays(parts).take(words.indices)
         id_bounds = ids.offsets.to_numpy()[cuts.searchsorted(bounds)]
         return cut_lists(ids.values, id_bounds, texts.is_null())
 

@@ -8,16 +8,15 @@ semiring, where weights add up along a path and the least sum wins.
 In a unigram model a piece weighs its negative log probability. A BPE model's scores are merge
 ranks, whose sum means nothing. But a sequence of pieces is the BPE encoding exactly if each two
 neighbours are what merging their own characters gives. So the state remembers the last piece,
-and a junction that fails this test weighs infinity. Junctions are weighed when first met.
+and a junction that fails this test weighs infinity.
 """
 
-import math
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
 from tallyfleet.llm.support.arrays import bounds_of, code_points, cut_lists
+from tallyfleet.llm.tokenizer.junctions import NO_PIECE, Junctions
 from tallyfleet.llm.tokenizer.model import BLANK, BYTE, NORMAL, UNKNOWN, PieceModel
 
 CHARACTER_BITS = 21
@@ -25,35 +24,33 @@ CHARACTER_BITS = 21
 END = 2**CHARACTER_BITS - 1
 # What an unknown character weighs more than the heaviest piece.
 UNKNOWN_PENALTY = 10.0
-MAX_JUNCTIONS_KEPT = 1_000_000
 
 
 class PieceTransducer:
     """A compiled vocabulary. A label is a piece's id, or the id count plus an unknown character."""
 
     def __init__(self, model: PieceModel):
-        self._model = model
-        self._spellings = [piece.replace(BLANK, " ") for piece in model.pieces]
-        normal = [label for label, kind in enumerate(model.kinds) if kind == NORMAL]
-        self._scores = {self._spellings[label]: model.scores[label] for label in normal}
+        self._model, self._size = model, len(model.pieces)
+        normal = (label for label, kind in enumerate(model.kinds) if kind == NORMAL)
+        labels = {model.pieces[label].replace(BLANK, " "): label for label in normal}
         transitions, finals = {}, {}
-        for label in normal:
+        for spelling, label in labels.items():
             state = 0
-            for character in self._spellings[label]:
+            for character in spelling:
                 key = state << CHARACTER_BITS | ord(character)
                 state = transitions.setdefault(key, len(transitions) + 1)
             finals[state] = label
         self._transitions = pd.Index(list(transitions), np.int64)
         self._outputs = np.full(len(transitions) + 1, -1, np.int32)
         self._outputs[list(finals)] = list(finals.values())
-        unknown_weight = UNKNOWN_PENALTY - min(self._scores.values(), default=0)
+        unknown_weight = UNKNOWN_PENALTY - min(model.scores[label] for label in labels.values())
         weights = np.append(-np.array(model.scores), unknown_weight)
         self._weights = np.ones_like(weights) if model.is_bpe else weights
         self._byte_ids = np.zeros(256, np.int32)
         for label in np.flatnonzero(np.equal(model.kinds, BYTE)):
             self._byte_ids[int(model.pieces[label][1:-1], 16)] = label
-        self._junctions: dict[int, float] = {}
-        self.parts_at_blanks = not any(" " in piece.lstrip(" ") for piece in self._scores)
+        self._junctions = Junctions(labels, model.scores) if model.is_bpe else None
+        self.parts_at_blanks = not any(" " in piece.lstrip(" ") for piece in labels)
 
     def transduce(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each normalised text. All texts advance together, a character per step."""
@@ -69,7 +66,7 @@ class PieceTransducer:
             states = self._transitions.get_indexer(keys) + 1
             labels = self._outputs[states]
             if not lattice:
-                labels = np.where(labels < 0, len(self._spellings) + symbols, labels)
+                labels = np.where(labels < 0, self._size + symbols, labels)
             final, alive = np.flatnonzero(labels >= 0), np.flatnonzero(states)
             lattice.append((starts[final], labels[final]))
             starts, states = starts[alive], states[alive]
@@ -98,8 +95,9 @@ class PieceTransducer:
             total = self._weights.take(label, mode="clip")
             if depth:
                 total += weight[start - 1]
-            if self._model.is_bpe:
-                total += self._junction_weights(last_label[start - 1] if depth else -1, label)
+            if self._junctions:
+                before = last_label[start - 1] if depth else NO_PIECE
+                total = np.where(self._junctions.allowed(before, label), total, np.inf)
             better = np.flatnonzero(total < weight[end])
             for best, offered in ((weight, total), (last_label, label), (last_start, start)):
                 best[end[better]] = offered[better]
@@ -111,36 +109,9 @@ class PieceTransducer:
             end = start[depths[start] > 0] - 1
         return last_label[on_path]
 
-    def _junction_weights(self, before: np.ndarray | int, labels: np.ndarray) -> np.ndarray:
-        if len(self._junctions) > MAX_JUNCTIONS_KEPT:
-            self._junctions.clear()
-        places, pairs = pd.factorize(np.int64(before) << 32 | labels)
-        pairs = pairs.tolist()
-        for pair in pairs:
-            if pair not in self._junctions:
-                pieces = [self._spelling(label) for label in divmod(pair, 2**32) if label >= 0]
-                self._junctions[pair] = 0.0 if self._merge("".join(pieces)) == pieces else math.inf
-        return np.fromiter(map(self._junctions.get, pairs), float, len(pairs))[places]
-
-    def _merge(self, text: str) -> list[str]:
-        """What BPE makes of a few characters: the best merge first, the leftmost of equals."""
-        parts, score = list(text), self._scores.get
-        while len(parts) > 1:
-            ranks = [score(left + right, -math.inf) for left, right in zip(parts, parts[1:])]
-            best = max(ranks)
-            if best == -math.inf:
-                break
-            at = ranks.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def _spelling(self, label: int) -> str:
-        character = label - len(self._spellings)
-        return self._spellings[label] if character < 0 else chr(min(character, 0x10FFFF))
-
     def _spell_out(self, labels: np.ndarray) -> pa.ListArray:
         """Turn fallback labels into byte pieces, or each run of them into the unknown piece."""
-        characters = labels - len(self._spellings)
+        characters = labels - self._size
         is_end = characters == END
         unknown = (characters >= 0) & ~is_end
         counts = (~is_end).astype(np.int64)
