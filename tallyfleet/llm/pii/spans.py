@@ -64,13 +64,17 @@ def scan(texts: pa.Array) -> Iterator[Scan]:
     }
     for row in np.flatnonzero(np.logical_or.reduce(list(hits.values()))):
         text = texts[row].as_py()
-        candidates = [
+        base = base_spans(text) if hits["base"][row] else []
+        # A number right beside a base span shows on its own only once that span is blanked out.
+        views = [text, _without(text, base)] if base else [text]
+        candidates = {
             Span(kind, *match.span(match.lastindex or 0))
             for kind, pattern in CANDIDATES.items()
             if hits[kind][row]
-            for match in re.finditer(pattern, text, re.ASCII)
-        ]
-        yield Scan(row, text, base_spans(text) if hits["base"][row] else [], candidates)
+            for view in views
+            for match in re.finditer(pattern, view, re.ASCII)
+        }
+        yield Scan(row, text, base, sorted(candidates))
 
 
 def base_spans(text: str) -> list[Span]:
@@ -92,6 +96,11 @@ def coverage(text: str, spans: list[Span]) -> bytearray:
     return covered
 
 
+def _without(text: str, spans: list[Span]) -> str:
+    characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return (characters * ~np.frombuffer(coverage(text, spans), bool)).tobytes().decode("utf-32-le")
+
+
 def _mail_addresses(text: str) -> Iterator[Span]:
     """Find the domain first and walk left, since a search from the left is quadratic."""
     free_from = 0

@@ -55,9 +55,9 @@ def learn_span_model(
 ) -> SpanModel:
     """Learn from the candidates in every `text`. Without any, the guessed reliabilities stand.
 
-    Reliabilities come from the counts of all vote patterns in the corpus, of which there are at
-    most two to the number of labelers. The classifier is fitted on at most `max_examples`
-    distinct candidates, drawn by their hash.
+    Candidates with equal votes and features count once, so copies of a text carry no weight.
+    Reliabilities come from the vote patterns of them all, of which there are at most two to the
+    number of labelers. The classifier is fitted on at most `max_examples`, drawn by their hash.
     """
 
     def describe(batches):
