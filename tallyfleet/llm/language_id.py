@@ -40,7 +40,7 @@ def learn_languages(docs: DataFrame, max_features: int = MAX_FEATURES) -> DataFr
     )
     with Scratch(docs.sparkSession) as scratch:
         partial = labelled.mapInArrow(_count_words, "lang string, word string, count long")
-        words = partial.groupBy("lang", "word").agg(F.sum("count").alias("count"))
+        words = scratch.keep(partial.groupBy("lang", "word").agg(F.sum("count").alias("count")))
         counts = scratch.keep(_count_features(words))
         return Scratch(docs.sparkSession).keep(_most_frequent(counts, max_features))
 
@@ -112,10 +112,10 @@ def _count_features(words: DataFrame) -> DataFrame:
     )
     # The longest n-gram at each place is counted first; the shorter ones are its beginnings.
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
+    at_each_place = F.regexp_extract_all(padded, F.lit(f"(?=(.{{2,{LONGEST_NGRAM}}}))."))
     longest = (
-        words.select("lang", "count", padded.alias("padded"))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("padded") - 1)))
-        .groupBy("lang", F.substring("padded", F.col("at"), LONGEST_NGRAM).alias("longest"))
+        words.select("lang", "count", F.explode(at_each_place).alias("longest"))
+        .groupBy("lang", "longest")
         .agg(F.sum("count").alias("count"))
     )
     ngrams = (

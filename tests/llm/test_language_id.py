@@ -97,6 +97,13 @@ def test_the_filter_keeps_known_languages_and_all_columns(spark, model):
     assert kept.asDict() == docs.where("doc_id = 1").first().asDict() | {"lang": "de"}
 
 
+def test_a_script_without_blanks_is_learned_from_one_very_long_word(spark):
+    lessons = [("zh", "漢字𠀀文" * 100_000), ("en", "some words")]
+    learned = learn_languages(spark.createDataFrame(lessons, "lang string, text string"))
+    found = identify_language(documents(spark, [(1, "𠀀文漢")]), learned).first()
+    assert found.lang_pred == "zh" and found.score > 0.99
+
+
 def test_the_model_keeps_its_bound(spark, snapshot):
     docs = spark.read.parquet(f"{snapshot}/documents.parquet")
     assert 1000 < learn_languages(docs, max_features=2000).count() <= 2000
