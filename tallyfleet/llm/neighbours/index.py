@@ -45,8 +45,9 @@ def build_index(
         return rows.append_column("node", pa.array(nodes)).append_column("edges", lists)
 
     usable = _usable(vectors).withColumn("draw", F.xxhash64("vec_id"))
-    shard = F.pmod("draw", F.lit(_group_count(usable, shard_rows))).cast("int")
-    shards = _once_per_id(spread(usable.withColumn("shard", shard), "shard"), "shard")
+    count = _group_count(usable, shard_rows)
+    shards = usable.withColumn("shard", F.pmod("draw", F.lit(count)).cast("int"))
+    shards = _once_per_id(shards.repartitionById(count, "shard"), "shard")
     index = shards.groupBy("shard", F.size("embedding")).applyInArrow(link, INDEX_COLUMNS)
     return Scratch(vectors.sparkSession).keep(index)
 
@@ -72,11 +73,12 @@ def search(
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
     queries = _once_per_id(_usable(queries))
-    blocks, last_shard = _group_count(queries, block_rows), index.agg(F.max("shard")).first()[0]
+    blocks = _group_count(queries, block_rows)
+    last_shard = index.agg(F.max("shard")).first()[0] or 0
     sides = (
         index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
         queries.select(
-            F.explode(F.sequence(F.lit(0), F.lit(last_shard or 0))).alias("shard"),
+            F.explode(F.sequence(F.lit(0), F.lit(last_shard))).alias("shard"),
             F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"),
             F.col("vec_id").alias("query_id"),
             "embedding",
