@@ -4,10 +4,7 @@ One tree over a whole corpus could prune nothing near its root, where every bit
 corpus is first split into families that no link can leave: with all shingles ordered from rare
 to frequent, similar sets must share one of their first few, and a family is what such shared
 shingles connect. Most documents have only shingles of their own there, and belong to none.
-
-Each family gets a signature tree. A large one is cut into parts of bounded size, which are
-first joined with their neighbours; that unites a big group of copies at linear cost. The upper
-levels of the tree then name the pairs of parts that may still link different classes.
+All links are then found by walking each family's tree against itself.
 """
 
 import numpy as np
@@ -16,23 +13,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfleet.functions.numbers import total
+from tallyfleet.llm.jaccard_join.forest import PART_SHINGLES, Forest
 from tallyfleet.llm.jaccard_join.shingles import ShingleSets
-from tallyfleet.llm.jaccard_join.signature_tree import SignatureTree
-from tallyfleet.llm.jaccard_join.upper_tree import part_pairs
-from tallyfleet.llm.support.arrays import bounds_of, cut_lists, differs_from_previous
+from tallyfleet.llm.support.arrays import bounds_of, cut_lists
 from tallyfleet.llm.support.components import connected_components
-from tallyfleet.llm.support.groups import sorted_in_ranges, with_totals
-from tallyfleet.llm.support.rows import one_row_each, text_or_empty
+from tallyfleet.llm.support.rows import one_row_each
 from tallyfleet.llm.support.shards import Shards, Tally
-from tallyfleet.operators.joins import lookup
-from tallyfleet.operators.ordered import running_sum, with_running
 from tallyfleet.sources.scratch import Scratch
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-PART_SHINGLES = 2**18
-# A document fills at least this much of a part, which bounds the documents in one.
-LEAST_SHINGLES = 256
 
 
 def near_copy_classes(
@@ -53,9 +44,12 @@ def near_copy_classes(
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle has at least one word, and percent lies from 1 to 100.")
     with Scratch(docs.sparkSession) as scratch:
-        profiles = scratch.keep(_profiles(docs, width, percent))
+        profiles, measured = scratch.keep_and_measure(
+            _profiles(docs, width, percent), prefixes=total(F.size("prefix"))
+        )
         candidates = profiles.where(F.col("text").isNotNull())
-        classes = _Forest(candidates, width, percent, part_shingles, scratch).classes()
+        families = connected_components(_prefix_links(candidates, measured["prefixes"]), scratch)
+        classes = Forest(candidates, width, percent, part_shingles, scratch).classes(families)
         found = profiles.join(classes, "doc_id", "left").select(
             "doc_id", "n_shingles", F.coalesce("class", "doc_id").alias("component_id")
         )
@@ -96,13 +90,12 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
         text = pc.if_else(lengths > 0, shard["text"], None)
         return [shard["doc_id"], sets.sizes, shareable, prefix, text]
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    shards = Shards(texts, F.octet_length("text"), ["doc_id", "text"])
+    shards = Shards.of_texts(docs)
     columns = "doc_id long, n_shingles long, shareable long, prefix array<long>, text string"
     return shards.apply(profile, columns, shards.pool(holders, np.add))
 
 
-def _prefix_links(candidates: DataFrame) -> DataFrame:
+def _prefix_links(candidates: DataFrame, prefix_shingles: int) -> DataFrame:
     """Each document with the first holders of its prefix's shingles."""
 
     def entries(shard: pa.Table) -> tuple[np.ndarray, Tally]:
@@ -116,85 +109,6 @@ def _prefix_links(candidates: DataFrame) -> DataFrame:
         pairs = pa.table({"doc_id": ids, "first_id": first_holders[tally.places]})
         return pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).columns
 
-    shards = Shards(candidates.select("doc_id", "prefix"), 8 * F.size("prefix"), ["doc_id"])
+    shards = Shards(candidates.select("doc_id", "prefix"), 8 * prefix_shingles, ["doc_id"])
     first_holders = shards.pool(lambda shard: entries(shard)[1], np.minimum)
     return shards.apply(links, "doc_id long, first_id long", first_holders)
-
-
-class _Forest:
-    """The signature trees of all families."""
-
-    def __init__(
-        self, candidates: DataFrame, width: int, percent: int, part_shingles: int, scratch: Scratch
-    ):
-        self._candidates, self._scratch = candidates, scratch
-        self._width, self._percent, self._part_shingles = width, percent, part_shingles
-
-    def classes(self) -> DataFrame:
-        """The `class` of each `doc_id` that has a link."""
-        families = self._components(_prefix_links(self._candidates), "family")
-        sizes = self._candidates.groupBy("doc_id").agg(
-            F.sum("n_shingles").alias("size"), F.min(F.array_min("prefix")).alias("rare_shingle")
-        )
-        members = self._in_parts(sizes.join(families, "doc_id"), "rare_shingle")
-        part = F.col("part")
-        with_neighbour = F.explode(F.sequence(F.greatest(part - 1, F.lit(0)), part))
-        tasks = self._with_texts(members).withColumn("one", with_neighbour)
-        tasks = tasks.withColumns({"other": F.col("one") + 1, "class": F.col("doc_id")})
-        classes = self._components(self._links(tasks), "class")
-
-        unsettled = self._scratch.keep(self._unsettled(members, classes))
-        if unsettled.isEmpty():
-            return classes
-        return self._components(classes.union(self._distant_links(unsettled)), "class")
-
-    def _unsettled(self, members: DataFrame, classes: DataFrame) -> DataFrame:
-        """The members of families with several classes and with parts that have not met."""
-        members = members.join(classes, "doc_id", "left")
-        members = members.withColumn("class", F.coalesce("class", "doc_id"))
-        is_open = (F.max("part") > 1) & (F.min("class") < F.max("class"))
-        families = members.groupBy("family").agg(is_open.alias("is_open")).where("is_open")
-        return lookup(members.drop("part"), families, ["family"], "left_semi")
-
-    def _distant_links(self, members: DataFrame) -> DataFrame:
-        """All links between classes. A class is laid out together, so it never meets itself."""
-        members = with_totals(members, ["class"], ["doc_id"], class_size=(F.min, "size"))
-        members = self._in_parts(members, "class_size", "class")
-        members = self._scratch.keep(self._with_texts(members))
-        pairs = part_pairs(members, self._width, self._percent, self._scratch)
-        wanted = pairs.withColumn("part", F.explode(F.array_distinct(F.array("one", "other"))))
-        return self._links(members.join(wanted, ["family", "part"]))
-
-    def _in_parts(self, members: DataFrame, *order: str) -> DataFrame:
-        """Cut each family, in the given order, into parts of bounded size."""
-        ranged = sorted_in_ranges(members, ["family", *order, "size", "doc_id"], self._scratch)
-        weight = F.greatest("size", F.lit(LEAST_SHINGLES))
-        end = running_sum(weight)
-        filled = with_running(ranged, ["family"], F.col("range"), ["place"], end=end)
-        part = F.floor((F.col("end") - weight) / self._part_shingles)
-        return self._scratch.keep(filled.select(*members.columns, part.alias("part")))
-
-    def _with_texts(self, members: DataFrame) -> DataFrame:
-        return members.join(self._candidates.select("doc_id", "shareable", "text"), "doc_id")
-
-    def _links(self, tasks: DataFrame) -> DataFrame:
-        """Links between the classes within each pair of parts. Many small pairs share a shard."""
-        width, percent, key = self._width, self._percent, ["family", "one", "other"]
-
-        def join_parts(shard: pa.Table) -> list:
-            shard = shard.sort_by([(name, "ascending") for name in key])
-            sets = ShingleSets(shard["text"], width)
-            labels, shareable = shard["class"].to_pylist(), shard["shareable"].to_pylist()
-            opens_pair = differs_from_previous(*(shard[name].to_numpy() for name in key))
-            starts, links = np.flatnonzero(opens_pair), set()
-            for start, end in zip(starts, [*starts[1:], len(shard)]):
-                own = [sets.hashes[sets.span(member)] for member in range(start, end)]
-                tree = SignatureTree(own, shareable[start:end], labels[start:end], percent)
-                links.update((label, tree.class_of(label)) for label in labels[start:end])
-            return list(zip(*links))
-
-        tasks = tasks.select(*key, "class", "size", "shareable", "text")
-        return Shards(tasks, 8 * F.col("size"), key).apply(join_parts, "class long, first long")
-
-    def _components(self, links: DataFrame, name: str) -> DataFrame:
-        return connected_components(links, self._scratch).toDF("doc_id", name)

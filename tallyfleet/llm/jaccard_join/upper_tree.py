@@ -22,19 +22,22 @@ NODE = (
 )
 
 
-def part_pairs(members: DataFrame, width: int, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs `one` <= `other` of a family's parts that may hold a link between two classes."""
+def part_pairs(
+    members: DataFrame, width: int, percent: int, scratch: Scratch
+) -> tuple[DataFrame, int]:
+    """The pairs `one` <= `other` of a family's parts that may link two classes, and how many."""
     nodes = members.groupBy("family", "part").applyInArrow(lambda part: _leaf(part, width), NODE)
-    levels, last_node = [], True
-    while last_node:
-        nodes, measures = scratch.keep_and_measure(nodes, last_node=F.max("node"))
+    levels, last_node = [], FAN_OUT
+    while last_node >= FAN_OUT:
+        nodes, measured = scratch.keep_and_measure(nodes, last_node=F.max("node"))
         levels.append(nodes)
-        nodes, last_node = _parents(nodes), measures["last_node"]
-    roots = levels.pop()
+        nodes, last_node = _parents(nodes), measured["last_node"]
+    roots = levels[-1].where(F.col("node") == 0)
     pairs = roots.select("family", F.col("node").alias("one"), F.col("node").alias("other"))
     for nodes in reversed(levels):
-        pairs = scratch.keep(_promising(_child_pairs(pairs), nodes, percent))
-    return pairs
+        promising = _promising(_child_pairs(pairs), nodes, percent)
+        pairs, measured = scratch.keep_and_measure(promising, pairs=F.count("*"))
+    return pairs, measured["pairs"]
 
 
 def _leaf(part: pa.Table, width: int) -> pa.Table:

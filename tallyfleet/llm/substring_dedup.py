@@ -12,7 +12,6 @@ passage in a million documents costs a million extensions, not a comparison of e
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyfleet.llm.support.arrays import (
     Words,
@@ -24,7 +23,7 @@ from tallyfleet.llm.support.arrays import (
     unroll,
     window_hashes,
 )
-from tallyfleet.llm.support.rows import NO_ID, text_or_empty
+from tallyfleet.llm.support.rows import NO_ID
 from tallyfleet.llm.support.shards import Shards, Tally
 
 WINDOW_WORDS = 50
@@ -58,8 +57,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     """
     if window < 1:
         raise ValueError("A window has at least one word.")
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    shards = Shards(texts, F.octet_length("text"), ["doc_id", "text"])
+    shards = Shards.of_texts(docs)
     anchor_counts = shards.pool(lambda shard: _Passages(shard, window).anchors, np.add)
     first_holders = shards.pool(
         lambda shard, counts: _Passages(shard, window).extend(counts)[1], np.minimum, anchor_counts

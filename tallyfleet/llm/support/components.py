@@ -8,18 +8,23 @@ from tallyfleet.sources.scratch import Scratch
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Every `node` of the links (two id columns), with its `component`'s smallest node.
+    """Each `node` of the links (two id columns) with the smallest one of its `component`.
 
-    In each pass a node adopts its smallest lower neighbour as parent, hands its other lower
-    neighbours over to that parent, and moves up to its grandparent. Links never become more,
-    and chains halve, until only stars are left.
+    That smallest node itself is left out. In each pass a node adopts its smallest lower
+    neighbour as parent, hands its other lower neighbours over to that parent, and moves up to
+    its grandparent. Links never become more, and chains halve, until only stars are left.
     """
-    edges, moved = _downwards(links.toDF("one", "other")), True
-    while moved:
-        edges, measures = scratch.keep_and_measure(_contract(edges), moved=F.count_if("moved"))
-        moved = measures["moved"]
-    centres = edges.select("low", "low").distinct()
-    return edges.select("high", "low").union(centres).toDF("node", "component")
+    edges = scratch.keep(_downwards(links.toDF("one", "other")))
+    while not _are_stars(edges):
+        edges = scratch.keep(_contract(edges))
+    return edges.toDF("node", "component")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether no node with a lower neighbour has any other link."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    is_inner = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").count() == 0
 
 
 def _contract(edges: DataFrame) -> DataFrame:
@@ -28,8 +33,7 @@ def _contract(edges: DataFrame) -> DataFrame:
     parents = edges.groupBy("high").agg(F.min("low").alias("low"))
     climbing = parents.select("low", "high", F.lit(None).cast("long")).toDF(*columns)
     asked = with_totals(handed_over.union(climbing), ["via"], ["one"], parent=(F.min, "offer"))
-    other = F.coalesce("parent", "via").alias("other")
-    return _downwards(asked.select("one", other, F.col("parent").isNotNull().alias("moved")))
+    return _downwards(asked.select("one", F.coalesce("parent", "via").alias("other")))
 
 
 def _downwards(links: DataFrame) -> DataFrame:

@@ -13,13 +13,14 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyfleet.functions.numbers import total
 from tallyfleet.llm.support.arrays import cut_bytes, differs_from_previous, utf8_bytes
-from tallyfleet.llm.support.groups import task_count
+from tallyfleet.llm.support.rows import text_or_empty
 
 SHARD_BYTES = 4 * 2**20
 # What a row weighs besides its text.
@@ -48,14 +49,21 @@ class Tally:
 
 
 class Shards:
-    """Rows dealt by the hash of `spread_by` into groups of about `SHARD_BYTES`."""
+    """Rows dealt by the hash of `spread_by` into groups of at most about `SHARD_BYTES`."""
 
-    def __init__(self, rows: DataFrame, size: Column, spread_by: Sequence[str]):
-        total = rows.agg(F.sum(size.cast("long") + ROW_BYTES)).first()[0] or 0
-        self.count = max(task_count(rows), math.ceil(total / SHARD_BYTES))
+    def __init__(self, rows: DataFrame, total_bytes: int, spread_by: Sequence[str]):
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self.count = max(cores, math.ceil(total_bytes / SHARD_BYTES))
         shard = F.pmod(F.xxhash64(*spread_by), F.lit(self.count)).cast("int")
         self._groups = rows.withColumn("shard", shard).groupBy("shard")
 
+    @classmethod
+    def of_texts(cls, docs: DataFrame) -> "Shards":
+        """The `doc_id` and `text` of all documents, with null text as empty."""
+        texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+        size = F.octet_length("text").cast("long") + ROW_BYTES
+        return cls(texts, texts.agg(total(size)).first()[0], texts.columns)
+
     def apply(self, work: Callable[..., Sequence], ddl: str, *pools: DataFrame) -> DataFrame:
         """The columns that `work(shard, *totals)` gives, with the shard's totals of each pool."""
         schema = StructType.fromDDL(ddl)

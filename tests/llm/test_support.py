@@ -70,7 +70,7 @@ def test_each_shard_learns_the_totals_of_its_own_keys(skewed):
         keys = shard["hash"].to_numpy().view(np.uint64)
         return Tally(np.add, 1, keys, checks=keys)
 
-    shards = Shards(skewed.withColumn("hash", F.xxhash64("key")), F.lit(8), ["id"])
+    shards = Shards(skewed.withColumn("hash", F.xxhash64("key")), 50 * 2**20, ["id"])
     counted = shards.apply(
         lambda shard, totals: [shard["key"], totals[tally(shard).places]],
         "key long, total long",
@@ -86,6 +86,7 @@ def test_components_of_a_long_shuffled_chain_a_star_and_a_loop(spark):
     with Scratch(spark) as scratch:
         found = connected_components(spark.createDataFrame(links * 2, "a long, b long"), scratch)
         expected = dict.fromkeys(chain, 100) | dict.fromkeys([*range(1000, 1050), 2000], 1000)
+        del expected[100], expected[1000]
         assert sorted(map(tuple, found.collect())) == sorted(expected.items())
 
 
