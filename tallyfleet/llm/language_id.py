@@ -7,6 +7,7 @@ is HeLI (Jauhiainen, Lindén and Jauhiainen, 2016).
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfleet.llm.support.arrays import bounds_of, code_points, unroll, window_hashes
-from tallyfleet.llm.support.rows import in_python, in_slices, text_or_empty, with_fields
+from tallyfleet.llm.support.rows import text_or_empty
+from tallyfleet.llm.support.slices import map_slices, with_described
 from tallyfleet.sources.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -39,7 +41,7 @@ def learn_languages(docs: DataFrame, max_features: int = MAX_FEATURES) -> DataFr
         F.col("lang").cast("string"), text_or_empty().alias("text")
     )
     with Scratch(docs.sparkSession) as scratch:
-        partial = labelled.mapInArrow(_count_words, "lang string, word string, count long")
+        partial = map_slices(labelled, _count_words, "lang string, word string, count long")
         words = scratch.keep(partial.groupBy("lang", "word").agg(F.sum("count").alias("count")))
         counts = scratch.keep(_count_features(words))
         return Scratch(docs.sparkSession).keep(_most_frequent(counts, max_features))
@@ -55,7 +57,7 @@ def identify_language(docs: DataFrame, model: DataFrame) -> DataFrame:
     other columns pass through.
     """
     predict = _Scorer(model.toArrow()).predict
-    return with_fields(docs, in_python(predict, text_or_empty(), "lang_pred string, score double"))
+    return with_described(docs, text_or_empty(), predict, "lang_pred string, score double")
 
 
 def keep_identified(docs: DataFrame, model: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -96,13 +98,10 @@ class _Vocabulary:
         return np.bincount(self._text_of_token, per_token[self._tokens], self._text_count)
 
 
-def _count_words(batches):
-    for part in in_slices(batches):
-        for lang in part["lang"].unique():
-            found = _Vocabulary(part["text"].filter(pc.equal(part["lang"], lang)))
-            words = found.words.cast(lang.type)
-            columns = [pa.repeat(lang, len(words)), words, found.counts()]
-            yield pa.record_batch(columns, ["lang", "word", "count"])
+def _count_words(docs: pa.RecordBatch) -> Iterator[tuple]:
+    for lang in docs["lang"].unique():
+        found = _Vocabulary(docs["text"].filter(pc.equal(docs["lang"], lang)))
+        yield pa.repeat(lang, len(found.words)), found.words, found.counts()
 
 
 def _count_features(words: DataFrame) -> DataFrame:

@@ -9,14 +9,8 @@ from pyspark.sql import functions as F
 from tallyfleet.llm.line_dedup.intervals import longest_earlier_repeats
 from tallyfleet.llm.line_dedup.suffix_array import DOCUMENT, LINE, suffix_array
 from tallyfleet.llm.support.groups import with_sorted_names
-from tallyfleet.llm.support.rows import (
-    attach,
-    in_python,
-    named,
-    row_key,
-    text_or_empty,
-    with_fields,
-)
+from tallyfleet.llm.support.rows import attach, named, row_key, text_or_empty
+from tallyfleet.llm.support.slices import with_described
 from tallyfleet.sources.scratch import Scratch
 
 MIN_LINES = 1
@@ -61,7 +55,7 @@ def remove_repeated_lines(
         return list(zip(*(_delete(*row, min_chars) for row in zip(texts, repeats))))
 
     text_and_runs = F.struct(text_or_empty().alias("text"), "removed")
-    return with_fields(attach(docs, runs, row_key()), in_python(delete, text_and_runs, FINDINGS))
+    return with_described(attach(docs, runs, row_key()), text_and_runs, delete, FINDINGS)
 
 
 def _fingerprints(docs: DataFrame) -> DataFrame:

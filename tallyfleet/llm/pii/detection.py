@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallyfleet.llm.pii.labelers import mentions
 from tallyfleet.llm.pii.spans import KINDS, Scan, Span, scan
 from tallyfleet.llm.pii.training import SpanModel
-from tallyfleet.llm.support.rows import in_python, text_or_empty, with_fields
+from tallyfleet.llm.support.rows import text_or_empty, unused_name
+from tallyfleet.llm.support.slices import with_described
 
 MIN_PROBABILITY = 0.55
 
@@ -34,7 +35,7 @@ def find_personal_data(
         return [spans]
 
     columns = "spans array<struct<kind: string, start: long, end: long>>"
-    return with_fields(docs, in_python(describe, text_or_empty(), columns))
+    return with_described(docs, text_or_empty(), describe, columns)
 
 
 def redact(
@@ -51,8 +52,9 @@ def redact(
             changed[found.row] = _with_markers(found.text, own)
         return [changed]
 
-    changed = in_python(describe, text_or_empty(), "text string")["text"]
-    return docs.withColumn("text", F.coalesce(changed, F.col("text")))
+    redacted = unused_name()
+    docs = with_described(docs, text_or_empty(), describe, f"{redacted} string")
+    return docs.withColumn("text", F.coalesce(redacted, "text")).drop(redacted)
 
 
 def _detect(texts: pa.Array, model: SpanModel, least: float) -> Iterator[tuple[Scan, list[Span]]]:

@@ -5,6 +5,7 @@ Expectation-maximisation estimates how often each labeler is right from how the
 also sees each span's shape and context (Ratner and others, 2017).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,8 @@ from tallyfleet.llm.pii.labelers import (
     votes_on,
 )
 from tallyfleet.llm.pii.spans import scan
-from tallyfleet.llm.support.rows import in_slices, text_or_empty
+from tallyfleet.llm.support.rows import text_or_empty
+from tallyfleet.llm.support.slices import map_slices
 from tallyfleet.sources.scratch import Scratch
 
 MAX_EXAMPLES = 50_000
@@ -60,15 +62,12 @@ def learn_span_model(
     number of labelers. The classifier is fitted on at most `max_examples`, drawn by their hash.
     """
 
-    def describe(batches):
-        for part in in_slices(batches):
-            found = [mention for text in scan(part["text"]) for mention in mentions(text)]
-            columns = [votes_on(m, labelers) for m in found], [features_of(m) for m in found]
-            lists = [pa.array(column, pa.list_(pa.int32())) for column in columns]
-            yield pa.record_batch(lists, ["votes", "features"])
+    def describe(texts: pa.RecordBatch) -> Iterator[tuple]:
+        found = [mention for text in scan(texts["text"]) for mention in mentions(text)]
+        yield [votes_on(mention, labelers) for mention in found], list(map(features_of, found))
 
     texts = docs.select(text_or_empty().alias("text"))
-    candidates = texts.mapInArrow(describe, "votes array<int>, features array<int>")
+    candidates = map_slices(texts, describe, "votes array<int>, features array<int>")
     with Scratch(docs.sparkSession) as scratch:
         distinct, measures = scratch.keep_and_measure(candidates.distinct(), rows=F.count("*"))
         patterns = sorted(distinct.groupBy("votes").count().collect())

@@ -5,19 +5,13 @@ column that is named like a finding is replaced by it.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 # Stands in for a null id, which so comes after all others.
 NO_ID = 2**63 - 1
-# Python works on about this much input at a time. A longer row is taken whole, on its own.
-SLICE_BYTES = 6 * 2**20
 
 
 def text_or_empty() -> Column:
@@ -75,36 +69,6 @@ def one_row_each(rows: DataFrame, wanted: DataFrame, keys: dict[str, Column]) ->
     )
 
 
-def in_slices(batches: Iterable) -> Iterator:
-    """Arrow arrays or record batches, halved until they hold `SLICE_BYTES` or a single row."""
-    for batch in batches:
-        if len(batch) > 1 and batch.nbytes > SLICE_BYTES:
-            yield from in_slices([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
-        elif len(batch):
-            yield batch
-
-
-def in_python(describe: Callable[[pa.Array], Sequence], value: Column, ddl: str) -> Column:
-    """A struct of the columns that `describe` computes from Arrow arrays of `value`."""
-    schema = StructType.fromDDL(ddl)
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in in_slices(batches):
-            yield pa.record_batch(list(describe(part)), schema=arrow_schema).to_struct_array()
-
-    # Otherwise a filter on the result would make Spark call the function a second time.
-    return F.arrow_udf(run, schema).asNondeterministic()(value)
-
-
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add each field of a struct as a column."""
-    found = unused_name()
-    rows = rows.withColumn(found, struct)
-    fields = rows.schema[found].dataType.names
-    return rows.withColumns({name: F.col(found)[name] for name in fields}).drop(found)
-
-
 def _align(rows: DataFrame, other: DataFrame, keys: dict[str, Column]):
     names = {name: unused_name() for name in keys}
     keyed = rows.withColumns({names[name]: key for name, key in keys.items()})

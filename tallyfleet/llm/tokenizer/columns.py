@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.llm.support.arrays import bounds_of, cut_bytes, cut_lists, utf8_bytes
-from tallyfleet.llm.support.rows import in_python, with_fields
+from tallyfleet.llm.support.slices import with_described
 from tallyfleet.llm.tokenizer.model import BLANK, BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 from tallyfleet.llm.tokenizer.normaliser import normalise
 from tallyfleet.llm.tokenizer.transducer import PieceTransducer
@@ -61,7 +61,7 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     that is no part of a character becomes U+FFFD.
     """
     codec, ids = Codec(model), F.col("token_ids").cast("array<long>")
-    return with_fields(rows, in_python(lambda lists: [codec.decode(lists)], ids, "text string"))
+    return with_described(rows, ids, lambda lists: [codec.decode(lists)], "text string")
 
 
 class Codec:
@@ -119,7 +119,7 @@ class Codec:
 
 
 def _from_text(docs: DataFrame, describe, ddl: str) -> DataFrame:
-    return with_fields(docs, in_python(describe, F.col("text").cast("string"), ddl))
+    return with_described(docs, F.col("text").cast("string"), describe, ddl)
 
 
 def _surface(piece: str, kind: int, model: PieceModel) -> bytes:

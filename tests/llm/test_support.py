@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfleet.llm.support import rows as row_helpers
+from tallyfleet.llm.support import slices
 from tallyfleet.llm.support.arrays import Words
 from tallyfleet.llm.support.components import connected_components
 from tallyfleet.llm.support.groups import with_position, with_sorted_names, with_totals
@@ -91,8 +91,8 @@ def test_components_of_a_long_shuffled_chain_a_star_and_a_loop(spark):
 
 
 def test_slices_are_bounded_but_never_split_a_row(monkeypatch):
-    monkeypatch.setattr(row_helpers, "SLICE_BYTES", 100)
+    monkeypatch.setattr(slices, "SLICE_BYTES", 100)
     texts = ["x" * size for size in (10, 10, 500, 10, 60, 60)]
-    parts = list(row_helpers.in_slices([pa.array(texts), pa.array([], pa.string())]))
+    parts = list(slices.in_slices([pa.array(texts), pa.array([], pa.string())]))
     assert [text for part in parts for text in part.to_pylist()] == texts
     assert all(len(part) == 1 or part.nbytes <= 100 for part in parts)
