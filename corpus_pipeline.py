@@ -5,6 +5,9 @@ Each stage takes what the one before it kept, and all but the last return the co
 whole, and an empty table gives an empty one.
 """
 
+import uuid
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,9 @@ from tallyfleet.llm.exact_dedup import drop_copies
 from tallyfleet.llm.jaccard_join import drop_near_copies
 from tallyfleet.llm.language_id import keep_identified, learn_languages
 from tallyfleet.llm.packing import plan_batches
+from tallyfleet.session import build_session
 from tallyfleet.sources.scratch import Scratch
+from tallyfleet.sources.storage import Folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,11 +69,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and reread."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    *cleaning, last = (stage for _, stage in STAGES)
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is written as Parquet and reread.
+
+    In `out_dir` every stage leaves a folder of its name, and a second run goes on after the last
+    one that is there. Without it only the batches are kept, until the session ends.
+    """
+    if out_dir:
+        return _run_stages(spark, sf_dir, Folder(spark, out_dir))
     with Scratch(spark) as between_stages:
-        for stage in cleaning:
-            docs = between_stages.keep(stage(spark, docs, sf_dir))
-        return Scratch(spark).keep(last(spark, docs, sf_dir))
+        return Scratch(spark).keep(_run_stages(spark, sf_dir, between_stages))
+
+
+def _run_stages(spark: SparkSession, sf_dir: str, results: Folder) -> DataFrame:
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        if not results.has(name):
+            draft = f"{name}-unfinished-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(results.child(draft))
+            results.rename_if_free(draft, name)
+        docs = spark.read.parquet(results.child(name))
+    return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="the folder for each stage's result")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.out_dir)
