@@ -1,4 +1,5 @@
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 import sentencepiece
@@ -56,3 +57,16 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, name, rows_left):
         assert result.dtypes == docs.dtypes
     assert len(result.collect()) == rows_left
     assert not stage(spark, documents(spark, []), "").collect()
+
+
+def test_a_second_run_goes_on_after_the_last_finished_stage(spark, snapshot, tmp_path, monkeypatch):
+    def crash(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("made-up crash").cast("string"))
+
+    first = Mock(side_effect=lambda spark, docs, sf_dir: docs.where("doc_id < 3"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", crash)])
+    with pytest.raises(Exception, match="made-up crash"):
+        corpus_pipeline.run(spark, snapshot, str(tmp_path))
+    corpus_pipeline.STAGES[1] = ("second", lambda spark, docs, sf_dir: docs)
+    assert corpus_pipeline.run(spark, snapshot, str(tmp_path)).count() == 3
+    assert first.call_count == 1
