@@ -22,6 +22,8 @@ from tallyfleet.llm.tokenizer.transducer import PieceTransducer
 
 # A lattice of this many words still fits the processor's cache.
 WORDS_PER_LATTICE = 2**15
+# A task remembers the ids of the words that it meets first, up to this size.
+REMEMBERED_BYTES = 16 * 2**20
 NO_CHARACTER = b"\xff"
 STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -69,6 +71,8 @@ class Codec:
 
     def __init__(self, model: PieceModel):
         self._model, self._transducer = model, PieceTransducer(model)
+        self._known_words = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.list_(pa.int32()))
         inner = [_surface(piece, kind, model) for piece, kind in zip(model.pieces, model.kinds)]
         drops_blank = model.adds_leading_blank or model.squeezes_blanks
         opening = [
@@ -88,11 +92,7 @@ class Codec:
             is_cut[1:-1] = (data[1:] == 32) & (data[:-1] != 32)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.string())
-        starts = range(0, len(distinct) or 1, WORDS_PER_LATTICE)
-        parts = [self._transducer.transduce(distinct.slice(at, WORDS_PER_LATTICE)) for at in starts]
-        ids = pa.concat_arrays(parts).take(words.indices)
+        ids = self._ids_of_words(cut_bytes(data, cuts))
         id_bounds = ids.offsets.to_numpy()[cuts.searchsorted(bounds)]
         return cut_lists(ids.values, id_bounds, texts.is_null())
 
@@ -117,6 +117,16 @@ class Codec:
         texts = _as_text(cut_bytes(data, piece_bounds[bounds]))
         return pc.if_else(lists.is_valid(), texts, None)
 
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        known = len(self._known_words)
+        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        new = numbered.dictionary[known:].cast(pa.string())
+        parts = (new.slice(at, WORDS_PER_LATTICE) for at in range(0, len(new), WORDS_PER_LATTICE))
+        ids = pa.concat_arrays([self._known_ids, *map(self._transducer.transduce, parts)])
+        if ids.nbytes <= REMEMBERED_BYTES:
+            self._known_words, self._known_ids = numbered.dictionary, ids
+        return ids.take(numbered.indices[known:])
+
 
 def _from_text(docs: DataFrame, describe, ddl: str) -> DataFrame:
     return with_described(docs, F.col("text").cast("string"), describe, ddl)

@@ -60,7 +60,7 @@ class PieceTransducer:
 
     def _compose(self, symbols: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """The lattice: the starts and labels of its arcs of one character, of two, and so on."""
-        lattice, starts, states = [], np.arange(len(symbols), dtype=np.int32), np.int64(0)
+        lattice, starts, states = [], np.arange(len(symbols)), np.int64(0)
         while len(starts) or not lattice:
             keys = states << CHARACTER_BITS | symbols[len(lattice) :][starts]
             states = self._transitions.get_indexer(keys) + 1
@@ -89,7 +89,7 @@ class PieceTransducer:
         by_depth = np.split(arc_depths.argsort(kind="stable"), np.bincount(arc_depths).cumsum())
         # The best path through each character: its weight, and its last arc's label and start.
         weight = np.full(len(places), np.inf)
-        last_label, last_start = np.zeros((2, len(places)), np.int32)
+        last_label, last_start = np.zeros((2, len(places)), np.int64)
         for depth, arcs in enumerate(by_depth):
             start, label, end = starts[arcs], labels[arcs], ends[arcs]
             total = self._weights.take(label, mode="clip")
@@ -123,6 +123,6 @@ class PieceTransducer:
         else:
             counts[1:][unknown[1:] & unknown[:-1]] = 0
             fallback = self._model.kinds.index(UNKNOWN)
-        ids = np.repeat(labels, counts)
+        ids = np.repeat(labels.astype(np.int32), counts)
         ids[np.repeat(unknown, counts)] = fallback
         return cut_lists(ids, np.append(0, bounds_of(counts)[1:][is_end]))
