@@ -5,6 +5,7 @@ unites a big group of copies at linear cost. Where several classes remain, the f
 out anew by size and class, and the upper levels of its tree name the parts that must still meet.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.numbers import total
-from tallyfleet.llm.jaccard_join.shingles import ShingleSets
+from tallyfleet.llm.jaccard_join.shingles import SHINGLE_BYTES, ShingleSets
 from tallyfleet.llm.jaccard_join.signature_tree import SignatureTree
 from tallyfleet.llm.jaccard_join.upper_tree import part_pairs
 from tallyfleet.llm.support.arrays import differs_from_previous
@@ -30,6 +31,10 @@ LEAST_SHINGLES = 256
 # Sets whose sizes differ by less than this factor are laid out together.
 SIZE_BAND = 1.25
 
+PAIR = ("family", "one", "other")
+TASK_COLUMNS = (*PAIR, "class", "shareable", "text")
+LINKS = "class long, first long"
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -50,7 +55,9 @@ class Forest:
         with_neighbours = F.explode(F.sequence(first, F.greatest(first, last)))
         tasks = self._with_texts(members).withColumn("one", with_neighbours)
         tasks = tasks.withColumns({"other": F.col("one") + 1, "class": F.col("doc_id")})
-        classes = self._classes_of(self._links(tasks, measured["weight"]))
+        # Most families are tiny, so many share a shard. A member is in two pairs at most.
+        shards = Shards(tasks.select(*TASK_COLUMNS), 2 * SHINGLE_BYTES * measured["weight"], PAIR)
+        classes = self._classes_of(shards.apply(_joiner(self.width, self.percent), LINKS))
         if (measured["most_parts"] or 0) <= 2:
             return classes
         unsettled = self._unsettled(members.where(F.col("parts") > 2), classes)
@@ -86,31 +93,32 @@ class Forest:
         start = F.col("end") - F.col("weight")
         members = members.withColumn("part", F.floor(start / self.part_shingles))
         members = self.scratch.keep(self._with_texts(members))
-        pairs, count = part_pairs(members, self.width, self.percent, self.scratch)
+        pairs = part_pairs(members, self.width, self.percent, self.scratch)
         wanted = pairs.withColumn("part", F.explode(F.array_distinct(F.array("one", "other"))))
-        return self._links(members.join(wanted, ["family", "part"]), 2 * count * self.part_shingles)
+        tasks = members.join(wanted, ["family", "part"]).select(*TASK_COLUMNS).groupBy(*PAIR)
+        join = _joiner(self.width, self.percent)
+        return tasks.applyInArrow(lambda pair: pa.table(join(pair), ["class", "first"]), LINKS)
 
     def _with_texts(self, members: DataFrame) -> DataFrame:
         return members.join(self.candidates.select("doc_id", "shareable", "text"), "doc_id")
 
-    def _links(self, tasks: DataFrame, shingles: int) -> DataFrame:
-        """Links between the classes within each pair of parts. Many small pairs share a shard."""
-        width, percent, key = self.width, self.percent, ["family", "one", "other"]
-
-        def join_parts(shard: pa.Table) -> list:
-            shard = shard.sort_by([(name, "ascending") for name in key])
-            sets = ShingleSets(shard["text"], width)
-            labels, shareable = shard["class"].to_pylist(), shard["shareable"].to_pylist()
-            opens_pair = differs_from_previous(*(shard[name].to_numpy() for name in key))
-            starts, links = np.flatnonzero(opens_pair), set()
-            for start, end in zip(starts, [*starts[1:], len(shard)]):
-                own = [sets.hashes[sets.span(member)] for member in range(start, end)]
-                tree = SignatureTree(own, shareable[start:end], labels[start:end], percent)
-                links.update((label, tree.class_of(label)) for label in labels[start:end])
-            return list(zip(*links))
-
-        shards = Shards(tasks.select(*key, "class", "shareable", "text"), 8 * shingles, key)
-        return shards.apply(join_parts, "class long, first long")
-
     def _classes_of(self, links: DataFrame) -> DataFrame:
         return connected_components(links, self.scratch).toDF("doc_id", "class")
+
+
+def _joiner(width: int, percent: int) -> Callable[[pa.Table], list]:
+    """A function from the rows of some pairs of parts to the links between their classes."""
+
+    def join(rows: pa.Table) -> list:
+        rows = rows.sort_by([(name, "ascending") for name in PAIR])
+        sets = ShingleSets(rows["text"], width)
+        labels, shareable = rows["class"].to_pylist(), rows["shareable"].to_pylist()
+        opens_pair = differs_from_previous(*(rows[name].to_numpy() for name in PAIR))
+        starts, links = np.flatnonzero(opens_pair), set()
+        for start, end in zip(starts, [*starts[1:], len(rows)]):
+            own = [sets.hashes[sets.span(member)] for member in range(start, end)]
+            tree = SignatureTree(own, shareable[start:end], labels[start:end], percent)
+            links.update((label, tree.class_of(label)) for label in labels[start:end])
+        return list(np.array(list(links), np.int64).T)
+
+    return join

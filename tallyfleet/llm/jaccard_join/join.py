@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyfleet.functions.numbers import total
 from tallyfleet.llm.jaccard_join.forest import PART_SHINGLES, Forest
-from tallyfleet.llm.jaccard_join.shingles import ShingleSets
+from tallyfleet.llm.jaccard_join.shingles import SHINGLE_BYTES, ShingleSets
 from tallyfleet.llm.support.arrays import bounds_of, cut_lists
 from tallyfleet.llm.support.components import connected_components
 from tallyfleet.llm.support.rows import one_row_each
@@ -109,6 +109,7 @@ def _prefix_links(candidates: DataFrame, prefix_shingles: int) -> DataFrame:
         pairs = pa.table({"doc_id": ids, "first_id": first_holders[tally.places]})
         return pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).columns
 
-    shards = Shards(candidates.select("doc_id", "prefix"), 8 * prefix_shingles, ["doc_id"])
+    prefixes = candidates.select("doc_id", "prefix")
+    shards = Shards(prefixes, SHINGLE_BYTES * prefix_shingles, ["doc_id"])
     first_holders = shards.pool(lambda shard: entries(shard)[1], np.minimum)
     return shards.apply(links, "doc_id long, first_id long", first_holders)

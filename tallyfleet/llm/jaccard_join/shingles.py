@@ -12,6 +12,8 @@ from tallyfleet.llm.support.arrays import (
     window_hashes,
 )
 
+SHINGLE_BYTES = 8
+
 
 class ShingleSets:
     """Each text's distinct runs of `width` words as sorted 64-bit hashes, A to Z lower-cased.

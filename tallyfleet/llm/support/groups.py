@@ -67,8 +67,8 @@ def sorted_in_ranges(rows: DataFrame, order: Sequence[str], scratch: Scratch) ->
 def with_position(rows: DataFrame, order: Sequence[str], scratch: Scratch) -> DataFrame:
     """Number all rows from 0 in the given order, as `position`."""
     ranged = sorted_in_ranges(rows, order, scratch)
-    so_far = F.sum("count").over(Window.partitionBy(F.col("range").isNull()).orderBy("range"))
-    # One row for each task of the sort.
+    # The single window and the broadcast hold one row for each task of the sort.
+    so_far = F.sum("count").over(Window.partitionBy(F.col("range") >= 0).orderBy("range"))
     starts = ranged.groupBy("range").count().select("range", (so_far - F.col("count")).alias("_at"))
     return (
         ranged.join(F.broadcast(starts), "range")
