@@ -6,11 +6,13 @@ the parts that touch at the junction have a better merge with each other.
 """
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 
-NO_PIECE = -1
+NO_PIECE = UNTRACED = -1
+NO_MERGE = -math.inf
 
 
 class Junctions:
@@ -27,19 +29,22 @@ class Junctions:
             and (right := self._label(spelling[cut:])) != NO_PIECE
         }
         self._merges = pd.Index(list(merges), np.int64)
-        self._merge_scores = np.array([*merges.values(), -math.inf])
-        self._longest = max(map(len, labels), default=1)
-        self._is_traced = None
+        self._merge_scores = np.array([*merges.values(), NO_MERGE])
+        # The steps of all histories so far, and where each label's begin. Step 0, and the last
+        # entry for a label, stand for whatever has no history.
+        self._steps = [(NO_PIECE, NO_PIECE, NO_MERGE)]
+        self._first_parts, self._last_parts, self._next_scores = map(np.array, zip(*self._steps))
+        self._rows = np.append(np.full(self._size, UNTRACED), 0)
+        self._comes_about = self._rows == 0
 
     def allowed(self, before: np.ndarray | int, after: np.ndarray) -> np.ndarray:
         """Whether merging the characters of each pair gives that pair. `before` may be NO_PIECE."""
         places, pairs = pd.factorize(np.int64(before) << 32 | after)
         left, right = pairs >> 32, pairs & 0xFFFFFFFF
-        # The last row stands for whatever has no history.
         left_rows, right_rows = np.minimum(left, self._size), np.minimum(right, self._size)
         self._trace(pd.unique(np.append(left_rows, right_rows)))
         allowed, open_pairs = self._comes_about[right_rows], np.arange(len(pairs))
-        left_steps, right_steps = left_rows * self._longest, right_rows * self._longest
+        left_steps, right_steps = self._rows[left_rows], self._rows[right_rows]
         while len(open_pairs):
             left_part = np.where(left >= self._size, left, self._last_parts.take(left_steps))
             right_part = np.where(right >= self._size, right, self._first_parts.take(right_steps))
@@ -49,33 +54,39 @@ class Junctions:
             allowed[open_pairs[fuses]] = False
             left_steps += on_left >= on_right
             right_steps += on_left < on_right
-            go_on = np.flatnonzero(~fuses & (np.maximum(on_left, on_right) > -math.inf))
+            go_on = np.flatnonzero(~fuses & (np.maximum(on_left, on_right) > NO_MERGE))
             state = open_pairs, left, right, left_steps, right_steps
             open_pairs, left, right, left_steps, right_steps = (column[go_on] for column in state)
         return allowed[places]
 
+    def allows(self, before: int, after: int) -> bool:
+        """`allowed` for a single pair of labels, by simply merging its characters."""
+        pieces = [self._spellings.get(own) or chr(own - self._size) for own in (before, after)]
+        return self._history("".join(pieces))[-1][0] == pieces
+
     def _label(self, spelling: str) -> int:
         unknown = self._size + ord(spelling) if len(spelling) == 1 else NO_PIECE
         return self._labels.get(spelling, unknown)
 
     def _trace(self, labels: np.ndarray) -> None:
         """Note the outer parts and the next merge's score at each step of the pieces' histories."""
-        if self._is_traced is None:
-            shape = (self._size + 1, self._longest)
-            self._next_scores = np.full(shape, -math.inf)
-            self._first_parts, self._last_parts = np.full((2, *shape), NO_PIECE)
-            self._is_traced = np.arange(self._size + 1) == self._size
-            self._comes_about = self._is_traced.copy()
-        for label in labels[~self._is_traced[labels]]:
-            parts = list(self._spellings[label])
-            for step in range(len(parts)):
-                self._first_parts[label, step] = self._label(parts[0])
-                self._last_parts[label, step] = self._label(parts[-1])
-                joined = (self._label(left + right) for left, right in zip(parts, parts[1:]))
-                scores = [-math.inf if own == NO_PIECE else self._scores[own] for own in joined]
-                self._next_scores[label, step] = best = max(scores, default=-math.inf)
-                if best == -math.inf:
-                    break
-                at = scores.index(best)
-                parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            self._is_traced[label], self._comes_about[label] = True, len(parts) == 1
+        for label in labels[self._rows[labels] == UNTRACED].tolist():
+            history = self._history(self._spellings[label])
+            self._rows[label], self._comes_about[label] = len(self._steps), len(history[-1][0]) == 1
+            self._steps += [(self._label(p[0]), self._label(p[-1]), score) for p, score in history]
+        if len(self._steps) > len(self._next_scores):
+            added = zip(*self._steps[len(self._next_scores) :])
+            tables = map(np.append, (self._first_parts, self._last_parts, self._next_scores), added)
+            self._first_parts, self._last_parts, self._next_scores = tables
+
+    def _history(self, text: str) -> list[tuple[list[str], float]]:
+        """The parts of a short text before each merge, with its score, and after the last."""
+        parts, history = list(text), []
+        while True:
+            joined = (self._labels.get(left + right) for left, right in pairwise(parts))
+            scores = [NO_MERGE if label is None else self._scores[label] for label in joined]
+            history.append((parts, max(scores, default=NO_MERGE)))
+            if history[-1][1] == NO_MERGE:
+                return history
+            at = scores.index(history[-1][1])
+            parts = [*parts[:at], parts[at] + parts[at + 1], *parts[at + 2 :]]

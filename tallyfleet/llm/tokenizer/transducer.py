@@ -11,6 +11,9 @@ neighbours are what merging their own characters gives. So the state remembers t
 and a junction that fails this test weighs infinity.
 """
 
+from functools import cache
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -24,6 +27,16 @@ CHARACTER_BITS = 21
 END = 2**CHARACTER_BITS - 1
 # What an unknown character weighs more than the heaviest piece.
 UNKNOWN_PENALTY = 10.0
+LEAST_ARCS_PER_STEP = 64
+ARCS_PER_LIST = 2**20
+
+
+class _Paths(NamedTuple):
+    """The best path up to and including each character: its weight, and its last arc."""
+
+    weights: np.ndarray
+    last_labels: np.ndarray
+    last_starts: np.ndarray
 
 
 class PieceTransducer:
@@ -86,28 +99,45 @@ class PieceTransducer:
         starts, labels = map(np.concatenate, zip(*lattice))
         ends = np.concatenate([own + extra for extra, (own, _) in enumerate(lattice)])
         arc_depths = depths[starts]
-        by_depth = np.split(arc_depths.argsort(kind="stable"), np.bincount(arc_depths).cumsum())
-        # The best path through each character: its weight, and its last arc's label and start.
-        weight = np.full(len(places), np.inf)
-        last_label, last_start = np.zeros((2, len(places)), np.int64)
-        for depth, arcs in enumerate(by_depth):
-            start, label, end = starts[arcs], labels[arcs], ends[arcs]
-            total = self._weights.take(label, mode="clip")
-            if depth:
-                total += weight[start - 1]
-            if self._junctions:
-                before = last_label[start - 1] if depth else NO_PIECE
-                total = np.where(self._junctions.allowed(before, label), total, np.inf)
-            better = np.flatnonzero(total < weight[end])
-            for best, offered in ((weight, total), (last_label, label), (last_start, start)):
-                best[end[better]] = offered[better]
+        by_depth, done = arc_depths.argsort(kind="stable"), 0
+        paths = _Paths(np.full(len(places), np.inf), *np.zeros((2, len(places)), np.int64))
+        for depth, count in enumerate(np.bincount(arc_depths)):
+            if depth and count < LEAST_ARCS_PER_STEP:
+                break
+            arcs, done = by_depth[done : done + count], done + count
+            self._extend_together(paths, starts[arcs], labels[arcs], ends[arcs], depth == 0)
+        for at in range(done, len(by_depth), ARCS_PER_LIST):
+            arcs = by_depth[at : at + ARCS_PER_LIST]
+            self._extend_in_turn(paths, starts[arcs], labels[arcs], ends[arcs])
 
         on_path, end = np.zeros(len(places), bool), section_ends
         while len(end):
             on_path[end] = True
-            start = last_start[end]
+            start = paths.last_starts[end]
             end = start[depths[start] > 0] - 1
-        return last_label[on_path]
+        return paths.last_labels[on_path]
+
+    def _extend_together(self, paths: _Paths, starts, labels, ends, are_first: bool) -> None:
+        """Relax arcs that are equally far into their sections, and so never share an end."""
+        totals = self._weights.take(labels, mode="clip")
+        if not are_first:
+            totals += paths.weights[starts - 1]
+        if self._junctions:
+            before = NO_PIECE if are_first else paths.last_labels[starts - 1]
+            totals = np.where(self._junctions.allowed(before, labels), totals, np.inf)
+        better = np.flatnonzero(totals < paths.weights[ends])
+        for best, offered in zip(paths, (totals, labels, starts)):
+            best[ends[better]] = offered[better]
+
+    def _extend_in_turn(self, paths: _Paths, starts, labels, ends) -> None:
+        """The same one by one, which is far quicker when only a few long sections are left."""
+        weights, last_labels, last_starts = map(memoryview, paths)
+        allows = self._junctions and cache(self._junctions.allows)
+        own_weights = self._weights.take(labels, mode="clip")
+        for start, label, end, own in zip(*map(memoryview, (starts, labels, ends, own_weights))):
+            total = weights[start - 1] + own
+            if total < weights[end] and (not allows or allows(last_labels[start - 1], label)):
+                weights[end], last_labels[end], last_starts[end] = total, label, start
 
     def _spell_out(self, labels: np.ndarray) -> pa.ListArray:
         """Turn fallback labels into byte pieces, or each run of them into the unknown piece."""

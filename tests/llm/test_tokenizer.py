@@ -63,11 +63,17 @@ def test_ids_equal_the_library_on_documents_and_noise(model, library, snapshot):
     texts = pq.read_table(f"{snapshot}/documents.parquet")["text"].to_pylist() + AWKWARD
     texts += random_texts("eeaitn  \n.-=éж漢🙂") + random_texts(model.pieces)
     codec = Codec(model)
-    ids = codec.encode(pa.array(texts))
+    ids = pa.concat_arrays([codec.encode(pa.array(part)) for part in (texts[:500], texts[500:])])
     assert ids.to_pylist() == library.encode(texts)
     assert codec.decode(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
 
 
+def test_very_long_texts_without_a_break(model, library, snapshot):
+    prose = "".join(pq.read_table(f"{snapshot}/documents.parquet")["text"].to_pylist()[:60])
+    texts = ["a" * 300_000, " " * 50_000, "".join(filter(str.islower, prose))]
+    assert Codec(model).encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_any_ids_decode_as_in_the_library(model, library):
     draw = random.Random(0)
     choices = [*range(300), *[0, 1, 2, 259, 28705] * 20, *draw.sample(range(32000), 200)]
