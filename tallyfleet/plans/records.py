@@ -17,13 +17,13 @@ HIGHEST_DELETED_ID = "highest_record_id"
 def save_changes(transaction: Transaction, changes: DataFrame) -> DataFrame:
     """Upsert a merge's changes, and return them with their ids and an `inserted` flag."""
     with Scratch(transaction.spark) as scratch:
-        return transaction.upsert(TOKEN_RECORDS, _numbered(transaction, changes, scratch))
+        return transaction.upsert(TOKEN_RECORDS, *_numbered(transaction, changes, scratch))
 
 
 def rewrite_with_changes(transaction: Transaction, changes: DataFrame) -> None:
     """Apply changes to most records by writing the table anew, so that reads need no join."""
     with Scratch(transaction.spark) as scratch:
-        rows = _numbered(transaction, changes, scratch)
+        rows, _ = _numbered(transaction, changes, scratch)
         updated = rows.where(~F.col("inserted")).select("id")
         unchanged = transaction.read(TOKEN_RECORDS).join(updated, "id", "left_anti")
         transaction.replace(TOKEN_RECORDS, rows.drop("inserted").unionByName(unchanged))
@@ -54,12 +54,14 @@ def with_old_id(records: DataFrame, was_stored: Column) -> DataFrame:
     return records.select(old_id, *TOKEN_RECORDS.columns[1:])
 
 
-def _numbered(transaction: Transaction, changes: DataFrame, scratch: Scratch) -> DataFrame:
-    changes, measured = scratch.keep_and_measure(changes, new=F.count_if(F.isnull("id")))
+def _numbered(
+    transaction: Transaction, changes: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, int]:
+    changes, counts = scratch.keep_and_measure(changes, rows=F.count("*"), updated=F.count("id"))
     last_id = _last_id(transaction)
-    if measured["new"]:
+    if counts["rows"] > counts["updated"]:
         transaction.marks[LAST_ID] = last_id + ids_needed(changes)
-    return with_new_ids(changes, F.lit(last_id).cast("bigint"))
+    return with_new_ids(changes, F.lit(last_id).cast("bigint")), counts["rows"]
 
 
 def _last_id(transaction: Transaction) -> int:

@@ -13,9 +13,17 @@ from tallyfleet.sources.tables import empty_table
 BUCKETS = 32
 # Files that were written with another number of buckets, or none, lack this column and are read.
 BUCKET = f"bucket_of_{BUCKETS}"
+# Fewer rows than this are quicker to scan whole than to keep in a file per partition.
+MIN_PARTITIONED_ROWS = 100_000
 
 
-def write_partitioned(spark: SparkSession, table: Table, rows: DataFrame, folder: str) -> DataFrame:
+def layout_for(table: Table, row_count: int | None) -> Table:
+    """The table without its partitioning if a folder is known to get only a few rows."""
+    is_small = row_count is not None and row_count < MIN_PARTITIONED_ROWS
+    return Table(table.name, table.types, table.key) if is_small else table
+
+
+def write_folder(spark: SparkSession, table: Table, rows: DataFrame, folder: str) -> DataFrame:
     """Write a new folder in the table's layout, and return the rows as read from there.
 
     Rebalancing gathers each partition into few files, but lets many tasks write a large one.

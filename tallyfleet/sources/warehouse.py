@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyfleet.operators.joins import narrow_to
 from tallyfleet.operators.ordered import top_per_group
 from tallyfleet.schemas import Table
-from tallyfleet.sources.partitions import BUCKET, scan_folders, touched_buckets, write_partitioned
+from tallyfleet.sources import partitions
 from tallyfleet.sources.storage import Folder
 from tallyfleet.sources.tables import conform, empty_table, table_file
 
@@ -59,7 +59,7 @@ class Tables:
 
     def stored_columns(self, table: Table) -> list[str]:
         """The columns that the table's oldest files really have."""
-        return self.spark.read.parquet(self.folders(table)[0]).drop(BUCKET).columns
+        return self.spark.read.parquet(self.folders(table)[0]).drop(partitions.BUCKET).columns
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, unaffected by later commits. An absent table is empty."""
@@ -69,16 +69,16 @@ class Tables:
         self, table: Table, wanted: DataFrame, keys: Sequence[str], wanted_count: int
     ) -> DataFrame:
         """`narrow_to` applied before the layers are joined, for `keys` that upserts never alter."""
-        layers = self._scan_layers(table, touched_buckets(table, wanted, keys))
+        layers = self._scan_layers(table, partitions.touched_buckets(table, wanted, keys))
         return _overlay(table, [narrow_to(rows, wanted, keys, wanted_count) for rows in layers])
 
     def read_all_versions(self, table: Table) -> DataFrame:
         """The table's rows and those that upserts have replaced, as a plain scan."""
-        return scan_folders(self.spark, table, self.folders(table))
+        return partitions.scan_folders(self.spark, table, self.folders(table))
 
     def _scan_layers(self, table: Table, buckets: list[int] | None = None) -> list[DataFrame]:
         layers = self.layers.get(table.name, [[]])
-        return [scan_folders(self.spark, table, folders, buckets) for folders in layers]
+        return [partitions.scan_folders(self.spark, table, folders, buckets) for folders in layers]
 
 
 class Transaction(Tables):
@@ -99,7 +99,7 @@ class Transaction(Tables):
 
     def clear(self, table: Table) -> None:
         """Leave the table with no rows, and with one unpartitioned file that has its schema."""
-        self.replace(Table(table.name, table.types, table.key), empty_table(self.spark, table))
+        self.replace(partitions.layout_for(table, 0), empty_table(self.spark, table))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are not in the table yet."""
@@ -108,9 +108,9 @@ class Transaction(Tables):
         self.layers[table.name] = [[*base, folder], *upserts]
         return written
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows with distinct keys, replacing any stored rows with the same keys."""
-        folder, written = self._write(table, rows)
+    def upsert(self, table: Table, rows: DataFrame, row_count: int | None = None) -> DataFrame:
+        """Add about `row_count` rows with distinct keys, replacing stored rows with those keys."""
+        folder, written = self._write(partitions.layout_for(table, row_count), rows)
         self.layers[table.name] = layers = [*self.layers.get(table.name, []), [folder]]
         if len(layers) > 1 + MAX_UPSERTS:
             merged, _ = self._write(table, _overlay(table, self._scan_layers(table)[1:]))
@@ -126,7 +126,7 @@ class Transaction(Tables):
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
         folder = self._root.uri(f"{table.name}/{uuid.uuid4().hex}")
         casts = {name: F.col(name).cast(kind) for name, kind in table.types.items() - rows.dtypes}
-        return folder, write_partitioned(self.spark, table, rows.withColumns(casts), folder)
+        return folder, partitions.write_folder(self.spark, table, rows.withColumns(casts), folder)
 
 
 class Warehouse(Tables):

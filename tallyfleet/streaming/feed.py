@@ -67,7 +67,7 @@ def merge_records(
         changes = _feed_changes(transaction, digest, key_count, as_of or datetime.now(UTC))
         written = save_changes(transaction, changes)
         notes = written.withColumnRenamed("updated_at", "fed_version")
-        transaction.upsert(FED_RECORDS, notes.select(*FED_RECORDS.columns))
+        transaction.upsert(FED_RECORDS, notes.select(*FED_RECORDS.columns), key_count)
 
     def digest_of(batch: DataFrame) -> DataFrame:
         return newest_digest(batch, RECORD_FEED.key, "feed_id")

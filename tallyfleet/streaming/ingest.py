@@ -16,7 +16,7 @@ from tallyfleet.operators.joins import narrow_to
 from tallyfleet.operators.stores import with_store
 from tallyfleet.operators.validation import with_validation_errors
 from tallyfleet.schemas import NODE_KEY, NODE_TOKENS, TOKEN_COLUMNS, TOKEN_RECORDS, Table
-from tallyfleet.sources.partitions import scan_folders, touched_buckets, write_partitioned
+from tallyfleet.sources.partitions import scan_folders, touched_buckets, write_folder
 from tallyfleet.sources.scratch import Scratch
 from tallyfleet.sources.tables import conform
 from tallyfleet.sources.warehouse import Transaction
@@ -61,7 +61,7 @@ def ingest_source_rows(
     sources, found = scratch.keep_and_measure(with_store(pending, fs_entries), sources=F.count("*"))
     attempts = narrow_to(fetch_attempts, sources, ["ipfs_path"], found["sources"])
     folder = scratch.child(OUTCOMES.name)
-    write_partitioned(spark, OUTCOMES, conform(resolve_attempts(attempts), OUTCOMES), folder)
+    write_folder(spark, OUTCOMES, conform(resolve_attempts(attempts), OUTCOMES), folder)
 
     def apply(transaction: Transaction, rows: DataFrame, row_count: int) -> None:
         near = scan_folders(spark, OUTCOMES, [folder], touched_buckets(OUTCOMES, rows, CONTENT_KEY))

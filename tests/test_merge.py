@@ -10,6 +10,7 @@ from tallyfleet.plans import feed, maintenance
 from tallyfleet.queries import syncs
 from tallyfleet.queries.snapshot import whole_table_after
 from tallyfleet.schemas import RECORD_FEED, TOKEN_RECORDS
+from tallyfleet.sources import partitions
 from tests import odd_snapshot, row_by_row
 from tests.helpers import NOW, assert_same_rows, at, by_key, fill, frame, rows_of, stored_rows
 
@@ -33,6 +34,7 @@ def as_feed(spark, *rows: dict):
 @pytest.mark.parametrize("policy", POLICIES)
 def test_merge_equals_applying_rows_one_by_one(spark, warehouse, monkeypatch, policy, seed):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", seed * 1000)
+    monkeypatch.setattr(partitions, "MIN_PARTITIONED_ROWS", 1 + seed * 1000)
     random = Random(seed)
     stored, incoming = odd_snapshot.token_records(random)[:90], odd_snapshot.record_feed(random)
     job, model = POLICIES[policy]

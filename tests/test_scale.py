@@ -17,6 +17,7 @@ from tallyfleet.plans.feed import merge_feed
 from tallyfleet.queries import logs, nodes, records, repairs
 from tallyfleet.reports.audits import token_holders
 from tallyfleet.schemas import RECORD_FEED, RECORD_KEY, TOKEN_RECORDS
+from tallyfleet.sources import partitions
 from tallyfleet.sources.partitions import BUCKET, BUCKETS
 from tallyfleet.sources.tables import conform
 from tallyfleet.sources.warehouse import Tables
@@ -93,6 +94,8 @@ def test_the_holders_of_a_hot_token_are_spread(skewed):
 
 
 def test_a_small_feed_reads_only_its_buckets_and_no_ids(spark, warehouse, plan_of, monkeypatch):
+    monkeypatch.setattr(partitions, "MIN_PARTITIONED_ROWS", 1)
+
     def record(number: int) -> dict:
         key = {"token_id": f"t{number}", "source_ip": "ip", "node_name": f"n{number % 200}"}
         return key | {"id": number, "feed_id": number}
