@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 
 from tallyfleet.llm.support.rows import unused_name
 
-SLICE_BYTES = 5 * 2**20
+BATCH_BYTES = 2 * 2**20
+# Spark ends a batch only after it has passed its size.
+SLICE_BYTES = 3 * 2**20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -60,4 +62,4 @@ def _prefer_small_batches(rows: DataFrame) -> None:
     """Unless the session has chosen a size: Spark holds several copies of a batch off the heap."""
     settings = rows.sparkSession.conf
     if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, SLICE_BYTES * 4 // 5)
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)

@@ -21,9 +21,9 @@ from tallyfleet.llm.tokenizer.normaliser import normalise
 from tallyfleet.llm.tokenizer.transducer import PieceTransducer
 
 # A lattice of this many words still fits the processor's cache.
-WORDS_PER_LATTICE = 2**15
+WORDS_PER_LATTICE = 2**14
 # A task remembers the ids of the words that it meets first, up to this size.
-REMEMBERED_BYTES = 16 * 2**20
+REMEMBERED_BYTES = 4 * 2**20
 NO_CHARACTER = b"\xff"
 STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
