@@ -1,8 +1,8 @@
 """Running the signature trees of all families, of which one may hold a third of the corpus.
 
-A large family is dealt into parts of bounded size, and each is first joined with the next. That
-unites a big group of copies at linear cost. Where several classes remain, the family is laid
-out anew by size and class, and the upper levels of its tree name the parts that must still meet.
+A large family is dealt into parts of bounded size, and each is first joined with one earlier
+part. That unites a big group of copies at linear cost. Where several classes remain, the family is
+laid out anew by size and class, and the upper levels of its tree name the parts that must meet.
 """
 
 from collections.abc import Callable
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyfleet.functions.numbers import total
 from tallyfleet.llm.jaccard_join.shingles import SHINGLE_BYTES, ShingleSets
 from tallyfleet.llm.jaccard_join.signature_tree import SignatureTree
-from tallyfleet.llm.jaccard_join.upper_tree import part_pairs
+from tallyfleet.llm.jaccard_join.upper_tree import FAN_OUT, part_pairs
 from tallyfleet.llm.support.arrays import differs_from_previous
 from tallyfleet.llm.support.components import connected_components
 from tallyfleet.llm.support.groups import sorted_in_ranges, with_totals
@@ -51,11 +51,8 @@ class Forest:
         members, measured = self.scratch.keep_and_measure(
             self._dealt_into_parts(families), weight=total("weight"), most_parts=F.max("parts")
         )
-        first, last = F.greatest(F.col("part") - 1, F.lit(0)), F.least("part", F.col("parts") - 2)
-        with_neighbours = F.explode(F.sequence(first, F.greatest(first, last)))
-        tasks = self._with_texts(members).withColumn("one", with_neighbours)
-        tasks = tasks.withColumns({"other": F.col("one") + 1, "class": F.col("doc_id")})
-        # Most families are tiny, so many share a shard. A member is in two pairs at most.
+        tasks = _in_spanning_pairs(self._with_texts(members)).withColumn("class", F.col("doc_id"))
+        # Most families are tiny, so many share a shard. Members are in under two pairs on average.
         shards = Shards(tasks.select(*TASK_COLUMNS), 2 * SHINGLE_BYTES * measured["weight"], PAIR)
         classes = self._classes_of(shards.apply(_joiner(self.width, self.percent), LINKS))
         if (measured["most_parts"] or 0) <= 2:
@@ -66,7 +63,9 @@ class Forest:
         return self._classes_of(classes.union(self._links_between_classes(unsettled)))
 
     def _dealt_into_parts(self, families: DataFrame) -> DataFrame:
-        sizes = self.candidates.groupBy("doc_id").agg(F.sum("n_shingles").alias("size"))
+        sizes = self.candidates.groupBy("doc_id").agg(
+            F.sum("n_shingles").alias("size"), F.max("shareable").alias("most_shared")
+        )
         members = sizes.join(families.toDF("doc_id", "family"), "doc_id", "left").withColumns(
             {
                 "family": F.coalesce("family", "doc_id"),
@@ -84,7 +83,7 @@ class Forest:
         )
         mixed = members.where(F.col("class") != F.col("family")).select("family").distinct()
         members = lookup(members, mixed, ["family"], "left_semi")
-        order = ["family", "band", "linked_to", "size", "doc_id"]
+        order = ["family", "band", "linked_to", "size", "most_shared", "doc_id"]
         return sorted_in_ranges(members, order, self.scratch)
 
     def _links_between_classes(self, members: DataFrame) -> DataFrame:
@@ -106,6 +105,18 @@ class Forest:
         return connected_components(links, self.scratch).toDF("doc_id", "class")
 
 
+def _in_spanning_pairs(members: DataFrame) -> DataFrame:
+    """Pair each part with its parent in a shallow tree of all parts. A lone part meets itself."""
+    part, parts = F.col("part"), F.col("parts")
+    children = F.sequence(part * FAN_OUT, (part + 1) * FAN_OUT - 1)
+    later_parts = F.filter(
+        F.array_union(F.array(part), children),
+        lambda later: (later < parts) & ((later > 0) | (parts == 1)),
+    )
+    paired = members.withColumn("other", F.explode(later_parts))
+    return paired.withColumn("one", F.floor(F.col("other") / FAN_OUT))
+
+
 def _joiner(width: int, percent: int) -> Callable[[pa.Table], list]:
     """A function from the rows of some pairs of parts to the links between their classes."""
 

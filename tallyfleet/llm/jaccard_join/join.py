@@ -102,7 +102,8 @@ def _prefix_links(candidates: DataFrame, prefix_shingles: int) -> DataFrame:
         prefixes = shard["prefix"].combine_chunks()
         ids = np.repeat(shard["doc_id"].to_numpy(), prefixes.value_lengths())
         shingles = prefixes.flatten().to_numpy().view(np.uint64)
-        return ids, Tally(np.minimum, ids, shingles, checks=shingles)
+        # Prefixes favour small hashes, so their high bytes would fill the key ranges unevenly.
+        return ids, Tally(np.minimum, ids, shingles.byteswap(), checks=shingles)
 
     def links(shard: pa.Table, first_holders: np.ndarray) -> list:
         ids, tally = entries(shard)

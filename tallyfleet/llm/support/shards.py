@@ -23,6 +23,8 @@ from tallyfleet.llm.support.arrays import cut_bytes, differs_from_previous, utf8
 from tallyfleet.llm.support.rows import text_or_empty
 
 SHARD_BYTES = 4 * 2**20
+# Shards reach tasks by their hash, so it takes a few per core to keep all cores busy.
+SHARDS_PER_CORE = 3
 # What a row weighs besides its text.
 ROW_BYTES = 64
 
@@ -53,7 +55,7 @@ class Shards:
 
     def __init__(self, rows: DataFrame, total_bytes: int, spread_by: Sequence[str]):
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        self.count = max(cores, math.ceil(total_bytes / SHARD_BYTES))
+        self.count = max(SHARDS_PER_CORE * cores, math.ceil(total_bytes / SHARD_BYTES))
         shard = F.pmod(F.xxhash64(*spread_by), F.lit(self.count)).cast("int")
         self._groups = rows.withColumn("shard", shard).groupBy("shard")
 
