@@ -40,9 +40,9 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def count_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Add only `n_tokens`, which spares handing the ids to Spark."""
+    """Add only `n_tokens`, which spares putting the ids together."""
     codec = Codec(model)
-    return _from_text(docs, lambda texts: [codec.encode(texts).value_lengths()], "n_tokens long")
+    return _from_text(docs, lambda texts: [codec.count(texts)], "n_tokens long")
 
 
 def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -85,16 +85,16 @@ class Codec:
         self._is_later_byte = np.array([b"\x80" <= surface <= b"\xbf" for surface in inner])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's ids. Where no piece spans two words, equal words share one composition."""
-        data, bounds = utf8_bytes(normalise(texts, self._model))
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._transducer.parts_at_blanks:
-            is_cut[1:-1] = (data[1:] == 32) & (data[:-1] != 32)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        ids = self._ids_of_words(cut_bytes(data, cuts))
-        id_bounds = ids.offsets.to_numpy()[cuts.searchsorted(bounds)]
-        return cut_lists(ids.values, id_bounds, texts.is_null())
+        """Each text's ids."""
+        words, bounds = self._words(texts)
+        ids = words.dictionary_decode()
+        return cut_lists(ids.values, ids.offsets.to_numpy()[bounds], texts.is_null())
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        """How many ids each text has."""
+        words, bounds = self._words(texts)
+        before = bounds_of(words.dictionary.value_lengths().take(words.indices).to_numpy())
+        return pc.if_else(texts.is_valid(), np.diff(before[bounds]), None)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """Each list's text."""
@@ -117,15 +117,25 @@ class Codec:
         texts = _as_text(cut_bytes(data, piece_bounds[bounds]))
         return pc.if_else(lists.is_valid(), texts, None)
 
-    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
-        known = len(self._known_words)
-        numbered = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The ids of all words, and the texts' bounds in them. Equal words share one composition.
+
+        If the model has pieces that span a blank, a whole text counts as one word.
+        """
+        data, bounds = utf8_bytes(normalise(texts, self._model))
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self._transducer.parts_at_blanks:
+            is_cut[1:-1] = (data[1:] == 32) & (data[:-1] != 32)
+        is_cut[bounds] = True
+        cuts, known = np.flatnonzero(is_cut), len(self._known_words)
+        numbered = pa.concat_arrays([self._known_words, cut_bytes(data, cuts)]).dictionary_encode()
         new = numbered.dictionary[known:].cast(pa.string())
         parts = (new.slice(at, WORDS_PER_LATTICE) for at in range(0, len(new), WORDS_PER_LATTICE))
         ids = pa.concat_arrays([self._known_ids, *map(self._transducer.transduce, parts)])
         if ids.nbytes <= REMEMBERED_BYTES:
             self._known_words, self._known_ids = numbered.dictionary, ids
-        return ids.take(numbered.indices[known:])
+        words = pa.DictionaryArray.from_arrays(numbered.indices[known:], ids)
+        return words, cuts.searchsorted(bounds)
 
 
 def _from_text(docs: DataFrame, describe, ddl: str) -> DataFrame:

@@ -11,8 +11,11 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
+from tallyfleet.llm.support.arrays import MULTIPLIERS
+
 NO_PIECE = UNTRACED = -1
 NO_MERGE = -math.inf
+MEMO_BITS = 20
 
 
 class Junctions:
@@ -36,10 +39,28 @@ class Junctions:
         self._first_parts, self._last_parts, self._next_scores = map(np.array, zip(*self._steps))
         self._rows = np.append(np.full(self._size, UNTRACED), 0)
         self._comes_about = self._rows == 0
+        # Recent pairs by their hash, each with its verdict in the lowest bit. Made in the task.
+        self._memo = None
 
     def allowed(self, before: np.ndarray | int, after: np.ndarray) -> np.ndarray:
         """Whether merging the characters of each pair gives that pair. `before` may be NO_PIECE."""
-        places, pairs = pd.factorize(np.int64(before) << 32 | after)
+        if self._memo is None:
+            self._memo = np.full(2**MEMO_BITS, np.iinfo(np.int64).min)
+        pairs = np.int64(before) << 32 | after
+        slots = (pairs.view(np.uint64) * MULTIPLIERS[0] >> np.uint64(64 - MEMO_BITS)).view(np.int64)
+        verdicts = self._memo[slots]
+        missed = np.flatnonzero(verdicts >> 1 != pairs)
+        verdicts[missed] = pairs[missed] << 1 | self._survive(pairs[missed])
+        self._memo[slots[missed]] = verdicts[missed]
+        return (verdicts & 1) > 0
+
+    def allows(self, before: int, after: int) -> bool:
+        """`allowed` for a single pair of labels, by simply merging its characters."""
+        pieces = [self._spellings.get(own) or chr(own - self._size) for own in (before, after)]
+        return self._history("".join(pieces))[-1][0] == pieces
+
+    def _survive(self, pairs: np.ndarray) -> np.ndarray:
+        places, pairs = pd.factorize(pairs)
         left, right = pairs >> 32, pairs & 0xFFFFFFFF
         left_rows, right_rows = np.minimum(left, self._size), np.minimum(right, self._size)
         self._trace(pd.unique(np.append(left_rows, right_rows)))
@@ -59,11 +80,6 @@ class Junctions:
             open_pairs, left, right, left_steps, right_steps = (column[go_on] for column in state)
         return allowed[places]
 
-    def allows(self, before: int, after: int) -> bool:
-        """`allowed` for a single pair of labels, by simply merging its characters."""
-        pieces = [self._spellings.get(own) or chr(own - self._size) for own in (before, after)]
-        return self._history("".join(pieces))[-1][0] == pieces
-
     def _label(self, spelling: str) -> int:
         unknown = self._size + ord(spelling) if len(spelling) == 1 else NO_PIECE
         return self._labels.get(spelling, unknown)
