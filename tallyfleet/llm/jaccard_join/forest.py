@@ -3,6 +3,10 @@
 A large family is dealt into parts of bounded size, and each is first joined with one earlier
 part. That unites a big group of copies at linear cost. Where several classes remain, the family is
 laid out anew by size and class, and the upper levels of its tree name the parts that must meet.
+
+Shared passages can also chain unlike documents into one vast family, all of whose parts would have
+to meet. Such a family is replaced by its circles: the documents whose prefixes have a shingle with
+the same first holder. Circles overlap, and every link lies within one of them.
 """
 
 from collections.abc import Callable
@@ -10,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.numbers import total
@@ -46,11 +50,19 @@ class Forest:
     part_shingles: int
     scratch: Scratch
 
-    def classes(self, families: DataFrame) -> DataFrame:
-        """The `class` of each `doc_id` that links reach from a smaller one."""
-        members, measured = self.scratch.keep_and_measure(
-            self._dealt_into_parts(families), weight=total("weight"), most_parts=F.max("parts")
-        )
+    def classes(self, circles: DataFrame) -> DataFrame:
+        """The `class` of each `doc_id` that links reach from a smaller one.
+
+        `circles` has each candidate's `doc_id` once with each `circle` that it is in.
+        """
+        circles = self.scratch.keep(circles)
+        members, measured = self._dealt_into_parts(self._in_families(circles))
+        if (measured["most_parts"] or 0) > 2:
+            loose, found = self.scratch.keep_and_measure(
+                self._loose_families(members, circles), families=F.count("*")
+            )
+            if found["families"]:
+                members, measured = self._dealt_into_parts(_in_circles(members, loose, circles))
         tasks = _in_spanning_pairs(self._with_texts(members)).withColumn("class", F.col("doc_id"))
         # Most families are tiny, so many share a shard. Members are in under two pairs on average.
         shards = Shards(tasks.select(*TASK_COLUMNS), 2 * SHINGLE_BYTES * measured["weight"], PAIR)
@@ -62,26 +74,51 @@ class Forest:
             return classes
         return self._classes_of(classes.union(self._links_between_classes(unsettled)))
 
-    def _dealt_into_parts(self, families: DataFrame) -> DataFrame:
+    def _in_families(self, circles: DataFrame) -> DataFrame:
+        families = connected_components(circles, self.scratch)
         sizes = self.candidates.groupBy("doc_id").agg(
             F.sum("n_shingles").alias("size"), F.max("shareable").alias("most_shared")
         )
-        members = sizes.join(families.toDF("doc_id", "family"), "doc_id", "left").withColumns(
+        return sizes.join(families.toDF("doc_id", "family"), "doc_id", "left").withColumns(
             {
                 "family": F.coalesce("family", "doc_id"),
                 "weight": F.greatest("size", F.lit(LEAST_SHINGLES)),
             }
         )
+
+    def _dealt_into_parts(self, members: DataFrame) -> tuple[DataFrame, dict]:
         members = with_totals(members, ["family"], ["doc_id"], family_weight=(F.sum, "weight"))
         parts = F.ceil(F.col("family_weight") / self.part_shingles)
-        return members.withColumns({"parts": parts, "part": F.pmod(F.xxhash64("doc_id"), parts)})
+        return self.scratch.keep_and_measure(
+            members.withColumns({"parts": parts, "part": F.pmod(F.xxhash64("doc_id"), parts)}),
+            weight=total("weight"),
+            most_parts=F.max("parts"),
+        )
+
+    def _loose_families(self, members: DataFrame, circles: DataFrame) -> DataFrame:
+        """The large families whose circles are less work if all pairs of parts have to meet."""
+
+        def work(weight: Column) -> Column:
+            return weight.cast("double") * F.ceil(weight / self.part_shingles)
+
+        return (
+            members.where(F.col("parts") > 2)
+            .join(circles, "doc_id")
+            .groupBy("family", "family_weight", "circle")
+            .agg(work(F.sum("weight")).alias("work"))
+            .groupBy("family", "family_weight")
+            .agg(F.sum("work").alias("work"))
+            .where(F.col("work") < work(F.col("family_weight")))
+            .select("family")
+        )
 
     def _unsettled(self, members: DataFrame, classes: DataFrame) -> DataFrame:
         """The members of families with several classes, sorted so that a class lies together."""
         members = members.join(classes.toDF("doc_id", "linked_to"), "doc_id", "left").withColumns(
             {"class": F.coalesce("linked_to", "doc_id"), "band": F.floor(F.log(SIZE_BAND, "size"))}
         )
-        mixed = members.where(F.col("class") != F.col("family")).select("family").distinct()
+        is_mixed = (F.min("class") < F.max("class")).alias("is_mixed")
+        mixed = members.groupBy("family").agg(is_mixed).where("is_mixed")
         members = lookup(members, mixed, ["family"], "left_semi")
         order = ["family", "band", "linked_to", "size", "most_shared", "doc_id"]
         return sorted_in_ranges(members, order, self.scratch)
@@ -105,6 +142,14 @@ class Forest:
         return connected_components(links, self.scratch).toDF("doc_id", "class")
 
 
+def _in_circles(members: DataFrame, loose: DataFrame, circles: DataFrame) -> DataFrame:
+    """Make each circle of the loose families a family. Its id is a member's, so no other has it."""
+    members = members.select("doc_id", "family", "size", "most_shared", "weight")
+    split = lookup(members, loose, ["family"], "left_semi").join(circles, "doc_id")
+    split = split.drop("family").withColumnRenamed("circle", "family")
+    return lookup(members, loose, ["family"], "left_anti").unionByName(split)
+
+
 def _in_spanning_pairs(members: DataFrame) -> DataFrame:
     """Pair each part with its parent in a shallow tree of all parts. A lone part meets itself."""
     part, parts = F.col("part"), F.col("parts")

@@ -17,7 +17,6 @@ from tallyfleet.functions.numbers import total
 from tallyfleet.llm.jaccard_join.forest import PART_SHINGLES, Forest
 from tallyfleet.llm.jaccard_join.shingles import SHINGLE_BYTES, ShingleSets
 from tallyfleet.llm.support.arrays import bounds_of, cut_lists
-from tallyfleet.llm.support.components import connected_components
 from tallyfleet.llm.support.rows import one_row_each
 from tallyfleet.llm.support.shards import Shards, Tally
 from tallyfleet.sources.scratch import Scratch
@@ -48,8 +47,8 @@ def near_copy_classes(
             _profiles(docs, width, percent), prefixes=total(F.size("prefix"))
         )
         candidates = profiles.where(F.col("text").isNotNull())
-        families = connected_components(_prefix_links(candidates, measured["prefixes"]), scratch)
-        classes = Forest(candidates, width, percent, part_shingles, scratch).classes(families)
+        circles = _circles(candidates, measured["prefixes"])
+        classes = Forest(candidates, width, percent, part_shingles, scratch).classes(circles)
         found = profiles.join(classes, "doc_id", "left").select(
             "doc_id", "n_shingles", F.coalesce("class", "doc_id").alias("component_id")
         )
@@ -95,8 +94,8 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return shards.apply(profile, columns, shards.pool(holders, np.add))
 
 
-def _prefix_links(candidates: DataFrame, prefix_shingles: int) -> DataFrame:
-    """Each document with the first holders of its prefix's shingles."""
+def _circles(candidates: DataFrame, prefix_shingles: int) -> DataFrame:
+    """Each `doc_id` with the first holders of its prefix's shingles, as `circle`."""
 
     def entries(shard: pa.Table) -> tuple[np.ndarray, Tally]:
         prefixes = shard["prefix"].combine_chunks()
@@ -107,10 +106,10 @@ def _prefix_links(candidates: DataFrame, prefix_shingles: int) -> DataFrame:
 
     def links(shard: pa.Table, first_holders: np.ndarray) -> list:
         ids, tally = entries(shard)
-        pairs = pa.table({"doc_id": ids, "first_id": first_holders[tally.places]})
+        pairs = pa.table({"doc_id": ids, "circle": first_holders[tally.places]})
         return pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).columns
 
     prefixes = candidates.select("doc_id", "prefix")
     shards = Shards(prefixes, SHINGLE_BYTES * prefix_shingles, ["doc_id"])
     first_holders = shards.pool(lambda shard: entries(shard)[1], np.minimum)
-    return shards.apply(links, "doc_id long, first_id long", first_holders)
+    return shards.apply(links, "doc_id long, circle long", first_holders)

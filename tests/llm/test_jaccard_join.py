@@ -1,11 +1,12 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from tallyfleet.llm.jaccard_join import drop_near_copies, near_copy_classes
+from tallyfleet.llm.jaccard_join import drop_near_copies, forest, near_copy_classes
 from tallyfleet.llm.jaccard_join.signature_tree import SignatureTree
 from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, edited, split_words, words
 
@@ -51,6 +52,32 @@ def test_no_link_is_lost_between_distant_parts_of_a_family(spark):
     assert_as_brute_force(spark, rows, 1, 70, part_shingles=1024)
 
 
+def mosaics(draw, count):
+    """Texts of three passages, each of which two other texts have too."""
+    passages = [words(draw, 30) for _ in range(count)]
+    return [sum(own, []) for own in zip(*(draw.sample(passages, count) for _ in range(3)))]
+
+
+def test_texts_that_only_passages_chain_together_need_no_pairs_of_parts(spark, monkeypatch):
+    draw = random.Random(4)
+    texts = mosaics(draw, 400)
+    texts += [edited(draw, text, draw.randrange(4)) for text in texts[::8]]
+    monkeypatch.delattr(forest, "part_pairs")
+    assert_as_brute_force(spark, list(enumerate(map(" ".join, texts))), part_shingles=4096)
+
+
+def test_large_circles_of_a_loose_family_lose_no_link(spark, monkeypatch):
+    draw = random.Random(5)
+    texts = mosaics(draw, 300)
+    texts += [text + words(draw, draw.randrange(18)) for text in texts[:3] for _ in range(25)]
+    draw.shuffle(texts)
+    steps = {name: Mock(wraps=getattr(forest, name)) for name in ("_in_circles", "part_pairs")}
+    for name, step in steps.items():
+        monkeypatch.setattr(forest, name, step)
+    assert_as_brute_force(spark, list(enumerate(map(" ".join, texts))), part_shingles=1024)
+    assert all(step.called for step in steps.values())
+
+
 def test_the_threshold_itself_links(spark):
     rows = [(1, "a b c d e f g h"), (2, "A B C D E F G H I"), (3, "b c d e f g h i j")]
     found = near_copy_classes(documents(spark, rows)).collect()
