@@ -1,7 +1,7 @@
 """Encoding and decoding the rows of a DataFrame. None of this shuffles.
 
 Null text has null ids and the other way round; empty text has no ids. Texts of any length are
-encoded whole, and special tokens are neither added nor recognised. Rows are independent, so
+encoded whole, and control pieces are neither added nor recognised. Rows are independent, so
 null ids and repeated rows need no care. An empty table gives no rows, and other columns pass
 through.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyfleet.llm.support.arrays import bounds_of, cut_bytes, cut_lists, utf8_bytes
 from tallyfleet.llm.support.slices import with_described
-from tallyfleet.llm.tokenizer.model import BLANK, BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
+from tallyfleet.llm.tokenizer.model import BLANK, BYTE, CONTROL, UNKNOWN, PieceModel
 from tallyfleet.llm.tokenizer.normaliser import normalise
 from tallyfleet.llm.tokenizer.transducer import PieceTransducer
 
@@ -76,7 +76,7 @@ class Codec:
         inner = [_surface(piece, kind, model) for piece, kind in zip(model.pieces, model.kinds)]
         drops_blank = model.adds_leading_blank or model.squeezes_blanks
         opening = [
-            surface.removeprefix(b" ") if drops_blank and kind == NORMAL else surface
+            surface.removeprefix(b" ") if drops_blank and kind not in (BYTE, UNKNOWN) else surface
             for surface, kind in zip(inner, model.kinds)
         ]
         self._surfaces = pa.array([*inner, *opening, NO_CHARACTER], pa.large_binary())

@@ -37,7 +37,8 @@ class Junctions:
         # entry for a label, stand for whatever has no history.
         self._steps = [(NO_PIECE, NO_PIECE, NO_MERGE)]
         self._first_parts, self._last_parts, self._next_scores = map(np.array, zip(*self._steps))
-        self._rows = np.append(np.full(self._size, UNTRACED), 0)
+        self._rows = np.zeros(self._size + 1, np.int64)
+        self._rows[list(self._spellings)] = UNTRACED
         self._comes_about = self._rows == 0
         # Recent pairs by their hash, each with its verdict in the lowest bit. Made in the task.
         self._memo = None

@@ -28,6 +28,10 @@ class PieceModel:
     adds_leading_blank: bool
     squeezes_blanks: bool
 
+    def pieces_of(self, kind: int) -> dict[str, int]:
+        """The pieces of one kind, with their ids."""
+        return {self.pieces[label]: label for label, own in enumerate(self.kinds) if own == kind}
+
 
 def default_model_path(folder: str | None = None) -> str:
     """The 32,000-piece model in a folder, by default the one that `TOKENIZER_DIR` names."""
@@ -40,14 +44,14 @@ def default_model_path(folder: str | None = None) -> str:
 def load_model(path: str) -> PieceModel:
     """Read a unigram or BPE model on the submitting machine. It travels with the tasks.
 
-    A model with user-defined or unused pieces, or with blanks at the ends of pieces, is refused.
+    A model with unused pieces, or with blanks at the ends of pieces, is refused.
     """
     fields = list(_fields(Path(path).read_bytes()))
     entries = [dict(_fields(value)) for number, value in fields if number == 1]
     trainer, normaliser = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
     kinds = [entry.get(3, NORMAL) for entry in entries]
     model_kind, blank_is_suffix = trainer.get(3, UNIGRAM), trainer.get(24, False)
-    if model_kind not in (UNIGRAM, BPE) or blank_is_suffix or {USER_DEFINED, UNUSED} & set(kinds):
+    if model_kind not in (UNIGRAM, BPE) or blank_is_suffix or UNUSED in kinds:
         raise ValueError(f"{path} is no plain unigram or BPE model.")
     return PieceModel(
         pieces=[entry[1].decode() for entry in entries],

@@ -1,17 +1,20 @@
 """The first transducer of the cascade: from raw text to the characters that pieces spell."""
 
+import re
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyfleet.llm.support.arrays import utf8_bytes
-from tallyfleet.llm.tokenizer.model import BLANK, PieceModel
+from tallyfleet.llm.support.arrays import bounds_of, utf8_bytes
+from tallyfleet.llm.tokenizer.model import BLANK, USER_DEFINED, PieceModel
 
 
 def normalise(texts: pa.Array, model: PieceModel) -> pa.Array:
     """Apply the model's character map and its rules for blanks. Null becomes empty."""
     raw = texts.cast(pa.string()).fill_null("")
-    texts = _rewrite(raw, model.character_map) if model.character_map else raw
+    texts = _rewrite(raw, model) if model.character_map else raw
     if model.squeezes_blanks:
         texts = pc.ascii_ltrim(pc.replace_substring_regex(texts, "  +", " "), " ")
     if model.adds_leading_blank:
@@ -21,13 +24,25 @@ def normalise(texts: pa.Array, model: PieceModel) -> pa.Array:
     return pc.ascii_rtrim(texts, " ") if model.squeezes_blanks else texts
 
 
-def _rewrite(texts: pa.Array, character_map: bytes) -> pa.Array:
-    """Replace the leftmost longest matches of the map: an automaton, then its output strings."""
+def _rewrite(texts: pa.Array, model: PieceModel) -> pa.Array:
+    """Replace the leftmost longest matches of the map: an automaton, then its output strings.
+
+    A user-defined piece goes before any match at its place, and is put out as it is.
+    """
+    character_map = model.character_map
     size = int.from_bytes(character_map[:4], "little")
     units, outputs = np.frombuffer(character_map, "<u4", size // 4, 4), character_map[4 + size :]
     data, bounds = utf8_bytes(texts)
     lengths, places = _longest_matches(units.astype(np.int64), data, bounds)
-    starts, raw, rewritten = np.flatnonzero(lengths), data.tobytes(), []
+    raw, rewritten = data.tobytes(), []
+    if fixed := sorted(map(str.encode, model.pieces_of(USER_DEFINED)), key=len, reverse=True):
+        own_places = dict(zip(fixed, len(outputs) + bounds_of([len(piece) + 1 for piece in fixed])))
+        outputs += b"\0".join([*fixed, b""])
+        anywhere = re.compile(b"(?=(%b))" % b"|".join(map(re.escape, fixed)))
+        for first, end in pairwise(bounds.tolist()):
+            for match in anywhere.finditer(raw, first, end):
+                lengths[match.start()], places[match.start()] = len(match[1]), own_places[match[1]]
+    starts = np.flatnonzero(lengths)
     starts_per_text = np.split(starts, starts.searchsorted(bounds[1:]))
     for done, end, own in zip(bounds, bounds[1:], starts_per_text):
         parts = []

@@ -9,6 +9,9 @@ In a unigram model a piece weighs its negative log probability. A BPE model's sc
 ranks, whose sum means nothing. But a sequence of pieces is the BPE encoding exactly if each two
 neighbours are what merging their own characters gives. So the state remembers the last piece,
 and a junction that fails this test weighs infinity.
+
+A user-defined piece has a bonus in place of a weight in a unigram model. In a BPE model it takes
+part in no merge, so all arcs that overlap its leftmost longest matches leave the lattice.
 """
 
 from functools import cache
@@ -18,18 +21,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tallyfleet.llm.support.arrays import bounds_of, code_points, cut_lists
+from tallyfleet.llm.support.arrays import bounds_of, code_points, covered, cut_lists
 from tallyfleet.llm.tokenizer.junctions import NO_PIECE, Junctions
-from tallyfleet.llm.tokenizer.model import BLANK, BYTE, NORMAL, UNKNOWN, PieceModel
+from tallyfleet.llm.tokenizer.model import BLANK, BYTE, NORMAL, UNKNOWN, USER_DEFINED, PieceModel
 
 CHARACTER_BITS = 21
 # Follows each text. It is no character, so no piece reaches over it.
 END = 2**CHARACTER_BITS - 1
 # What an unknown character weighs more than the heaviest piece.
 UNKNOWN_PENALTY = 10.0
+# What a user-defined piece gains for each byte after its first.
+USER_DEFINED_BONUS = 0.1
 LEAST_ARCS_PER_STEP = 64
 ARCS_PER_LIST = 2**20
 
+# The starts and labels of the arcs of one character, of two, and so on.
+Lattice = list[tuple[np.ndarray, np.ndarray]]
+
 
 class _Paths(NamedTuple):
     """The best path up to and including each character: its weight, and its last arc."""
@@ -44,10 +52,9 @@ class PieceTransducer:
 
     def __init__(self, model: PieceModel):
         self._model, self._size = model, len(model.pieces)
-        normal = (label for label, kind in enumerate(model.kinds) if kind == NORMAL)
-        labels = {model.pieces[label].replace(BLANK, " "): label for label in normal}
+        labels, fixed = _spellings(model, NORMAL), _spellings(model, USER_DEFINED)
         transitions, finals = {}, {}
-        for spelling, label in labels.items():
+        for spelling, label in (labels | fixed).items():
             state = 0
             for character in spelling:
                 key = state << CHARACTER_BITS | ord(character)
@@ -58,6 +65,9 @@ class PieceTransducer:
         self._outputs[list(finals)] = list(finals.values())
         unknown_weight = UNKNOWN_PENALTY - min(model.scores[label] for label in labels.values())
         weights = np.append(-np.array(model.scores), unknown_weight)
+        for piece, label in model.pieces_of(USER_DEFINED).items():
+            weights[label] = -USER_DEFINED_BONUS * (len(piece.encode()) - 1)
+        self._unmerged = list(fixed.values()) if model.is_bpe else []
         self._weights = np.ones_like(weights) if model.is_bpe else weights
         self._byte_ids = np.zeros(256, np.int32)
         for label in np.flatnonzero(np.equal(model.kinds, BYTE)):
@@ -69,10 +79,13 @@ class PieceTransducer:
         """The ids of each normalised text. All texts advance together, a character per step."""
         characters, bounds = code_points(texts)
         symbols = np.insert(characters.astype(np.int32), bounds[1:], END)
-        return self._spell_out(self._shortest_path(self._compose(symbols)))
+        lattice = self._compose(symbols)
+        if self._unmerged:
+            lattice = _isolate(lattice, self._unmerged, len(symbols))
+        return self._spell_out(self._shortest_path(lattice, len(symbols)))
 
-    def _compose(self, symbols: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The lattice: the starts and labels of its arcs of one character, of two, and so on."""
+    def _compose(self, symbols: np.ndarray) -> Lattice:
+        """All segmentations of the symbols."""
         lattice, starts, states = [], np.arange(len(symbols)), np.int64(0)
         while len(starts) or not lattice:
             keys = states << CHARACTER_BITS | symbols[len(lattice) :][starts]
@@ -85,9 +98,9 @@ class PieceTransducer:
             starts, states = starts[alive], states[alive]
         return lattice
 
-    def _shortest_path(self, lattice: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    def _shortest_path(self, lattice: Lattice, length: int) -> np.ndarray:
         """The labels of the lightest path. Sections that no arc connects are solved together."""
-        places = lattice[0][0]
+        places = np.arange(length)
         reach = places.copy()
         for size, (starts, _) in enumerate(lattice, 1):
             reach[starts] = starts + size
@@ -156,3 +169,29 @@ class PieceTransducer:
         ids = np.repeat(labels.astype(np.int32), counts)
         ids[np.repeat(unknown, counts)] = fallback
         return cut_lists(ids, np.append(0, bounds_of(counts)[1:][is_end]))
+
+
+def _spellings(model: PieceModel, kind: int) -> dict[str, int]:
+    """Pieces as normalised text spells them. One with a plain blank never occurs there."""
+    pieces = model.pieces_of(kind).items()
+    return {piece.replace(BLANK, " "): label for piece, label in pieces if " " not in piece}
+
+
+def _isolate(lattice: Lattice, wanted: list[int], length: int) -> Lattice:
+    """Make the leftmost longest arcs with the wanted labels the only ones over their symbols."""
+    sizes = np.zeros(length, np.int64)
+    for size, (starts, labels) in enumerate(lattice, 1):
+        sizes[starts[np.isin(labels, wanted)]] = size
+    free_from = 0
+    for start in np.flatnonzero(sizes).tolist():
+        if start < free_from:
+            sizes[start] = 0
+        else:
+            free_from = start + sizes[start]
+    chosen = np.flatnonzero(sizes)
+    taken_before = bounds_of(covered(chosen, chosen + sizes[chosen], length))
+    isolated = []
+    for size, (starts, labels) in enumerate(lattice, 1):
+        stays = (sizes[starts] == size) | (taken_before[starts + size] == taken_before[starts])
+        isolated.append((starts[stays], labels[stays]))
+    return isolated

@@ -8,7 +8,15 @@ import sentencepiece
 
 from tallyfleet.llm import tokenizer
 from tallyfleet.llm.tokenizer.columns import Codec
-from tallyfleet.llm.tokenizer.model import BPE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED
+from tallyfleet.llm.tokenizer.model import (
+    BPE,
+    CONTROL,
+    NORMAL,
+    UNIGRAM,
+    UNKNOWN,
+    UNUSED,
+    USER_DEFINED,
+)
 from tests.llm.corpora import ODD_ROWS, documents, plan_of
 
 AWKWARD = [" ", "   a  b   ", " " * 53 + "x", "a▁b ▁", "<s> <unk> <0x41>", "-" * 3000, "𠀀ᚠ\u0378\n"]
@@ -92,9 +100,21 @@ def test_a_model_with_a_character_map_and_no_byte_fallback(tmp_path, kind):
     assert codec.decode(ids).to_pylist() == [library.decode(own) for own in ids.to_pylist()]
 
 
-def test_user_defined_pieces_are_refused(tmp_path):
+@pytest.mark.parametrize("kind", [UNIGRAM, BPE])
+def test_user_defined_pieces_may_overlap_and_escape_the_character_map(tmp_path, kind):
+    fixed = ["<sep>", "<sep>a", "p>ab", "ababa", "▁<m>", "ﬁ①", "①z", "\n", "\n\n", "q q"]
+    path = hand_made_model(tmp_path, kind, [(piece, USER_DEFINED) for piece in fixed])
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = random_texts([*"aaabbbc   ａﬁ①z<", "ab", "<m>", *fixed])
+    codec = Codec(tokenizer.load_model(path))
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert codec.decode(ids).to_pylist() == [library.decode(own) for own in ids.to_pylist()]
+
+
+def test_unused_pieces_are_refused(tmp_path):
     with pytest.raises(ValueError, match="no plain"):
-        tokenizer.load_model(hand_made_model(tmp_path, BPE, [("<sep>", USER_DEFINED)]))
+        tokenizer.load_model(hand_made_model(tmp_path, BPE, [("<sep>", UNUSED)]))
 
 
 def test_odd_rows_go_there_and_back(spark, model, library):
