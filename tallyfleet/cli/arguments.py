@@ -3,7 +3,7 @@
 import json
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from tallyfleet.cli import commands
@@ -77,6 +77,9 @@ def build_parser() -> ArgumentParser:
     command(commands.archive, _warehouse).add_argument(
         "--days", type=float, default=RETENTION_DAYS, help="how long records stay in the table"
     )
+    command(commands.restore, _warehouse).add_argument(
+        "day", type=date.fromisoformat, help="the UTC day of syncing, as YYYY-MM-DD"
+    )
     command(commands.compact, _warehouse)
     command(commands.save_state, _tables, _output)
     command(commands.close_sessions, _tables, _output)

@@ -13,7 +13,7 @@ from tallyfleet.plans.catalogue import sync_catalogue
 from tallyfleet.plans.checks import JobError, NotConfirmedError, require_none
 from tallyfleet.plans.content import fetch_missing_content, refetch_content, retry_transient_fetches
 from tallyfleet.plans.metadata_sync import capture_metadata, complete_stubs
-from tallyfleet.plans.retention import archive_old_records
+from tallyfleet.plans.retention import archive_old_records, restore_archived_records
 from tallyfleet.plans.sync import sync as sync_fleet
 from tallyfleet.schemas import (
     BATCH_RESULTS,
@@ -166,6 +166,11 @@ def archive(context: Context) -> None:
     archive_old_records(context.warehouse, context.as_of, context.options.days)
 
 
+def restore(context: Context) -> None:
+    """Move one day's records back from the archive, but for those that were synced again."""
+    restore_archived_records(context.warehouse, context.options.day)
+
+
 def compact(context: Context) -> None:
     """Rewrite each table as one folder, and list the folders that are no longer needed."""
     with context.warehouse.transaction() as transaction:

@@ -1,14 +1,18 @@
-"""The retention job: old records leave the central table for an archive."""
+"""The retention jobs: old records leave the central table for an archive, and can come back."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.times import hours_before, utc_date
+from tallyfleet.operators.duplicates import keep_latest
 from tallyfleet.plans.checks import JobError
 from tallyfleet.plans.records import keep_only
-from tallyfleet.schemas import TOKEN_RECORDS, Table
+from tallyfleet.schemas import RECORD_KEY, TOKEN_RECORDS, Table
 from tallyfleet.sources.exports import ReportFolder
+from tallyfleet.sources.partitions import scan_folders
+from tallyfleet.sources.scratch import Scratch
+from tallyfleet.sources.storage import Folder
 from tallyfleet.sources.warehouse import Warehouse
 
 RETENTION_DAYS = 7
@@ -44,3 +48,33 @@ def archive_old_records(
             if (archived, remaining) != (old, stored - old):
                 raise JobError(f"Of {stored} records {archived} would move and {remaining} stay.")
     return ReportFolder.of_job(warehouse, "archive").figures(archived=old, remaining=stored - old)
+
+
+def restore_archived_records(warehouse: Warehouse, day: date) -> dict:
+    """Move one sync day back from the archive, with its old ids, and return the counts.
+
+    No key is doubled: a record stays archived if the central table has its key again, or if the
+    day has a later record of that key. Records without a token id all come back. Only those
+    folders of the archive that hold the day are read and written anew, in one commit with the
+    central table. Sync times are kept, so the next archiving takes the records again.
+    """
+    spark, folders = warehouse.spark, warehouse.folders(ARCHIVED_RECORDS)
+    with_day = [folder for folder in folders if Folder(spark, folder).has(f"archive_day={day}")]
+    nearby = scan_folders(spark, ARCHIVED_RECORDS, with_day)
+    of_day = nearby.where(F.col("archive_day") == day).drop("archive_day")
+    archived = of_day.count()
+    present = warehouse.read_near(TOKEN_RECORDS, of_day, RECORD_KEY, archived)
+    keyless = F.isnull("token_id")
+    absent = keep_latest(of_day.where(~keyless)).join(
+        present.select(*RECORD_KEY).distinct(), list(RECORD_KEY), "left_anti"
+    )
+    with Scratch(spark) as scratch, warehouse.transaction() as transaction:
+        returning, counts = scratch.keep_and_measure(
+            of_day.where(keyless).unionByName(absent), restored=F.count("*")
+        )
+        if counts["restored"]:
+            transaction.append(TOKEN_RECORDS, returning)
+            transaction.layers[ARCHIVED_RECORDS.name] = [sorted(set(folders) - set(with_day))]
+            transaction.append(ARCHIVED_RECORDS, nearby.join(returning, "id", "left_anti"))
+    superseded = archived - counts["restored"]
+    return ReportFolder.of_job(warehouse, "restore").figures(**counts, superseded=superseded)

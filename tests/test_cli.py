@@ -152,6 +152,7 @@ def test_a_day_of_maintenance(run, warehouse, odd_snapshot, tmp_path):
         ["complete-metadata", *data],
         ["retry-fetches", *data],
         ["archive", "--days", 1.5],
+        ["restore", "2025-03-29"],
         ["purge-locks", "--yes"],
         ["cleanup", "--yes"],
         ["compact"],

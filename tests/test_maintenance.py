@@ -123,3 +123,27 @@ def test_archiving_in_steps_after_a_crash_equals_archiving_at_once(warehouse, mo
     assert sorted(by_key(warehouse.read(TOKEN_RECORDS), "id", "did")) == [1, 2, 3]
     archive.where("archive_day = '2025-03-23'").explain("formatted")
     assert re.search(r"PartitionFilters: .*archive_day.* = 2025-03-23", capsys.readouterr().out)
+
+
+def test_restoring_a_day_doubles_no_key_and_leaves_other_folders_alone(warehouse):
+    held = {1: ("a", 0), 2: ("a", 9), 3: ("b", 9), 4: ("b", 9.1), 5: (None, 9), 6: (None, 9)}
+    held |= {7: ("c", 8), 8: ("d", 30), 9: (None, 0)}
+    node = {"source_ip": "ip", "node_name": "node"}
+    records = [
+        node | {"id": number, "token_id": token, "synced_at": at(-86_400 * age)}
+        for number, (token, age) in held.items()
+    ]
+    before = rows_of(fill(warehouse, TOKEN_RECORDS, records))
+    day = at(-86_400 * 9).date()
+    assert retention.restore_archived_records(warehouse, day) == {"restored": 0, "superseded": 0}
+    for days in (20, 7):
+        retention.archive_old_records(warehouse, NOW, days)
+    oldest_folder = warehouse.folders(retention.ARCHIVED_RECORDS)[0]
+
+    assert retention.restore_archived_records(warehouse, day) == {"restored": 3, "superseded": 2}
+    assert retention.restore_archived_records(warehouse, day) == {"restored": 0, "superseded": 2}
+
+    central, archive = map(warehouse.read, (TOKEN_RECORDS, retention.ARCHIVED_RECORDS))
+    assert sorted(by_key(central, "id", "did")) == [1, 3, 5, 6, 9]
+    assert_same_rows(central.unionByName(archive.drop("archive_day")), before)
+    assert oldest_folder in warehouse.folders(retention.ARCHIVED_RECORDS)
