@@ -14,8 +14,8 @@ from tallyfleet.llm.support.slices import with_described
 from tallyfleet.sources.scratch import Scratch
 
 MIN_LINES = 1
-# A shorter run, such as a blank line, a heading or a closing bracket, repeats by chance.
-MIN_CHARS = 20
+# Only runs of nothing but blank lines stay: they part paragraphs and repeat no content.
+MIN_CHARS = 1
 FINDINGS = (
     "text string, n_lines long, n_removed long,"
     " removed array<struct<first_line: long, n_lines: long>>"
@@ -28,7 +28,8 @@ def remove_repeated_lines(
     """Delete from `text` every maximal run of lines that also starts at an earlier place.
 
     Earlier means in a document with a smaller id, or further up in the same one, so the first
-    copy of every line stays. A run needs `min_lines` lines and `min_chars` characters. Lines
+    copy of every line stays. A run needs `min_lines` lines and `min_chars` characters in lines
+    that are not blank, so by default every later copy of such a line goes, however short. Lines
     end at a line feed and are compared unchanged, by 128-bit fingerprints. Adds `n_lines`,
     `n_removed` and the `removed` runs, which count lines from 0 and may overlap.
 
@@ -67,7 +68,7 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
 
 def _delete(text: str, repeats: list[list[int]] | None, min_chars: int) -> tuple:
     lines = text.split("\n")
-    chars_before = [0, *accumulate(map(len, lines))]
+    chars_before = [0, *accumulate(0 if line.isspace() else len(line) for line in lines)]
     kept, runs, done = [], [], 0
     for first, count in repeats or ():
         end = first + count

@@ -59,10 +59,17 @@ def test_intervals_that_span_many_blocks(spark, monkeypatch, min_lines, min_char
     assert_as_brute_force(spark, rows, min_lines, min_chars)
 
 
-def test_a_short_line_goes_only_within_a_longer_run(spark):
+def test_a_short_footer_goes_and_blank_lines_stay(spark):
+    bodies = [f"title {n}\n\nbody {n}\n \t\r\nend {n}" for n in range(30)]
+    texts = [f"{body}\nRead more" for body in bodies] + ["x\nonce\nx"]
+    found = remove_repeated_lines(documents(spark, list(enumerate(texts)))).orderBy("doc_id")
+    assert [row.text for row in found.collect()] == [texts[0], *bodies[1:], "x\nonce"]
+
+
+def test_with_a_least_length_a_short_line_goes_only_within_a_longer_run(spark):
     footer = "Subscribe to our newsletter\nBye"
     rows = [(1, f"one\n{footer}"), (2, f"two\n{footer}\nend"), (3, "three\nBye")]
-    found = remove_repeated_lines(documents(spark, rows)).orderBy("doc_id").collect()
+    found = remove_repeated_lines(documents(spark, rows), min_chars=20).orderBy("doc_id").collect()
     assert [row.text for row in found] == [f"one\n{footer}", "two\nend", "three\nBye"]
     assert [list(map(tuple, row.removed)) for row in found] == [[], [(1, 2)], []]
     assert found[0].name == "mine"
