@@ -4,6 +4,9 @@ A word that the model knows costs each language its negative log frequency there
 word costs the mean of its known 4-grams, or if it has none of its 3-grams, and so on. A
 feature that a language lacks costs a fixed penalty, and the cheapest language wins. The method
 is HeLI (Jauhiainen, Lindén and Jauhiainen, 2016).
+
+A text is judged by its tally, the sum of its words' tallies: the number of words, the number that
+gave evidence, and what they save each language against the penalty.
 """
 
 import math
@@ -16,9 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfleet.llm.support.arrays import bounds_of, code_points, unroll, window_hashes
-from tallyfleet.llm.support.rows import text_or_empty
+from tallyfleet.llm.support.arrays import bounds_of, code_points, cut_lists, unroll, window_hashes
+from tallyfleet.llm.support.rows import attach, named, text_or_empty
 from tallyfleet.llm.support.slices import map_slices, with_described
+from tallyfleet.operators.joins import lookup
 from tallyfleet.sources.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -27,15 +31,17 @@ LONGEST_NGRAM = 4
 WORD = 0
 # A longer word, as in scripts without blanks, is known by its n-grams only.
 LONGEST_WORD = 32
-MAX_FEATURES = 500_000
+# A model's other features are joined to the texts, with the same result.
+FEATURES_IN_MEMORY = 500_000
 MIN_SCORE = 0.3
+FINDINGS = "lang_pred string, score double"
 
 
-def learn_languages(docs: DataFrame, max_features: int = MAX_FEATURES) -> DataFrame:
+def learn_languages(docs: DataFrame, max_features: int | None = None) -> DataFrame:
     """Count the features of all rows with `text` and `lang`: `lang`, `order`, `feature`, `cost`.
 
-    Words are lower-cased runs of letters and marks. The model is the most frequent features,
-    an equal share of `max_features` for each language and order, so its size is bounded.
+    Words are lower-cased runs of letters and marks. The model has every feature. Only if
+    `max_features` is given, each language and order keeps an equal share, its most frequent.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), text_or_empty().alias("text")
@@ -44,20 +50,31 @@ def learn_languages(docs: DataFrame, max_features: int = MAX_FEATURES) -> DataFr
         partial = map_slices(labelled, _count_words, "lang string, word string, count long")
         words = scratch.keep(partial.groupBy("lang", "word").agg(F.sum("count").alias("count")))
         counts = scratch.keep(_count_features(words))
-        return Scratch(docs.sparkSession).keep(_most_frequent(counts, max_features))
+        return Scratch(docs.sparkSession).keep(_with_costs(counts, max_features))
 
 
-def identify_language(docs: DataFrame, model: DataFrame) -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: DataFrame, in_memory: int = FEATURES_IN_MEMORY
+) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1, judging the whole `text` and nothing else.
 
     The score is the language's probability times the share of words that gave any evidence, so
     an unknown script scores 0. Ties go to the first language by name. Null text, text without a
     letter, and any text under a model without languages are `und` with score 0. Rows are
     independent, so null ids and repeated rows need no care. An empty table gives no rows, and
-    other columns pass through.
+    other columns pass through. At most `in_memory` rows of the model are sent to every task.
     """
-    predict = _Scorer(model.toArrow()).predict
-    return with_described(docs, text_or_empty(), predict, "lang_pred string, score double")
+    profiles = _profiles(model)
+    if profiles["features"].sum() <= in_memory:
+        predict = _Scorer(model.toArrow(), profiles).predict
+        return with_described(docs, text_or_empty(), predict, FINDINGS)
+    judge = _Scorer(model.limit(0).toArrow(), profiles).judge_lists
+    key = {"high": F.xxhash64(text_or_empty()), "low": F.xxhash64(F.lit(1), text_or_empty())}
+    texts = docs.select(*named(key), text_or_empty().alias("text"))
+    with Scratch(docs.sparkSession) as scratch:
+        tallies = _joined_tallies(texts, model, profiles, in_memory, scratch)
+        judged = with_described(tallies, F.col("tally"), judge, FINDINGS)
+        return attach(docs, Scratch(docs.sparkSession).keep(judged.drop("tally")), key)
 
 
 def keep_identified(docs: DataFrame, model: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -97,6 +114,15 @@ class _Vocabulary:
         per_token = np.bincount(self._token_of_run, per_word[self._word_of_run], self._token_count)
         return np.bincount(self._text_of_token, per_token[self._tokens], self._text_count)
 
+    def words_per_text(self, is_wanted: np.ndarray) -> pa.Array:
+        """Every use of the wanted words, as a list for each text."""
+        runs = np.flatnonzero(is_wanted[self._word_of_run])
+        per_token = np.bincount(self._token_of_run[runs], minlength=self._token_count)
+        uses, places = unroll(per_token[self._tokens])
+        runs = runs[bounds_of(per_token)[self._tokens[uses]] + places]
+        per_text = np.bincount(self._text_of_token[uses], minlength=self._text_count)
+        return cut_lists(self.words.take(self._word_of_run[runs]), bounds_of(per_text))
+
 
 def _count_words(docs: pa.RecordBatch) -> Iterator[tuple]:
     for lang in docs["lang"].unique():
@@ -125,15 +151,18 @@ def _count_features(words: DataFrame) -> DataFrame:
     return whole.unionByName(ngrams.where(F.col("feature") != " "))
 
 
-def _most_frequent(counts: DataFrame, max_features: int) -> DataFrame:
-    """Cut each table off at a count, found from the much smaller histogram of its counts."""
+def _with_costs(counts: DataFrame, max_features: int | None) -> DataFrame:
+    """Each table's total, and any count to cut it off at, come from the histogram of its counts."""
     table = ["lang", "order"]
-    share = max_features // max(counts.select(*table).distinct().count(), 1)
     from_top = Window.partitionBy(*table).orderBy(F.desc("count"))
+    fits = F.lit(True)
+    if max_features is not None:
+        share = max_features // max(counts.select(*table).distinct().count(), 1)
+        fits = F.sum("features").over(from_top) <= share
     limits = (
         counts.groupBy(*table, "count")
         .agg(F.count("*").alias("features"))
-        .withColumn("fits", F.sum("features").over(from_top) <= share)
+        .withColumn("fits", fits)
         .groupBy(*table)
         .agg(
             F.min(F.when(F.col("fits"), F.col("count"))).alias("least"),
@@ -141,18 +170,94 @@ def _most_frequent(counts: DataFrame, max_features: int) -> DataFrame:
         )
         .where(F.col("least").isNotNull())
     )
-    # No more rows than the model has features.
+    # One row for each language and order.
     kept = counts.join(F.broadcast(limits), table).where(F.col("count") >= F.col("least"))
     return kept.select(*table, "feature", F.log(F.col("total") / F.col("count")).alias("cost"))
 
 
+def _profiles(model: DataFrame) -> pd.DataFrame:
+    """One row for each language, in the order of their names."""
+    measures = {"features": F.count("*"), "cost": F.max("cost")}
+    return model.groupBy("lang").agg(*named(measures)).toArrow().sort_by("lang").to_pandas()
+
+
+def _commonest_words(model: DataFrame, most_rows: int) -> DataFrame:
+    """As many words as `most_rows` can hold, each with its rows of all languages."""
+    rarity = F.floor(100 * F.min("cost").over(Window.partitionBy("feature")))
+    words = model.where(F.col("order") == WORD).withColumn("rarity", rarity)
+    # Even a trillion words of text have under 3000 such steps of rarity.
+    for step, rows in sorted(words.groupBy("rarity").count().collect()):
+        most_rows -= rows
+        if most_rows < 0:
+            return words.where(F.col("rarity") < step)
+    return words
+
+
+def _joined_tallies(
+    texts: DataFrame, model: DataFrame, profiles: pd.DataFrame, in_memory: int, scratch: Scratch
+) -> DataFrame:
+    """Each distinct text's `tally`. The commonest words are held in memory, the rest joined."""
+    scorer, key = _Scorer(_commonest_words(model, in_memory).toArrow(), profiles), ["high", "low"]
+    ddl = "high long, low long, tally array<double>, rare array<string>"
+    begun = map_slices(texts, scorer.begin_tallies, ddl).dropDuplicates(key)
+    begun = scratch.keep(begun.withColumn("id", F.monotonically_increasing_id()))
+    uses = begun.select("id", F.explode("rare").alias("word"))
+    per_language = [
+        F.sum(F.when(F.col("lang") == lang, scorer.penalty - F.col("cost")).otherwise(0.0))
+        for lang in scorer.languages
+    ]
+    # The scorer has counted the rare words already.
+    tally = F.array(F.lit(0.0), F.lit(1.0), *per_language)
+    features = model.groupBy("order", "feature").agg(tally.alias("tally"))
+    whole = features.where(F.col("order") == WORD).select(F.col("feature").alias("word"), "tally")
+    unknown = uses.select("word").distinct().join(whole, "word", "left_anti")
+    ngrams = model.where(F.col("order") != WORD)
+    if ngrams.count() <= in_memory:
+        back_off = _Scorer(ngrams.toArrow(), profiles).tally_rare_words
+        spelled = with_described(unknown, F.col("word"), back_off, "tally array<double>")
+    else:
+        spelled = _backed_off(unknown, features, scorer, scratch)
+    words = scratch.keep(whole.unionByName(spelled))
+    parts = uses.join(words, "word").drop("word").unionByName(begun.select("id", "tally"))
+    sums = (F.sum(F.col("tally")[place]) for place in range(scorer.width))
+    tallies = parts.groupBy("id").agg(F.array(*sums).alias("tally"))
+    return begun.select("id", *key).join(tallies, "id").drop("id")
+
+
+def _backed_off(
+    words: DataFrame, features: DataFrame, scorer: "_Scorer", scratch: Scratch
+) -> DataFrame:
+    """The `tally` of each `word` by its longest known n-grams, if it has any."""
+    # A word may be very long, so its n-grams carry only its number.
+    words = scratch.keep(words.withColumn("id", F.monotonically_increasing_id()))
+    padded = F.concat(F.lit(" "), "word", F.lit(" "))
+    ngrams = F.regexp_extract_all(padded, F.format_string("(?=(.{%d})).", "order"))
+    means = [F.avg(F.col("tally")[place]) for place in range(scorer.width)]
+
+    def by_orders(waiting: DataFrame, orders: list[int]) -> DataFrame:
+        asked = waiting.withColumn("order", F.explode(F.lit(orders))).withColumn("ngrams", ngrams)
+        asked = asked.select("id", "order", F.explode("ngrams").alias("feature"))
+        known = features.where(F.col("order").isin(orders))
+        return (
+            lookup(asked, known, ["order", "feature"], "inner")
+            .groupBy("id", "order")
+            .agg(F.array(*means).alias("tally"))
+        )
+
+    longest = scratch.keep(by_orders(words, [LONGEST_NGRAM]).drop("order"))
+    shorter = by_orders(words.join(longest, "id", "left_anti"), list(range(1, LONGEST_NGRAM)))
+    shorter = shorter.groupBy("id").agg(F.max_by("tally", "order").alias("tally"))
+    return words.join(longest.unionByName(shorter), "id").drop("id")
+
+
 class _Scorer:
     """A model in memory. It stores what a feature saves a language against the penalty."""
 
-    def __init__(self, model: pa.Table):
-        self._languages = np.array(sorted(model["lang"].unique().to_pylist()), object)
+    def __init__(self, model: pa.Table, profiles: pd.DataFrame):
+        self.languages = profiles["lang"].to_numpy(object)
+        self.width = 2 + len(self.languages)
         # A missing feature counts as half as frequent as the rarest one.
-        penalty = (pc.max(model["cost"]).as_py() or 0) + math.log(2)
+        self.penalty = max(profiles["cost"], default=0) + math.log(2)
         self._tables = {}
         for order in range(LONGEST_NGRAM + 1):
             rows = model.filter(pc.equal(model["order"], order)).sort_by("feature")
@@ -161,26 +266,52 @@ class _Scorer:
             if order != WORD:
                 characters, bounds = code_points(keys)
                 keys = pd.Index(window_hashes(characters, bounds[:-1], order))
-            langs = pc.index_in(rows["lang"], pa.array(self._languages, pa.string())).to_numpy()
+            langs = pc.index_in(rows["lang"], pa.array(self.languages, pa.string())).to_numpy()
             entries = bounds_of(np.bincount(features.indices))
-            self._tables[order] = keys, entries, langs, penalty - rows["cost"].to_numpy()
+            self._tables[order] = keys, entries, langs, self.penalty - rows["cost"].to_numpy()
 
     def predict(self, texts: pa.Array) -> list:
         """Each text's language and score."""
-        if not len(self._languages):
+        if not len(self.languages):
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
-        found = _Vocabulary(texts)
+        return self._judge(self._tallies(_Vocabulary(texts))[0])
+
+    def begin_tallies(self, texts: pa.RecordBatch) -> Iterator[tuple]:
+        """Each text's key, its tally so far, and the words that gave no evidence yet."""
+        found = _Vocabulary(texts["text"])
+        tallies, scored = self._tallies(found)
+        lists = cut_lists(tallies.T.ravel(), np.arange(len(texts) + 1) * self.width)
+        yield texts["high"], texts["low"], lists, found.words_per_text(~scored)
+
+    def tally_rare_words(self, words: pa.Array) -> list:
+        """What each of these distinct words adds to a begun tally."""
+        savings = self._word_savings(words)
+        tallies = np.column_stack([np.zeros(len(words)), savings.any(axis=1), savings])
+        return [cut_lists(tallies.ravel(), np.arange(len(words) + 1) * self.width)]
+
+    def judge_lists(self, tallies: pa.Array) -> list:
+        """Like `predict`, from finished tallies."""
+        return self._judge(tallies.flatten().to_numpy().reshape(-1, self.width).T)
+
+    def _tallies(self, found: _Vocabulary) -> tuple[np.ndarray, np.ndarray]:
         per_word = self._word_savings(found.words)
-        savings = np.stack([found.sum_per_text(column) for column in per_word.T])
-        word_counts = found.sum_per_text(np.ones(len(per_word)))
-        evidence = found.sum_per_text(per_word.any(axis=1)) / np.maximum(word_counts, 1)
+        scored = per_word.any(axis=1)
+        columns = [np.ones(len(per_word)), scored, *per_word.T]
+        return np.stack([found.sum_per_text(column) for column in columns], dtype=float), scored
+
+    def _judge(self, tallies: np.ndarray) -> list:
+        word_counts, savings = tallies[0], tallies[2:]
+        evidence = tallies[1] / np.maximum(word_counts, 1)
         probability = 1 / np.exp(savings - savings.max(axis=0)).sum(axis=0)
-        best = np.where(word_counts > 0, self._languages[savings.argmax(axis=0)], UNDETERMINED)
+        best = np.where(word_counts > 0, self.languages[savings.argmax(axis=0)], UNDETERMINED)
         return [best, probability * evidence]
 
     def _word_savings(self, words: pa.Array) -> np.ndarray:
-        savings = np.zeros((len(words), len(self._languages)))
-        features = pc.index_in(words, self._tables[WORD][0]).fill_null(-1).to_numpy()
+        savings = np.zeros((len(words), len(self.languages)))
+        # This way round only the slice's words are put into a hash table, not the model's.
+        places = pc.index_in(self._tables[WORD][0], words).fill_null(-1).to_numpy()
+        features = np.full(len(words), -1)
+        features[places[places >= 0]] = np.flatnonzero(places >= 0)
         scored = self._add_means(savings, WORD, np.arange(len(words)), features)
         characters, bounds = code_points(pc.binary_join_element_wise("", words, "", " "))
         for order in range(LONGEST_NGRAM, 0, -1):

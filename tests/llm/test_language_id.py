@@ -1,5 +1,6 @@
 import math
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import mean
 
 import pytest
@@ -109,6 +110,24 @@ def test_the_model_keeps_its_bound(spark, snapshot):
     assert 1000 < learn_languages(docs, max_features=2000).count() <= 2000
 
 
+def test_rare_words_are_learned_however_many_languages_there_are(spark):
+    rare = {"".join(letters) for letters in product("abcdefghijk", repeat=3)}
+    lessons = [("big", " ".join(rare)), *((f"small{n}", "word") for n in range(99))]
+    learned = learn_languages(spark.createDataFrame(lessons, "lang string, text string"))
+    assert {row.feature for row in learned.where("lang = 'big' and order = 0").collect()} == rare
+
+
+def test_a_model_too_large_for_memory_gives_the_same_answers(spark, model):
+    texts = ["THE", "Heizung! the Heizung", "thinking 42 nicht", "é", "xqk", "漢字 der l'eau"]
+    docs = documents(spark, [*enumerate(texts), *ODD_ROWS, (None, "a" * 200_000)])
+    held, words_joined, all_joined = (
+        sorted(identify_language(docs, model, size).collect(), key=lambda row: str(row.doc_id))
+        for size in (10_000, model.where("order > 0").count(), 5)
+    )
+    for joined in (words_joined, all_joined):
+        assert [row.asDict() for row in joined] == [pytest.approx(row.asDict()) for row in held]
+
+
 def test_without_labels_or_rows(spark, model):
     docs = documents(spark, [(1, "words"), (2, "123")])
     ignorant = learn_languages(docs)
