@@ -6,7 +6,7 @@ feature that a language lacks costs a fixed penalty, and the cheapest language w
 is HeLI (Jauhiainen, Lindén and Jauhiainen, 2016).
 
 A text is judged by its tally, the sum of its words' tallies: the number of words, the number that
-gave evidence, and what they save each language against the penalty.
+gave evidence, what they save each language against the penalty, and how well they fit each.
 """
 
 import math
@@ -34,7 +34,14 @@ LONGEST_WORD = 32
 # A model's other features are joined to the texts, with the same result.
 FEATURES_IN_MEMORY = 500_000
 MIN_SCORE = 0.3
-FINDINGS = "lang_pred string, score double"
+# A language's usual features are the most frequent ones, which make up this share of its text.
+USUAL_SHARE = 0.9
+# Shorter n-grams occur in any text of the same script, and say nothing about its fit.
+SHORTEST_TELLING_NGRAM = 3
+# Every text starts with so many fitting words, since a name or two prove nothing against it.
+CREDITED_WORDS = 3
+MIN_FIT = 0.5
+FINDINGS = "lang_pred string, score double, fit double"
 
 
 def learn_languages(docs: DataFrame, max_features: int | None = None) -> DataFrame:
@@ -42,6 +49,7 @@ def learn_languages(docs: DataFrame, max_features: int | None = None) -> DataFra
 
     Words are lower-cased runs of letters and marks. The model has every feature. Only if
     `max_features` is given, each language and order keeps an equal share, its most frequent.
+    A feature's `fit`, from 0 to 1, tells how typical of the language it is.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), text_or_empty().alias("text")
@@ -50,13 +58,16 @@ def learn_languages(docs: DataFrame, max_features: int | None = None) -> DataFra
         partial = map_slices(labelled, _count_words, "lang string, word string, count long")
         words = scratch.keep(partial.groupBy("lang", "word").agg(F.sum("count").alias("count")))
         counts = scratch.keep(_count_features(words))
-        return Scratch(docs.sparkSession).keep(_with_costs(counts, max_features))
+        return Scratch(docs.sparkSession).keep(_with_fits(_with_costs(counts, max_features)))
 
 
 def identify_language(
     docs: DataFrame, model: DataFrame, in_memory: int = FEATURES_IN_MEMORY
 ) -> DataFrame:
-    """Add `lang_pred` and its `score` from 0 to 1, judging the whole `text` and nothing else.
+    """Add `lang_pred`, its `score` and `fit` from 0 to 1, judging the whole `text` and no more.
+
+    The fit is the share of words that are usual in that language or spelled like it, against the
+    share in the language's own texts. Unlike the score, it is low if all languages are wrong.
 
     The score is the language's probability times the share of words that gave any evidence, so
     an unknown script scores 0. Ties go to the first language by name. Null text, text without a
@@ -77,15 +88,18 @@ def identify_language(
         return attach(docs, Scratch(docs.sparkSession).keep(judged.drop("tally")), key)
 
 
-def keep_identified(docs: DataFrame, model: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows whose language is identified with `min_score`, a null `lang` filled in.
+def keep_identified(
+    docs: DataFrame, model: DataFrame, min_score: float = MIN_SCORE, min_fit: float = MIN_FIT
+) -> DataFrame:
+    """The rows identified with `min_score` and `min_fit`, a null `lang` filled in.
 
     A model without languages can judge nothing, and rejects only texts without a letter.
     """
     if model.isEmpty():
         return docs.where(text_or_empty().rlike(r"\p{L}"))
     judged = identify_language(docs.select(F.struct("*").alias("row"), "text"), model)
-    accepted = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    is_sure = (F.col("score") >= min_score) & (F.col("fit") >= min_fit)
+    accepted = judged.where((F.col("lang_pred") != UNDETERMINED) & is_sure)
     row = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     return accepted.select(row.alias("row")).select("row.*")
 
@@ -159,25 +173,54 @@ def _with_costs(counts: DataFrame, max_features: int | None) -> DataFrame:
     if max_features is not None:
         share = max_features // max(counts.select(*table).distinct().count(), 1)
         fits = F.sum("features").over(from_top) <= share
+    uses = F.col("count") * F.col("features")
+    commoner = (F.sum(uses).over(from_top) - uses) / F.sum(uses).over(Window.partitionBy(*table))
     limits = (
         counts.groupBy(*table, "count")
         .agg(F.count("*").alias("features"))
-        .withColumn("fits", fits)
+        .withColumns({"fits": fits, "is_usual": commoner < USUAL_SHARE})
         .groupBy(*table)
         .agg(
             F.min(F.when(F.col("fits"), F.col("count"))).alias("least"),
-            F.sum(F.col("count") * F.col("features")).alias("total"),
+            F.min(F.when(F.col("is_usual"), F.col("count"))).alias("least_usual"),
+            F.sum(uses).alias("total"),
         )
         .where(F.col("least").isNotNull())
     )
     # One row for each language and order.
     kept = counts.join(F.broadcast(limits), table).where(F.col("count") >= F.col("least"))
-    return kept.select(*table, "feature", F.log(F.col("total") / F.col("count")).alias("cost"))
+    return kept.select(
+        *table,
+        "feature",
+        F.log(F.col("total") / F.col("count")).alias("cost"),
+        # What was seen once would only vouch for the text that taught it.
+        (F.col("count") >= F.greatest("least_usual", F.lit(2))).alias("is_usual"),
+    )
+
+
+def _with_fits(model: DataFrame) -> DataFrame:
+    """A usual word or telling n-gram fits fully, another word by its share of usual n-grams."""
+    is_word, is_usual = F.col("order") == WORD, F.col("is_usual")
+    is_rare_word = is_word & ~is_usual
+    usual = model.where((F.col("order") == LONGEST_NGRAM) & is_usual).select(
+        "lang", F.col("feature").alias("ngram"), F.lit(1.0).alias("fit")
+    )
+    padded = F.concat(F.lit(" "), "feature", F.lit(" "))
+    ngrams = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{LONGEST_NGRAM}}}))."))
+    spelled = model.where(is_rare_word).withColumn("ngram", F.explode_outer(ngrams))
+    if usual.count() <= FEATURES_IN_MEMORY:
+        spelled = spelled.join(F.broadcast(usual), ["lang", "ngram"], "left")
+    else:
+        spelled = lookup(spelled, usual, ["lang", "ngram"])
+    rare_words = spelled.groupBy(*model.columns).agg((F.count("fit") / F.count("*")).alias("fit"))
+    fit = is_usual & (is_word | (F.col("order") >= SHORTEST_TELLING_NGRAM))
+    return model.where(~is_rare_word).withColumn("fit", fit.cast("double")).unionByName(rare_words)
 
 
 def _profiles(model: DataFrame) -> pd.DataFrame:
     """One row for each language, in the order of their names."""
-    measures = {"features": F.count("*"), "cost": F.max("cost")}
+    usual = F.when((F.col("order") == WORD) & F.col("is_usual"), F.exp(-F.col("cost"))).otherwise(0)
+    measures = {"features": F.count("*"), "cost": F.max("cost"), "usual_share": F.sum(usual)}
     return model.groupBy("lang").agg(*named(measures)).toArrow().sort_by("lang").to_pandas()
 
 
@@ -203,7 +246,8 @@ def _joined_tallies(
     begun = scratch.keep(begun.withColumn("id", F.monotonically_increasing_id()))
     uses = begun.select("id", F.explode("rare").alias("word"))
     per_language = [
-        F.sum(F.when(F.col("lang") == lang, scorer.penalty - F.col("cost")).otherwise(0.0))
+        F.sum(F.when(F.col("lang") == lang, value).otherwise(0.0))
+        for value in (scorer.penalty - F.col("cost"), F.col("fit"))
         for lang in scorer.languages
     ]
     # The scorer has counted the rare words already.
@@ -232,11 +276,14 @@ def _backed_off(
     words = scratch.keep(words.withColumn("id", F.monotonically_increasing_id()))
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
     ngrams = F.regexp_extract_all(padded, F.format_string("(?=(.{%d})).", "order"))
-    means = [F.avg(F.col("tally")[place]) for place in range(scorer.width)]
+    # Savings are means over the known n-grams, and fits over all of them.
+    values, fits = [F.col("tally")[place] for place in range(scorer.width)], len(scorer.languages)
+    means = [*map(F.avg, values[:-fits]), *(F.sum(fit / F.col("size")) for fit in values[-fits:])]
 
     def by_orders(waiting: DataFrame, orders: list[int]) -> DataFrame:
         asked = waiting.withColumn("order", F.explode(F.lit(orders))).withColumn("ngrams", ngrams)
-        asked = asked.select("id", "order", F.explode("ngrams").alias("feature"))
+        asked = asked.withColumn("size", F.size("ngrams"))
+        asked = asked.select("id", "order", "size", F.explode("ngrams").alias("feature"))
         known = features.where(F.col("order").isin(orders))
         return (
             lookup(asked, known, ["order", "feature"], "inner")
@@ -255,7 +302,8 @@ class _Scorer:
 
     def __init__(self, model: pa.Table, profiles: pd.DataFrame):
         self.languages = profiles["lang"].to_numpy(object)
-        self.width = 2 + len(self.languages)
+        self.width = 2 + 2 * len(self.languages)
+        self._usual_shares = profiles["usual_share"].to_numpy(float)
         # A missing feature counts as half as frequent as the rarest one.
         self.penalty = max(profiles["cost"], default=0) + math.log(2)
         self._tables = {}
@@ -268,12 +316,13 @@ class _Scorer:
                 keys = pd.Index(window_hashes(characters, bounds[:-1], order))
             langs = pc.index_in(rows["lang"], pa.array(self.languages, pa.string())).to_numpy()
             entries = bounds_of(np.bincount(features.indices))
-            self._tables[order] = keys, entries, langs, self.penalty - rows["cost"].to_numpy()
+            savings = self.penalty - rows["cost"].to_numpy()
+            self._tables[order] = keys, entries, langs, savings, rows["fit"].to_numpy()
 
     def predict(self, texts: pa.Array) -> list:
-        """Each text's language and score."""
+        """Each text's language, score and fit."""
         if not len(self.languages):
-            return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
+            return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))]
         return self._judge(self._tallies(_Vocabulary(texts))[0])
 
     def begin_tallies(self, texts: pa.RecordBatch) -> Iterator[tuple]:
@@ -285,8 +334,8 @@ class _Scorer:
 
     def tally_rare_words(self, words: pa.Array) -> list:
         """What each of these distinct words adds to a begun tally."""
-        savings = self._word_savings(words)
-        tallies = np.column_stack([np.zeros(len(words)), savings.any(axis=1), savings])
+        savings, fits = self._savings_and_fits(words)
+        tallies = np.column_stack([np.zeros(len(words)), savings.any(axis=1), savings, fits])
         return [cut_lists(tallies.ravel(), np.arange(len(words) + 1) * self.width)]
 
     def judge_lists(self, tallies: pa.Array) -> list:
@@ -294,36 +343,41 @@ class _Scorer:
         return self._judge(tallies.flatten().to_numpy().reshape(-1, self.width).T)
 
     def _tallies(self, found: _Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-        per_word = self._word_savings(found.words)
-        scored = per_word.any(axis=1)
-        columns = [np.ones(len(per_word)), scored, *per_word.T]
+        savings, fits = self._savings_and_fits(found.words)
+        scored = savings.any(axis=1)
+        columns = [np.ones(len(savings)), scored, *savings.T, *fits.T]
         return np.stack([found.sum_per_text(column) for column in columns], dtype=float), scored
 
     def _judge(self, tallies: np.ndarray) -> list:
-        word_counts, savings = tallies[0], tallies[2:]
+        word_counts, (savings, fits) = tallies[0], np.split(tallies[2:], 2)
         evidence = tallies[1] / np.maximum(word_counts, 1)
         probability = 1 / np.exp(savings - savings.max(axis=0)).sum(axis=0)
-        best = np.where(word_counts > 0, self.languages[savings.argmax(axis=0)], UNDETERMINED)
-        return [best, probability * evidence]
-
-    def _word_savings(self, words: pa.Array) -> np.ndarray:
-        savings = np.zeros((len(words), len(self.languages)))
+        best, has_words = savings.argmax(axis=0), word_counts > 0
+        fitting, expected = fits[best, np.arange(len(best))], self._usual_shares[best] * word_counts
+        fit = np.minimum((fitting + CREDITED_WORDS) / (expected + CREDITED_WORDS), 1) * has_words
+        langs = np.where(has_words, self.languages[best], UNDETERMINED)
+        return [langs, probability * evidence, fit]
+
+    def _savings_and_fits(self, words: pa.Array) -> np.ndarray:
+        sums = np.zeros((2, len(words), len(self.languages)))
         # This way round only the slice's words are put into a hash table, not the model's.
         places = pc.index_in(self._tables[WORD][0], words).fill_null(-1).to_numpy()
         features = np.full(len(words), -1)
         features[places[places >= 0]] = np.flatnonzero(places >= 0)
-        scored = self._add_means(savings, WORD, np.arange(len(words)), features)
+        scored = self._add_means(sums, WORD, np.arange(len(words)), features)
         characters, bounds = code_points(pc.binary_join_element_wise("", words, "", " "))
         for order in range(LONGEST_NGRAM, 0, -1):
             owners, places = unroll(np.maximum(np.diff(bounds) - order + 1, 0) * ~scored)
             hashes = window_hashes(characters, bounds[owners] + places, order)
             features = self._tables[order][0].get_indexer(hashes)
-            scored |= self._add_means(savings, order, owners, features)
-        return savings
-
-    def _add_means(self, savings: np.ndarray, order: int, words: np.ndarray, features: np.ndarray):
-        """Give words the mean savings of their known features, and tell which words have any."""
-        _, entries, langs, values = self._tables[order]
+            scored |= self._add_means(sums, order, owners, features)
+        return sums
+
+    def _add_means(self, sums: np.ndarray, order: int, words: np.ndarray, features: np.ndarray):
+        """Add the mean savings of known features and mean fit of all; tell which words have any."""
+        _, entries, langs, values, typical = self._tables[order]
+        savings, fits = sums
+        asked = np.bincount(words, minlength=len(savings))
         words, features = words[features >= 0], features[features >= 0]
         known = np.bincount(words, minlength=len(savings))
         hits, places = unroll(entries[features + 1] - entries[features])
@@ -331,4 +385,5 @@ class _Scorer:
         cells = words * savings.shape[1] + langs[rows]
         means = np.bincount(cells, values[rows] / known[words], savings.size)
         savings += means.reshape(savings.shape)
+        fits += np.bincount(cells, typical[rows] / asked[words], fits.size).reshape(fits.shape)
         return known > 0

@@ -1,7 +1,9 @@
 import math
 from collections import Counter, defaultdict
 from itertools import product
+from random import Random
 from statistics import mean
+from string import ascii_lowercase
 
 import pytest
 import regex
@@ -98,6 +100,18 @@ def test_the_filter_keeps_known_languages_and_all_columns(spark, model):
     assert kept.asDict() == docs.where("doc_id = 1").first().asDict() | {"lang": "de"}
 
 
+def test_gibberish_and_unlearned_languages_go_and_clean_texts_stay(spark, snapshot):
+    clean = spark.read.parquet(f"{snapshot}/documents.parquet").select("doc_id", "text", "lang")
+    draw = Random(0)
+    # The gibberish and the Polish sentence are made up for the test.
+    noise = [" ".join("".join(draw.choices(ascii_lowercase, k=7)) for _ in range(80)) for _ in "ab"]
+    polish = "Wszyscy przyjaciele przyszli wczoraj wieczorem, gdyby tylko przyjechali szybciej. "
+    rows = [(-1, noise[0], None), (-2, noise[1], "en"), (-3, polish * 8, None)]
+    docs = clean.union(spark.createDataFrame(rows, clean.schema))
+    kept = keep_identified(docs, learn_languages(docs)).select("doc_id")
+    assert sorted(kept.collect()) == sorted(clean.select("doc_id").collect())
+
+
 def test_a_script_without_blanks_is_learned_from_one_very_long_word(spark):
     lessons = [("zh", "漢字𠀀文" * 100_000), ("en", "some words")]
     learned = learn_languages(spark.createDataFrame(lessons, "lang string, text string"))
