@@ -17,9 +17,6 @@ from tallyfleet.sources.warehouse import Transaction
 
 log = logging.getLogger(__name__)
 
-# How often a wave halves failing sources. After that, those that fail together all count as broken.
-MAX_HALVINGS = 64
-
 
 @dataclass(frozen=True)
 class Prepared:
@@ -57,7 +54,7 @@ class Preparation:
         """
         out_of_reach = self.scratch.keep(self.content.out_of_reach(sources))
         waiting = [self.scratch.keep(sources.join(out_of_reach, "db_path", "left_anti"))]
-        done, broken, halvings = [], [out_of_reach], 0
+        done, broken = [], [out_of_reach]
         while waiting:
             part = waiting.pop()
             try:
@@ -68,8 +65,8 @@ class Preparation:
             except Exception as failure:
                 reason = f"{type(failure).__name__}: {str(failure).strip()}"[:MAX_ERROR_LENGTH]
                 log.warning("Enrichment failed: %s", reason)
-                halves = _halves(part) if halvings < MAX_HALVINGS else []
-                waiting, halvings = waiting + halves, halvings + bool(halves)
+                halves = _halves(part)
+                waiting += halves
                 if not halves:
                     broken.append(part.select("db_path", F.lit(reason).alias("problem")))
         done = done or [self._enrich(sources.limit(0), self.content.recorded(self.transaction))]

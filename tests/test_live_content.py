@@ -4,6 +4,7 @@ import uuid
 from collections import Counter
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,14 +143,13 @@ def test_a_store_that_cannot_be_asked_leaves_stubs_for_later(spark, warehouse, s
     assert calls(tmp_path) == {"a": 1, "b": 2, "c": 1}
 
 
-@pytest.mark.parametrize(("halvings", "fallen"), [(8, "c"), (0, "abcd")])
-def test_a_crash_is_traced_to_its_source(spark, warehouse, monkeypatch, halvings, fallen):
+@pytest.mark.parametrize("fallen", ["c", "abcd"])
+def test_a_crash_is_traced_to_its_source(spark, warehouse, monkeypatch, fallen):
     def crashing(rows):
-        crash = F.when(F.col("token_id") == "c", F.raise_error("made-up crash"))
+        crash = F.when(F.col("token_id").isin(*fallen), F.raise_error("made-up crash"))
         return rows.withColumn("validation_errors", crash.cast("array<string>"))
 
     monkeypatch.setattr(preparation, "with_validation_errors", crashing)
-    monkeypatch.setattr(preparation, "MAX_HALVINGS", halvings)
     fleet = fleet_of(spark, {name: name for name in "abcd"})
     result = sync(warehouse, fleet, Content(), NOW, remember_empty=True, fall_back=True)
     statuses = {name: "essential_only" if name in fallen else "0" for name in "abcd"}
@@ -160,6 +160,35 @@ def test_a_crash_is_traced_to_its_source(spark, warehouse, monkeypatch, halvings
     assert all("made-up crash" in row["problem"] for row in failed)
 
 
+def test_healthy_sources_survive_any_number_of_crashing_ones(monkeypatch):
+    paths = list(range(160))
+    crashing = set(paths[::2])
+
+    # Lists stand in for the frames, since every halving would take several Spark jobs.
+    def part_of(paths):
+        part = Mock(paths=paths)
+        part.join.return_value, part.select.return_value = part, paths
+        return part
+
+    def halves(part):
+        middle = len(part.paths) // 2
+        return [part_of(part.paths[:middle]), part_of(part.paths[middle:])] if middle else []
+
+    def enrich(part, attempts):
+        if crashing.intersection(part.paths):
+            raise RuntimeError("made-up crash")
+        return preparation.Prepared(part.paths, len(part.paths))
+
+    monkeypatch.setattr(preparation, "_halves", halves)
+    monkeypatch.setattr(preparation, "_with_broken_store", lambda part, attempts: [])
+    monkeypatch.setattr(preparation, "DataFrame", Mock(union=list.__add__))
+    monkeypatch.setattr(preparation, "F", Mock())
+    job = Mock(_enrich=enrich, scratch=Mock(keep=lambda rows: rows))
+    job.content.out_of_reach.return_value = []
+    prepared = preparation.Preparation.all_but_broken(job, part_of(paths))
+    assert (sorted(prepared.rows), sorted(prepared.broken)) == (paths[1::2], paths[::2])
+
+
 def test_stubs_without_a_source_remain_and_a_second_run_fills_none(spark, warehouse, stores):
     capture_metadata(warehouse, fleet_of(spark, {"n": "ab"}), NOW)
     ids = records(warehouse, "id")
