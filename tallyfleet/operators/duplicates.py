@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 from tallyfleet.functions.numbers import total
 from tallyfleet.operators.ordered import top_per_group
 from tallyfleet.schemas import RECORD_KEY
+from tallyfleet.sources.partitions import LANE
 
 
 def keep_latest(token_records: DataFrame) -> DataFrame:
     """The most recently synced record of each key, the highest id on ties.
 
-    Records without a token id count as one key per node.
+    Records without a token id count as one key per node. Records that lie in the lanes of their
+    keys are not shuffled again.
     """
     latest_first = [F.desc_nulls_last("synced_at"), F.desc("id")]
-    return top_per_group(token_records, RECORD_KEY, latest_first, 1).drop("place")
+    group = (LANE, *RECORD_KEY) if LANE in token_records.columns else RECORD_KEY
+    return top_per_group(token_records, group, latest_first, 1).drop("place")
 
 
 def key_totals(token_records: DataFrame) -> DataFrame:

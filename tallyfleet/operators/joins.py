@@ -4,11 +4,32 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most rows whose key hashes, at 8 bytes each, are broadcast.
 MAX_BROADCAST_KEYS = 1_000_000
+# Hot keys are looked for in this many counters.
+KEY_COUNTERS = 4096
+# A hot key has the rows of several average tasks or a large share of all, and never just a few.
+HOT_TASKS = 5
+HOT_SHARE = 0.1
+MIN_HOT_ROWS = 10_000
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[Column | str]) -> bool:
+    """Whether one key may have far more rows than a task of a shuffle gets on average.
+
+    Guarding against such a key costs further shuffles, and looking for it only a scan: rows are
+    counted by a hash of their key, and a hot key lifts its counter far above the others.
+    """
+    counters = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(KEY_COUNTERS))).count()
+    fullest, total = counters.agg(F.max("count"), F.sum("count")).first()
+    if not total:
+        return False
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(HOT_TASKS / tasks, HOT_SHARE)
+    return fullest - total / KEY_COUNTERS > max(total * share, MIN_HOT_ROWS)
 
 
 def lookup(

@@ -14,13 +14,15 @@ from tallyfleet.operators.duplicates import (
     repeated_keys,
     repetition_figures,
 )
+from tallyfleet.operators.joins import has_hot_key
 from tallyfleet.operators.sessions import without_broken
 from tallyfleet.plans.checks import JobError, NotConfirmedError, require_none
 from tallyfleet.plans.records import delete_all, keep_only
-from tallyfleet.schemas import SESSIONS, SOURCE_STATE, TOKEN_RECORDS
+from tallyfleet.schemas import RECORD_KEY, SESSIONS, SOURCE_STATE, TOKEN_RECORDS
 from tallyfleet.sources.exports import ReportFolder
+from tallyfleet.sources.partitions import in_lanes
 from tallyfleet.sources.scratch import Scratch
-from tallyfleet.sources.warehouse import Tables, Warehouse
+from tallyfleet.sources.warehouse import Tables, Transaction, Warehouse
 
 BEFORE_STAGE = "Current State"
 AFTER_STAGE = "After Cleanup"
@@ -38,7 +40,7 @@ def clean_up(warehouse: Warehouse) -> DataFrame:
         before = scratch.keep(key_totals(records).drop("first_sync", "last_sync"))
         report.rows("duplicate_keys", repeated_keys(before))
         with warehouse.transaction() as transaction:
-            keep_only(transaction, keep_latest(records))
+            _drop_repeats(transaction, records)
             transaction.clear(SOURCE_STATE)
             transaction.replace(SESSIONS, without_broken(warehouse.read(SESSIONS)))
             after = scratch.keep(key_totals(transaction.read(TOKEN_RECORDS)))
@@ -82,6 +84,15 @@ def clear_all(warehouse: Warehouse, *, confirmed: bool) -> dict:
     return ReportFolder.of_job(warehouse, "clear").figures(deleted=stored)
 
 
+def _drop_repeats(transaction: Transaction, records: DataFrame) -> None:
+    """One shuffle serves the ranking and the write, unless a hot key must be cut down first."""
+    if has_hot_key(records, RECORD_KEY):
+        keep_only(transaction, keep_latest(records))
+    else:
+        placed = in_lanes(TOKEN_RECORDS, records, RECORD_KEY)
+        keep_only(transaction, keep_latest(placed), gathered=True)
+
+
 def _figures(tables: Tables, totals: DataFrame, stage: str) -> DataFrame:
     return repetition_figures(totals).select(
         F.lit(stage).alias("stage"),

@@ -29,10 +29,10 @@ def rewrite_with_changes(transaction: Transaction, changes: DataFrame) -> None:
         transaction.replace(TOKEN_RECORDS, rows.drop("inserted").unionByName(unchanged))
 
 
-def keep_only(transaction: Transaction, survivors: DataFrame) -> None:
+def keep_only(transaction: Transaction, survivors: DataFrame, gathered: bool = False) -> None:
     """Delete all records but the given ones."""
     _last_id(transaction)
-    transaction.replace(TOKEN_RECORDS, survivors)
+    transaction.replace(TOKEN_RECORDS, survivors, gathered)
 
 
 def delete_all(transaction: Transaction) -> None:

@@ -29,13 +29,18 @@ def restart(warehouse: Warehouse, fleet: Fleet, content: Content, as_of: datetim
         )
     )
     survivors = F.col("after") - F.col("inserted_rows")
+    # The cleanup has verified that no key is repeated, and a sync adds no key that it can match.
+    # So only the tokens of a node without a full name need a shuffle to be told apart.
+    named = F.isnotnull("source_ip") & F.isnotnull("node_name")
+    token = F.col("token_id")
+    tokens = F.count(F.when(named, token)) + F.count_distinct(F.when(~named, token))
     return (
         warehouse.read(TOKEN_RECORDS)
         .groupBy(*NODE_KEY)
         .agg(
             F.count("*").alias("after"),
             F.count_if("ipfs_fetched").alias("fetched_rows"),
-            F.count_distinct("token_id").alias("unique_tokens"),
+            tokens.alias("unique_tokens"),
         )
         .join(before, list(NODE_KEY), "left")
         .join(changed, list(NODE_KEY), "left")

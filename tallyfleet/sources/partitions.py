@@ -15,6 +15,9 @@ BUCKETS = 32
 BUCKET = f"bucket_of_{BUCKETS}"
 # Fewer rows than this are quicker to scan whole than to keep in a file per partition.
 MIN_PARTITIONED_ROWS = 100_000
+# Each bucket is cut into lanes, so that many tasks can share a large one.
+LANES = 65_536
+LANE = "_lane"
 
 
 def layout_for(table: Table, row_count: int | None) -> Table:
@@ -23,16 +26,38 @@ def layout_for(table: Table, row_count: int | None) -> Table:
     return Table(table.name, table.types, table.key) if is_small else table
 
 
-def write_folder(spark: SparkSession, table: Table, rows: DataFrame, folder: str) -> DataFrame:
+def lane(table: Table, keys: Sequence[str]) -> Column:
+    """The lane of a row's `keys`. The lanes of one bucket have consecutive numbers."""
+    per_bucket = LANES // BUCKETS
+    return _bucket(table) * per_bucket + F.pmod(F.hash(*keys), F.lit(per_bucket))
+
+
+def in_lanes(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with their `LANE`, gathered for writing. A window by lane needs no other shuffle."""
+    return rows.withColumn(LANE, lane(table, keys)).repartitionByRange(LANE)
+
+
+def gather(table: Table, rows: DataFrame) -> DataFrame:
+    """Bring each partition's rows into few tasks, but let many tasks share a large one."""
+    if table.bucket_keys:
+        return rows.withColumn(BUCKET, _bucket(table)).hint("rebalance", BUCKET).drop(BUCKET)
+    return rows.hint("rebalance", table.partitioned_by) if table.partitioned_by else rows
+
+
+def write_folder(
+    spark: SparkSession, table: Table, rows: DataFrame, folder: str, gathered: bool = False
+) -> DataFrame:
     """Write a new folder in the table's layout, and return the rows as read from there.
 
-    Rebalancing gathers each partition into few files, but lets many tasks write a large one.
+    Rows that are `gathered` already, by `gather` or `in_lanes`, are not shuffled again.
     """
     partition = BUCKET if table.bucket_keys else table.partitioned_by
     if not partition:
         return write_and_reread(rows, folder, spark)
-    placed = rows.withColumn(BUCKET, _bucket(table)) if table.bucket_keys else rows
-    placed.hint("rebalance", partition).write.partitionBy(partition).parquet(folder)
+    placed = rows if gathered else gather(table, rows)
+    if table.bucket_keys:
+        placed = placed.withColumn(BUCKET, _bucket(table))
+    placed.write.partitionBy(partition).parquet(folder)
     return spark.read.schema(placed.schema).parquet(folder).select(*rows.columns)
 
 

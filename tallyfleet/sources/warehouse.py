@@ -85,16 +85,17 @@ class Transaction(Tables):
     """Changes that are written but not published. Reading shows them already.
 
     `append` and `upsert` return their rows as written. Columns beyond the table's appear only
-    there, so a job can report on its changes without computing them twice.
+    there, so a job can report on its changes without computing them twice. For `gathered`, see
+    `partitions.write_folder`.
     """
 
     def __init__(self, before: Tables, root: Folder):
         super().__init__(before.spark, dict(before.layers), dict(before.marks))
         self._root = root
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame, gathered: bool = False) -> None:
         """Make the rows the table's whole content."""
-        folder, _ = self._write(table, conform(rows, table))
+        folder, _ = self._write(table, conform(rows, table), gathered)
         self.layers[table.name] = [[folder]]
 
     def clear(self, table: Table) -> None:
@@ -108,9 +109,11 @@ class Transaction(Tables):
         self.layers[table.name] = [[*base, folder], *upserts]
         return written
 
-    def upsert(self, table: Table, rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    def upsert(
+        self, table: Table, rows: DataFrame, row_count: int | None = None, gathered: bool = False
+    ) -> DataFrame:
         """Add about `row_count` rows with distinct keys, replacing stored rows with those keys."""
-        folder, written = self._write(partitions.layout_for(table, row_count), rows)
+        folder, written = self._write(partitions.layout_for(table, row_count), rows, gathered)
         self.layers[table.name] = layers = [*self.layers.get(table.name, []), [folder]]
         if len(layers) > 1 + MAX_UPSERTS:
             merged, _ = self._write(table, _overlay(table, self._scan_layers(table)[1:]))
@@ -123,10 +126,13 @@ class Transaction(Tables):
         if len(folders) > 1 or not all(folder.startswith(own) for folder in folders):
             self.replace(table, self.read(table))
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
+    def _write(
+        self, table: Table, rows: DataFrame, gathered: bool = False
+    ) -> tuple[str, DataFrame]:
         folder = self._root.uri(f"{table.name}/{uuid.uuid4().hex}")
         casts = {name: F.col(name).cast(kind) for name, kind in table.types.items() - rows.dtypes}
-        return folder, partitions.write_folder(self.spark, table, rows.withColumns(casts), folder)
+        rows = rows.withColumns(casts)
+        return folder, partitions.write_folder(self.spark, table, rows, folder, gathered)
 
 
 class Warehouse(Tables):
