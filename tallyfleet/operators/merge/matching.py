@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfleet.schemas import NODE_KEY, TOKEN_RECORDS
+from tallyfleet.sources.partitions import LANE, LANES, in_lanes, lane
 
 SLOT_KEY = ("slot", *NODE_KEY)
 # The stored copies of one key are spread over up to this many tasks.
 KEY_SALTS = 4096
-# New ids are dealt out by this many independent counters.
-ID_LANES = 65_536
 
 
 def slot(position: Column) -> Column:
@@ -61,17 +60,15 @@ def with_new_ids(changes: DataFrame, highest_id: Column) -> DataFrame:
     """Give the changes without an id one above `highest_id`, and flag them as `inserted`.
 
     Rows are hashed into lanes, and each lane counts up in steps of the number of lanes. That
-    needs no global order, and a task that is run again hands out the same ids. Updates are not
-    shuffled, but `changes` is read twice.
+    needs no global order, and a task that is run again hands out the same ids. The inserts come
+    out gathered for writing. Updates are not shuffled, but `changes` is read more than once.
     """
-    lane = F.col("_lane")
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*SLOT_KEY)).cast("bigint")
+    turn = F.row_number().over(Window.partitionBy(LANE).orderBy(*SLOT_KEY)).cast("bigint")
     flagged = changes.withColumn("inserted", F.col("id").isNull())
     return (
-        flagged.where("inserted")
-        .withColumn("_lane", _lane())
-        .withColumn("id", highest_id + 1 + (turn - 1) * ID_LANES + lane)
-        .drop("_lane")
+        in_lanes(TOKEN_RECORDS, flagged.where("inserted"), SLOT_KEY)
+        .withColumn("id", highest_id + 1 + (turn - 1) * LANES + F.col(LANE))
+        .drop(LANE)
         .union(flagged.where(~F.col("inserted")))
         .drop("slot")
     )
@@ -79,8 +76,8 @@ def with_new_ids(changes: DataFrame, highest_id: Column) -> DataFrame:
 
 def ids_needed(changes: DataFrame) -> int:
     """How far above the highest id `with_new_ids` may go for these changes."""
-    lanes = changes.where(F.col("id").isNull()).groupBy(_lane()).count()
-    return ID_LANES * (lanes.agg(F.max("count")).first()[0] or 0)
+    lanes = changes.where(F.col("id").isNull()).groupBy(lane(TOKEN_RECORDS, SLOT_KEY)).count()
+    return LANES * (lanes.agg(F.max("count")).first()[0] or 0)
 
 
 def change_columns(**values: Column) -> list[Column]:
@@ -88,7 +85,3 @@ def change_columns(**values: Column) -> list[Column]:
     values |= {"token_id": slot_token_id(), **{name: F.col(name) for name in SLOT_KEY}}
     names = (*TOKEN_RECORDS.columns, "slot")
     return [values.get(name, F.col(f"old.{name}")).alias(name) for name in names]
-
-
-def _lane() -> Column:
-    return F.pmod(F.xxhash64(*SLOT_KEY), F.lit(ID_LANES))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfleet.operators.merge.matching import ids_needed, with_new_ids
 from tallyfleet.schemas import TOKEN_RECORDS
+from tallyfleet.sources.partitions import gather
 from tallyfleet.sources.scratch import Scratch
 from tallyfleet.sources.warehouse import Transaction
 
@@ -17,7 +18,8 @@ HIGHEST_DELETED_ID = "highest_record_id"
 def save_changes(transaction: Transaction, changes: DataFrame) -> DataFrame:
     """Upsert a merge's changes, and return them with their ids and an `inserted` flag."""
     with Scratch(transaction.spark) as scratch:
-        return transaction.upsert(TOKEN_RECORDS, *_numbered(transaction, changes, scratch))
+        rows, row_count = _numbered(transaction, changes, scratch)
+        return transaction.upsert(TOKEN_RECORDS, rows, row_count, gathered=True)
 
 
 def rewrite_with_changes(transaction: Transaction, changes: DataFrame) -> None:
@@ -57,11 +59,15 @@ def with_old_id(records: DataFrame, was_stored: Column) -> DataFrame:
 def _numbered(
     transaction: Transaction, changes: DataFrame, scratch: Scratch
 ) -> tuple[DataFrame, int]:
+    """The changes with ids, gathered for writing by one shuffle of each row, and their number."""
     changes, counts = scratch.keep_and_measure(changes, rows=F.count("*"), updated=F.count("id"))
     last_id = _last_id(transaction)
     if counts["rows"] > counts["updated"]:
         transaction.marks[LAST_ID] = last_id + ids_needed(changes)
-    return with_new_ids(changes, F.lit(last_id).cast("bigint")), counts["rows"]
+    is_new = F.isnull("id")
+    inserts = with_new_ids(changes.where(is_new), F.lit(last_id).cast("bigint"))
+    updates = gather(TOKEN_RECORDS, changes.where(~is_new).drop("slot"))
+    return inserts.unionByName(updates.withColumn("inserted", F.lit(False))), counts["rows"]
 
 
 def _last_id(transaction: Transaction) -> int:

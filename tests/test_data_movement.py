@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.operators.joins import has_hot_key
+from tallyfleet.plans.feed import merge_feed
 from tallyfleet.plans.maintenance import clean_up
-from tallyfleet.schemas import TOKEN_RECORDS, Table
+from tallyfleet.schemas import RECORD_FEED, TOKEN_RECORDS, Table
+from tallyfleet.sources import partitions
 from tallyfleet.sources.tables import conform
+from tests.helpers import NOW
 
 ROWS = 2000
 BULK_BYTES = 4096
@@ -67,3 +70,14 @@ def test_only_a_key_that_outgrows_a_task_is_hot(spark):
 def test_a_cleanup_shuffles_the_records_once(filled, bulk_shuffles):
     assert bulk_shuffles(lambda: clean_up(filled)) == 1
     assert filled.read(TOKEN_RECORDS).count() == ROWS
+
+
+def test_inserts_are_shuffled_once_to_merge_and_once_to_be_stored(
+    spark, warehouse, bulk_shuffles, monkeypatch
+):
+    monkeypatch.setattr(partitions, "MIN_PARTITIONED_ROWS", 1)
+    feed = bulky(spark, RECORD_FEED, "ipfs_data", updated_at=NOW)
+    assert bulk_shuffles(lambda: merge_feed(warehouse, feed, NOW)) == 2
+    records = warehouse.read(TOKEN_RECORDS)
+    assert records.select("id").distinct().count() == ROWS
+    assert len(records.inputFiles()) < 2 * partitions.BUCKETS
