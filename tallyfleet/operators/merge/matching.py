@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyfleet.operators.joins import has_hot_key
 from tallyfleet.schemas import NODE_KEY, TOKEN_RECORDS
 from tallyfleet.sources.partitions import LANE, LANES, in_lanes, lane
 
-SLOT_KEY = ("slot", *NODE_KEY)
+# The node comes first, so that sorting keeps its rows together and their shared values compress.
+SLOT_KEY = (*NODE_KEY, "slot")
 # The stored copies of one key are spread over up to this many tasks.
 KEY_SALTS = 4096
 
@@ -32,28 +34,33 @@ def match_stored(
 ) -> DataFrame:
     """Pair each key's digest with each stored record of the key, as a struct `old` of `columns`.
 
-    `old` is null for a key that is not stored. One key may have very many stored copies, and
-    Spark cannot split that side of an outer join by itself. So the copies are salted by id,
-    and a first, narrow join tells each digest which salts to visit. That join also drops the
-    digests that fail `only_if`, which may use `oldest_stored`, the key's least `updated_at`.
+    `old` is null for a key that is not stored. Digests that fail `only_if`, which may use
+    `oldest_stored`, the key's least `updated_at`, are dropped where that spares them a shuffle.
+    The stored keys are scanned at once, to see whether one has too many copies for a plain join.
     """
-    salted = stored.where(F.col("token_id").isNotNull()).select(
-        slot(F.struct("id")),
-        *NODE_KEY,
-        F.pmod(F.hash("id"), F.lit(KEY_SALTS)).alias("salt"),
-        F.struct(*columns).alias("old"),
+    copies = stored.where(F.col("token_id").isNotNull()).select(
+        slot(F.struct("id")), *NODE_KEY, F.struct(*columns).alias("old")
     )
-    stored_keys = salted.groupBy(*SLOT_KEY).agg(
+    keys, located = list(SLOT_KEY), digest
+    if has_hot_key(copies, keys):
+        copies = copies.withColumn("salt", F.pmod(F.hash("old.id"), F.lit(KEY_SALTS)))
+        keys, located = [*keys, "salt"], _with_salts(digest, copies, only_if)
+    return located.join(copies, keys, "left").select(*digest.columns, "old")
+
+
+def _with_salts(digest: DataFrame, copies: DataFrame, only_if: Column | None) -> DataFrame:
+    """Each digest once for every `salt` among its key's stored copies, or once without any.
+
+    Spark cannot split the stored side of an outer join by itself. So the copies are salted by
+    id, and this first, narrow join tells each digest which salts to visit.
+    """
+    stored_keys = copies.groupBy(*SLOT_KEY).agg(
         F.collect_set("salt").alias("salts"), F.min("old.updated_at").alias("oldest_stored")
     )
     located = digest.join(stored_keys, list(SLOT_KEY), "left")
     if only_if is not None:
         located = located.where(F.col("salts").isNull() | only_if)
-    return (
-        located.withColumn("salt", F.explode_outer("salts"))
-        .join(salted, [*SLOT_KEY, "salt"], "left")
-        .select(*digest.columns, "old")
-    )
+    return located.withColumn("salt", F.explode_outer("salts"))
 
 
 def with_new_ids(changes: DataFrame, highest_id: Column) -> DataFrame:

@@ -63,7 +63,7 @@ def newest_digest(incoming: DataFrame, order: Sequence[str], *carried: str) -> D
     undated = F.when(updated_at.isNull(), version).alias("undated")
     first = F.struct(*ORIGIN_COLUMNS, *carried, undated)
     newest_first = F.when(updated_at.isNotNull(), F.struct(-F.unix_micros(updated_at), position))
-    return incoming.groupBy(slot(position), *NODE_KEY).agg(
+    return incoming.groupBy(*NODE_KEY, slot(position)).agg(
         F.min_by(first, position).alias("first"),
         F.min_by(version, newest_first).alias("newest"),
     )

@@ -49,7 +49,7 @@ def _preserving_digest(incoming: DataFrame, order: Sequence[str]) -> DataFrame:
     def first_where(condition: Column, value: Column) -> Column:
         return F.min_by(value, F.when(condition, position))
 
-    return incoming.groupBy(slot(position), *NODE_KEY).agg(
+    return incoming.groupBy(*NODE_KEY, slot(position)).agg(
         F.max_by(F.struct(*SOURCE_COLUMNS, "token_status"), position).alias("last"),
         first_where(F.col("ipfs_fetched"), F.struct("token_status", error)).alias("fetched"),
         first_where(error != METADATA_ONLY_ERROR, error).alias("real_error"),

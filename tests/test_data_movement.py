@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.operators.joins import has_hot_key
+from tallyfleet.operators.merge.newest_wins import merge_newest
+from tallyfleet.operators.merge.preserve_content import merge_preserving
 from tallyfleet.plans.feed import merge_feed
 from tallyfleet.plans.maintenance import clean_up
 from tallyfleet.schemas import RECORD_FEED, TOKEN_RECORDS, Table
 from tallyfleet.sources import partitions
 from tallyfleet.sources.tables import conform
-from tests.helpers import NOW
+from tests.helpers import NOW, at
 
 ROWS = 2000
 BULK_BYTES = 4096
@@ -81,3 +83,10 @@ def test_inserts_are_shuffled_once_to_merge_and_once_to_be_stored(
     records = warehouse.read(TOKEN_RECORDS)
     assert records.select("id").distinct().count() == ROWS
     assert len(records.inputFiles()) < 2 * partitions.BUCKETS
+
+
+@pytest.mark.parametrize("merge", [merge_newest, merge_preserving])
+def test_a_merge_without_a_hot_key_shuffles_incoming_rows_once(spark, bulk_shuffles, merge):
+    stored = bulky(spark, TOKEN_RECORDS, "did", updated_at=at(1)).withColumn("did", F.lit("old"))
+    incoming = bulky(spark, RECORD_FEED, "did", updated_at=at(2))
+    assert bulk_shuffles(lambda: merge(stored, incoming, ["feed_id"], NOW).toArrow()) == 1
