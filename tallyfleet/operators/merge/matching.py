@@ -30,22 +30,28 @@ def slot_token_id() -> Column:
 
 
 def match_stored(
-    digest: DataFrame, stored: DataFrame, columns: Sequence[str], only_if: Column | None = None
+    digest: DataFrame,
+    stored: DataFrame,
+    columns: Sequence[str],
+    only_if: Column | None = None,
+    whole_table: bool = False,
 ) -> DataFrame:
     """Pair each key's digest with each stored record of the key, as a struct `old` of `columns`.
 
     `old` is null for a key that is not stored. Digests that fail `only_if`, which may use
     `oldest_stored`, the key's least `updated_at`, are dropped where that spares them a shuffle.
     The stored keys are scanned at once, to see whether one has too many copies for a plain join.
+    With `whole_table`, records that meet no digest appear too, with nulls for its values.
     """
-    copies = stored.where(F.col("token_id").isNotNull()).select(
-        slot(F.struct("id")), *NODE_KEY, F.struct(*columns).alias("old")
-    )
+    if not whole_table:
+        stored = stored.where(F.col("token_id").isNotNull())
+    copies = stored.select(slot(F.struct("id")), *NODE_KEY, F.struct(*columns).alias("old"))
     keys, located = list(SLOT_KEY), digest
     if has_hot_key(copies, keys):
         copies = copies.withColumn("salt", F.pmod(F.hash("old.id"), F.lit(KEY_SALTS)))
         keys, located = [*keys, "salt"], _with_salts(digest, copies, only_if)
-    return located.join(copies, keys, "left").select(*digest.columns, "old")
+    matched = located.join(copies, keys, "full" if whole_table else "left")
+    return matched.select(*digest.columns, "old")
 
 
 def _with_salts(digest: DataFrame, copies: DataFrame, only_if: Column | None) -> DataFrame:

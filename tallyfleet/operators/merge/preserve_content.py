@@ -29,17 +29,30 @@ METADATA_DEFAULTS = {
 
 
 def merge_preserving(
-    stored: DataFrame, incoming: DataFrame, order: Sequence[str], synced_at: datetime
+    stored: DataFrame,
+    incoming: DataFrame,
+    order: Sequence[str],
+    synced_at: datetime,
+    whole_table: bool = False,
 ) -> DataFrame:
     """The changes from applying the incoming rows in `order` without ever losing content.
 
     Every record of a row's key takes its owner and source file, and its content if the record
     has none. Until a record is fetched it also follows the rows' status and keeps the first
-    real error; the first fetched row ends that. Unknown keys are inserted.
+    real error; the first fetched row ends that. Unknown keys are inserted. With `whole_table`,
+    the records that no row touches are returned too, as they are.
     """
-    kept = [name for name in TOKEN_RECORDS.columns if name not in (*RECORD_KEY, *SOURCE_COLUMNS)]
-    matched = match_stored(_preserving_digest(with_defaults(incoming), order), stored, kept)
-    return matched.select(*_preserved_record(synced_at))
+    unneeded = RECORD_KEY if whole_table else (*RECORD_KEY, *SOURCE_COLUMNS)
+    kept = [name for name in TOKEN_RECORDS.columns if name not in unneeded]
+    digest = _preserving_digest(with_defaults(incoming), order)
+    values = _preserved_values(synced_at)
+    if whole_table:
+        values = {
+            name: F.when(F.isnull("last"), F.col("old")[name]).otherwise(value)
+            for name, value in values.items()
+        }
+    matched = match_stored(digest, stored, kept, whole_table=whole_table)
+    return matched.select(*change_columns(**values))
 
 
 def _preserving_digest(incoming: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -59,8 +72,8 @@ def _preserving_digest(incoming: DataFrame, order: Sequence[str]) -> DataFrame:
     )
 
 
-def _preserved_record(synced_at: datetime) -> list[Column]:
-    """The record that a matched `_preserving_digest` leaves."""
+def _preserved_values(synced_at: datetime) -> dict[str, Column]:
+    """The values that a matched `_preserving_digest` gives its record."""
     old, last, fetched = F.col("old"), F.col("last"), F.col("fetched")
     own_data = F.when(old.isNull(), F.col("no_content")).otherwise(old.ipfs_data)
     own_flag = F.when(old.isNull(), False).otherwise(old.ipfs_fetched)
@@ -71,15 +84,15 @@ def _preserved_record(synced_at: datetime) -> list[Column]:
         "ipfs_fetched": fetched.isNotNull() | own_flag,
         "ipfs_error": F.coalesce(fetched.ipfs_error, own_error, "real_error", no_error),
     }
-    return change_columns(
-        synced_at=instant(synced_at),
-        ipfs_data=F.coalesce(null_if_empty(own_data), "content", own_data),
+    return {
+        "synced_at": instant(synced_at),
+        "ipfs_data": F.coalesce(null_if_empty(own_data), "content", own_data),
         **{name: last[name] for name in SOURCE_COLUMNS},
         **{
             name: F.when(old.ipfs_fetched, old[name]).otherwise(value)
             for name, value in until_fetched.items()
         },
-    )
+    }
 
 
 def with_defaults(incoming: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def capture_metadata(
             if failed == found:
                 raise JobError(f"None of the {found} databases could be read.")
         stored, rows = transaction.read(TOKEN_RECORDS), intake.rows_of(intake.sources)
-        rewrite_with_changes(transaction, metadata_changes(stored, rows, as_of, real_status))
+        merged = metadata_changes(stored, rows, as_of, real_status, whole_table=True)
+        rewrite_with_changes(transaction, merged)
     return report.figures(
         sources_succeeded=found - failed,
         sources_failed=failed,
@@ -59,16 +60,21 @@ def capture_metadata(
 
 
 def metadata_changes(
-    stored: DataFrame, cleaned: DataFrame, as_of: datetime, real_status: bool = False
+    stored: DataFrame,
+    cleaned: DataFrame,
+    as_of: datetime,
+    real_status: bool = False,
+    whole_table: bool = False,
 ) -> DataFrame:
-    """The changes from merging only the token ids and owners of cleaned rows."""
+    """The changes, or the `whole_table`, from merging only the ids and owners of cleaned rows."""
     without_content = {
         "token_status": F.col("token_status") if real_status else F.lit(METADATA_ONLY_STATUS),
         "ipfs_data": F.lit(None).cast("string"),
         "ipfs_fetched": F.lit(False),
         "ipfs_error": F.lit(METADATA_ONLY_ERROR),
     }
-    return merge_preserving(stored, cleaned.withColumns(without_content), NODE_TOKENS.key, as_of)
+    incoming = cleaned.withColumns(without_content)
+    return merge_preserving(stored, incoming, NODE_TOKENS.key, as_of, whole_table)
 
 
 def is_stub() -> Column:

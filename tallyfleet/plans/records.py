@@ -22,13 +22,11 @@ def save_changes(transaction: Transaction, changes: DataFrame) -> DataFrame:
         return transaction.upsert(TOKEN_RECORDS, rows, row_count, gathered=True)
 
 
-def rewrite_with_changes(transaction: Transaction, changes: DataFrame) -> None:
-    """Apply changes to most records by writing the table anew, so that reads need no join."""
+def rewrite_with_changes(transaction: Transaction, merged: DataFrame) -> None:
+    """Write the table anew from a merge of the whole table, so that reads need no join."""
     with Scratch(transaction.spark) as scratch:
-        rows, _ = _numbered(transaction, changes, scratch)
-        updated = rows.where(~F.col("inserted")).select("id")
-        unchanged = transaction.read(TOKEN_RECORDS).join(updated, "id", "left_anti")
-        transaction.replace(TOKEN_RECORDS, rows.drop("inserted").unionByName(unchanged))
+        rows, _ = _numbered(transaction, merged, scratch)
+        transaction.replace(TOKEN_RECORDS, rows, gathered=True)
 
 
 def keep_only(transaction: Transaction, survivors: DataFrame, gathered: bool = False) -> None:

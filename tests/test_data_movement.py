@@ -9,10 +9,12 @@ from tallyfleet.operators.merge.newest_wins import merge_newest
 from tallyfleet.operators.merge.preserve_content import merge_preserving
 from tallyfleet.plans.feed import merge_feed
 from tallyfleet.plans.maintenance import clean_up
+from tallyfleet.plans.metadata_sync import capture_metadata
+from tallyfleet.queries.snapshot import listed_nodes
 from tallyfleet.schemas import RECORD_FEED, TOKEN_RECORDS, Table
 from tallyfleet.sources import partitions
 from tallyfleet.sources.tables import conform
-from tests.helpers import NOW, at
+from tests.helpers import NOW, assert_same_rows, at, rows_of
 
 ROWS = 2000
 BULK_BYTES = 4096
@@ -90,3 +92,11 @@ def test_a_merge_without_a_hot_key_shuffles_incoming_rows_once(spark, bulk_shuff
     stored = bulky(spark, TOKEN_RECORDS, "did", updated_at=at(1)).withColumn("did", F.lit("old"))
     incoming = bulky(spark, RECORD_FEED, "did", updated_at=at(2))
     assert bulk_shuffles(lambda: merge(stored, incoming, ["feed_id"], NOW).toArrow()) == 1
+
+
+def test_a_metadata_sync_shuffles_records_once_to_merge_and_once_to_be_stored(
+    spark, odd_snapshot, filled, bulk_shuffles
+):
+    fleet, untouched = listed_nodes(spark, odd_snapshot), rows_of(filled.read(TOKEN_RECORDS))
+    assert bulk_shuffles(lambda: capture_metadata(filled, fleet, NOW)) == 2
+    assert_same_rows(filled.read(TOKEN_RECORDS).where(F.col("id") < ROWS), untouched)
