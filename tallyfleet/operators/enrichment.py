@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfleet.functions.numbers import or_zero
 from tallyfleet.functions.text import clean_text, strip
-from tallyfleet.operators.joins import lookup
+from tallyfleet.operators.joins import lookup, lookup_in_place
 from tallyfleet.operators.ordered import top_per_group
 from tallyfleet.schemas import NODE_TOKENS
 
@@ -30,15 +30,11 @@ def resolve_attempts(fetch_attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS
     """
     timed_out = F.col("exit_code").isNull()
     timeouts = fetch_attempts.where(timed_out).select(*CONTENT_KEY, "attempt_no").distinct()
-    first_timeouts = (
-        top_per_group(timeouts, CONTENT_KEY, ["attempt_no"], max_attempts)
-        .groupBy(*CONTENT_KEY)
-        .agg(F.collect_list("attempt_no").alias("timeouts"))
-    )
-    first_call = F.min(F.struct("attempt_no", "exit_code", "stdout_text", "stderr_text"))
-    first_answers = (
-        fetch_attempts.where(~timed_out).groupBy(*CONTENT_KEY).agg(first_call.alias("answer"))
+    first_timeouts = top_per_group(timeouts, CONTENT_KEY, ["attempt_no"], max_attempts).select(
+        *CONTENT_KEY, F.col("attempt_no").alias("timeout")
     )
+    call = F.struct("attempt_no", "exit_code", "stdout_text", "stderr_text")
+    answers = fetch_attempts.where(~timed_out).select(*CONTENT_KEY, call.alias("call"))
 
     answer, waited = F.col("answer"), F.col("waited")
     earlier_timeouts = F.filter("timeouts", lambda no: answer.isNull() | (no < answer.attempt_no))
@@ -51,7 +47,9 @@ def resolve_attempts(fetch_attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS
         .otherwise(UNKNOWN_ERROR)
     )
     return (
-        first_answers.join(first_timeouts, list(CONTENT_KEY), "full")
+        answers.unionByName(first_timeouts, allowMissingColumns=True)
+        .groupBy("ipfs_path", "token_id")
+        .agg(F.min("call").alias("answer"), F.collect_list("timeout").alias("timeouts"))
         .withColumn("waited", or_zero(F.array_size(earlier_timeouts)))
         .select(
             "ipfs_path",
@@ -64,15 +62,20 @@ def resolve_attempts(fetch_attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS
     )
 
 
-def with_content(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Add each row's content from the store at its `ipfs_path`, or the reason it has none."""
+def with_content(rows: DataFrame, outcomes: DataFrame, skewed: bool = True) -> DataFrame:
+    """Add each row's content from the store at its `ipfs_path`, or the reason it has none.
+
+    Rows that are known not to be `skewed` towards a token go to where `resolve_attempts` has
+    left the outcomes, which spares the content a second shuffle.
+    """
     fetched = F.col("ipfs_fetched")
     error = (
         F.when(F.col("ipfs_path").isNull(), NO_STORE_ERROR)
         .when(fetched.isNotNull(), F.col("ipfs_error"))
         .when(F.col("token_id").isNotNull(), UNKNOWN_ERROR)
     )
-    return lookup(rows, outcomes, CONTENT_KEY, row_key=NODE_TOKENS.key).select(
+    join = lookup if skewed else lookup_in_place
+    return join(rows, outcomes, CONTENT_KEY, row_key=NODE_TOKENS.key).select(
         *rows.columns,
         "ipfs_data",
         fetched.eqNullSafe(True).alias("ipfs_fetched"),

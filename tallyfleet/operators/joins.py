@@ -61,6 +61,22 @@ def lookup(
     )
 
 
+def lookup_in_place(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key: Sequence[str]
+) -> DataFrame:
+    """A left `lookup` on two or more text keys, for `rows` without a hot key.
+
+    A `table` that was just grouped by the keys is not shuffled again. Rows with a null key are
+    dealt out by `row_key`, which stands in for their first key while the others are null.
+    """
+    has_null = reduce(or_, map(F.isnull, keys))
+    wanted = {f"_{name}": F.when(~has_null, F.col(name)) for name in keys}
+    first = f"_{keys[0]}"
+    wanted[first] = wanted[first].otherwise(F.hash(*row_key).cast("string"))
+    offered = table.withColumnsRenamed(dict(zip(keys, wanted)))
+    return rows.withColumns(wanted).join(offered, list(wanted), "left").drop(*wanted)
+
+
 def can_narrow(wanted_count: int) -> bool:
     """Whether `narrow_to` filters by this many rows."""
     return wanted_count <= MAX_BROADCAST_KEYS

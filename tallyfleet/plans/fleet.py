@@ -3,17 +3,18 @@
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.paths import node_name
+from tallyfleet.functions.text import clean_text
 from tallyfleet.layout import FLEET_LAYOUT, Layout
 from tallyfleet.operators.cleaning import clean_rows, clean_scanned_rows
 from tallyfleet.operators.discovery import find_sources, with_sync_verdict
-from tallyfleet.operators.joins import narrow_to
+from tallyfleet.operators.joins import has_hot_key, narrow_to
 from tallyfleet.plans.checks import JobError
 from tallyfleet.schemas import MISSING_COLUMN, SYNCED_STATUSES, TOKEN_COLUMNS
 from tallyfleet.sources.file_tree import UNREADABLE, list_tree
@@ -43,6 +44,11 @@ class Intake:
     raw_rows: DataFrame
     clean: Callable[[DataFrame, DataFrame], DataFrame]
 
+    @cached_property
+    def has_hot_token(self) -> bool:
+        """Whether the rows of one token, or those without any in one source, overfill a task."""
+        return has_hot_key(self.raw_rows, [F.coalesce(clean_text(F.col("token_id")), "db_path")])
+
     def rows_of(self, sources: DataFrame) -> DataFrame:
         """The cleaned rows of the readable ones among these sources."""
         return self.clean(self.raw_rows, sources.where(F.col("problem").isNull()))

@@ -81,7 +81,8 @@ class Preparation:
 
     def _enrich(self, sources: DataFrame, attempts: DataFrame) -> Prepared:
         outcomes = resolve_attempts(narrow_to(attempts, sources, ["ipfs_path"], self.most_sources))
-        rows = with_validation_errors(with_content(self.cleaned(sources), outcomes))
+        enriched = with_content(self.cleaned(sources), outcomes, self.intake.has_hot_token)
+        rows = with_validation_errors(enriched)
         rows, measured = self.scratch.keep_and_measure(rows, rows=F.count("*"))
         return Prepared(rows, measured["rows"])
 

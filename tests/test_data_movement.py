@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfleet.operators.enrichment import resolve_attempts, with_content
 from tallyfleet.operators.joins import has_hot_key
 from tallyfleet.operators.merge.newest_wins import merge_newest
 from tallyfleet.operators.merge.preserve_content import merge_preserving
@@ -11,7 +12,7 @@ from tallyfleet.plans.feed import merge_feed
 from tallyfleet.plans.maintenance import clean_up
 from tallyfleet.plans.metadata_sync import capture_metadata
 from tallyfleet.queries.snapshot import listed_nodes
-from tallyfleet.schemas import RECORD_FEED, TOKEN_RECORDS, Table
+from tallyfleet.schemas import FETCH_ATTEMPTS, RECORD_FEED, TOKEN_RECORDS, Table
 from tallyfleet.sources import partitions
 from tallyfleet.sources.tables import conform
 from tests.helpers import NOW, assert_same_rows, at, rows_of
@@ -100,3 +101,17 @@ def test_a_metadata_sync_shuffles_records_once_to_merge_and_once_to_be_stored(
     fleet, untouched = listed_nodes(spark, odd_snapshot), rows_of(filled.read(TOKEN_RECORDS))
     assert bulk_shuffles(lambda: capture_metadata(filled, fleet, NOW)) == 2
     assert_same_rows(filled.read(TOKEN_RECORDS).where(F.col("id") < ROWS), untouched)
+
+
+def test_content_is_shuffled_once_for_rows_without_a_hot_token(spark, bulk_shuffles):
+    store = F.concat(F.lit("store"), F.col("id") % 7)
+    calls = bulky(spark, FETCH_ATTEMPTS, "stdout_text", ipfs_path=store, attempt_no=1, exit_code=0)
+    rows = spark.range(ROWS + 10).select(
+        F.lit("db").alias("db_path"),
+        F.col("id").alias("row_id"),
+        F.when(F.col("id") % 5 > 0, F.concat(F.lit("t"), "id")).alias("token_id"),
+        F.when(F.col("id") % 3 > 0, store).alias("ipfs_path"),
+    )
+    enriched = with_content(rows, resolve_attempts(calls), skewed=False)
+    assert bulk_shuffles(enriched.toArrow) == 1
+    assert_same_rows(enriched, rows_of(with_content(rows, resolve_attempts(calls))))
