@@ -21,7 +21,7 @@ from tallyfleet.plans.records import delete_all, keep_only
 from tallyfleet.schemas import RECORD_KEY, SESSIONS, SOURCE_STATE, TOKEN_RECORDS
 from tallyfleet.sources.exports import ReportFolder
 from tallyfleet.sources.partitions import in_lanes
-from tallyfleet.sources.scratch import Scratch
+from tallyfleet.sources.scratch import COMPACT_CODEC, Scratch
 from tallyfleet.sources.warehouse import Tables, Transaction, Warehouse
 
 BEFORE_STAGE = "Current State"
@@ -36,7 +36,7 @@ def clean_up(warehouse: Warehouse) -> DataFrame:
     """
     report = ReportFolder.of_job(warehouse, "cleanup")
     records = warehouse.read(TOKEN_RECORDS)
-    with Scratch(warehouse.spark) as scratch:
+    with Scratch(warehouse.spark, COMPACT_CODEC) as scratch:
         before = scratch.keep(key_totals(records).drop("first_sync", "last_sync"))
         report.rows("duplicate_keys", repeated_keys(before))
         with warehouse.transaction() as transaction:

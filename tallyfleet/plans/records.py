@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyfleet.operators.merge.matching import ids_needed, with_new_ids
 from tallyfleet.schemas import TOKEN_RECORDS
 from tallyfleet.sources.partitions import gather
-from tallyfleet.sources.scratch import Scratch
+from tallyfleet.sources.scratch import COMPACT_CODEC, Scratch
 from tallyfleet.sources.warehouse import Transaction
 
 # The mark that holds the highest id so far. Every commit that adds records renews it.
@@ -17,14 +17,14 @@ HIGHEST_DELETED_ID = "highest_record_id"
 
 def save_changes(transaction: Transaction, changes: DataFrame) -> DataFrame:
     """Upsert a merge's changes, and return them with their ids and an `inserted` flag."""
-    with Scratch(transaction.spark) as scratch:
+    with Scratch(transaction.spark, COMPACT_CODEC) as scratch:
         rows, row_count = _numbered(transaction, changes, scratch)
         return transaction.upsert(TOKEN_RECORDS, rows, row_count, gathered=True)
 
 
 def rewrite_with_changes(transaction: Transaction, merged: DataFrame) -> None:
     """Write the table anew from a merge of the whole table, so that reads need no join."""
-    with Scratch(transaction.spark) as scratch:
+    with Scratch(transaction.spark, COMPACT_CODEC) as scratch:
         rows, _ = _numbered(transaction, merged, scratch)
         transaction.replace(TOKEN_RECORDS, rows, gathered=True)
 

@@ -32,7 +32,7 @@ from tallyfleet.schemas import (
     TOKEN_RECORDS,
 )
 from tallyfleet.sources.exports import ReportFolder
-from tallyfleet.sources.scratch import Scratch
+from tallyfleet.sources.scratch import COMPACT_CODEC, Scratch
 from tallyfleet.sources.tables import empty_table
 from tallyfleet.sources.warehouse import Transaction, Warehouse
 
@@ -81,7 +81,7 @@ def sync(
         raise ValueError("A sync needs at least one wave.")
     started = time.monotonic()
     warehouse.create_missing(TOKEN_RECORDS, SOURCE_STATE, SESSIONS)
-    with Scratch(warehouse.spark) as scratch:
+    with Scratch(warehouse.spark, COMPACT_CODEC) as scratch:
         intake = fleet.open(warehouse.read(SOURCE_STATE), scratch)
         sources, measured = scratch.keep_and_measure(
             with_store(intake.sources, fleet.fs_entries, fleet.layout),
@@ -142,8 +142,8 @@ class _Run:
     def commit_next_wave(self, content: Content, remember_empty: bool, fall_back: bool) -> None:
         started = time.monotonic()
         in_wave = (F.col("wave") == self.waves_done) & F.col("problem").isNull()
-        sources = self.intake.sources.where(in_wave)
-        with Scratch(self.warehouse.spark) as scratch, self.warehouse.transaction() as transaction:
+        spark, sources = self.warehouse.spark, self.intake.sources.where(in_wave)
+        with Scratch(spark, COMPACT_CODEC) as scratch, self.warehouse.transaction() as transaction:
             prepare = Preparation(self.intake, self.pending_sources, content, transaction, scratch)
             prepared = (prepare.all_but_broken if fall_back else prepare.all_or_fail)(sources)
             if can_narrow(prepared.row_count):

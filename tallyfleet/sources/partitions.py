@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfleet.schemas import Table
-from tallyfleet.sources.scratch import write_and_reread
+from tallyfleet.sources.scratch import COMPACT_CODEC, write_and_reread
 from tallyfleet.sources.tables import empty_table
 
 BUCKETS = 32
@@ -49,15 +49,17 @@ def write_folder(
 ) -> DataFrame:
     """Write a new folder in the table's layout, and return the rows as read from there.
 
-    Rows that are `gathered` already, by `gather` or `in_lanes`, are not shuffled again.
+    Rows that are `gathered` already, by `gather` or `in_lanes`, are not shuffled again. Within
+    a file, rows with the same bucket keys lie together, so that what they share compresses.
     """
     partition = BUCKET if table.bucket_keys else table.partitioned_by
     if not partition:
-        return write_and_reread(rows, folder, spark)
+        return write_and_reread(rows, folder, spark, COMPACT_CODEC)
     placed = rows if gathered else gather(table, rows)
     if table.bucket_keys:
         placed = placed.withColumn(BUCKET, _bucket(table))
-    placed.write.partitionBy(partition).parquet(folder)
+    placed = placed.sortWithinPartitions(partition, *table.bucket_keys)
+    placed.write.partitionBy(partition).parquet(folder, compression=COMPACT_CODEC)
     return spark.read.schema(placed.schema).parquet(folder).select(*rows.columns)
 
 

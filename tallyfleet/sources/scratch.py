@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyfleet.sources.storage import Folder
 
+# Ids and paths are mostly random text from a small alphabet, which Snappy hardly shrinks.
+COMPACT_CODEC = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -23,9 +26,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def write_and_reread(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+def write_and_reread(
+    rows: DataFrame, path: str, spark: SparkSession, codec: str | None = None
+) -> DataFrame:
     """Write the rows to a new Parquet folder and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -34,19 +39,20 @@ class Scratch(Folder):
 
     Written rows are computed once, have no lineage, and have a known size from which Spark
     can choose a join. The folder is removed at the end of a `with` block, or otherwise when
-    the application ends.
+    the application ends. Without a `codec`, files are compressed as the session says.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, codec: str | None = None):
         super().__init__(spark, f"{shared_folder(spark).rstrip('/')}/tallyfleet-{uuid.uuid4().hex}")
         self._spark = spark
+        self._codec = codec
         self._own_folder = self._hadoop_path(self.path)
         self._files.mkdirs(self._own_folder)
         self._files.deleteOnExit(self._own_folder)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The same rows, computed now."""
-        return write_and_reread(rows, self.child(uuid.uuid4().hex), self._spark)
+        return write_and_reread(rows, self.child(uuid.uuid4().hex), self._spark, self._codec)
 
     def keep_and_measure(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
         """Like `keep`, also giving the values of some aggregates without a second pass."""

@@ -1,5 +1,6 @@
 """How often the jobs move a record's bulk, and how compactly they store it."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,3 +116,11 @@ def test_content_is_shuffled_once_for_rows_without_a_hot_token(spark, bulk_shuff
     enriched = with_content(rows, resolve_attempts(calls), skewed=False)
     assert bulk_shuffles(enriched.toArrow) == 1
     assert_same_rows(enriched, rows_of(with_content(rows, resolve_attempts(calls))))
+
+
+def test_record_files_are_compact_and_keep_each_node_together(filled):
+    for uri in filled.read(TOKEN_RECORDS).inputFiles():
+        file = pq.ParquetFile(uri.removeprefix("file://"))
+        nodes = [(row["source_ip"], row["node_name"]) for row in file.read().to_pylist()]
+        assert nodes == sorted(nodes)
+        assert file.metadata.row_group(0).column(0).compression == "ZSTD"
