@@ -25,7 +25,7 @@ from tallyfleet.schemas import (
     TOKEN_RECORDS,
 )
 from tallyfleet.sources.exports import ReportFolder
-from tallyfleet.sources.scratch import Scratch
+from tallyfleet.sources.scratch import COMPACT_CODEC, Scratch
 from tallyfleet.sources.tables import empty_table
 from tallyfleet.sources.warehouse import Warehouse
 
@@ -40,7 +40,7 @@ def capture_metadata(
     still reads these databases. The job fails only if there are databases and none can be read.
     """
     spark, report = warehouse.spark, ReportFolder.of_job(warehouse, "metadata_sync")
-    with Scratch(spark) as scratch, warehouse.transaction() as transaction:
+    with Scratch(spark, COMPACT_CODEC) as scratch, warehouse.transaction() as transaction:
         no_state = empty_table(spark, SOURCE_STATE)
         intake = fleet.open(no_state, scratch, columns=("did", "token_id", "token_status"))
         found, failed = intake.sources.agg(F.count("*"), F.count("problem")).first()

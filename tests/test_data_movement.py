@@ -12,7 +12,7 @@ from tallyfleet.operators.merge.preserve_content import merge_preserving
 from tallyfleet.plans.feed import merge_feed
 from tallyfleet.plans.maintenance import clean_up
 from tallyfleet.plans.metadata_sync import capture_metadata
-from tallyfleet.queries.snapshot import listed_nodes
+from tallyfleet.queries.snapshot import listed_nodes, retired_nodes
 from tallyfleet.schemas import FETCH_ATTEMPTS, RECORD_FEED, TOKEN_RECORDS, Table
 from tallyfleet.sources import partitions
 from tallyfleet.sources.tables import conform
@@ -124,3 +124,10 @@ def test_record_files_are_compact_and_keep_each_node_together(filled):
         nodes = [(row["source_ip"], row["node_name"]) for row in file.read().to_pylist()]
         assert nodes == sorted(nodes)
         assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_metadata_sync_from_files_shuffles_records_no_more_often(
+    spark, odd_snapshot, filled, bulk_shuffles
+):
+    files = retired_nodes(spark, odd_snapshot)
+    assert bulk_shuffles(lambda: capture_metadata(filled, files, NOW)) == 2
