@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfleet.functions.times import instant
-from tallyfleet.operators.merge.matching import change_columns, match_stored, slot
+from tallyfleet.operators.joins import has_hot_key
+from tallyfleet.operators.merge.matching import SLOT_KEY, change_columns, match_stored, slot
 from tallyfleet.schemas import NODE_KEY
 
 # What a newer version replaces, and what a record keeps from the row that created it.
@@ -40,8 +41,9 @@ def merge_newest(
     """
     old = F.col("old")
     newest_at = F.col("newest.updated_at")
+    skewed = has_hot_key(incoming, [*NODE_KEY, slot(F.struct(*order))])
     matched = match_stored(
-        newest_digest(incoming, order),
+        newest_digest(incoming, order, skewed=skewed),
         stored,
         STORED_COLUMNS,
         only_if=newest_at > F.col("oldest_stored"),
@@ -52,18 +54,26 @@ def merge_newest(
     )
 
 
-def newest_digest(incoming: DataFrame, order: Sequence[str], *carried: str) -> DataFrame:
+def newest_digest(
+    incoming: DataFrame, order: Sequence[str], *carried: str, skewed: bool = True
+) -> DataFrame:
     """Per key, the `first` row's origin and the `newest` version, the earliest on ties.
 
     A first row without `updated_at` can never be replaced, so its version is kept as well. Each
     of these rows also has the `carried` columns.
+
+    A digest is larger than a row, and making it takes a sort. So rows that are known not to be
+    `skewed` towards a key are shuffled as they are, and digested only afterwards.
     """
     position, updated_at = F.struct(*order), F.col("updated_at")
     version = F.struct(*VERSION_COLUMNS, *carried)
     undated = F.when(updated_at.isNull(), version).alias("undated")
     first = F.struct(*ORIGIN_COLUMNS, *carried, undated)
     newest_first = F.when(updated_at.isNotNull(), F.struct(-F.unix_micros(updated_at), position))
-    return incoming.groupBy(*NODE_KEY, slot(position)).agg(
+    slotted = incoming.withColumn("slot", slot(position))
+    if not skewed:
+        slotted = slotted.repartition(*SLOT_KEY)
+    return slotted.groupBy(*SLOT_KEY).agg(
         F.min_by(first, position).alias("first"),
         F.min_by(version, newest_first).alias("newest"),
     )

@@ -15,7 +15,7 @@ from tallyfleet.plans.metadata_sync import capture_metadata
 from tallyfleet.queries.snapshot import listed_nodes, retired_nodes
 from tallyfleet.schemas import FETCH_ATTEMPTS, RECORD_FEED, TOKEN_RECORDS, Table
 from tallyfleet.sources import partitions
-from tallyfleet.sources.tables import conform
+from tallyfleet.sources.tables import conform, empty_table
 from tests.helpers import NOW, assert_same_rows, at, rows_of
 
 ROWS = 2000
@@ -131,3 +131,10 @@ def test_a_metadata_sync_from_files_shuffles_records_no_more_often(
 ):
     files = retired_nodes(spark, odd_snapshot)
     assert bulk_shuffles(lambda: capture_metadata(filled, files, NOW)) == 2
+
+
+def test_a_merge_without_a_hot_key_sorts_nothing_before_its_shuffle(spark, capsys):
+    stored = empty_table(spark, TOKEN_RECORDS)
+    merge_newest(stored, bulky(spark, RECORD_FEED, "did"), ["feed_id"], NOW).explain()
+    after, before = capsys.readouterr().out.split("Exchange")
+    assert "Aggregate" in after and "Sort" not in before
