@@ -21,12 +21,17 @@ UNKNOWN_ERROR = "Unknown error"
 NO_STORE_ERROR = "No IPFS path found"
 
 
-def resolve_attempts(fetch_attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def resolve_attempts(
+    fetch_attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS, tasks: int | None = None
+) -> DataFrame:
     """One outcome per store and token: that of the first call that did not time out.
 
     Only timeouts are retried, and only the first `max_attempts` calls count. So all that
     matters is a pair's first answer and the numbers of its first few timeouts, and both are
     found before the shuffle, however often a token was asked for or a call was recorded.
+
+    That sorts all the answers that a task has read. Given a number of `tasks`, for attempts
+    without a hot pair, the answers are shuffled as they are instead.
     """
     timed_out = F.col("exit_code").isNull()
     timeouts = fetch_attempts.where(timed_out).select(*CONTENT_KEY, "attempt_no").distinct()
@@ -35,6 +40,9 @@ def resolve_attempts(fetch_attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS
     )
     call = F.struct("attempt_no", "exit_code", "stdout_text", "stderr_text")
     answers = fetch_attempts.where(~timed_out).select(*CONTENT_KEY, call.alias("call"))
+    calls = answers.unionByName(first_timeouts, allowMissingColumns=True)
+    if tasks:
+        calls = calls.repartition(tasks, "ipfs_path", "token_id")
 
     answer, waited = F.col("answer"), F.col("waited")
     earlier_timeouts = F.filter("timeouts", lambda no: answer.isNull() | (no < answer.attempt_no))
@@ -47,8 +55,7 @@ def resolve_attempts(fetch_attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS
         .otherwise(UNKNOWN_ERROR)
     )
     return (
-        answers.unionByName(first_timeouts, allowMissingColumns=True)
-        .groupBy("ipfs_path", "token_id")
+        calls.groupBy("ipfs_path", "token_id")
         .agg(F.min("call").alias("answer"), F.collect_list("timeout").alias("timeouts"))
         .withColumn("waited", or_zero(F.array_size(earlier_timeouts)))
         .select(

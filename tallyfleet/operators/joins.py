@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The most rows whose key hashes, at 8 bytes each, are broadcast.
@@ -15,6 +16,20 @@ KEY_COUNTERS = 4096
 HOT_TASKS = 5
 HOT_SHARE = 0.1
 MIN_HOT_ROWS = 10_000
+# The fewest rows that are worth a task, and the most that it sorts in a few hundred MB.
+MIN_TASK_ROWS = 500
+MAX_TASK_ROWS = 500_000
+
+
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """The session's number of shuffle tasks, or fewer for few rows, or more to avoid spilling."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(usual, row_count // MIN_TASK_ROWS), ceil(row_count / MAX_TASK_ROWS), 1)
+
+
+def fits_one_task(row_count: int) -> bool:
+    """Whether this many rows are sorted in memory, however they are dealt out."""
+    return row_count <= MAX_TASK_ROWS
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[Column | str]) -> bool:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfleet.operators.joins import has_hot_key
 from tallyfleet.schemas import NODE_KEY, TOKEN_RECORDS
-from tallyfleet.sources.partitions import LANE, LANES, in_lanes, lane
+from tallyfleet.sources.partitions import LANE, LANES, PLACE, Placement, in_lanes, lane, place_of
 
 # The node comes first, so that sorting keeps its rows together and their shared values compress.
 SLOT_KEY = (*NODE_KEY, "slot")
@@ -35,6 +35,7 @@ def match_stored(
     columns: Sequence[str],
     only_if: Column | None = None,
     whole_table: bool = False,
+    place: Placement | None = None,
 ) -> DataFrame:
     """Pair each key's digest with each stored record of the key, as a struct `old` of `columns`.
 
@@ -42,6 +43,9 @@ def match_stored(
     `oldest_stored`, the key's least `updated_at`, are dropped where that spares them a shuffle.
     The stored keys are scanned at once, to see whether one has too many copies for a plain join.
     With `whole_table`, records that meet no digest appear too, with nulls for its values.
+
+    Given the `place` that the digests were made in, the records go there. The pairs then keep
+    their `PLACE` columns, unless a hot key has made them move.
     """
     if not whole_table:
         stored = stored.where(F.col("token_id").isNotNull())
@@ -49,7 +53,10 @@ def match_stored(
     keys, located = list(SLOT_KEY), digest
     if has_hot_key(copies, keys):
         copies = copies.withColumn("salt", F.pmod(F.hash("old.id"), F.lit(KEY_SALTS)))
+        digest = digest.drop(*PLACE)
         keys, located = [*keys, "salt"], _with_salts(digest, copies, only_if)
+    elif place:
+        keys, copies = [*PLACE, *keys], place(copies)
     matched = located.join(copies, keys, "full" if whole_table else "left")
     return matched.select(*digest.columns, "old")
 
@@ -75,12 +82,21 @@ def with_new_ids(changes: DataFrame, highest_id: Column) -> DataFrame:
     Rows are hashed into lanes, and each lane counts up in steps of the number of lanes. That
     needs no global order, and a task that is run again hands out the same ids. The inserts come
     out gathered for writing. Updates are not shuffled, but `changes` is read more than once.
+    Changes that have their `PLACE` already are read once, and all stay where they are.
     """
-    turn = F.row_number().over(Window.partitionBy(LANE).orderBy(*SLOT_KEY)).cast("bigint")
+
+    def new_id(turn: Column) -> Column:
+        return highest_id + 1 + (turn.cast("bigint") - 1) * LANES + F.col(LANE)
+
     flagged = changes.withColumn("inserted", F.col("id").isNull())
+    if place_of(changes):
+        in_order = Window.partitionBy(*PLACE).orderBy(*SLOT_KEY)
+        turn = F.count_if("inserted").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        return flagged.withColumn("id", F.coalesce("id", new_id(turn))).drop(*PLACE, "slot")
+    turn = F.row_number().over(Window.partitionBy(LANE).orderBy(*SLOT_KEY))
     return (
         in_lanes(TOKEN_RECORDS, flagged.where("inserted"), SLOT_KEY)
-        .withColumn("id", highest_id + 1 + (turn - 1) * LANES + F.col(LANE))
+        .withColumn("id", new_id(turn))
         .drop(LANE)
         .union(flagged.where(~F.col("inserted")))
         .drop("slot")

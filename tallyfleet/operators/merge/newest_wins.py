@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallyfleet.functions.times import instant
 from tallyfleet.operators.joins import has_hot_key
 from tallyfleet.operators.merge.matching import SLOT_KEY, change_columns, match_stored, slot
-from tallyfleet.schemas import NODE_KEY
+from tallyfleet.schemas import NODE_KEY, TOKEN_RECORDS
+from tallyfleet.sources.partitions import Placement, common_placement, place_of
 
 # What a newer version replaces, and what a record keeps from the row that created it.
 VERSION_COLUMNS = (
@@ -30,7 +31,11 @@ STORED_COLUMNS = ("id", "updated_at", "synced_at", *ORIGIN_COLUMNS)
 
 
 def merge_newest(
-    stored: DataFrame, incoming: DataFrame, order: Sequence[str], synced_at: datetime
+    stored: DataFrame,
+    incoming: DataFrame,
+    order: Sequence[str],
+    synced_at: datetime,
+    in_place: bool = False,
 ) -> DataFrame:
     """The changes from applying the incoming rows in `order`, so that only newer versions win.
 
@@ -38,24 +43,35 @@ def merge_newest(
     its own; a null on either side is never earlier. Without any such key it is inserted, and
     later rows can update it. A row without a token id is always inserted. Rows that are equal
     in `order` are copies and count once.
+
+    With `in_place`, the merge runs in the tasks that will write its changes, which then have
+    `PLACE` columns and are saved without moving again. A hot key rules that out.
     """
     old = F.col("old")
     newest_at = F.col("newest.updated_at")
     skewed = has_hot_key(incoming, [*NODE_KEY, slot(F.struct(*order))])
+    place = None
+    if in_place and not skewed:
+        place = common_placement(TOKEN_RECORDS, SLOT_KEY, incoming, stored)
     matched = match_stored(
-        newest_digest(incoming, order, skewed=skewed),
+        newest_digest(incoming, order, skewed=skewed, place=place),
         stored,
         STORED_COLUMNS,
         only_if=newest_at > F.col("oldest_stored"),
+        place=place,
     )
     version = F.coalesce(F.when(old.isNull(), F.col("first.undated")), "newest")
     return matched.where(old.isNull() | (newest_at > old.updated_at)).select(
-        *versioned_record(version, old.isNull(), synced_at)
+        *versioned_record(version, old.isNull(), synced_at), *place_of(matched)
     )
 
 
 def newest_digest(
-    incoming: DataFrame, order: Sequence[str], *carried: str, skewed: bool = True
+    incoming: DataFrame,
+    order: Sequence[str],
+    *carried: str,
+    skewed: bool = True,
+    place: Placement | None = None,
 ) -> DataFrame:
     """Per key, the `first` row's origin and the `newest` version, the earliest on ties.
 
@@ -63,7 +79,7 @@ def newest_digest(
     of these rows also has the `carried` columns.
 
     A digest is larger than a row, and making it takes a sort. So rows that are known not to be
-    `skewed` towards a key are shuffled as they are, and digested only afterwards.
+    `skewed` towards a key are shuffled as they are, to their `place` if given, and digested there.
     """
     position, updated_at = F.struct(*order), F.col("updated_at")
     version = F.struct(*VERSION_COLUMNS, *carried)
@@ -72,8 +88,8 @@ def newest_digest(
     newest_first = F.when(updated_at.isNotNull(), F.struct(-F.unix_micros(updated_at), position))
     slotted = incoming.withColumn("slot", slot(position))
     if not skewed:
-        slotted = slotted.repartition(*SLOT_KEY)
-    return slotted.groupBy(*SLOT_KEY).agg(
+        slotted = place(slotted) if place else slotted.repartition(*SLOT_KEY)
+    return slotted.groupBy(*place_of(slotted), *SLOT_KEY).agg(
         F.min_by(first, position).alias("first"),
         F.min_by(version, newest_first).alias("newest"),
     )

@@ -7,8 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfleet.operators.enrichment import MAX_ERROR_LENGTH, resolve_attempts, with_content
-from tallyfleet.operators.joins import lookup, narrow_to
+from tallyfleet.operators.enrichment import (
+    CONTENT_KEY,
+    MAX_ERROR_LENGTH,
+    resolve_attempts,
+    with_content,
+)
+from tallyfleet.operators.joins import fits_one_task, has_hot_key, lookup, narrow_to, task_count
 from tallyfleet.operators.validation import with_validation_errors
 from tallyfleet.plans.content import Content
 from tallyfleet.plans.fleet import Intake
@@ -39,8 +44,7 @@ class Preparation:
 
     def cleaned(self, sources: DataFrame) -> DataFrame:
         """The sources' cleaned rows. If they are few, the rest is never shuffled."""
-        raw_rows = narrow_to(self.intake.raw_rows, sources, ["db_path"], self.most_sources)
-        return self.intake.clean(raw_rows, sources)
+        return self.intake.clean(self._raw_rows(sources), sources)
 
     def all_or_fail(self, sources: DataFrame) -> Prepared:
         """The rows of all the sources. Any unexpected failure is raised."""
@@ -76,17 +80,29 @@ class Preparation:
             reduce(DataFrame.union, broken),
         )
 
+    def _raw_rows(self, sources: DataFrame) -> DataFrame:
+        return narrow_to(self.intake.raw_rows, sources, ["db_path"], self.most_sources)
+
     def _attempts(self, sources: DataFrame) -> DataFrame:
         return self.content.attempts_for(self.cleaned(sources), self.transaction, self.scratch)
 
     def _enrich(self, sources: DataFrame, attempts: DataFrame) -> Prepared:
-        outcomes = resolve_attempts(narrow_to(attempts, sources, ["ipfs_path"], self.most_sources))
+        attempts = narrow_to(attempts, sources, ["ipfs_path"], self.most_sources)
+        outcomes = resolve_attempts(attempts, tasks=_join_tasks(self._raw_rows(sources), attempts))
         enriched = with_content(self.cleaned(sources), outcomes, self.intake.has_hot_token)
         rows = with_validation_errors(enriched)
         rows, measured = self.scratch.keep_and_measure(rows, rows=F.count("*"))
         return Prepared(rows, measured["rows"])
 
 
+def _join_tasks(rows: DataFrame, attempts: DataFrame) -> int | None:
+    """In how many tasks the rows meet their attempts. None if they are few or a pair is hot."""
+    row_count = rows.select().union(attempts.select()).count()
+    if fits_one_task(row_count) or has_hot_key(attempts, CONTENT_KEY):
+        return None
+    return task_count(rows.sparkSession, row_count)
+
+
 def _with_broken_store(sources: DataFrame, attempts: DataFrame) -> DataFrame:
     breakdowns = attempts.where("broke_down").groupBy("ipfs_path")
     stores = breakdowns.agg(F.min("stderr_text").alias("problem"))

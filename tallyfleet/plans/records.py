@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfleet.operators.merge.matching import ids_needed, with_new_ids
 from tallyfleet.schemas import TOKEN_RECORDS
-from tallyfleet.sources.partitions import gather
+from tallyfleet.sources.partitions import LANES, gather, place_of
 from tallyfleet.sources.scratch import COMPACT_CODEC, Scratch
 from tallyfleet.sources.warehouse import Transaction
 
@@ -15,8 +15,16 @@ LAST_ID = "last_record_id"
 HIGHEST_DELETED_ID = "highest_record_id"
 
 
-def save_changes(transaction: Transaction, changes: DataFrame) -> DataFrame:
-    """Upsert a merge's changes, and return them with their ids and an `inserted` flag."""
+def save_changes(
+    transaction: Transaction, changes: DataFrame, expected_rows: int | None = None
+) -> DataFrame:
+    """Upsert a merge's changes, and return them with their ids and an `inserted` flag.
+
+    Those of a merge in place are written before they can be counted, in the layout that suits
+    `expected_rows`.
+    """
+    if place_of(changes):
+        return _save_in_place(transaction, changes, expected_rows)
     with Scratch(transaction.spark, COMPACT_CODEC) as scratch:
         rows, row_count = _numbered(transaction, changes, scratch)
         return transaction.upsert(TOKEN_RECORDS, rows, row_count, gathered=True)
@@ -54,6 +62,20 @@ def with_old_id(records: DataFrame, was_stored: Column) -> DataFrame:
     return records.select(old_id, *TOKEN_RECORDS.columns[1:])
 
 
+def _save_in_place(
+    transaction: Transaction, changes: DataFrame, expected_rows: int | None
+) -> DataFrame:
+    """Number and write the changes in the merge's own tasks, and note the ids used afterwards."""
+    last_id = _last_id(transaction)
+    rows = with_new_ids(changes, F.lit(last_id).cast("bigint"))
+    written = transaction.upsert(TOKEN_RECORDS, rows, expected_rows, gathered=True)
+    highest = written.where("inserted").agg(F.max("id")).first()[0]
+    if highest is not None:
+        turns = (highest - last_id - 1) // LANES + 1
+        transaction.marks[LAST_ID] = last_id + turns * LANES
+    return written
+
+
 def _numbered(
     transaction: Transaction, changes: DataFrame, scratch: Scratch
 ) -> tuple[DataFrame, int]:

@@ -151,8 +151,9 @@ class _Run:
             else:
                 near = (sources, NODE_KEY, self.pending_sources)
             stored = transaction.read_near(TOKEN_RECORDS, *near)
-            merged = merge_newest(stored, prepared.rows, NODE_TOKENS.key, self.as_of)
-            changes, broken = [save_changes(transaction, merged)], []
+            in_place = prepared.row_count > 0
+            merged = merge_newest(stored, prepared.rows, NODE_TOKENS.key, self.as_of, in_place)
+            changes, broken = [save_changes(transaction, merged, prepared.row_count)], []
 
             if fall_back and not prepared.broken.isEmpty():
                 broken = [self.scratch.keep(prepared.broken)]

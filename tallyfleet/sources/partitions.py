@@ -1,11 +1,13 @@
 """Partitioned Parquet folders, of which a small job reads only the parts that it touches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfleet.operators.joins import task_count
 from tallyfleet.schemas import Table
 from tallyfleet.sources.scratch import COMPACT_CODEC, write_and_reread
 from tallyfleet.sources.tables import empty_table
@@ -17,7 +19,12 @@ BUCKET = f"bucket_of_{BUCKETS}"
 MIN_PARTITIONED_ROWS = 100_000
 # Each bucket is cut into lanes, so that many tasks can share a large one.
 LANES = 65_536
+LANES_PER_BUCKET = LANES // BUCKETS
 LANE = "_lane"
+TASK = "_task"
+PLACE = (TASK, LANE)
+
+Placement = Callable[[DataFrame], DataFrame]
 
 
 def layout_for(table: Table, row_count: int | None) -> Table:
@@ -28,8 +35,7 @@ def layout_for(table: Table, row_count: int | None) -> Table:
 
 def lane(table: Table, keys: Sequence[str]) -> Column:
     """The lane of a row's `keys`. The lanes of one bucket have consecutive numbers."""
-    per_bucket = LANES // BUCKETS
-    return _bucket(table) * per_bucket + F.pmod(F.hash(*keys), F.lit(per_bucket))
+    return _bucket(table) * LANES_PER_BUCKET + F.pmod(F.hash(*keys), F.lit(LANES_PER_BUCKET))
 
 
 def in_lanes(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,6 +43,36 @@ def in_lanes(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.withColumn(LANE, lane(table, keys)).repartitionByRange(LANE)
 
 
+def common_placement(table: Table, keys: Sequence[str], *inputs: DataFrame) -> Placement:
+    """`in_lanes` for several inputs, as a function that sends a lane to the same task in each.
+
+    Grouping and joining by the added `PLACE` columns and the keys then needs no other shuffle,
+    and leaves the rows gathered. The inputs are counted at once, to give each bucket tasks in
+    proportion to its rows.
+    """
+    buckets = (rows.select(_bucket(table).alias(BUCKET)) for rows in inputs)
+    sizes = dict(reduce(DataFrame.union, buckets).groupBy(BUCKET).count().collect())
+    total = max(sum(sizes.values()), 1)
+    tasks = task_count(inputs[0].sparkSession, total)
+
+    shares = [tasks * sizes.get(bucket, 0) / total for bucket in range(BUCKETS)]
+    start = F.get(F.lit(list(accumulate(shares, initial=0.0))), _bucket(table))
+    share = F.get(F.lit(shares), _bucket(table))
+    position = start + share * (F.col(LANE) % LANES_PER_BUCKET) / LANES_PER_BUCKET
+    task = F.least(position.cast("int"), F.lit(tasks - 1))
+
+    def place(rows: DataFrame) -> DataFrame:
+        placed = rows.withColumn(LANE, lane(table, keys)).withColumn(TASK, task)
+        return placed.repartitionById(tasks, TASK)
+
+    return place
+
+
+def place_of(rows: DataFrame) -> list[str]:
+    """The `PLACE` columns of rows that lie where a `common_placement` has sent them, else none."""
+    return [name for name in PLACE if name in rows.columns]
+
+
 def gather(table: Table, rows: DataFrame) -> DataFrame:
     """Bring each partition's rows into few tasks, but let many tasks share a large one."""
     if table.bucket_keys:
@@ -49,7 +85,7 @@ def write_folder(
 ) -> DataFrame:
     """Write a new folder in the table's layout, and return the rows as read from there.
 
-    Rows that are `gathered` already, by `gather` or `in_lanes`, are not shuffled again. Within
+    Rows that are `gathered` already, by `gather` or in their lanes, are not shuffled again. Within
     a file, rows with the same bucket keys lie together, so that what they share compresses.
     """
     partition = BUCKET if table.bucket_keys else table.partitioned_by

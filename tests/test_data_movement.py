@@ -1,22 +1,37 @@
 """How often the jobs move a record's bulk, and how compactly they store it."""
 
+from unittest.mock import Mock
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfleet.operators import joins
 from tallyfleet.operators.enrichment import resolve_attempts, with_content
 from tallyfleet.operators.joins import has_hot_key
 from tallyfleet.operators.merge.newest_wins import merge_newest
 from tallyfleet.operators.merge.preserve_content import merge_preserving
+from tallyfleet.plans.content import Content
 from tallyfleet.plans.feed import merge_feed
+from tallyfleet.plans.fleet import ListedNodes
 from tallyfleet.plans.maintenance import clean_up
 from tallyfleet.plans.metadata_sync import capture_metadata
+from tallyfleet.plans.sync import sync
 from tallyfleet.queries.snapshot import listed_nodes, retired_nodes
-from tallyfleet.schemas import FETCH_ATTEMPTS, RECORD_FEED, TOKEN_RECORDS, Table
+from tallyfleet.queries.syncs import sync_changed_sources
+from tallyfleet.schemas import (
+    FETCH_ATTEMPTS,
+    FS_ENTRIES,
+    NODE_TOKENS,
+    RECORD_FEED,
+    TOKEN_COLUMNS,
+    TOKEN_RECORDS,
+    Table,
+)
 from tallyfleet.sources import partitions
 from tallyfleet.sources.tables import conform, empty_table
-from tests.helpers import NOW, assert_same_rows, at, rows_of
+from tests.helpers import NOW, assert_same_rows, at, frame, rows_of, stated_rows
 
 ROWS = 2000
 BULK_BYTES = 4096
@@ -118,6 +133,54 @@ def test_content_is_shuffled_once_for_rows_without_a_hot_token(spark, bulk_shuff
     assert_same_rows(enriched, rows_of(with_content(rows, resolve_attempts(calls))))
 
 
+def test_answers_go_unsorted_to_the_given_tasks_and_rows_follow(spark, bulk_shuffles, capsys):
+    calls = bulky(spark, FETCH_ATTEMPTS, "stdout_text", ipfs_path="s", attempt_no=1, exit_code=0)
+    rows = calls.selectExpr("'db' AS db_path", "hash(token_id) AS row_id", "token_id", "ipfs_path")
+    outcomes = resolve_attempts(calls, tasks=13)
+    outcomes.explain()
+    after, before = capsys.readouterr().out.split("Exchange", 1)
+    assert "min(call" in after and "min(call" not in before
+    enriched = with_content(rows, outcomes, skewed=False)
+    assert bulk_shuffles(enriched.toArrow) == 1
+    assert enriched.rdd.getNumPartitions() == 13
+
+
+def test_a_sync_too_large_for_its_usual_tasks_takes_more(spark, odd_snapshot, monkeypatch):
+    resolve = Mock(wraps=resolve_attempts)
+    monkeypatch.setattr("tallyfleet.plans.preparation.resolve_attempts", resolve)
+    row_count = listed_nodes(spark, odd_snapshot).node_tokens.count()
+    monkeypatch.setattr(joins, "MAX_TASK_ROWS", row_count // 20)
+    records = sync_changed_sources(spark, odd_snapshot)
+    assert resolve.call_args.kwargs["tasks"] > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_same_rows(records, stated_rows(odd_snapshot, "sync_changed_sources"))
+
+
+def test_a_sync_shuffles_content_once_to_enrich_and_once_to_merge_and_store(
+    spark, warehouse, bulk_shuffles, monkeypatch
+):
+    monkeypatch.setattr(partitions, "MIN_PARTITIONED_ROWS", 1)
+    # A machine with one node, made up for the test.
+    database, store = "/fleet/vm/node/Ledger/ledger.db", "/fleet/vm/node/.ipfs"
+    entries = [
+        {"entry_path": database, "entry_kind": "file", "token_columns": list(TOKEN_COLUMNS)},
+        {"entry_path": store, "entry_kind": "dir"},
+        {"entry_path": f"{store}/blocks", "entry_kind": "dir"},
+    ]
+    tokens = bulky(spark, NODE_TOKENS, "did", db_path=database, token_status=0)
+    calls = bulky(spark, FETCH_ATTEMPTS, "stdout_text", ipfs_path=store, attempt_no=1, exit_code=0)
+
+    def sync_version(version: int):
+        listed = [entry | {"source_ip": "ip", "modified_at": at(version)} for entry in entries]
+        fleet = ListedNodes(frame(spark, FS_ENTRIES, listed), tokens.withColumn("did", F.lit("d")))
+        return sync(warehouse, fleet, Content(calls), NOW)
+
+    assert bulk_shuffles(lambda: sync_version(0)) == 2
+    unchanged = sync_version(60)
+    assert unchanged.figures["total_ipfs_success"] == ROWS and unchanged.changes.isEmpty()
+    records = warehouse.read(TOKEN_RECORDS).where(F.length("ipfs_data") == BULK_BYTES)
+    assert records.count() == records.select("id").distinct().count() == ROWS
+
+
 def test_record_files_are_compact_and_keep_each_node_together(filled):
     for uri in filled.read(TOKEN_RECORDS).inputFiles():
         file = pq.ParquetFile(uri.removeprefix("file://"))

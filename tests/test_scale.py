@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfleet.operators import joins
 from tallyfleet.operators.joins import MAX_BROADCAST_KEYS, lookup, narrow_to
 from tallyfleet.operators.merge.matching import with_new_ids
 from tallyfleet.operators.merge.newest_wins import merge_newest
 from tallyfleet.operators.merge.preserve_content import merge_preserving
 from tallyfleet.operators.ordered import running_count, with_running
 from tallyfleet.plans.feed import merge_feed
+from tallyfleet.plans.records import LAST_ID, save_changes
 from tallyfleet.queries import logs, nodes, records, repairs
 from tallyfleet.reports.audits import token_holders
 from tallyfleet.schemas import RECORD_FEED, RECORD_KEY, TOKEN_RECORDS
@@ -152,6 +154,42 @@ def test_merge_splits_very_many_equal_rows_without_a_token_id(skewed):
     assert_balanced(with_new_ids(changes, F.lit(ROWS)))
 
 
+def test_a_merge_in_place_gets_more_tasks_for_more_rows_even_of_one_node(
+    skewed, configure, monkeypatch
+):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(joins, "MAX_TASK_ROWS", ROWS // 10)
+    rows = skewed.withColumn("key", F.col("payload"))
+    node = F.greatest(F.substring("token_id", 1, 3), F.lit("8"))
+    stored = as_records(rows.where("id % 2 = 0"), TOKEN_RECORDS, 1).withColumn("node_name", node)
+    incoming = as_records(rows, RECORD_FEED, 2).withColumn("node_name", node)
+    changes = merge_newest(stored, incoming, ["feed_id"], NOW, in_place=True)
+    assert_balanced(with_new_ids(changes, F.lit(ROWS)))
+
+
+@pytest.mark.parametrize("hot_side", ["neither", "stored", "incoming"])
+def test_a_merge_in_place_saves_the_same_records_and_ids(skewed, warehouse, hot_side):
+    def side(name: str, table, version: int, left_out: int) -> DataFrame:
+        key = F.when(F.expr(IS_HOT) & F.lit(name == hot_side), "hot").when(
+            F.col("id") % 11 > 0, F.shiftright("id", 1).cast("string")
+        )
+        rows = skewed.coalesce(4).where(F.shiftright("id", 1) % 5 != left_out)
+        node = F.nullif(F.substring("token_id", -2, 2), F.lit("13"))
+        return as_records(rows.withColumn("key", key), table, version).withColumn("node_name", node)
+
+    stored, incoming = side("stored", TOKEN_RECORDS, 1, 0), side("incoming", RECORD_FEED, 2, 1)
+
+    def saved(in_place: bool) -> tuple:
+        changes = merge_newest(stored, incoming, ["feed_id"], NOW, in_place=in_place)
+        assert bool(partitions.place_of(changes)) == (in_place and hot_side == "neither")
+        with warehouse.transaction() as transaction:
+            transaction.marks[LAST_ID] = ROWS
+            written = save_changes(transaction, changes)
+        return written.toArrow().sort_by("id"), warehouse.marks[LAST_ID]
+
+    assert saved(in_place=True) == saved(in_place=False)
+
+
 def test_incoming_keys_are_broadcast_only_up_to_the_limit(skewed, plan_of):
     wanted = skewed.where("id < 3")
     narrowed = narrow_to(skewed, wanted, ["key"], MAX_BROADCAST_KEYS)
